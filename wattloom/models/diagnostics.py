@@ -23,7 +23,7 @@ from wattloom.models.hourly import (
     is_outlier,
     with_models,
 )
-from wattloom.operators.least_squares import Moments, solve
+from wattloom.operators.least_squares import Moments, solve, sum_moments
 from wattloom.readings.feed import METER_HOUR, SLOT
 
 
@@ -124,7 +124,7 @@ def compare_thresholds(
         for place, value in enumerate(values)
     }
     moments = Moments("fitted", (*LAGS, *variants, "cold", "reading"), IS_FITTED_ROW)
-    sums = anchored(rows).withColumns(variants).groupBy(*METER_HOUR).agg(*moments.aggregates())
+    sums = sum_moments(anchored(rows).withColumns(variants), METER_HOUR, moments)
 
     trials = sums
     for hinge, (setting, values) in options.items():

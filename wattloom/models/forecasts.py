@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wattloom.functions.loads import HINGES
 from wattloom.functions.numeric import clip
 from wattloom.models.hourly import COEFFICIENT_OF, LAGS, fit_models, is_fitted
-from wattloom.operators.least_squares import Moments, solve
+from wattloom.operators.least_squares import Moments, solve, sum_moments
 from wattloom.readings.feed import METER_HOUR, SLOT
 
 WEEK = 7
@@ -110,7 +110,7 @@ def train_day_ahead(features: DataFrame) -> DataFrame:
         return moments.scatter(left, right) + (f" + {_RIDGE}D" if left == right else "")
 
     explained = " + ".join(f"slope_{name} * {moments.mean(name)}" for name in _FLEET_FEATURES)
-    solved = solve(features.agg(*moments.aggregates()), scatter, _FLEET_FEATURES, "change")
+    solved = solve(sum_moments(features, [], moments), scatter, _FLEET_FEATURES, "change")
     return solved.selectExpr(
         f"zeroifnull({moments.mean('change')} - ({explained})) AS intercept",
         *(f"zeroifnull(slope_{name}) AS {name}" for name in _FLEET_FEATURES),

@@ -6,7 +6,9 @@ The lags are the group's three previous readings, by position and not by calenda
 terms are the *weather effect*; a reading without it is the home's *activity*.
 """
 
+from collections.abc import Callable
 from functools import reduce
+from itertools import combinations_with_replacement
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.loads import HINGES, Thresholds, hinges
 from wattloom.functions.numeric import finite_or_null, is_finite
-from wattloom.operators.least_squares import NOISE_SHARE, Moments, solve
+from wattloom.operators.least_squares import NOISE_SHARE, Moments, solve, sum_moments
 from wattloom.operators.ordering import (
     join_group_results,
     lag_names,
@@ -29,6 +31,10 @@ REGRESSORS = (*LAGS, *HINGES)
 COEFFICIENT_OF = {name: f"b{place}" for place, name in enumerate(REGRESSORS, 1)}
 COEFFICIENTS = ("b0", *COEFFICIENT_OF.values())
 MODEL_COLUMNS = (*METER_HOUR, "n_rows", *COEFFICIENTS, "fit_status")
+STORED_MODEL_COLUMNS = (*MODEL_COLUMNS, "mean_activity", "std_activity")
+
+# Activity is a weighted sum of these columns; the weights are SQL over a model's coefficients.
+ACTIVITY_TERMS = {"reading": "1D"} | {name: f"-{COEFFICIENT_OF[name]}" for name in HINGES}
 
 # The rows that only supply lags, and one fitted row for each coefficient.
 MIN_ROWS = N_LAGS + len(COEFFICIENTS)
@@ -97,17 +103,12 @@ def fit_models(
         "is_fitted_row": used & F.expr(IS_FITTED_ROW),
         "finite": ~used | is_finite("reading"),
     }
-    sums = (
-        anchored(rows.withColumns(flags))
-        .groupBy(*METER_HOUR)
-        .agg(
-            F.max("row_no").alias("last_row_no"),
-            F.max("anchor").alias("anchor"),
-            F.every("finite").alias("finite"),
-            *_FITTED.aggregates(),
-            *_ALL.aggregates(),
-        )
-    )
+    facts = [
+        F.max("row_no").alias("last_row_no"),
+        F.max("anchor").alias("anchor"),
+        F.every("finite").alias("finite"),
+    ]
+    sums = sum_moments(anchored(rows.withColumns(flags)), METER_HOUR, _FITTED, _ALL, also=facts)
     solved = solve(sums, _FITTED.scatter, REGRESSORS, "reading", with_variances=with_variances)
     status = (
         F.when(F.col(_ALL.count) < MIN_ROWS, "too_few")
@@ -147,20 +148,28 @@ def _coefficients() -> list[str]:
 
 
 def _activity_statistics() -> list[str]:
-    """SQL for the mean and deviation of a weighted sum of reading and hinges."""
-    weights = {"reading": "1D"} | {name: f"-{COEFFICIENT_OF[name]}" for name in HINGES}
-    mean = " + ".join(f"{weight} * {_ALL.mean(name)}" for name, weight in weights.items())
-    scatter = " + ".join(
-        f"{weights[a]} * {weights[b]} * {_ALL.scatter(a, b)}" for a in weights for b in weights
-    )
-    noise = f"{NOISE_SHARE}D * {_ALL.scatter('reading', 'reading')}"
-    deviation = f"sqrt(greatest({scatter} - {noise}, 0D) / {_ALL.count})"
+    mean = activity_mean(_ALL.mean)
+    deviation = activity_deviation(lambda a, b: f"try_divide({_ALL.scatter(a, b)}, {_ALL.count})")
     return [
-        f"if(finite, anchor + ({mean}), double('NaN')) AS mean_activity",
+        f"if(finite, anchor + {mean}, double('NaN')) AS mean_activity",
         f"if(finite, {deviation}, double('NaN')) AS std_activity",
     ]
 
 
+def activity_mean(mean: Callable[[str], str]) -> str:
+    """SQL for the mean activity of some rows, given SQL for the mean of each activity term."""
+    return f"({' + '.join(f'{weight} * {mean(name)}' for name, weight in ACTIVITY_TERMS.items())})"
+
+
+def activity_deviation(covariance: Callable[[str, str], str]) -> str:
+    """SQL for the deviation of some rows' activity, given SQL for the terms' covariances."""
+    variance = " + ".join(
+        f"{1 if a == b else 2} * {ACTIVITY_TERMS[a]} * {ACTIVITY_TERMS[b]} * {covariance(a, b)}"
+        for a, b in combinations_with_replacement(ACTIVITY_TERMS, 2)
+    )
+    return f"sqrt(greatest({variance} - {NOISE_SHARE}D * {covariance('reading', 'reading')}, 0D))"
+
+
 def is_fitted() -> Column:
     """Whether a model's coefficients come from a fit and not from a fallback."""
     return F.col("fit_status") == "ok"

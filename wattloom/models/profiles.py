@@ -3,12 +3,16 @@
 A profile is one row with the lists ``hourly_mean`` and ``hourly_std``.
 """
 
+from itertools import combinations_with_replacement
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.clock import HOURS_PER_DAY, hours_of_day, is_weekend
+from wattloom.functions.loads import hinges
 from wattloom.functions.numeric import array_deviation, array_mean, is_finite_list
-from wattloom.models.hourly import activity, with_models
+from wattloom.models.hourly import ACTIVITY_TERMS, COEFFICIENTS, activity_deviation, activity_mean
+from wattloom.readings.feed import METER_HOUR
 
 # The name of each list of a profile, and of its entries.
 _ENTRY_OF = {"hourly_rows": "n_rows", "hourly_mean": "mean_activity", "hourly_std": "std_activity"}
@@ -88,15 +92,32 @@ def mean_reading_matrix(readings: DataFrame) -> DataFrame:
     )
 
 
-def activity_by_day_type(rows: DataFrame) -> DataFrame:
-    """Mean and deviation of a history's activity, for weekdays and for weekends apart."""
-    day_type = F.when(is_weekend("read_date"), "weekend").otherwise("weekday").alias("day_type")
-    return (
-        with_models(rows)
-        .groupBy("meter_id", day_type, "read_hour")
+def activity_by(period: Column, name: str, readings: DataFrame, models: DataFrame) -> DataFrame:
+    """``n_rows`` and the mean and deviation of activity per meter, hour and ``period``.
+
+    The readings shrink to means and covariances before they are shuffled or meet their model.
+    """
+    pairs = combinations_with_replacement(ACTIVITY_TERMS, 2)
+    parts = (
+        readings.withColumns(hinges("temperature"))
+        .groupBy(*METER_HOUR, period.alias(name))
         .agg(
             F.count("*").alias("n_rows"),
-            F.avg(activity()).alias("mean_activity"),
-            F.stddev_pop(activity()).alias("std_activity"),
+            *(F.avg(term).alias(f"mean_{term}") for term in ACTIVITY_TERMS),
+            *(F.covar_pop(a, b).alias(f"covariance_{a}_{b}") for a, b in pairs),
         )
     )
+    return parts.join(models.select(*METER_HOUR, *COEFFICIENTS), list(METER_HOUR)).selectExpr(
+        "meter_id",
+        name,
+        "read_hour",
+        "n_rows",
+        f"{activity_mean('mean_{}'.format)} AS mean_activity",
+        f"{activity_deviation('covariance_{}_{}'.format)} AS std_activity",
+    )
+
+
+def activity_by_day_type(readings: DataFrame, models: DataFrame) -> DataFrame:
+    """Mean and deviation of each meter's activity by hour, for weekdays and weekends apart."""
+    day_type = F.when(is_weekend("read_date"), "weekend").otherwise("weekday")
+    return activity_by(day_type, "day_type", readings, models)

@@ -5,17 +5,23 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.clock import HOURS_PER_DAY
 from wattloom.functions.loads import HINGES, hinges
-from wattloom.models.hourly import activity, effect_of, fit_models, with_models
+from wattloom.models.hourly import ACTIVITY_TERMS, activity, effect_of, fit_models, with_models
 from wattloom.operators.skew import join_fanning_out
 from wattloom.readings.feed import METER_HOUR, SLOT
 from wattloom.readings.weather import hourly_temperatures, with_station_temperature
 
 
 def disaggregate_months(rows: DataFrame) -> DataFrame:
-    """A history's monthly energy per meter, and its cooling, heating and activity parts."""
+    """A history's monthly energy per meter, and its cooling, heating and activity parts.
+
+    The parts are linear in reading and hinges, so these are summed before they meet their model.
+    """
+    months = rows.groupBy(*METER_HOUR, F.trunc("read_date", "month").alias("month_start")).agg(
+        *(F.sum(name).alias(name) for name in ACTIVITY_TERMS)
+    )
     return (
-        with_models(rows)
-        .groupBy("meter_id", F.trunc("read_date", "month").alias("month_start"))
+        with_models(months, fit_models(rows))
+        .groupBy("meter_id", "month_start")
         .agg(
             F.sum("reading").alias("total_kwh"),
             F.sum(effect_of("cooling")).alias("cooling_kwh"),

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wattloom.functions.numeric import array_of
-from wattloom.operators.least_squares import Moments
+from wattloom.operators.least_squares import Moments, sum_moments
 from wattloom.sources.scratch import materialize
 
 N_FOLDS = 5
@@ -39,7 +39,7 @@ def score_out_of_fold(rows: DataFrame, features: Sequence[str], label: str) -> D
     rows = materialize(rows)
     moments = Moments("class", tuple(features))
     labelled = rows.where(F.isnotnull(label))
-    parts = labelled.groupBy("fold", label).agg(*moments.aggregates()).collect()
+    parts = sum_moments(labelled, ["fold", label], moments).collect()
     parts.sort(key=lambda part: part["fold"])
 
     def weights_for(fold: int) -> np.ndarray:

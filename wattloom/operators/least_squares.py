@@ -32,15 +32,22 @@ class Moments:
     columns: tuple[str, ...]
     condition: str = "true"
 
-    def aggregates(self) -> list[Column]:
-        """The aggregates whose output the other members refer to."""
+    def inputs(self) -> list[str]:
+        """SQL for the columns as they are summed: 0 in a row that does not count."""
+        return [
+            f"coalesce(if({self.condition}, {column}, 0D), 0D) AS {self._input(column)}"
+            for column in self.columns
+        ]
+
+    def aggregates(self) -> list[str]:
+        """SQL for the sums of the ``inputs``, which the other members refer to."""
         pairs = combinations_with_replacement(self.columns, 2)
         terms = [*((column,) for column in self.columns), *pairs]
-        sums = [
-            f"sum(if({self.condition}, {' * '.join(factors)}, 0D)) AS {self.total(*factors)}"
+        sums = (
+            f"coalesce(sum({' * '.join(map(self._input, factors))}), 0D) AS {self.total(*factors)}"
             for factors in terms
-        ]
-        return [F.expr(sql) for sql in (f"count_if({self.condition}) AS {self.count}", *sums)]
+        )
+        return [f"count_if({self.condition}) AS {self.count}", *sums]
 
     @property
     def count(self) -> str:
@@ -59,6 +66,18 @@ class Moments:
         """SQL for the summed products of two columns' deviations from their means."""
         return f"({self.total(left, right)} - {self.total(left)} * {self.mean(right)})"
 
+    def _input(self, column: str) -> str:
+        return f"_{self.name}_{column}"
+
+
+def sum_moments(
+    rows: DataFrame, keys: Sequence[str], *moments: Moments, also: Sequence[Column] = ()
+) -> DataFrame:
+    """One row per key with the sums of all ``moments``, and the aggregates ``also``."""
+    inputs = (sql for each in moments for sql in each.inputs())
+    sums = (F.expr(sql) for each in moments for sql in each.aggregates())
+    return rows.selectExpr("*", *inputs).groupBy(*keys).agg(*also, *sums)
+
 
 def solve(
     groups: DataFrame,
@@ -96,28 +115,32 @@ def solve(
         explained = f"{cell(pivot, row, pivot)} * {inverse} * {cell(pivot, pivot, column)}"
         return f"{cell(pivot, row, column)} - {explained}"
 
-    state = groups.selectExpr(
-        "*", *(f"{scatter(variables[i], variables[j])} AS {cell(0, i, j)}" for i, j in cells)
+    # No cell is ever null, which spares the generated code a check at every term.
+    start = (
+        f"coalesce({scatter(variables[i], variables[j])}, 0D) AS {cell(0, i, j)}" for i, j in cells
     )
+    state = groups.selectExpr("*", *start)
     for pivot in range(last):
         left, whole = cell(pivot, pivot, pivot), cell(0, pivot, pivot)
         independent = f"{left} > greatest({whole} * {RANK_TOLERANCE}D, 0D)"
+        inverse = f"coalesce(if({independent}, 1D / {left}, 0D), 0D) AS _inverse{pivot}"
         # Slopes need only the columns to the right of the pivot; the rest forms the inverse.
         needed = [(i, j) for i, j in cells if j > pivot or with_variances]
-        state = state.selectExpr("*", f"if({independent}, 1D / {left}, NULL) AS _inverse{pivot}")
-        state = state.selectExpr(
+        state = state.selectExpr("*", inverse).selectExpr(
             "*", *(f"{swept(pivot, i, j)} AS {cell(pivot + 1, i, j)}" for i, j in needed)
         )
 
     sse, sst = cell(last, last, last), cell(0, last, last)
-    results = {
-        "full_rank": f"{sse} IS NOT NULL",
-        "sse": f"if({sse} < {sst} * {NOISE_SHARE}D, 0D, {sse})",
-        "sst": sst,
-    }
+    fitted = {"sse": f"if({sse} < {sst} * {NOISE_SHARE}D, 0D, {sse})"}
     for place, regressor in enumerate(regressors):
-        results[f"slope_{regressor}"] = cell(last, place, last)
+        fitted[f"slope_{regressor}"] = cell(last, place, last)
         if with_variances:
-            results[f"unit_variance_{regressor}"] = f"-{cell(last, place, place)}"
-    named = (f"{sql} AS {name}" for name, sql in results.items())
-    return fence(state.selectExpr(*groups.columns, *named), list(results))
+            fitted[f"unit_variance_{regressor}"] = f"-{cell(last, place, place)}"
+    full_rank = " AND ".join(f"_inverse{pivot} > 0" for pivot in range(last))
+    results = state.selectExpr("*", f"{full_rank} AS full_rank").selectExpr(
+        *groups.columns,
+        "full_rank",
+        f"{sst} AS sst",
+        *(f"if(full_rank, {sql}, NULL) AS {name}" for name, sql in fitted.items()),
+    )
+    return fence(results, ["full_rank", "sst", *fitted])

@@ -43,8 +43,8 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName]) -> Numbered:
     extents = extents.toArrow().sort_by("_range")
     sizes = extents["size"].to_numpy()
     shift = np.cumsum(sizes) - sizes - extents["first"].to_numpy()
-    shifts = rows.sparkSession.createDataFrame(pa.table({"_range": extents["_range"], "_shift": shift}))
-    numbered = ranges.join(F.broadcast(shifts), "_range").select(
+    shifts = pa.table({"_range": extents["_range"], "_shift": shift})
+    numbered = ranges.join(F.broadcast(rows.sparkSession.createDataFrame(shifts)), "_range").select(
         *rows.columns, (F.col("_id") + F.col("_shift")).alias("position")
     )
     return Numbered(numbered, int(sizes.sum()))
@@ -67,8 +67,9 @@ def with_lags(
     history = Window.partitionBy(*keys).orderBy(*order)
     whole = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     lags = {name: F.lag(value, back).over(history) for back, name in enumerate(lag_names(depth), 1)}
-    anchor = F.coalesce(F.nth_value(value, depth + 1).over(whole), F.nth_value(value, 1).over(whole))
-    return rows.withColumns({"row_no": F.row_number().over(history).cast("long"), **lags, "anchor": anchor})
+    anchor = F.coalesce(*(F.nth_value(value, number).over(whole) for number in (depth + 1, 1)))
+    row_no = F.row_number().over(history).cast("long")
+    return rows.withColumns({"row_no": row_no, **lags, "anchor": anchor})
 
 
 def with_lags_in_blocks(
@@ -76,35 +77,35 @@ def with_lags_in_blocks(
 ) -> DataFrame:
     """The result of ``with_lags`` for groups of any size.
 
-    A heavy group is numbered by ``number_rows`` and cut into blocks that overlap by ``depth``
-    rows. Each block then finds its own lags, as a light group does, and drops the overlap.
+    A heavy group is numbered by ``number_rows`` and cut into blocks. A later block borrows the
+    group's first rows, for the anchor, and the rows just before its own, for the lags. Each block
+    is then treated as a light group is, in the same shuffle, and drops what it has borrowed.
     """
     found = find_heavy_keys(rows, keys)
     if not found:
         return with_lags(rows, keys, order, value, depth)
 
-    keys, block_rows = list(keys), HEAVY_KEY_ROWS.value(rows.sparkSession)
+    block_rows, n_borrowed = _block_rows(rows), 2 * depth + 1
+    if block_rows < n_borrowed:
+        raise ValueError(f"{HEAVY_KEY_ROWS.key} must be at least {n_borrowed}")
     numbered = number_rows(found.heavy(rows), [*keys, *order]).rows
-    # Both broadcasts hold one row per heavy key.
-    starts = numbered.groupBy(*keys).agg(F.min("position").alias("_start"))
-    placed = numbered.join(F.broadcast(starts), keys)
+    # One row per heavy key.
+    spans = numbered.groupBy(*keys).agg(
+        F.min("position").alias("_start"), F.count("*").alias("_size")
+    )
     place = F.col("position") - F.col("_start")
-    anchors = placed.where(place == depth).select(*keys, F.col(value).alias("_group_anchor"))
-    first_block = _block_of(F.greatest(place - depth, F.lit(0)), block_rows)
-    blocks = placed.join(F.broadcast(anchors), keys, "left").select(
-        *rows.columns,
-        "_group_anchor",
-        F.explode(F.sequence(first_block, _block_of(place, block_rows))).alias(BLOCK),
+    last_served = F.when(place <= depth, F.col("_size") - 1).otherwise(place + depth)
+    blocks = F.sequence(F.floor(place / block_rows), F.floor(last_served / block_rows))
+    heavy = numbered.join(F.broadcast(spans), list(keys)).select(
+        *rows.columns, F.explode(blocks).alias(BLOCK)
     )
 
-    light = found.light(rows).withColumn(BLOCK, F.lit(0))
-    together = light.unionByName(blocks, allowMissingColumns=True)
+    together = found.light(rows).withColumn(BLOCK, F.lit(0)).unionByName(heavy)
+    own_row_no = F.col("row_no") - F.when(F.col(BLOCK) > 0, n_borrowed).otherwise(0)
     return (
         with_lags(together, [*keys, BLOCK], order, value, depth)
-        .where((F.col(BLOCK) == 0) | (F.col("row_no") > depth))
-        .withColumn("row_no", F.col("row_no") + F.col(BLOCK) * block_rows)
-        .withColumn("anchor", F.coalesce("_group_anchor", "anchor"))
-        .drop("_group_anchor")
+        .where(own_row_no > 0)
+        .withColumn("row_no", own_row_no + F.col(BLOCK) * block_rows)
     )
 
 
@@ -116,10 +117,10 @@ def join_group_results(lagged: DataFrame, results: DataFrame, keys: Sequence[str
     """
     if BLOCK not in lagged.columns:
         return lagged.join(results, list(keys))
-    last_block = _block_of(F.col("last_row_no") - 1, HEAVY_KEY_ROWS.value(lagged.sparkSession))
+    last_block = F.floor((F.col("last_row_no") - 1) / _block_rows(lagged))
     copies = results.withColumn(BLOCK, F.explode(F.sequence(F.lit(0), last_block)))
     return lagged.join(copies, [*keys, BLOCK])
 
 
-def _block_of(place: Column, block_rows: int) -> Column:
-    return F.floor(place / block_rows)
+def _block_rows(rows: DataFrame) -> int:
+    return HEAVY_KEY_ROWS.value(rows.sparkSession)

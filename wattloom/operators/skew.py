@@ -7,8 +7,10 @@ runs when these functions are called, not when their result is used.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.settings import BROADCAST_ROWS, HEAVY_KEY_ROWS
@@ -22,6 +24,8 @@ _PROBE_HITS = 100
 
 _SALTS = 256
 
+_Reduction = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class HeavyKeys:
@@ -57,19 +61,48 @@ def find_heavy_keys(rows: DataFrame, keys: Sequence[str]) -> HeavyKeys | None:
     return HeavyKeys(rows.sparkSession.createDataFrame(found, heaviest.schema))
 
 
-def reduce_clustered(
-    rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], cluster_by: Sequence[str]
-) -> DataFrame:
+def _thin_heavy(rows: DataFrame, keys: Sequence[str], shrink: _Reduction) -> DataFrame:
+    """Shrink the rows of heavy keys by an aggregation, so that all can be shuffled by ``keys``.
+
+    The aggregation combines rows where they lie. Other rows, which it would hardly shrink, are
+    spared its cost.
+    """
+    found = find_heavy_keys(rows, keys)
+    return found.light(rows).unionByName(shrink(found.heavy(rows))) if found else rows
+
+
+def reduce_clustered(rows: DataFrame, shrink: _Reduction, cluster_by: Sequence[str]) -> DataFrame:
     """Apply a grouped reduction and leave its result partitioned by a part of its keys.
 
     Windows and aggregates over ``cluster_by`` then follow without a second shuffle. Heavy
-    clusters are reduced beforehand, where their rows lie, so ``reduce`` must give the same answer
-    when some of its input is its own output.
+    clusters are reduced beforehand too, so ``shrink`` must give the same answer when some of its
+    input is its own output.
+    """
+    return shrink(_thin_heavy(rows, cluster_by, shrink).repartition(*cluster_by))
+
+
+def keep_greatest(
+    rows: DataFrame, cluster_by: Sequence[str], within: Sequence[str], rank_by: Sequence[str]
+) -> DataFrame:
+    """Per non-null key of ``cluster_by`` and ``within``, the greatest values of ``rank_by``.
+
+    Nulls rank lowest. The result is partitioned by ``cluster_by`` and sorted by the whole key, so
+    windows and aggregates over a cluster follow without another shuffle or sort.
     """
-    found = find_heavy_keys(rows, cluster_by)
-    if found:
-        rows = found.light(rows).unionByName(reduce(found.heavy(rows)))
-    return reduce(rows.repartition(*cluster_by))
+    keys = [*cluster_by, *within]
+
+    def greatest(versions: DataFrame) -> DataFrame:
+        winners = versions.groupBy(*keys).agg(F.max(F.struct(*rank_by)).alias("greatest"))
+        return winners.select(*keys, "greatest.*")
+
+    ascending = Window.partitionBy(*cluster_by).orderBy(*within, *rank_by)
+    key_goes_on = reduce(and_, (F.lead(name).over(ascending) == F.col(name) for name in within))
+    return (
+        _thin_heavy(rows.select(*keys, *rank_by), cluster_by, greatest)
+        .withColumn("_outranked", key_goes_on)
+        .where("_outranked IS NOT TRUE")
+        .drop("_outranked")
+    )
 
 
 def fits_broadcast(table: DataFrame, size: int | None = None) -> bool:

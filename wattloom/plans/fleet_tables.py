@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.models.hourly import MODEL_COLUMNS, fit_models, history, slot_history
+from wattloom.models.hourly import STORED_MODEL_COLUMNS, fit_models, history, slot_history
 from wattloom.models.profiles import assemble_profiles
 from wattloom.operators.skew import join_lookup
 from wattloom.readings.corrections import (
@@ -29,7 +29,7 @@ class FleetModels:
         """Replace all three tables. Each keeps its old content until the new one is complete."""
         self.quarantine.replace(unreported_rows(feed))
         models = fit_models(history(reported_readings(feed)))
-        self.models.replace(models.select(*MODEL_COLUMNS, "mean_activity", "std_activity"))
+        self.models.replace(models.select(*STORED_MODEL_COLUMNS))
         self.profiles.replace(assemble_profiles(self.models.read()))
 
 

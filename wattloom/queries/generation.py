@@ -9,7 +9,7 @@ from wattloom.models.profiles import has_usable_deviations, has_usable_means
 from wattloom.operators.skew import join_lookup
 from wattloom.plans import synthesize
 from wattloom.plans.planned_run import PlannedRun
-from wattloom.sources.datasets import read_table
+from wattloom.sources.datasets import read_archive, read_table
 from wattloom.sources.layouts import parse_profiles, parse_series, parse_traces
 from wattloom.sources.scratch import scratch_path
 from wattloom.sources.text_files import read_ordered_lines, read_records, unpack_lines
@@ -56,7 +56,7 @@ def generate_series_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def synthesize_from_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reading files scaled up tenfold by both jobs, each row traced back to its profile."""
     folder, request = scratch_path(spark, "synthesis"), TENFOLD_FORTNIGHT
-    readings = unpack_lines(read_table(spark, data_dir, "reading_lines"))
+    readings = unpack_lines(read_archive(spark, data_dir, "reading_lines"))
     traces = unpack_lines(read_table(spark, data_dir, "trace_lines"), keep_order=True)
     synthesize.synthesize(spark, readings, traces, folder, request)
 

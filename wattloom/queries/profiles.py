@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattloom.models.hourly import history
+from wattloom.models.hourly import fit_models, history
 from wattloom.models.profiles import (
     activity_by_day_type,
     mean_reading_matrix,
@@ -12,7 +12,7 @@ from wattloom.models.profiles import (
 from wattloom.plans import synthesize
 from wattloom.plans.fleet_tables import CorrectedFleet, FleetModels
 from wattloom.readings.feed import usable_readings
-from wattloom.sources.datasets import read_table
+from wattloom.sources.datasets import read_archive, read_table
 from wattloom.sources.layouts import parse_profiles
 from wattloom.sources.scratch import scratch_path
 from wattloom.sources.text_files import read_records, unpack_lines
@@ -26,12 +26,12 @@ def _prepare(spark: SparkSession, lines: DataFrame, layout: str) -> DataFrame:
 
 def prepare_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The activity profiles that the preparation job writes for the reading files, by hour."""
-    return _prepare(spark, read_table(spark, data_dir, "reading_lines"), "readings")
+    return _prepare(spark, read_archive(spark, data_dir, "reading_lines"), "readings")
 
 
 def reprofile_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The activity profiles of the delivered series: what synthetic data has kept of its homes."""
-    hours = _prepare(spark, read_table(spark, data_dir, "series_lines"), "series")
+    hours = _prepare(spark, read_archive(spark, data_dir, "series_lines"), "series")
     return hours.withColumnRenamed("meter_id", "series_id")
 
 
@@ -53,8 +53,8 @@ def refresh_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def day_type_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's activity profile for weekdays and for weekends."""
-    feed = read_table(spark, data_dir, "meter_readings")
-    return activity_by_day_type(history(usable_readings(feed)))
+    readings = usable_readings(read_table(spark, data_dir, "meter_readings"))
+    return activity_by_day_type(readings, fit_models(history(readings)))
 
 
 def raw_profile_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

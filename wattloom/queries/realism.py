@@ -5,15 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.plans.exports import export_series
-from wattloom.readings.feed import METER, METER_DAY, METER_HOUR, SLOT, current_loads
-from wattloom.sources.datasets import read_table
+from wattloom.readings.feed import METER, METER_DAY, METER_HOUR, current_loads
+from wattloom.sources.datasets import read_archive, read_table
 from wattloom.sources.layouts import parse_series, series_as_readings, well_formed
 from wattloom.sources.scratch import materialize, scratch_path
 from wattloom.synthesis import delivered, realism
 
 
 def _series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return well_formed(parse_series(read_table(spark, data_dir, "series_lines")))
+    return well_formed(parse_series(read_archive(spark, data_dir, "series_lines")))
 
 
 def _synthetic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def compare_hourly_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_load_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far apart the two fleets' loads are distributed, by hour of day and overall (-1)."""
-    return realism.distribution_distances(*_both_sides(spark, data_dir, SLOT))
+    return realism.distribution_distances(*_both_sides(spark, data_dir, METER_HOUR))
 
 
 def compare_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.clock import HOURS_PER_DAY
 from wattloom.functions.numeric import finite_or_null, is_finite
-from wattloom.operators.skew import reduce_clustered
+from wattloom.operators.skew import keep_greatest
 
 METER = ("meter_id",)
 METER_DAY = ("meter_id", "read_date")
@@ -52,29 +52,21 @@ def usable_readings(feed: DataFrame) -> DataFrame:
     return feed.where(is_usable()).withColumn("temperature", finite_or_null("temperature"))
 
 
-def current_readings(feed: DataFrame, cluster_by: Sequence[str] = SLOT) -> DataFrame:
+def current_readings(feed: DataFrame, cluster_by: Sequence[str] = METER_DAY) -> DataFrame:
     """One row per slot: its current ``reading``, ``temperature`` and ``received_at``.
 
-    The result is partitioned by ``cluster_by``, some of the slot's columns, so that grouping by
+    The result is partitioned by ``cluster_by``, a part of the slot's columns, so that grouping by
     them costs no further shuffle. Such groups are small however many rows the feed has for a
     meter, since the calendar bounds its slots.
     """
-    return _keep_current(usable_readings(feed), VERSION, cluster_by)
+    return keep_greatest(usable_readings(feed), cluster_by, _rest_of_slot(cluster_by), VERSION)
 
 
-def current_loads(feed: DataFrame, cluster_by: Sequence[str] = SLOT) -> DataFrame:
+def current_loads(feed: DataFrame, cluster_by: Sequence[str] = METER_DAY) -> DataFrame:
     """Like ``current_readings``, without reading or shuffling the temperatures."""
-    return _keep_current(feed.where(is_usable()), VERSION[:-1], cluster_by)
+    usable = feed.where(is_usable())
+    return keep_greatest(usable, cluster_by, _rest_of_slot(cluster_by), VERSION[:-1])
 
 
-def _keep_current(rows: DataFrame, version: Sequence[str], cluster_by: Sequence[str]) -> DataFrame:
-    slot = [*cluster_by, *(name for name in SLOT if name not in cluster_by)]
-
-    def newest(versions: DataFrame) -> DataFrame:
-        winners = versions.groupBy(*slot).agg(F.max(F.struct(*version)).alias("newest"))
-        return winners.select(*SLOT, "newest.*")
-
-    rows = rows.select(*SLOT, *version)
-    if set(cluster_by) == set(SLOT):
-        return newest(rows)
-    return reduce_clustered(rows, newest, cluster_by)
+def _rest_of_slot(part: Sequence[str]) -> list[str]:
+    return [name for name in SLOT if name not in part]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.functions.clock import hour_number, start_of_hour_number
-from wattloom.operators.skew import join_lookup, reduce_clustered
+from wattloom.operators.skew import join_lookup, keep_greatest, reduce_clustered
 from wattloom.readings.feed import METER, SLOT, is_usable
 from wattloom.sources.layouts import has_surplus_reading_fields, parse_readings, well_formed
 from wattloom.sources.scratch import materialize
@@ -19,15 +19,10 @@ def find_gaps(feed: DataFrame) -> DataFrame:
 
     ``reading_before`` and ``reading_after`` are the greatest readings of these two hours.
     """
-
-    def greatest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("meter_id", "hour_no").agg(F.max("reading").alias("reading"))
-
-    rows = _numbered_hours(feed).select("meter_id", "hour_no", "reading")
     by_clock = Window.partitionBy("meter_id").orderBy("hour_no")
     hour, next_hour = F.col("hour_no"), F.col("next_hour_no")
     return (
-        reduce_clustered(rows, greatest, METER)
+        keep_greatest(_numbered_hours(feed), METER, ["hour_no"], ["reading"])
         .withColumn("next_hour_no", F.lead(hour).over(by_clock))
         .withColumn("reading_after", F.lead("reading").over(by_clock))
         .where(next_hour > hour + 1)
@@ -67,10 +62,11 @@ def screen_meters(feed: DataFrame) -> DataFrame:
     by_clock = Window.partitionBy("meter_id").orderBy("hour_no")
     so_far = by_clock.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     hour, reading = F.col("hour_no"), F.col("newest.reading")
-    continues = (F.lag(hour).over(by_clock) == hour - 1) & (F.lag(reading).over(by_clock) == reading)
+    follows = F.lag(hour).over(by_clock) == hour - 1
+    repeats = F.lag(reading).over(by_clock) == reading
     return (
         reduce_clustered(versions, per_slot, METER)
-        .withColumn("run_start", F.when(continues, None).otherwise(hour))
+        .withColumn("run_start", F.when(follows & repeats, None).otherwise(hour))
         .withColumn("run_length", hour - F.max("run_start").over(so_far) + 1)
         .groupBy("meter_id")
         .agg(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.loads import hinges
 from wattloom.models.hourly import (
-    MODEL_COLUMNS,
+    STORED_MODEL_COLUMNS,
     activity,
     fit_models,
     history,
@@ -68,7 +68,8 @@ class ActivityProfiles(LatestReadings):
     def process(self, batch: DataFrame, label: str) -> None:
         super().process(batch, label)
         slots = join_lookup(self.slots.read(), self.changed_by(label, METER_HOUR), METER_HOUR)
-        self.models.merge(_stored_form(fit_models(slot_history(slots))), label=label)
+        refitted = fit_models(slot_history(slots))
+        self.models.merge(refitted.select(*STORED_MODEL_COLUMNS), label=label)
         self.models.compact_if_due()
 
 
@@ -83,7 +84,7 @@ class ProfileAlerts(StreamJob):
     def learn(self, feed: DataFrame) -> None:
         """Store the models and profiles that all later batches are held against."""
         models = fit_models(history(usable_readings(feed)))
-        self.models.replace(_stored_form(models.where(is_fitted())))
+        self.models.replace(models.where(is_fitted()).select(*STORED_MODEL_COLUMNS))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return usable_readings(stream).withColumns(hinges("temperature"))
@@ -95,7 +96,3 @@ class ProfileAlerts(StreamJob):
             .where(is_outlier(F.col("excess"), F.col("std_activity")))
         )
         self.alerts.append(alerts.select(*SLOT, "reading", "excess"), label)
-
-
-def _stored_form(models: DataFrame) -> DataFrame:
-    return models.select(*MODEL_COLUMNS, "mean_activity", "std_activity")

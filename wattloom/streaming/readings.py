@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.operators.skew import join_lookup
-from wattloom.readings.feed import VERSION, usable_readings
+from wattloom.operators.skew import join_lookup, reduce_clustered
+from wattloom.readings.feed import METER_DAY, VERSION, usable_readings
 from wattloom.sources.layouts import malformed, parse_readings, well_formed
 from wattloom.sources.tables import KeyedTable, Table
 from wattloom.streaming.job import StreamJob, append_unseen, cached, on_dates_of
@@ -43,7 +43,8 @@ class LatestReadings(StreamJob):
         return usable_readings(stream)
 
     def process(self, batch: DataFrame, label: str) -> None:
-        arrived = _newest(batch.withColumns({"n_versions": F.lit(1), "was_known": F.lit(False)}))
+        versions = batch.withColumns({"n_versions": F.lit(1), "was_known": F.lit(False)})
+        arrived = reduce_clustered(versions, _newest, METER_DAY)
         if not self.slots.exists():
             self.slots.merge(arrived, label=label)
             return
