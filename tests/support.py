@@ -43,7 +43,8 @@ def tuples(rows: DataFrame) -> list[tuple]:
 
 
 def written_lines(folder: Path) -> list[str]:
-    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
+    parts = sorted(folder.glob("part-*"))
+    return [line for part in parts for line in part.read_text().splitlines()]
 
 
 @contextmanager

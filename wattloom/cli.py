@@ -3,20 +3,41 @@
 import argparse
 import datetime
 import logging
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
 from wattloom.functions.draws import DEFAULT_SEED
-from wattloom.functions.loads import SLOPE_SETS
-from wattloom.plans.synthesize import INPUT_LAYOUTS, generate_series, prepare_profiles, synthesize
+from wattloom.functions.loads import SLOPE_SETS, Slopes, Thresholds
+from wattloom.plans import synthesize
+from wattloom.plans.fleet_tables import CorrectedFleet, FleetModels
+from wattloom.plans.planned_run import PlannedRun
 from wattloom.queries.catalog import all_queries
+from wattloom.queries.generation import read_plan_context
 from wattloom.session import build_session
+from wattloom.sources.datasets import read_table, stream_table
 from wattloom.sources.files import publishing
-from wattloom.synthesis.drawn import ACTIVITY_SD, SeriesRequest
+from wattloom.sources.text_files import stream_lines
+from wattloom.streaming.job import StreamJob
+from wattloom.streaming.loads import PeakAmplification, SeriesOnDemand, StationLoad
+from wattloom.streaming.profiles import ActivityProfiles, HourlyStats, ProfileAlerts
+from wattloom.streaming.readings import LatestReadings, LineIngest
+from wattloom.synthesis.drawn import ACTIVITY_SD, TEMPERATURE_SD, SeriesRequest
 
 _LOG = logging.getLogger("wattloom")
 
+# The jobs that follow the feed, each made from the session and the parsed arguments.
+_FEED_JOBS: dict[str, Callable[[SparkSession, Namespace], StreamJob]] = {
+    "latest-readings": lambda spark, given: LatestReadings(spark, given.output),
+    "hourly-stats": lambda spark, given: HourlyStats(spark, given.output),
+    "activity-profiles": lambda spark, given: ActivityProfiles(spark, given.output),
+    "peaks": lambda spark, given: PeakAmplification(spark, given.output, given.peak_ratio),
+    "station-load": lambda spark, given: StationLoad(
+        spark, given.output, read_table(spark, given.data_dir, "meters")
+    ),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit code is 0 for success, 1 for a failed job and 2 for bad usage."""
@@ -32,26 +53,81 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _prepare(spark: SparkSession, given: argparse.Namespace) -> None:
-    prepare_profiles(spark, given.readings, given.output, layout=given.layout, strict=given.strict)
+def _prepare(spark: SparkSession, given: Namespace) -> None:
+    """Turn reading files into profile files."""
+    synthesize.prepare_profiles(spark, given.readings, given.output, **_preparation(given))
 
 
-def _generate(spark: SparkSession, given: argparse.Namespace) -> None:
+def _generate(spark: SparkSession, given: Namespace) -> None:
+    """Turn profile files and a temperature trace into synthetic series."""
     paths = given.profiles, given.traces, given.output
-    generate_series(spark, *paths, _request(given), strict=given.strict)
+    options = {"output_format": given.format, "strict": given.strict}
+    synthesize.generate_series(spark, *paths, _request(given), **options)
 
 
-def _synthesize(spark: SparkSession, given: argparse.Namespace) -> None:
+def _synthesize(spark: SparkSession, given: Namespace) -> None:
+    """Prepare and then generate; run it again to resume."""
     paths = given.readings, given.traces, given.output
-    synthesize(spark, *paths, _request(given), layout=given.layout, strict=given.strict)
+    options = {"output_format": given.format, **_preparation(given)}
+    synthesize.synthesize(spark, *paths, _request(given), **options)
+
+
+def _build_models(spark: SparkSession, given: Namespace) -> None:
+    """Replace the model and profile tables of the whole feed."""
+    FleetModels(spark, given.output).rebuild(read_table(spark, given.data_dir, "meter_readings"))
+
+
+def _correct(spark: SparkSession, given: Namespace) -> None:
+    """Merge corrections into the stored readings, and refit the meters they touch."""
+    CorrectedFleet(spark, given.output).catch_up(
+        read_table(spark, given.data_dir, "meter_readings"),
+        read_table(spark, given.data_dir, "reading_corrections"),
+    )
+
+
+def _run_plans(spark: SparkSession, given: Namespace) -> None:
+    """Expand all planned series into a table; run it again to resume."""
+    plans = read_table(spark, given.data_dir, "series_plans")
+    PlannedRun(spark, given.output).generate(plans, read_plan_context(spark, given.data_dir))
+
+
+def _follow_feed(spark: SparkSession, given: Namespace) -> None:
+    """Keep tables current while the feed streams in."""
+    feed = stream_table(spark, given.data_dir, "meter_readings")
+    _FEED_JOBS[given.job](spark, given).run(feed, given.interval)
 
 
-def _query(spark: SparkSession, given: argparse.Namespace) -> None:
+def _follow_alerts(spark: SparkSession, given: Namespace) -> None:
+    """Flag readings that stray from the profiles learned before a date."""
+    job = ProfileAlerts(spark, given.output, given.live_from)
+    if not job.models.exists():
+        job.learn(read_table(spark, given.data_dir, "meter_readings"))
+    job.run(stream_table(spark, given.data_dir, "meter_readings"), given.interval)
+
+
+def _follow_files(spark: SparkSession, given: Namespace) -> None:
+    """Ingest reading files as they arrive in a folder."""
+    LineIngest(spark, given.output).run(stream_lines(spark, given.inbox), given.interval)
+
+
+def _follow_plans(spark: SparkSession, given: Namespace) -> None:
+    """Expand planned series as their plans arrive."""
+    job = SeriesOnDemand(spark, given.output, read_plan_context(spark, given.data_dir))
+    job.run(stream_table(spark, given.data_dir, "series_plans"), given.interval)
+
+
+def _query(spark: SparkSession, given: Namespace) -> None:
+    """Run a ready-made query and save its result as Parquet."""
     with publishing(spark, given.output) as draft:
         all_queries()[given.name](spark, given.data_dir).write.parquet(draft)
 
 
-def _request(given: argparse.Namespace) -> SeriesRequest:
+def _preparation(given: Namespace) -> dict[str, object]:
+    thresholds = Thresholds(*given.thresholds)
+    return {"layout": given.layout, "thresholds": thresholds, "strict": given.strict}
+
+
+def _request(given: Namespace) -> SeriesRequest:
     return SeriesRequest(
         start_date=given.start_date,
         n_days=given.days,
@@ -59,59 +135,108 @@ def _request(given: argparse.Namespace) -> SeriesRequest:
         series_per_profile=given.series_per_profile or 0,
         peak_ratio=given.peak_ratio,
         seed=given.seed,
-        slopes=SLOPE_SETS[given.slope_set],
-        activity_sd=None if given.profile_noise else ACTIVITY_SD,
+        slopes=Slopes(*given.slopes) if given.slopes else SLOPE_SETS[given.slope_set],
+        temperature_sd=given.temperature_sd,
+        activity_sd=None if given.profile_noise else given.activity_sd,
         blocks=given.blocks,
         tasks=given.tasks,
     )
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="wattloom")
-    commands = parser.add_subparsers(dest="command", required=True)
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="wattloom")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    for name, (run, *argument_groups) in {
+        "prepare": (_prepare, _add_readings, _add_strict),
+        "generate": (_generate, _add_profiles, _add_generation, _add_strict),
+        "synthesize": (_synthesize, _add_readings, _add_generation, _add_strict),
+        "build-models": (_build_models, _add_data_dir),
+        "correct": (_correct, _add_data_dir),
+        "run-plans": (_run_plans, _add_data_dir),
+        "follow-feed": (_follow_feed, _add_feed_job, _add_data_dir, _add_interval),
+        "follow-alerts": (_follow_alerts, _add_data_dir, _add_live_from, _add_interval),
+        "follow-files": (_follow_files, _add_inbox, _add_interval),
+        "follow-plans": (_follow_plans, _add_data_dir, _add_interval),
+        "query": (_query, _add_query_name, _add_data_dir),
+    }.items():
+        command = commands.add_parser(
+            name,
+            help=run.__doc__,
+            description=run.__doc__,
+            formatter_class=argparse.ArgumentDefaultsHelpFormatter,
+        )
+        for add_arguments in argument_groups:
+            add_arguments(command)
+        command.add_argument("output", help="folder to write")
+        command.set_defaults(run=run)
+    return parser
 
-    prepare = commands.add_parser("prepare", help="turn reading files into profile files")
-    _add_preparation_arguments(prepare)
-    prepare.set_defaults(run=_prepare)
 
-    generate = commands.add_parser("generate", help="turn profile files into series files")
-    generate.add_argument("profiles", help="file, folder or glob of profile lines")
-    _add_generation_arguments(generate)
-    generate.set_defaults(run=_generate)
+def _add_readings(command: ArgumentParser) -> None:
+    add = command.add_argument
+    add("readings", help="file, folder or glob of hourly readings")
+    add("--layout", choices=synthesize.INPUT_LAYOUTS, default="readings", help="their layout")
+    add(
+        "--thresholds",
+        type=float,
+        nargs=len(Thresholds._fields),
+        metavar=tuple(map(str.upper, Thresholds._fields)),
+        default=Thresholds(),
+        help="degrees at which cooling, heating and extra heating set in",
+    )
 
-    both = commands.add_parser("synthesize", help="prepare, then generate; rerun it to resume")
-    _add_preparation_arguments(both)
-    _add_generation_arguments(both)
-    both.set_defaults(run=_synthesize)
 
-    for job in (prepare, generate, both):
-        job.add_argument("output", help="folder to write")
-        job.add_argument("--strict", action="store_true", help="fail on a malformed line")
+def _add_profiles(command: ArgumentParser) -> None:
+    command.add_argument("profiles", help="file, folder or glob of profile lines")
 
-    names = sorted(all_queries())
-    query = commands.add_parser("query", help="run a ready-made query and save its result")
-    query.add_argument("name", choices=names, metavar="name", help=", ".join(names))
-    query.add_argument("data_dir", help="folder that holds the Parquet tables")
-    query.add_argument("output", help="Parquet folder to write")
-    query.set_defaults(run=_query)
-    return parser
 
+def _add_generation(command: ArgumentParser) -> None:
+    add = command.add_argument
+    add("traces", help="file, folder or glob of temperature traces")
+    add("--start-date", type=datetime.date.fromisoformat, required=True, metavar="YYYY-MM-DD")
+    add("--days", type=int, required=True)
+    size = command.add_mutually_exclusive_group(required=True)
+    size.add_argument("--series", type=int, help="number of series")
+    size.add_argument("--series-per-profile", type=int, help="number of series for each profile")
+    add("--peak-ratio", type=float, default=1.0, help="stretch of loads above their day's mean")
+    add("--seed", type=int, default=DEFAULT_SEED, help="decides every draw")
+    add("--slope-set", type=int, choices=range(len(SLOPE_SETS)), default=0, help="built-in slopes")
+    add("--slopes", type=float, nargs=3, metavar=("LOW", "MID", "HIGH"), help="slopes of your own")
+    add("--temperature-sd", type=float, default=TEMPERATURE_SD, help="noise in degrees")
+    add("--activity-sd", type=float, default=ACTIVITY_SD, help="noise in kWh")
+    add("--profile-noise", action="store_true", help="take that noise from each profile instead")
+    add("--blocks", type=int, default=1, help="cut the series down to a multiple of this")
+    add("--tasks", type=int, help="number of tasks and output files, in place of one by size")
+    add("--format", choices=synthesize.OUTPUT_FORMATS, default="text", help="of the series")
 
-def _add_preparation_arguments(job: argparse.ArgumentParser) -> None:
-    job.add_argument("readings", help="file, folder or glob of hourly readings")
-    job.add_argument("--layout", choices=INPUT_LAYOUTS, default="readings", help="their layout")
 
+def _add_strict(command: ArgumentParser) -> None:
+    command.add_argument("--strict", action="store_true", help="fail on a malformed line")
 
-def _add_generation_arguments(job: argparse.ArgumentParser) -> None:
-    job.add_argument("traces", help="file, folder or glob of temperature traces")
-    job.add_argument("--start-date", type=datetime.date.fromisoformat, required=True)
-    job.add_argument("--days", type=int, required=True)
-    size = job.add_mutually_exclusive_group(required=True)
-    size.add_argument("--series", type=int, help="number of series")
-    size.add_argument("--series-per-profile", type=int, help="number of series for each profile")
-    job.add_argument("--peak-ratio", type=float, default=1.0, help="stretch of each day's peaks")
-    job.add_argument("--seed", type=int, default=DEFAULT_SEED)
-    job.add_argument("--slope-set", type=int, choices=range(len(SLOPE_SETS)), default=0)
-    job.add_argument("--profile-noise", action="store_true", help="use the profiles' deviations")
-    job.add_argument("--blocks", type=int, default=1, help="make a multiple of this many series")
-    job.add_argument("--tasks", type=int, help="number of tasks and output files")
+
+def _add_data_dir(command: ArgumentParser) -> None:
+    command.add_argument("data_dir", help="folder that holds the Parquet tables")
+
+
+def _add_inbox(command: ArgumentParser) -> None:
+    command.add_argument("inbox", help="folder in which reading files arrive")
+
+
+def _add_feed_job(command: ArgumentParser) -> None:
+    command.add_argument("job", choices=_FEED_JOBS)
+    command.add_argument("--peak-ratio", type=float, default=2.0, help="for the job 'peaks'")
+
+
+def _add_live_from(command: ArgumentParser) -> None:
+    command.add_argument(
+        "--live-from", type=datetime.date.fromisoformat, required=True, metavar="YYYY-MM-DD"
+    )
+
+
+def _add_interval(command: ArgumentParser) -> None:
+    command.add_argument("--interval", help="such as '10 minutes'; without it, catch up and stop")
+
+
+def _add_query_name(command: ArgumentParser) -> None:
+    names = sorted(all_queries())
+    command.add_argument("name", choices=names, metavar="name", help=", ".join(names))

@@ -13,9 +13,9 @@ HINGES = ("cooling", "heating", "cold")
 class Thresholds(NamedTuple):
     """Degrees Celsius at which cooling, heating and extra heating in the cold set in."""
 
-    cool_above: float = 20
-    heat_below: float = 16
-    cold_below: float = 5
+    cool_above: float = 20.0
+    heat_below: float = 16.0
+    cold_below: float = 5.0
 
 
 class Slopes(NamedTuple):

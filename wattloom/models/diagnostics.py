@@ -150,6 +150,7 @@ def compare_thresholds(
         .withColumn("common", F.min("fitted").over(Window.partitionBy(*METER_HOUR)))
         .select("cool_above", "heat_below", "fitted", "common", "sse", n_fit)
     )
+    mean_square = F.sum(F.when(common, F.col("sse"))) / F.sum(F.when(common, n_fit))
     # Every pair is reported, even for a history without rows.
     pairs = rows.sparkSession.range(1).select(
         F.explode(F.lit(list(cool_above))).alias("cool_above"),
@@ -161,6 +162,6 @@ def compare_thresholds(
         .agg(
             F.count_if("fitted").alias("n_fitted"),
             F.count_if(common).alias("n_common"),
-            F.sqrt(F.sum(F.when(common, F.col("sse"))) / F.sum(F.when(common, n_fit))).alias("rmse"),
+            F.sqrt(mean_square).alias("rmse"),
         )
     )

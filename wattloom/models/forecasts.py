@@ -78,13 +78,13 @@ def day_ahead_features(rows: DataFrame) -> DataFrame:
     ).withColumn("falling", F.sort_array("week", asc=False))
     is_new = F.col("row_no") == 1
     middle = (F.least(F.col("row_no") - 1, F.lit(WEEK)) - 1) / 2
-    median = (F.get("falling", F.floor(middle).cast("int")) + F.get("falling", F.ceil(middle).cast("int"))) / 2
+    upper, lower = (F.get("falling", near(middle).cast("int")) for near in (F.floor, F.ceil))
 
     def change(value: Column) -> Column:
         return clip(F.zeroifnull((value - F.col("usual")) / F.col("scale")), -1.0, 1.0)
 
     return (
-        recent.withColumn("usual", F.zeroifnull(median))
+        recent.withColumn("usual", F.zeroifnull((upper + lower) / 2))
         .withColumn("scale", F.when(is_new, 1.0).otherwise(F.abs("usual") + _MIN_SCALE))
         .select(
             *SLOT,
@@ -120,6 +120,6 @@ def train_day_ahead(features: DataFrame) -> DataFrame:
 def predict_day_ahead(features: DataFrame, model: DataFrame) -> DataFrame:
     """Each row's actual ``reading`` and the fleet model's ``forecast`` of it."""
     weights = model.first()
-    change = sum((weights[name] * F.col(name) for name in _FLEET_FEATURES), F.lit(weights.intercept))
+    change = weights.intercept + sum(weights[name] * F.col(name) for name in _FLEET_FEATURES)
     forecast = F.col("usual") + F.col("scale") * change
     return features.select(*SLOT, "reading", forecast.alias("forecast"))

@@ -83,8 +83,10 @@ def summarize_profiles(profiles: DataFrame) -> DataFrame:
 
 def mean_reading_matrix(readings: DataFrame) -> DataFrame:
     """One row per meter with its mean reading in the columns ``h00`` to ``h23``, 0 without one."""
-    hours = range(HOURS_PER_DAY)
-    means = [f"coalesce(avg(reading) FILTER (WHERE read_hour = {h}), 0D) AS h{h:02d}" for h in hours]
+    means = [
+        f"coalesce(avg(reading) FILTER (WHERE read_hour = {hour}), 0D) AS h{hour:02d}"
+        for hour in range(HOURS_PER_DAY)
+    ]
     return readings.groupBy("meter_id").agg(
         F.count("*").alias("n_rows"),
         F.expr("bit_count(bit_or(shiftleft(1, read_hour)))").alias("n_hours"),
@@ -92,26 +94,27 @@ def mean_reading_matrix(readings: DataFrame) -> DataFrame:
     )
 
 
-def activity_by(period: Column, name: str, readings: DataFrame, models: DataFrame) -> DataFrame:
-    """``n_rows`` and the mean and deviation of activity per meter, hour and ``period``.
+def _activity_by(period: Column, readings: DataFrame, models: DataFrame) -> DataFrame:
+    """Activity per meter, hour and ``period``, beside the ``usual_activity`` of all periods.
 
     The readings shrink to means and covariances before they are shuffled or meet their model.
     """
     pairs = combinations_with_replacement(ACTIVITY_TERMS, 2)
     parts = (
         readings.withColumns(hinges("temperature"))
-        .groupBy(*METER_HOUR, period.alias(name))
+        .groupBy(*METER_HOUR, period.alias("period"))
         .agg(
             F.count("*").alias("n_rows"),
             *(F.avg(term).alias(f"mean_{term}") for term in ACTIVITY_TERMS),
             *(F.covar_pop(a, b).alias(f"covariance_{a}_{b}") for a, b in pairs),
         )
     )
-    return parts.join(models.select(*METER_HOUR, *COEFFICIENTS), list(METER_HOUR)).selectExpr(
+    return parts.join(models.drop("n_rows"), list(METER_HOUR)).selectExpr(
         "meter_id",
-        name,
+        "period",
         "read_hour",
         "n_rows",
+        "mean_activity AS usual_activity",
         f"{activity_mean('mean_{}'.format)} AS mean_activity",
         f"{activity_deviation('covariance_{}_{}'.format)} AS std_activity",
     )
@@ -120,4 +123,39 @@ def activity_by(period: Column, name: str, readings: DataFrame, models: DataFram
 def activity_by_day_type(readings: DataFrame, models: DataFrame) -> DataFrame:
     """Mean and deviation of each meter's activity by hour, for weekdays and weekends apart."""
     day_type = F.when(is_weekend("read_date"), "weekend").otherwise("weekday")
-    return activity_by(day_type, "day_type", readings, models)
+    parts = _activity_by(day_type, readings, models)
+    return parts.withColumnRenamed("period", "day_type").drop("usual_activity")
+
+
+def monthly_drift(readings: DataFrame, models: DataFrame) -> DataFrame:
+    """How far each month's activity lies from its meter's profile, hours weighted by their rows.
+
+    ``level_shift`` is the mean of the hourly differences, and ``drift`` their root mean square.
+    """
+    n_rows, difference = F.col("n_rows"), F.col("mean_activity") - F.col("usual_activity")
+    return (
+        _activity_by(F.trunc("read_date", "month"), readings, models)
+        .groupBy("meter_id", F.col("period").alias("month_start"))
+        .agg(
+            F.sum(n_rows).alias("n_rows"),
+            (F.sum(n_rows * difference) / F.sum(n_rows)).alias("level_shift"),
+            F.sqrt(F.sum(n_rows * difference * difference) / F.sum(n_rows)).alias("drift"),
+        )
+    )
+
+
+def activity_by_dwelling(models: DataFrame, meters: DataFrame) -> DataFrame:
+    """The mean activity of each kind of home by hour, and the deviation between its homes.
+
+    Kinds are compared without case and outer spaces; a home without one is ``unknown``.
+    """
+    dwelling = F.coalesce(F.nullif(F.lower(F.trim("dwelling")), F.lit("")), F.lit("unknown"))
+    return (
+        models.join(meters, "meter_id", "left")
+        .groupBy(dwelling.alias("dwelling"), "read_hour")
+        .agg(
+            F.count("*").alias("n_meters"),
+            F.avg("mean_activity").alias("mean_activity"),
+            F.stddev_pop("mean_activity").alias("between_std"),
+        )
+    )

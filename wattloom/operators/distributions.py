@@ -30,8 +30,9 @@ def ks_distances(counts: DataFrame, group: str, value: str, left: str, right: st
         return n_left / F.col("_left") - n_right / F.col("_right")
 
     in_range = up_to_here(group, "_range", order=value)
+    gap_so_far = difference(F.sum(left).over(in_range), F.sum(right).over(in_range))
     reports = (
-        ranges.withColumn("_gap", difference(F.sum(left).over(in_range), F.sum(right).over(in_range)))
+        ranges.withColumn("_gap", gap_so_far)
         .groupBy(group, "_range", "_left", "_right")
         .agg(
             F.min("_gap").alias("_lowest"),

@@ -6,8 +6,7 @@ damped Newton iteration.
 """
 
 import sys
-from collections.abc import Callable, Sequence
-from itertools import combinations_with_replacement
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -52,7 +51,7 @@ def fit_huber(
 
 
 def _fit_in_tasks(rows: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:
-    def fit_batches(batches):
+    def fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from _fit_batch(pa.table(batch), threshold).to_batches()
 
@@ -81,11 +80,13 @@ def _fit_batch(groups: pa.Table, threshold: float) -> pa.Table:
     return _minimize(groups.drop_columns("rows"), run_pass, len(values) - 1, threshold)
 
 
-def _fit_by_aggregation(rows: DataFrame, found: HeavyKeys, width: int, threshold: float) -> DataFrame:
+def _fit_by_aggregation(
+    rows: DataFrame, found: HeavyKeys, width: int, threshold: float
+) -> DataFrame:
     """All that is collected or broadcast here is one row per heavy key."""
     spark, keys = rows.sparkSession, found.keys.toArrow()
     fitted = " + ".join(f"values[{i}] * coefficients[{i}]" for i in range(width))
-    pairs = [f"values[{i}] * values[{j}]" for i, j in combinations_with_replacement(range(width), 2)]
+    pairs = [f"values[{i}] * values[{j}]" for i, j in zip(*np.triu_indices(width))]
     terms = [
         "pull * (error - pull / 2)",
         *(f"values[{i}] * pull" for i in range(width)),
@@ -115,8 +116,8 @@ def _minimize(keys: pa.Table, run_pass: _Pass, width: int, threshold: float) ->
     With a damping of 1 a step is one of iteratively reweighted least squares, which always
     descends. Near 0 it is Newton's, which is exact once the large residuals are told apart.
     """
-    everyone = np.arange(keys.num_rows)
-    _, moments, gram, _ = _unpack(run_pass(everyone, np.zeros((len(everyone), width)), np.inf), width)
+    everyone, zeros = np.arange(keys.num_rows), np.zeros((keys.num_rows, width))
+    _, moments, gram, _ = _unpack(run_pass(everyone, zeros, np.inf), width)
     numbers = everyone[_has_full_rank(gram)]
     coefficients = _solve(gram[numbers], moments[numbers])
     sums = np.full((len(numbers), 1 + width + width * (width + 1)), np.inf)

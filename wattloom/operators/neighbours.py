@@ -1,12 +1,14 @@
 """Exact nearest neighbours without comparing every query with every candidate.
 
-Candidates are divided into cells around k-means centres. A query searches its own cell first, which
-tells how far away its k-th neighbour can be at most, and then only the cells whose border is within
-that reach. Crowded cells are cut into tiles, so a task sees a bounded number of rows of each side.
+Candidates are divided into regions around k-means centres, and crowded regions again into cells. A
+query searches its own cell first, which tells how far away its k-th neighbour can be at most, and
+then only the cells whose border is within that reach. Crowded cells are cut into tiles, so a task
+sees a bounded number of rows of each side.
 """
 
 import math
 import sys
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,22 +16,35 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattloom.operators.kmeans import fit_sample, sample_points
+from wattloom.operators.kmeans import fit_sample, sample_points, squared_distances
 from wattloom.sources.scratch import materialize
 
 # Tasks carry this module's helpers with them, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_MAX_CELLS = 2048
-_SAMPLE_PER_CELL = 8
+# There are at most this many regions, and this many cells in each. Their centres are all that is
+# collected or sent to every task.
+_MAX_SPLIT = 512
+
+# Up to this limit, Spark keeps the top rows of each group before it shuffles them.
+_MAX_REGION_SAMPLE = 1000
+
+_SAMPLE_PER_CENTRE = 8
 _CENTRE_STEPS = 3
 
 # Widens the reach so that rounding never hides a neighbour that lies exactly on it.
 _REACH_MARGIN = 1e-9
 
 
+class _Centres(NamedTuple):
+    """The centres of the regions, and for each region those of its cells."""
+
+    regions: np.ndarray
+    cells: list[np.ndarray]
+
+
 def nearest_neighbours(
-    queries: DataFrame, candidates: DataFrame, k: int, tile_rows: int = 2048
+    queries: DataFrame, candidates: DataFrame, k: int, cell_rows: int = 256, tile_rows: int = 2048
 ) -> DataFrame:
     """For each query, its ``k`` nearest candidates by Euclidean distance, lowest id first on ties.
 
@@ -37,12 +52,13 @@ def nearest_neighbours(
     ``rank`` from 1, ``candidate_id`` and ``distance``.
     """
     distinct = materialize(_merge_equal_vectors(candidates, k))
-    n_cells = min(_MAX_CELLS, math.isqrt(distinct.count()))
-    if not n_cells:
+    size = distinct.count()
+    if not size:
         schema = "query_id BIGINT, rank INT, candidate_id BIGINT, distance DOUBLE"
         return queries.sparkSession.createDataFrame([], schema)
-    sample, weights = sample_points(distinct, "vector", n_cells * _SAMPLE_PER_CELL, seed=0)
-    centres = fit_sample(sample, weights, n_cells, np.random.default_rng(0), _CENTRE_STEPS)
+    centres = _find_regions(distinct, min(_MAX_SPLIT, math.isqrt(size)))
+    if size > len(centres.regions) * cell_rows:
+        centres = _split_regions(distinct, centres, cell_rows)
 
     own_cell = _own_cell(centres)
     cells = materialize(distinct.withColumn("cell", own_cell))
@@ -56,12 +72,50 @@ def nearest_neighbours(
 
 
 def _merge_equal_vectors(candidates: DataFrame, k: int) -> DataFrame:
-    """One row per distinct vector with its ``k`` lowest ``ids``; no other can be a result."""
+    """One row per distinct vector with its ``k`` lowest ``ids``; no other can be a result.
+
+    Spark applies such a limit before the shuffle too, so many copies of a vector do no harm.
+    """
     place = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     lowest = candidates.withColumn("place", place).where(F.col("place") <= k)
     return lowest.groupBy("vector").agg(F.min("id").alias("id"), F.collect_list("id").alias("ids"))
 
 
+def _find_regions(points: DataFrame, n_regions: int) -> _Centres:
+    sample, _ = sample_points(points, "vector", n_regions * _SAMPLE_PER_CENTRE, seed=0)
+    regions = _fit_centres(sample, n_regions)
+    return _Centres(regions, list(regions[:, None]))
+
+
+def _split_regions(points: DataFrame, centres: _Centres, cell_rows: int) -> _Centres:
+    """Give each region as many cells as its size calls for, fitted to a sample in a task."""
+
+    def split(sample: pa.Table) -> pa.Table:
+        n_cells = min(_MAX_SPLIT, math.ceil(sample["count"][0].as_py() / cell_rows))
+        cells = _fit_centres(_matrix(sample.sort_by("id")["vector"]), n_cells)
+        return pa.table({"region": sample["region"][:1], "cells": [cells.ravel()]})
+
+    placed = points.withColumn("region", F.floor(_own_cell(centres) / _MAX_SPLIT))
+    draw = F.row_number().over(Window.partitionBy("region").orderBy(F.xxhash64("id")))
+    splits = (
+        placed.withColumn("draw", draw)
+        .where(F.col("draw") <= _MAX_REGION_SAMPLE)
+        .join(F.broadcast(placed.groupBy("region").count()), "region")
+        .groupBy("region")
+        .applyInArrow(split, "region BIGINT, cells ARRAY<DOUBLE>")
+        .toArrow()
+    )
+    cells = list(centres.cells)
+    for region, values in zip(splits["region"].to_pylist(), splits["cells"].to_numpy()):
+        cells[region] = values.reshape(-1, centres.regions.shape[1])
+    return centres._replace(cells=cells)
+
+
+def _fit_centres(sample: np.ndarray, n_centres: int) -> np.ndarray:
+    weights, random = np.ones(len(sample)), np.random.default_rng(0)
+    return fit_sample(sample, weights, n_centres, random, _CENTRE_STEPS)
+
+
 def _search(visits: DataFrame, cells: DataFrame, k: int, tile_rows: int) -> DataFrame:
     """The ranked ``k`` nearest candidates of each query among the cells that it visits."""
 
@@ -79,7 +133,7 @@ def _search(visits: DataFrame, cells: DataFrame, k: int, tile_rows: int) -> Data
     def search_tile(asking: pa.Table, offered: pa.Table) -> pa.Table:
         return _search_tile(asking, offered, k)
 
-    # One row per cell, so at most ``_MAX_CELLS``.
+    # One row per cell, so at most ``_MAX_SPLIT`` squared.
     grid = parts(visits, "query_part").join(parts(cells, "candidate_part"), "cell")
     tile = ["cell", "query_part", "candidate_part"]
     found = (
@@ -103,7 +157,7 @@ def _search_tile(asking: pa.Table, offered: pa.Table, k: int) -> pa.Table:
     found_rows, distances = query_rows, np.empty(0)
     if len(query_rows):
         queries, candidates = _matrix(asking["vector"]), _matrix(offered["vector"])
-        nearest = np.argpartition(_squared_distances(queries, candidates), k - 1, axis=1)
+        nearest = np.argpartition(squared_distances(queries, candidates), k - 1, axis=1)
         found_rows = nearest[:, :k].ravel()
         distances = np.linalg.norm(queries[query_rows] - candidates[found_rows], axis=1)
     return pa.table(
@@ -115,35 +169,51 @@ def _search_tile(asking: pa.Table, offered: pa.Table, k: int) -> pa.Table:
     )
 
 
-def _own_cell(centres: np.ndarray) -> Column:
+def _own_cell(centres: _Centres) -> Column:
     @F.arrow_udf("int")
     def own_cell(vectors: pa.Array) -> pa.Array:
-        return pa.array(_squared_distances(_matrix(vectors), centres).argmin(axis=1), pa.int32())
+        points = _matrix(vectors)
+        regions = squared_distances(points, centres.regions).argmin(axis=1)
+        cells = regions * _MAX_SPLIT
+        for region in np.unique(regions):
+            inside = regions == region
+            cells[inside] += squared_distances(points[inside], centres.cells[region]).argmin(axis=1)
+        return pa.array(cells, pa.int32())
 
     return own_cell("vector")
 
 
-def _cells_in_reach(centres: np.ndarray) -> Column:
+def _cells_in_reach(centres: _Centres) -> Column:
     @F.arrow_udf("array<int>")
-    def cells_in_reach(vectors: pa.Array, reaches: pa.Array) -> pa.Array:
-        # A cell lies beyond the plane halfway between its centre and the query's own. The query's
-        # distance to that plane is its surplus squared distance over twice the centres' distance.
-        squared = _squared_distances(_matrix(vectors), centres)
-        surplus = squared * (1 - _REACH_MARGIN) - squared.min(axis=1, keepdims=True)
-        apart = np.sqrt(_squared_distances(centres, centres))[squared.argmin(axis=1)]
-        with np.errstate(invalid="ignore"):
-            in_reach = ~(surplus > 2 * apart * reaches.to_numpy()[:, None])
-        offsets = np.concatenate([[0], np.cumsum(in_reach.sum(axis=1))])
-        return pa.ListArray.from_arrays(offsets, pa.array(np.nonzero(in_reach)[1], pa.int32()))
+    def cells_in_reach(vectors: pa.Array, distances: pa.Array) -> pa.Array:
+        points, reaches = _matrix(vectors), distances.to_numpy()
+        near = _in_reach(points, reaches, centres.regions)
+        visits = []
+        for region in np.flatnonzero(near.any(axis=0)):
+            guests, hosts = np.flatnonzero(near[:, region]), centres.cells[region]
+            guest, cell = _in_reach(points[guests], reaches[guests], hosts).nonzero()
+            visits.append([guests[guest], region * _MAX_SPLIT + cell])
+        rows, cells = np.hstack(visits)
+        order = np.argsort(rows)
+        offsets = np.searchsorted(rows[order], np.arange(len(points) + 1))
+        return pa.ListArray.from_arrays(offsets, pa.array(cells[order], pa.int32()))
 
     return cells_in_reach("vector", "reach")
 
 
+def _in_reach(points: np.ndarray, reaches: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """For each point and centre, whether anything nearest to that centre can be within reach.
+
+    It lies beyond the plane halfway between that centre and the point's own. The point's distance
+    to the plane is its surplus squared distance over twice the distance between the centres.
+    """
+    squared = squared_distances(points, centres)
+    surplus = squared * (1 - _REACH_MARGIN) - squared.min(axis=1, keepdims=True)
+    apart = np.sqrt(squared_distances(centres[squared.argmin(axis=1)], centres))
+    with np.errstate(invalid="ignore"):
+        return ~(surplus > 2 * apart * reaches[:, None])
+
+
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     lists = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
     return lists.flatten().to_numpy().reshape(len(lists), -1)
-
-
-def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    lengths = np.square(left).sum(axis=1)[:, None] + np.square(right).sum(axis=1)
-    return np.maximum(lengths - 2 * left @ right.T, 0.0)

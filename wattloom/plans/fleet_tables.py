@@ -73,6 +73,14 @@ class CorrectedFleet:
         self.profiles.merge(refitted, deletes=touched.join(refitted, "meter_id", "left_anti"))
         self.profiles.compact_if_due()
 
+    def catch_up(self, feed: DataFrame, corrections: DataFrame) -> None:
+        """Store the feed's readings and profiles unless that is done, then refresh them."""
+        if not self.slots.exists():
+            self.store_readings(feed)
+        if not self.profiles.exists():
+            self.store_profiles()
+        self.refresh_profiles(corrections)
+
     @staticmethod
     def _profiles_of(readings: DataFrame, *, refreshed: bool) -> DataFrame:
         profiles = assemble_profiles(fit_models(slot_history(readings)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.sources.tables import Table
-from wattloom.synthesis.planned import SERIES_COLUMNS, PlanContext, can_run
+from wattloom.synthesis.planned import PLANNED_COLUMNS, PlanContext, can_run
 
 
 class PlannedRun:
@@ -37,4 +37,4 @@ class PlannedRun:
             label = f"part-{number}"
             if not self.series.has(label):
                 hours = context.expand(stored.where(F.col("part") == number))
-                self.series.append(hours.select(*SERIES_COLUMNS), label)
+                self.series.append(hours.select(*PLANNED_COLUMNS), label)

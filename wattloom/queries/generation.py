@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.models.profiles import has_usable_deviations, has_usable_means
+from wattloom.operators.ordering import Numbered
 from wattloom.operators.skew import join_lookup
 from wattloom.plans import synthesize
 from wattloom.plans.planned_run import PlannedRun
@@ -15,11 +16,13 @@ from wattloom.sources.scratch import scratch_path
 from wattloom.sources.text_files import read_ordered_lines, read_records, unpack_lines
 from wattloom.synthesis import calibrated, drawn
 from wattloom.synthesis.planned import PlanContext
+from wattloom.synthesis.recovery import recover_profiles
 from wattloom.synthesis.traces import first_complete_trace
 
 NEW_YEAR = datetime.date(2025, 1, 1)
 
 THREEFOLD_WEEK = drawn.SeriesRequest(NEW_YEAR, n_days=7, series_per_profile=3, peak_ratio=1.5)
+PLAIN_FOUR_WEEKS = drawn.SeriesRequest(NEW_YEAR, n_days=28, series_per_profile=1)
 TENFOLD_FORTNIGHT = drawn.SeriesRequest(
     datetime.date(2025, 3, 1), n_days=14, series_per_profile=10, peak_ratio=2.0
 )
@@ -38,6 +41,10 @@ def _first_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_complete_trace(parse_traces(read_table(spark, data_dir, "trace_lines")))
 
 
+def _delivered_pool(spark: SparkSession, data_dir: str) -> Numbered:
+    return synthesize.delivered_pool(parse_profiles(read_table(spark, data_dir, "profile_lines")))
+
+
 def generate_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the generation job writes from the profile files: a week, three series per profile."""
     output = scratch_path(spark, "series")
@@ -49,8 +56,14 @@ def generate_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def generate_series_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of ``generate_series``, unrounded and with every draw and part, for an audit."""
-    pool = synthesize.delivered_pool(parse_profiles(read_table(spark, data_dir, "profile_lines")))
-    return drawn.draw_series(pool, _first_trace(spark, data_dir), THREEFOLD_WEEK)
+    pool, trace = _delivered_pool(spark, data_dir), _first_trace(spark, data_dir)
+    return drawn.draw_series(pool, trace, THREEFOLD_WEEK)
+
+
+def profile_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely four generated weeks give back their source profile: fidelity, and exposure."""
+    pool, trace = _delivered_pool(spark, data_dir), _first_trace(spark, data_dir)
+    return recover_profiles(pool, trace, PLAIN_FOUR_WEEKS)
 
 
 def synthesize_from_readings(spark: SparkSession, data_dir: str) -> DataFrame:

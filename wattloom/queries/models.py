@@ -85,7 +85,7 @@ def estimate_missing_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_normalized_use(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each meter would use per day in the weather of each trace, which makes homes comparable."""
+    """Each meter's daily use in the weather of each trace, which makes homes comparable."""
     traces = file_traces(read_table(spark, data_dir, "trace_lines")).where(has_complete_trace())
     models = hourly.fit_models(_usable_history(spark, data_dir))
     return weather_effects.daily_use_under(models, trace_steps(traces))

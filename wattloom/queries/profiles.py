@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattloom.models.hourly import fit_models, history
+from wattloom.models.hourly import current_history, fit_models, history
 from wattloom.models.profiles import (
     activity_by_day_type,
+    activity_by_dwelling,
     mean_reading_matrix,
+    monthly_drift,
     profile_hours,
     summarize_profiles,
 )
@@ -45,9 +47,8 @@ def build_profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored profiles after the corrections, only the corrected meters being refitted."""
     fleet = CorrectedFleet(spark, scratch_path(spark, "fleet"))
-    fleet.store_readings(read_table(spark, data_dir, "meter_readings"))
-    fleet.store_profiles()
-    fleet.refresh_profiles(read_table(spark, data_dir, "reading_corrections"))
+    feed = read_table(spark, data_dir, "meter_readings")
+    fleet.catch_up(feed, read_table(spark, data_dir, "reading_corrections"))
     return profile_hours(fleet.profiles.read()).drop("n_rows")
 
 
@@ -57,6 +58,18 @@ def day_type_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity_by_day_type(readings, fit_models(history(readings)))
 
 
+def monthly_profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month strays from its meter's profile, to tell when one profile won't do."""
+    readings = usable_readings(read_table(spark, data_dir, "meter_readings"))
+    return monthly_drift(readings, fit_models(history(readings)))
+
+
+def dwelling_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typical activity profile of each kind of home, a stand-in for homes without readings."""
+    models = fit_models(current_history(read_table(spark, data_dir, "meter_readings")))
+    return activity_by_dwelling(models, read_table(spark, data_dir, "meters"))
+
+
 def raw_profile_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's mean reading by hour as one wide row, the weather left in."""
     return mean_reading_matrix(usable_readings(read_table(spark, data_dir, "meter_readings")))

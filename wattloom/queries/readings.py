@@ -36,6 +36,15 @@ def fill_station_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def check_meter_thermometers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each meter's temperatures against its station's, to find those that would mislead a fit."""
+    return weather.thermometer_offsets(
+        read_table(spark, data_dir, "meter_readings"),
+        read_table(spark, data_dir, "meters"),
+        read_table(spark, data_dir, "weather_obs"),
+    )
+
+
 def build_station_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's gap-free hourly temperatures, also written as a trace file for generation."""
     hours = weather.gap_free_temperatures(read_table(spark, data_dir, "weather_obs"))

@@ -60,6 +60,11 @@ def compare_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     return realism.by_origin(realism.autocorrelations, *_both_sides(spark, data_dir, METER))
 
 
+def compare_ramp_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How steeply the homes of either fleet step from hour to hour, which a grid has to follow."""
+    return realism.by_origin(realism.ramp_rates, *_both_sides(spark, data_dir, METER))
+
+
 def consumption_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every measured and synthetic home's loads in bins of 0.25 kWh."""
     return realism.by_origin(realism.histograms, *_both_sides(spark, data_dir, METER))
@@ -71,7 +76,7 @@ def calibrate_peak_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_stored_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three real profiles closest to each series: near is realistic, too near exposes a home."""
+    """Each series' three closest real profiles: near is realistic, too near exposes a home."""
     profiles = read_table(spark, data_dir, "stored_profiles")
     return realism.nearest_profiles(_synthetic(spark, data_dir), profiles)
 

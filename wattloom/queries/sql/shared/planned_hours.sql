@@ -1,10 +1,16 @@
 ${checked_plans},
 -- The hourly rows of the plans that can run.
+planned_steps AS MATERIALIZED (
+    SELECT *, i % n_values AS step
+    FROM (
+        SELECT plan.*, file_name, len(trace) AS n_values, unnest(range(24 * n_days)) AS i
+        FROM checked_plans AS plan JOIN file_traces ON trace_file = file_name
+        WHERE status = 'ok'
+    )
+),
 planned_weather AS (
-    SELECT plan.*, temperature, min(temperature) OVER (PARTITION BY series_id) AS lowest
-    FROM (SELECT *, unnest(range(24 * n_days)) AS i FROM checked_plans WHERE status = 'ok') AS plan
-        JOIN (SELECT file_name, len(trace) AS n FROM file_traces) AS file ON trace_file = file_name
-        JOIN trace_steps ON trace_steps.file_name = trace_file AND step = i % n
+    SELECT *, min(temperature) OVER (PARTITION BY series_id) AS lowest
+    FROM planned_steps JOIN trace_steps USING (file_name, step)
 ),
 planned_loads AS (
     SELECT

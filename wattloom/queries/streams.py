@@ -1,7 +1,6 @@
 """The streaming jobs, run until they have caught up with a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wattloom.models.hourly import is_fitted
 from wattloom.queries.generation import read_plan_context
@@ -19,38 +18,37 @@ from wattloom.synthesis.planned import summarize_series_days
 def stream_ingest_reading_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct records of the reading files, ingested as the files arrive."""
     job = LineIngest(spark, scratch_path(spark, "line_ingest"))
-    job.catch_up(stream_lines(spark, unpack_lines(read_archive(spark, data_dir, "reading_lines"))))
+    job.run(stream_lines(spark, unpack_lines(read_archive(spark, data_dir, "reading_lines"))))
     return job.records.read()
 
 
 def stream_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each slot's current reading and number of versions, kept up while the feed streams in."""
     job = LatestReadings(spark, scratch_path(spark, "latest_readings"))
-    job.catch_up(stream_table(spark, data_dir, "meter_readings"))
+    job.run(stream_table(spark, data_dir, "meter_readings"))
     return job.slots.read().select(*SLOT, "reading", "temperature", "received_at", "n_versions")
 
 
 def stream_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's raw profile, kept up while the feed streams in."""
     job = HourlyStats(spark, scratch_path(spark, "hourly_stats"))
-    job.catch_up(stream_table(spark, data_dir, "meter_readings"))
+    job.run(stream_table(spark, data_dir, "meter_readings"))
     return job.stats.read()
 
 
 def stream_activity_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's activity profile, refitted wherever the streaming feed changes a reading."""
     job = ActivityProfiles(spark, scratch_path(spark, "activity_profiles"))
-    job.catch_up(stream_table(spark, data_dir, "meter_readings"))
+    job.run(stream_table(spark, data_dir, "meter_readings"))
     fitted = is_fitted().alias("fitted")
     return job.models.read().select(*METER_HOUR, "n_rows", fitted, "mean_activity", "std_activity")
 
 
 def stream_profile_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out readings that, as they stream in, lie far from the profiles learned before."""
-    held_out = F.col("read_date") >= HOLDOUT_START
-    job = ProfileAlerts(spark, scratch_path(spark, "profile_alerts"))
-    job.learn(read_table(spark, data_dir, "meter_readings").where(~held_out))
-    job.catch_up(stream_table(spark, data_dir, "meter_readings").where(held_out))
+    job = ProfileAlerts(spark, scratch_path(spark, "profile_alerts"), live_from=HOLDOUT_START)
+    job.learn(read_table(spark, data_dir, "meter_readings"))
+    job.run(stream_table(spark, data_dir, "meter_readings"))
     return job.alerts.read()
 
 
@@ -58,14 +56,14 @@ def stream_station_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly load around each weather station, from the streaming feed, late readings apart."""
     meters = read_table(spark, data_dir, "meters")
     job = StationLoad(spark, scratch_path(spark, "station_load"), meters)
-    job.catch_up(stream_table(spark, data_dir, "meter_readings"))
+    job.run(stream_table(spark, data_dir, "meter_readings"))
     return job.totals.read()
 
 
 def stream_peak_amplification(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streaming feed with doubled peaks, each meter-day released once it is whole."""
     job = PeakAmplification(spark, scratch_path(spark, "peak_amplification"), peak_ratio=2.0)
-    job.catch_up(stream_table(spark, data_dir, "meter_readings"))
+    job.run(stream_table(spark, data_dir, "meter_readings"))
     return job.released.read()
 
 
@@ -73,5 +71,5 @@ def stream_planned_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals of the series that were generated as their plans streamed in."""
     context = read_plan_context(spark, data_dir)
     job = SeriesOnDemand(spark, scratch_path(spark, "series_on_demand"), context)
-    job.catch_up(stream_table(spark, data_dir, "series_plans"))
+    job.run(stream_table(spark, data_dir, "series_plans"))
     return summarize_series_days(job.series.read())

@@ -70,6 +70,27 @@ def fill_temperatures(
     return own.unionByName(filled.withColumn("origin", F.when(known, "station").otherwise("none")))
 
 
+def thermometer_offsets(feed: DataFrame, meters: DataFrame, observations: DataFrame) -> DataFrame:
+    """How far each meter's own temperatures lie above its station's in the same hours.
+
+    A large ``mean_offset`` points to a biased thermometer, which shifts the meter's hinges. A
+    large ``std_offset`` points to the wrong station in the register.
+    """
+    rows = feed.where(has_slot() & is_finite("temperature"))
+    own = rows.select(*SLOT, F.col("temperature").alias("own_temperature"))
+    offset = F.col("own_temperature") - F.col("temperature")
+    return (
+        with_station_temperature(own, meters, hourly_temperatures(observations))
+        .where(F.isnotnull("temperature"))
+        .groupBy("meter_id")
+        .agg(
+            F.count("*").alias("n_compared"),
+            F.avg(offset).alias("mean_offset"),
+            F.stddev_pop(offset).alias("std_offset"),
+        )
+    )
+
+
 def gap_free_temperatures(observations: DataFrame) -> DataFrame:
     """Every hour of each station's reported span of days, numbered by ``step``.
 

@@ -54,6 +54,8 @@ _PROFILE_FIELDS = (
     _Field("hourly_std", "deviations", _parse_day_list),
 )
 
+SERIES_COLUMNS = tuple(field.column for field in _SERIES_FIELDS)
+
 
 def _with_verdict(typed: DataFrame, reason: Column, columns: list[str]) -> DataFrame:
     judged = fence(typed.withColumn("reject_reason", reason), ["reject_reason", *columns])

@@ -130,8 +130,8 @@ class KeyedTable(Table):
         changes = self._scan(live[1:])
         untouched = snapshot.join(changes, self.keys, "left_anti")
         if len(live) > 2:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_commit"))
-            changes = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_commit")))
+            changes = changes.withColumn("_age", age).where("_age = 1")
         upserted = changes.where(~F.col("_deleted"))
         return untouched.select(snapshot.columns).union(upserted.select(snapshot.columns))
 

@@ -51,9 +51,9 @@ class StreamJob(ABC):
             .start()
         )
 
-    def catch_up(self, stream: DataFrame) -> None:
-        """Process whatever has arrived since the last run, and return."""
-        self.start(stream).awaitTermination()
+    def run(self, stream: DataFrame, interval: str | None = None) -> None:
+        """``start`` where the last run left off, and wait for the end."""
+        self.start(stream, interval).awaitTermination()
 
 
 @contextmanager
@@ -67,7 +67,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def on_dates_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Stored rows, narrowed to the batch's ``read_date`` values by a filter that reaches Parquet."""
+    """Stored rows, narrowed to the batch's dates by a filter that reaches Parquet."""
     dates = batch.select("read_date").distinct().take(_MAX_LISTED_DATES + 1)
     if len(dates) > _MAX_LISTED_DATES:
         return stored

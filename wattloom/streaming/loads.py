@@ -11,7 +11,7 @@ from wattloom.sources.tables import KeyedTable, Table
 from wattloom.streaming.job import StreamJob, append_unseen, cached, on_dates_of
 from wattloom.streaming.readings import SLOT_BY_DATE, LatestReadings
 from wattloom.synthesis.expansion import day_average
-from wattloom.synthesis.planned import SERIES_COLUMNS, PlanContext, can_run
+from wattloom.synthesis.planned import PLANNED_COLUMNS, PlanContext, can_run
 
 NO_STATION = -1
 
@@ -56,7 +56,8 @@ class StationLoad(StreamJob):
 
 
 def _add_up(shares: DataFrame) -> DataFrame:
-    return shares.groupBy(*_STATION_HOUR).agg(*(F.sum(name).alias(name) for name in _STATION_TOTALS))
+    totals = (F.sum(name).alias(name) for name in _STATION_TOTALS)
+    return shares.groupBy(*_STATION_HOUR).agg(*totals)
 
 
 class PeakAmplification(LatestReadings):
@@ -97,4 +98,4 @@ class SeriesOnDemand(StreamJob):
     def process(self, batch: DataFrame, label: str) -> None:
         with cached(self.context.check(batch)) as checked:
             self.set_aside.append(checked.where(~can_run()).select(*batch.columns, "status"), label)
-            self.series.append(self.context.expand(checked).select(*SERIES_COLUMNS), label)
+            self.series.append(self.context.expand(checked).select(*PLANNED_COLUMNS), label)

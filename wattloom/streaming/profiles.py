@@ -1,5 +1,7 @@
 """Streams that keep profiles current, or hold the live feed against them."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,20 +76,24 @@ class ActivityProfiles(LatestReadings):
 
 
 class ProfileAlerts(StreamJob):
-    """Takes the feed. Appends ``alerts`` for readings far from their profile in ``models``."""
+    """Takes the feed. Appends ``alerts`` for readings far from their profile in ``models``.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    The days before ``live_from`` teach the profiles, and the days from it on are checked.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, live_from: datetime.date):
         super().__init__(spark, folder)
+        self.is_live = F.col("read_date") >= live_from
         self.models = Table(spark, f"{folder}/models")
         self.alerts = Table(spark, f"{folder}/alerts")
 
     def learn(self, feed: DataFrame) -> None:
         """Store the models and profiles that all later batches are held against."""
-        models = fit_models(history(usable_readings(feed)))
+        models = fit_models(history(usable_readings(feed).where(~self.is_live)))
         self.models.replace(models.where(is_fitted()).select(*STORED_MODEL_COLUMNS))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return usable_readings(stream).withColumns(hinges("temperature"))
+        return usable_readings(stream).where(self.is_live).withColumns(hinges("temperature"))
 
     def process(self, batch: DataFrame, label: str) -> None:
         alerts = (

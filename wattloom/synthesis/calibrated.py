@@ -2,11 +2,15 @@
 
 A home's log load is its daily curve, plus its answer to heat and cold, plus a level that wanders
 from day to day, plus noise that carries over from hour to hour. Homes with similar curves form an
-*archetype*. Only each archetype's means and spreads reach the generator, never a single home's.
+*archetype*, and a new home's traits are drawn from the means and covariances of one archetype. No
+single home's traits ever reach the generator.
 """
 
 import datetime
+import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,92 +18,126 @@ from wattloom.functions import draws
 from wattloom.functions.clock import HOURS_PER_DAY
 from wattloom.functions.draws import DEFAULT_SEED
 from wattloom.functions.loads import hinges
-from wattloom.functions.numeric import clip, each_entry, floor_at_zero
+from wattloom.functions.numeric import array_sum, clip, each_entry, floor_at_zero
 from wattloom.operators.kmeans import cluster
 from wattloom.readings.feed import METER, METER_DAY, METER_HOUR, current_readings
 from wattloom.sources.scratch import materialize
 from wattloom.synthesis.drawn import noisy_temperature
-from wattloom.synthesis.expansion import at_hour, expand_days, expand_under_weather, spread
-from wattloom.synthesis.traces import daily_weather
+from wattloom.synthesis.expansion import at_hour, calendar, expand_days, expand_under_trace, spread
 
 # An archetype blends at least this many homes, each with this many days for every hour.
 MIN_HOMES = 3
 MIN_DAYS = 7
 
-# Added to loads before taking logarithms, in kWh, so that an idle hour is no extreme.
-_OFFSET = 0.02
+# A home's ``traits`` list holds 24 values for each of the first names, then one for each other.
+_HOURLY_TRAITS = ("curve", "log_noise")
+_SINGLE_TRAITS = ("per_cooling", "per_heating", "log_wander")
+_N_TRAITS = HOURS_PER_DAY * len(_HOURLY_TRAITS) + len(_SINGLE_TRAITS)
+
+_ARCHETYPE_SCHEMA = (
+    "archetype INT, n_homes BIGINT, day_persistence DOUBLE, hour_persistence DOUBLE,"
+    " trait_means ARRAY<DOUBLE>, trait_mixing ARRAY<ARRAY<DOUBLE>>"
+)
+
+# Added to loads (in kWh) and to spreads before taking logarithms, so that 0 is no extreme.
+_LOAD_OFFSET = 0.02
+_SPREAD_OFFSET = 0.01
 
 # Pulls the response of a home that has seen little heat or cold towards 0, in squared degrees.
 _RIDGE = 100.0
 
-_MIN_VARIANCE = 1e-12
+# Turns a mean absolute deviation, which spikes hardly move, into a normal standard deviation.
+_ABSOLUTE_TO_STANDARD = math.sqrt(math.pi / 2)
+
+# Each trait also varies by itself, by this share of its variance and at least by this variance,
+# so that a new home is never a mere blend of a few real ones.
+_OWN_SHARE = 0.01
+_MIN_VARIANCE = 1e-9
+
+# A home with less noise than this at every hour has a stuck meter.
+_MIN_NOISE = 1e-6
+
 _MAX_PERSISTENCE = 0.9
 _DAY_MEMORY = 10
 _HOUR_MEMORY = 3
 
-# A drawn trait stays within this many standard deviations of its archetype's mean.
+# The draws behind a home's traits stay within this many standard deviations.
 _MAX_DEVIATIONS = 2.5
 
-_DRAWN_TRAITS = ("level", "per_cooling", "per_heating")
-_SHARED_TRAITS = ("day_sd", "day_persistence", "hour_persistence")
-
 
 def home_traits(feed: DataFrame) -> DataFrame:
-    """One row per home that is known well enough at every hour of the day, and not stuck."""
-    by_hour = Window.partitionBy(*METER_DAY).orderBy("read_hour")
-    by_date = Window.partitionBy(*METER_HOUR).orderBy("read_date")
-    follows_hour = F.lag("read_hour").over(by_hour) == F.col("read_hour") - 1
-    follows_day = F.lag("read_date").over(by_date) == F.date_sub("read_date", 1)
-    parts = (
-        _without_curve_and_weather(feed)
-        .withColumn("day", F.avg("rest").over(Window.partitionBy(*METER_DAY)))
-        .withColumn("noise", F.col("rest") - F.col("day"))
-        .withColumn("noise_before", F.when(follows_hour, F.lag("noise").over(by_hour)))
-        .withColumn("day_before", F.when(follows_day, F.lag("day").over(by_date)))
-    )
-    hours = parts.groupBy(*METER_HOUR).agg(
-        F.expr("avg(log_load - per_cooling * cooling - per_heating * heating) AS curve"),
-        F.expr("avg(noise * noise) AS noise_variance"),
-        F.expr("avg(noise * noise_before) AS noise_covariance"),
-        F.expr("avg(day * day) AS day_variance"),
-        F.expr("avg(day * day_before) AS day_covariance"),
-        F.max("per_cooling").alias("per_cooling"),
-        F.max("per_heating").alias("per_heating"),
-        F.count("*").alias("n_days"),
-    )
+    """One row per home that is known well enough at every hour of the day, and not stuck.
+
+    It has the home's ``traits``, the ``shape`` of its curve, and how its level and noise persist.
+    """
 
     def persistence(name: str) -> Column:
         ratio = F.try_divide(F.avg(f"{name}_covariance"), F.avg(f"{name}_variance"))
         return clip(ratio, 0.0, _MAX_PERSISTENCE)
 
-    entry = F.struct("read_hour", "curve", F.sqrt("noise_variance").alias("noise_sd"))
-    homes = hours.groupBy("meter_id").agg(
-        F.sort_array(F.collect_list(entry)).alias("by_hour"),
-        F.avg("curve").alias("level"),
-        F.max("per_cooling").alias("per_cooling"),
-        F.max("per_heating").alias("per_heating"),
-        F.sqrt(F.avg("day_variance")).alias("day_sd"),
-        persistence("day").alias("day_persistence"),
-        persistence("noise").alias("hour_persistence"),
-        (F.count_if(F.col("n_days") >= MIN_DAYS) == HOURS_PER_DAY).alias("well_known"),
-        (F.max("noise_variance") < _MIN_VARIANCE).alias("stuck"),
+    log_noise = F.log(F.col("noise_size") * _ABSOLUTE_TO_STANDARD + _SPREAD_OFFSET)
+    entry = F.struct("read_hour", "curve", log_noise.alias("log_noise"))
+    homes = (
+        _hourly_behaviour(feed)
+        .groupBy("meter_id")
+        .agg(
+            F.sort_array(F.collect_list(entry)).alias("by_hour"),
+            F.avg("curve").alias("level"),
+            F.max("per_cooling").alias("per_cooling"),
+            F.max("per_heating").alias("per_heating"),
+            F.log(F.sqrt(F.avg("day_variance")) + _SPREAD_OFFSET).alias("log_wander"),
+            persistence("day").alias("day_persistence"),
+            persistence("noise").alias("hour_persistence"),
+            (F.count_if(F.col("n_days") >= MIN_DAYS) == HOURS_PER_DAY).alias("well_known"),
+            (F.max("noise_size") < _MIN_NOISE).alias("stuck"),
+        )
     )
+    hourly = (F.col("by_hour")[name] for name in _HOURLY_TRAITS)
     return homes.where("well_known AND NOT stuck").select(
         "meter_id",
         F.transform("by_hour", lambda hour: hour.curve - F.col("level")).alias("shape"),
-        "by_hour.noise_sd",
-        *_DRAWN_TRAITS,
-        *_SHARED_TRAITS,
+        F.concat(*hourly, F.array(*_SINGLE_TRAITS)).alias("traits"),
+        "day_persistence",
+        "hour_persistence",
+    )
+
+
+def _hourly_behaviour(feed: DataFrame) -> DataFrame:
+    """Per home and hour of day, its curve, and the size and memory of level and noise."""
+    by_hour = Window.partitionBy(*METER_DAY).orderBy("read_hour")
+    whole_day = by_hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    by_date = Window.partitionBy(*METER_HOUR).orderBy("read_date")
+    follows_hour = F.lag("read_hour").over(by_hour) == F.col("read_hour") - 1
+    follows_day = F.lag("read_date").over(by_date) == F.date_sub("read_date", 1)
+    return (
+        _without_curve_and_weather(feed)
+        .withColumn("day", F.avg("rest").over(whole_day))
+        .withColumn("noise", F.col("rest") - F.col("day"))
+        .withColumn("noise_before", F.when(follows_hour, F.lag("noise").over(by_hour)))
+        .withColumn("day_before", F.when(follows_day, F.lag("day").over(by_date)))
+        .groupBy(*METER_HOUR)
+        .agg(
+            F.avg("weatherless").alias("curve"),
+            F.expr("avg(abs(noise)) AS noise_size"),
+            F.expr("avg(noise * noise) AS noise_variance"),
+            F.expr("avg(noise * noise_before) AS noise_covariance"),
+            F.expr("avg(day * day) AS day_variance"),
+            F.expr("avg(day * day_before) AS day_covariance"),
+            F.max("per_cooling").alias("per_cooling"),
+            F.max("per_heating").alias("per_heating"),
+            F.count("*").alias("n_days"),
+        )
     )
 
 
 def _without_curve_and_weather(feed: DataFrame) -> DataFrame:
-    """Hourly rows with the home's two weather slopes, and the ``rest`` that these leave."""
+    """Hourly rows with the home's two weather slopes, and what these leave of its log load."""
     home, hour = Window.partitionBy(*METER), Window.partitionBy(*METER_HOUR)
     rows = (
         current_readings(feed, cluster_by=METER)
         .where(F.isnotnull("temperature"))
-        .withColumns(hinges("temperature") | {"log_load": F.log(floor_at_zero("reading") + _OFFSET)})
+        .withColumns(hinges("temperature"))
+        .withColumn("log_load", F.log(floor_at_zero("reading") + _LOAD_OFFSET))
     )
     names = {"y": "log_load", "c": "cooling", "h": "heating"}
     unusual = {short: F.col(name) - F.avg(name).over(hour) for short, name in names.items()}
@@ -107,22 +145,22 @@ def _without_curve_and_weather(feed: DataFrame) -> DataFrame:
         a + b: F.sum(F.col(a) * F.col(b)).over(home) + (_RIDGE if a == b else 0.0)
         for a, b in ("cc", "ch", "hh", "cy", "hy")
     }
-    return (
-        rows.withColumns(unusual)
-        .withColumns(sums)
-        .selectExpr(
-            "*",
-            "(cy * hh - hy * ch) / (cc * hh - ch * ch) AS per_cooling",
-            "(hy * cc - cy * ch) / (cc * hh - ch * ch) AS per_heating",
-        )
-        .withColumn("rest", F.expr("y - per_cooling * c - per_heating * h"))
-    )
+    slopes = {
+        "per_cooling": F.expr("(cy * hh - hy * ch) / (cc * hh - ch * ch)"),
+        "per_heating": F.expr("(hy * cc - cy * ch) / (cc * hh - ch * ch)"),
+    }
+    remains = {
+        "weatherless": F.expr("log_load - per_cooling * cooling - per_heating * heating"),
+        "rest": F.expr("y - per_cooling * c - per_heating * h"),
+    }
+    return rows.withColumns(unusual).withColumns(sums).withColumns(slopes).withColumns(remains)
 
 
 def learn_archetypes(feed: DataFrame, k: int = 6, seed: int = DEFAULT_SEED) -> DataFrame:
-    """At most ``k`` archetypes: ``n_homes`` and the mean and spread of their homes' traits.
+    """At most ``k`` archetypes, each with its ``n_homes`` and the distribution of their traits.
 
-    A cluster too small to hide a home joins the largest one.
+    ``trait_mixing`` is the Cholesky factor of the traits' covariances. A cluster too small to
+    hide a home joins the largest one.
     """
     found = cluster(materialize(home_traits(feed)), "shape", k, seed)
     sizes = dict(found.clusters.select("cluster", "size").collect())
@@ -130,13 +168,57 @@ def learn_archetypes(feed: DataFrame, k: int = 6, seed: int = DEFAULT_SEED) -> D
         raise ValueError(f"calibration needs {MIN_HOMES} homes with {MIN_DAYS} days of readings")
     too_small = F.col("cluster").isin([number for number in sizes if sizes[number] < MIN_HOMES])
     archetype = F.when(too_small, max(sizes, key=sizes.get)).otherwise(F.col("cluster"))
-    return found.points.groupBy(archetype.alias("archetype")).agg(
-        F.count("*").alias("n_homes"),
-        each_entry("avg", "shape", HOURS_PER_DAY).alias("shape"),
-        each_entry("stddev_pop", "shape", HOURS_PER_DAY).alias("shape_spread"),
-        each_entry("avg", "noise_sd", HOURS_PER_DAY).alias("noise_sd"),
-        *(F.avg(name).alias(name) for name in (*_DRAWN_TRAITS, *_SHARED_TRAITS)),
-        *(F.stddev_pop(name).alias(f"{name}_spread") for name in _DRAWN_TRAITS),
+
+    # One row per archetype and trait is all that is collected.
+    moments = (
+        found.points.select("*", F.posexplode("traits").alias("place", "trait"))
+        .withColumn("products", F.transform("traits", lambda other: other * F.col("trait")))
+        .groupBy(archetype.alias("archetype"), "place")
+        .agg(
+            F.count("*").alias("n_homes"),
+            F.avg("day_persistence").alias("day_persistence"),
+            F.avg("hour_persistence").alias("hour_persistence"),
+            F.avg("trait").alias("trait_mean"),
+            each_entry("sum", "products", _N_TRAITS).alias("products"),
+        )
+    )
+    by_archetype = moments.toArrow().to_pandas().sort_values("place").groupby("archetype")
+    described = [_describe_archetype(traits) for _, traits in by_archetype]
+    return feed.sparkSession.createDataFrame(described, _ARCHETYPE_SCHEMA)
+
+
+def _describe_archetype(traits: pd.DataFrame) -> dict[str, object]:
+    shared = traits.to_dict("records")[0]
+    means = traits["trait_mean"].to_numpy()
+    covariances = np.stack(traits["products"]) / shared["n_homes"] - np.outer(means, means)
+    covariances += np.diag(_OWN_SHARE * np.diag(covariances) + _MIN_VARIANCE)
+    mixing = np.linalg.cholesky(covariances)
+    return shared | {"trait_means": means.tolist(), "trait_mixing": mixing.tolist()}
+
+
+def _draw_homes(series: DataFrame, seed: int) -> DataFrame:
+    """Give each series a column per trait, drawn from the distribution of its archetype."""
+
+    def deviation(place: Column) -> Column:
+        draw = draws.normal(seed, "traits", "series_id", place)
+        return clip(draw, -_MAX_DEVIATIONS, _MAX_DEVIATIONS)
+
+    def mixed(mean: Column, weights: Column) -> Column:
+        return mean + array_sum(F.zip_with(weights, "deviations", lambda w, z: w * z))
+
+    hourly = {
+        name: F.slice("traits", 1 + place * HOURS_PER_DAY, HOURS_PER_DAY)
+        for place, name in enumerate(_HOURLY_TRAITS)
+    }
+    single = {
+        name: F.col("traits")[place]
+        for place, name in enumerate(_SINGLE_TRAITS, HOURS_PER_DAY * len(hourly))
+    }
+    places = F.sequence(F.lit(0), F.lit(_N_TRAITS - 1))
+    return (
+        series.withColumn("deviations", F.transform(places, deviation))
+        .withColumn("traits", F.zip_with("trait_means", "trait_mixing", mixed))
+        .withColumns(hourly | single)
     )
 
 
@@ -152,34 +234,29 @@ def draw_calibrated_series(
     n_homes = dict(sorted(archetypes.select("archetype", "n_homes").collect()))
     n_series = sum(n_homes.values()) * series_per_home
     numbers = archetypes.sparkSession.range(n_series).toDF("series_id")
-
-    def deviation(trait: str, *keys: str) -> Column:
-        draw = draws.normal(seed, trait, "series_id", *keys)
-        return clip(draw, -_MAX_DEVIATIONS, _MAX_DEVIATIONS)
-
-    def wander(unit: str, step: str, memory: int) -> Column:
-        persistence = F.col(f"{unit}_persistence")
-        return draws.persistent_normal(seed, unit, "series_id", step, persistence, memory)
-
-    own = {name: F.col(name) + F.col(f"{name}_spread") * deviation(name) for name in _DRAWN_TRAITS}
     series = (
         spread(numbers, n_series * n_days * HOURS_PER_DAY)
         .withColumn("archetype", draws.choice(seed, "archetype", "series_id", weights=n_homes))
         .join(F.broadcast(archetypes), "archetype")
-        .withColumns(own | {"start_date": F.lit(start_date), "n_days": F.lit(n_days)})
+        .withColumns(calendar(start_date, n_days))
     )
-    days = expand_days(series).withColumn("day", F.col("day_sd") * wander("day", "day_no", _DAY_MEMORY))
-    weather = daily_weather(trace.withColumn("n_days", F.lit(n_days)))
+
+    def wander(unit: str, step: str, memory: int, log_size: Column) -> Column:
+        persistence = F.col(f"{unit}_persistence")
+        draw = draws.persistent_normal(seed, unit, "series_id", step, persistence, memory)
+        return floor_at_zero(F.exp(log_size) - _SPREAD_OFFSET) * draw
+
+    level = wander("day", "day_no", _DAY_MEMORY, F.col("log_wander"))
+    days = expand_days(_draw_homes(series, seed)).withColumn("level", level)
     hours = (
-        expand_under_weather(days, weather)
+        expand_under_trace(days, trace, n_days)
         .withColumn("temperature", noisy_temperature(seed))
         .withColumns(hinges("temperature"))
     )
     log_load = (
-        F.expr("level + day + per_cooling * cooling + per_heating * heating")
-        + at_hour("shape")
-        + at_hour("shape_spread") * deviation("shape", "hour")
-        + at_hour("noise_sd") * wander("hour", "step", _HOUR_MEMORY)
+        at_hour("curve")
+        + F.expr("level + per_cooling * cooling + per_heating * heating")
+        + wander("hour", "step", _HOUR_MEMORY, at_hour("log_noise"))
     )
-    load = floor_at_zero(F.exp(log_load) - _OFFSET)
+    load = floor_at_zero(F.exp(log_load) - _LOAD_OFFSET)
     return hours.select("series_id", "ts", "archetype", load.alias("load"), "temperature")

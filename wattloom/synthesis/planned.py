@@ -19,7 +19,7 @@ from wattloom.synthesis.expansion import (
 )
 from wattloom.synthesis.traces import daily_weather, file_traces, has_complete_trace
 
-SERIES_COLUMNS = ("series_id", "ts", "scenario_id", "load", "temperature")
+PLANNED_COLUMNS = ("series_id", "ts", "scenario_id", "load", "temperature")
 
 
 def can_run() -> Column:

@@ -60,7 +60,9 @@ def histograms(loads: DataFrame, bin_kwh: float = 0.25, top_bin: int = 40) -> Da
     return bins.withColumn("row_share", F.col("n_rows") / total)
 
 
-def autocorrelations(loads: DataFrame, lag_hours: Sequence[int] = (1, 24, 48, 72, 168)) -> DataFrame:
+def autocorrelations(
+    loads: DataFrame, lag_hours: Sequence[int] = (1, 24, 48, 72, 168)
+) -> DataFrame:
     """Each home's correlation between loads that lie exactly ``lag_hours`` apart by the clock.
 
     It is null with fewer than three pairs, or if either side of the pairs never varies.
@@ -88,6 +90,25 @@ def autocorrelations(loads: DataFrame, lag_hours: Sequence[int] = (1, 24, 48, 72
     )
 
 
+def ramp_rates(loads: DataFrame) -> DataFrame:
+    """By hour of day, how loads change from the clock hour before; gaps are not stepped over."""
+    by_clock = Window.partitionBy("meter_id").orderBy("read_date", "read_hour")
+    hour = hour_number("read_date", "read_hour")
+    follows = F.lag(hour).over(by_clock) == hour - 1
+    change = F.col("reading") - F.lag("reading").over(by_clock)
+    return (
+        loads.withColumn("ramp", F.when(follows, change))
+        .where(F.isnotnull("ramp"))
+        .groupBy("read_hour")
+        .agg(
+            F.count("*").alias("n_ramps"),
+            F.avg("ramp").alias("mean_ramp"),
+            F.avg(F.abs("ramp")).alias("mean_size"),
+            F.stddev_pop("ramp").alias("std_ramp"),
+        )
+    )
+
+
 def distribution_distances(measured: DataFrame, synthetic: DataFrame) -> DataFrame:
     """The Kolmogorov-Smirnov distance of the two sides, by hour of day and for ``ALL_HOURS``."""
     sides = ("n_measured", "n_synthetic")
@@ -117,13 +138,14 @@ def _day_lists(loads: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _day_peaks(loads: DataFrame) -> DataFrame:
     """Whole days of true consumption: ``peak`` and mean ``excess``, in units of the day's mean."""
     mean = F.col("mean")
+    excess = floor_at_zero(F.col("reading") - mean)
     return (
         loads.withColumn("mean", F.avg("reading").over(Window.partitionBy(*METER_DAY)))
         .groupBy(*METER_DAY)
         .agg(
             ((F.count("*") == HOURS_PER_DAY) & (F.min("reading") >= 0)).alias("counts"),
             F.try_divide(F.max("reading"), F.max(mean)).alias("peak"),
-            F.try_divide(F.avg(floor_at_zero(F.col("reading") - mean)), F.max(mean)).alias("excess"),
+            F.try_divide(F.avg(excess), F.max(mean)).alias("excess"),
         )
         .where(F.col("counts") & F.isnotnull("peak"))
     )
