@@ -1,24 +1,32 @@
 """Helpers for building small inputs and comparing results."""
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wattloom.sources.datasets import SCHEMAS
+from wattloom.sources.files import publishing
 
 NAN = float("nan")
 INF = float("inf")
 
 
+class Stopped(Exception):
+    """Stands for whatever ends a job halfway."""
+
+
 def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
@@ -30,36 +38,60 @@ def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
 
 
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
-    return spark.createDataFrame(arrow_table(rows, schema))
+    return spark.createDataFrame(arrow_table(rows, schema), SCHEMAS.get(schema, schema))
 
 
 def lines_frame(spark: SparkSession, lines: Iterable[str], file_name: str = "a.txt") -> DataFrame:
     return frame(spark, [(n, file_name, line) for n, line in enumerate(lines, 1)], "reading_lines")
 
 
+def evaluate(spark: SparkSession, column: Column, values: Iterable, kind: str = "DOUBLE") -> list:
+    """A column over ``x`` for each value, in order. The shuffle makes it run as generated code."""
+    rows = frame(spark, enumerate(values), f"n INT, x {kind}").repartition(1)
+    return [result for _, result in sorted(rows.select("n", column).collect())]
+
+
 def tuples(rows: DataFrame) -> list[tuple]:
     """All rows, sorted by their columns from left to right."""
     return [tuple(row) for row in rows.orderBy(*rows.columns).collect()]
 
 
+def to_pandas(rows: DataFrame) -> pd.DataFrame:
+    return rows.toArrow().to_pandas()
+
+
+def write_tables(folder: Path, tables: Mapping[str, list[tuple]]) -> str:
+    """A data folder with these tables, and all others empty."""
+    for name in SCHEMAS:
+        pq.write_table(arrow_table(tables.get(name, []), name), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def write_files(folder: Path, **files: Iterable[str]) -> str:
+    """A folder with a text file of these lines for each name."""
+    folder.mkdir(exist_ok=True)
+    for name, lines in files.items():
+        (folder / f"{name}.txt").write_text("".join(f"{line}\n" for line in lines), "utf-8")
+    return str(folder)
+
+
 def written_lines(folder: Path) -> list[str]:
     parts = sorted(folder.glob("part-*"))
-    return [line for part in parts for line in part.read_text().splitlines()]
+    return [line for part in parts for line in part.read_text("utf-8").splitlines()]
 
 
 @contextmanager
-def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, str(value))
-    try:
+def stopping_after_a_write() -> Iterator[None]:
+    """Within the block, every table write succeeds and then raises ``Stopped``."""
+
+    @contextmanager
+    def publish_then_stop(spark: SparkSession, path: str) -> Iterator[str]:
+        with publishing(spark, path) as draft:
+            yield draft
+        raise Stopped
+
+    with mock.patch("wattloom.sources.tables.publishing", publish_then_stop):
         yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
 
 
 def run_sql(statement: str, folder: str) -> pa.Table:
@@ -70,6 +102,30 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def usable_rows(folder: str) -> pd.DataFrame:
+    """The feed's rows that have a slot and a finite reading, read without the library."""
+    usable = "read_date IS NOT NULL AND read_hour BETWEEN 0 AND 23 AND isfinite(reading)"
+    return run_sql(f"FROM meter_readings WHERE {usable}", folder).to_pandas()
+
+
+def hinge_matrix(temperatures: Iterable[float]) -> np.ndarray:
+    """Cooling, heating and cold for each temperature, all 0 unless it is finite."""
+    t = np.array(list(temperatures), dtype=float)
+    t[~np.isfinite(t)] = 18
+    return np.maximum(np.column_stack([t - 20, 16 - t, 5 - t]), 0)
+
+
+def area_under_roc(scores: pd.Series, labels: pd.Series) -> float:
+    positive = labels.astype(bool)
+    return (scores.rank()[positive].mean() - (positive.sum() + 1) / 2) / (~positive).sum()
+
+
+def assert_mean_near(samples: Iterable[float], expected: float) -> None:
+    """The mean of independent samples lies within five standard errors of ``expected``."""
+    values = np.asarray(samples, dtype=float)
+    assert abs(values.mean() - expected) <= 5 * values.std() / np.sqrt(values.size)
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-9) -> None:
     """Equal columns, types and rows in any order. Null is not NaN; doubles may differ slightly."""
     assert list(zip(actual.schema.names, actual.schema.types)) == list(

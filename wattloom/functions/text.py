@@ -99,10 +99,13 @@ def format_shortest(value: Column) -> Column:
     suspect = ((size > 0) & (size < 1e-7) | (size >= 2.0**53)) & (
         ~size.between(sys.float_info.min, 2.0**53) | (F.pow(2.0, F.rint(F.log2(size))) == size)
     )
-    spellings = F.transform(
-        F.sequence(F.lit(1), F.lit(16)),
-        lambda places: F.printf(F.concat(F.lit("%."), places, F.lit("E")), value),
-    )
+
+    def with_places(places: Column) -> Column:
+        nearest = F.printf(F.concat(F.lit("%."), places, F.lit("E")), value)
+        surplus_digits = F.concat(F.lit(r"(\.\d{"), places, F.lit(r"})\d*"))
+        return F.array(nearest, F.regexp_replace(text, surplus_digits, "$1"))
+
+    spellings = F.flatten(F.transform(F.sequence(F.lit(1), F.lit(16)), with_places))
     exact = F.filter(spellings, lambda spelling: spelling.try_cast("double") == value)
     shortest = F.regexp_replace(F.get(exact, 0), r"E\+?(-?)0*", "E$1")
     return F.coalesce(F.when(suspect & (size < math.inf), shortest), text)

@@ -1,9 +1,9 @@
 """A synthetic fleet whose every parameter is learned from the measured one.
 
 A home's log load is its daily curve, plus its answer to heat and cold, plus a level that wanders
-from day to day, plus noise that carries over from hour to hour. Homes with similar curves form an
-*archetype*, and a new home's traits are drawn from the means and covariances of one archetype. No
-single home's traits ever reach the generator.
+from day to day, plus noise that carries over from hour to hour. Rare spikes come on top. Homes with
+similar curves form an *archetype*, and a new home's traits are drawn from the means and covariances
+of one archetype. No single home's traits ever reach the generator.
 """
 
 import datetime
@@ -34,11 +34,17 @@ _HOURLY_TRAITS = ("curve", "log_noise")
 _SINGLE_TRAITS = ("per_cooling", "per_heating", "log_wander")
 _N_TRAITS = HOURS_PER_DAY * len(_HOURLY_TRAITS) + len(_SINGLE_TRAITS)
 
+# One home tells too little about these, so a new home takes its archetype's mean.
+_SHARED_TRAITS = ("day_persistence", "hour_persistence", "spike_rate", "spike_kwh_per_hour")
+
 _ARCHETYPE_SCHEMA = (
-    "archetype INT, n_homes BIGINT, day_persistence DOUBLE, hour_persistence DOUBLE,"
-    " trait_means ARRAY<DOUBLE>, trait_mixing ARRAY<ARRAY<DOUBLE>>"
+    "archetype INT, n_homes BIGINT, trait_means ARRAY<DOUBLE>, trait_mixing ARRAY<ARRAY<DOUBLE>>"
+    + "".join(f", {name} DOUBLE" for name in _SHARED_TRAITS)
 )
 
+# A load of more than this many times what its home, hour, weather and day explain is a spike.
+_SPIKE_FACTOR = 2.5
+
 # Added to loads (in kWh) and to spreads before taking logarithms, so that 0 is no extreme.
 _LOAD_OFFSET = 0.02
 _SPREAD_OFFSET = 0.01
@@ -68,7 +74,7 @@ _MAX_DEVIATIONS = 2.5
 def home_traits(feed: DataFrame) -> DataFrame:
     """One row per home that is known well enough at every hour of the day, and not stuck.
 
-    It has the home's ``traits``, the ``shape`` of its curve, and how its level and noise persist.
+    It has the home's ``traits``, the ``shape`` of its curve, and its part in the shared traits.
     """
 
     def persistence(name: str) -> Column:
@@ -88,6 +94,8 @@ def home_traits(feed: DataFrame) -> DataFrame:
             F.log(F.sqrt(F.avg("day_variance")) + _SPREAD_OFFSET).alias("log_wander"),
             persistence("day").alias("day_persistence"),
             persistence("noise").alias("hour_persistence"),
+            F.avg("spike_rate").alias("spike_rate"),
+            F.avg("spike_kwh_per_hour").alias("spike_kwh_per_hour"),
             (F.count_if(F.col("n_days") >= MIN_DAYS) == HOURS_PER_DAY).alias("well_known"),
             (F.max("noise_size") < _MIN_NOISE).alias("stuck"),
         )
@@ -97,18 +105,19 @@ def home_traits(feed: DataFrame) -> DataFrame:
         "meter_id",
         F.transform("by_hour", lambda hour: hour.curve - F.col("level")).alias("shape"),
         F.concat(*hourly, F.array(*_SINGLE_TRAITS)).alias("traits"),
-        "day_persistence",
-        "hour_persistence",
+        *_SHARED_TRAITS,
     )
 
 
 def _hourly_behaviour(feed: DataFrame) -> DataFrame:
-    """Per home and hour of day, its curve, and the size and memory of level and noise."""
+    """Per home and hour of day: curve, spikes, and how level and noise vary and persist."""
     by_hour = Window.partitionBy(*METER_DAY).orderBy("read_hour")
     whole_day = by_hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     by_date = Window.partitionBy(*METER_HOUR).orderBy("read_date")
     follows_hour = F.lag("read_hour").over(by_hour) == F.col("read_hour") - 1
     follows_day = F.lag("read_date").over(by_date) == F.date_sub("read_date", 1)
+    is_spike = F.col("noise") > math.log(_SPIKE_FACTOR)
+    surplus = F.exp("log_load") - F.exp(F.col("log_load") - F.col("noise"))
     return (
         _without_curve_and_weather(feed)
         .withColumn("day", F.avg("rest").over(whole_day))
@@ -118,6 +127,8 @@ def _hourly_behaviour(feed: DataFrame) -> DataFrame:
         .groupBy(*METER_HOUR)
         .agg(
             F.avg("weatherless").alias("curve"),
+            F.avg(is_spike.cast("double")).alias("spike_rate"),
+            F.avg(F.when(is_spike, surplus).otherwise(0.0)).alias("spike_kwh_per_hour"),
             F.expr("avg(abs(noise)) AS noise_size"),
             F.expr("avg(noise * noise) AS noise_variance"),
             F.expr("avg(noise * noise_before) AS noise_covariance"),
@@ -176,8 +187,7 @@ def learn_archetypes(feed: DataFrame, k: int = 6, seed: int = DEFAULT_SEED) -> D
         .groupBy(archetype.alias("archetype"), "place")
         .agg(
             F.count("*").alias("n_homes"),
-            F.avg("day_persistence").alias("day_persistence"),
-            F.avg("hour_persistence").alias("hour_persistence"),
+            *(F.avg(name).alias(name) for name in _SHARED_TRAITS),
             F.avg("trait").alias("trait_mean"),
             each_entry("sum", "products", _N_TRAITS).alias("products"),
         )
@@ -222,6 +232,13 @@ def _draw_homes(series: DataFrame, seed: int) -> DataFrame:
     )
 
 
+def _spike(seed: int) -> Column:
+    """The kWh that a spike adds to the row's hour: mostly 0, else exponentially distributed."""
+    chance, rate = draws.uniform(seed, "spike", "series_id", "step"), F.col("spike_rate")
+    size = F.col("spike_kwh_per_hour") / rate * F.log(rate / chance)
+    return F.when(chance < rate, size).otherwise(0.0)
+
+
 def draw_calibrated_series(
     archetypes: DataFrame,
     trace: DataFrame,
@@ -258,5 +275,5 @@ def draw_calibrated_series(
         + F.expr("level + per_cooling * cooling + per_heating * heating")
         + wander("hour", "step", _HOUR_MEMORY, at_hour("log_noise"))
     )
-    load = floor_at_zero(F.exp(log_load) - _LOAD_OFFSET)
+    load = floor_at_zero(F.exp(log_load) - _LOAD_OFFSET) + _spike(seed)
     return hours.select("series_id", "ts", "archetype", load.alias("load"), "temperature")
