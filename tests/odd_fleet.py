@@ -99,6 +99,9 @@ def _feed(random: np.random.Generator) -> list[tuple]:
         (3, day(6), 1, 0.7, 10.0, late),
         (3, day(6), 1, 0.7, NAN, late),
         (4, day(6), 0, 0.5, 10.0, moment(6, 48)),
+        (97, datetime.date(1, 1, 1), 0, 1.0, 1.0, late),
+        (98, datetime.date(1969, 12, 30), 23, 1.0, 1.0, late),
+        (98, datetime.date(1970, 1, 2), 23, 1.0, 1.0, late),
         (99, day(1), 1, NAN, NAN, late),
     ]
     return [rows[place] for place in random.permutation(len(rows))]
@@ -195,6 +198,7 @@ def _scenarios() -> list[tuple]:
         (10, "spring.txt", eve, None, 1.0),
         (11, "spring.txt", eve, 2, NAN),
         (12, None, eve, 2, 1.0),
+        (20, "spring.txt", eve, 2**31 - 1, 1.0),
     ]
 
 

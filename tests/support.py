@@ -145,6 +145,7 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e
 
 def _sorted(table: pa.Table) -> pa.Table:
     exact = {f.name: table[f.name] for f in table.schema if not pa.types.is_floating(f.type)}
-    rough = {name: pc.round(table[name], 7) for name in table.column_names if name not in exact}
+    doubles = (name for name in table.column_names if name not in exact)
+    rough = {name: pc.round(pc.asinh(table[name]), 7) for name in doubles}
     keys = pa.table(exact | rough)
     return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))

@@ -34,6 +34,13 @@ def test_least_squares_matches_numpy(spark):
         assert_allclose([fit.sse, fit.sst], [sse, len(group) * group[:, 3].var()], rtol=1e-9)
 
 
+def test_an_exact_fit_has_no_error_even_with_slopes_that_cancel(spark):
+    groups = []
+    for a, nudge, c in np.random.default_rng(0).normal(size=(20, 3, 8)):
+        groups.append(np.column_stack([a, a + nudge / 1000, c, nudge + c]))
+    assert {fit.sse for fit in regress(spark, groups)} == {0}
+
+
 def test_dependent_regressors_give_no_slopes(spark):
     a, b, y = np.random.default_rng(0).normal(size=(3, 40))
     groups = [np.column_stack([a, b, c, y]) for c in (0 * a, a, 0.3 * a - b + 7)]
@@ -97,6 +104,12 @@ def test_few_candidates_give_few_neighbours(spark):
     assert tuples(nearest_neighbours(queries, candidates, 3)) == [(1, 1, 9, 1.0), (1, 2, 8, 2.0)]
 
 
+def test_a_candidate_too_large_to_square_does_not_fail_the_search(spark):
+    candidates = frame(spark, enumerate([[1e308], [-1e200], [5.0], [1.0], [9.0]]), POINTS)
+    queries = frame(spark, [(7, [2.0])], POINTS)
+    assert tuples(nearest_neighbours(queries, candidates, 2)) == [(7, 1, 3, 1.0), (7, 2, 2, 3.0)]
+
+
 @pytest.fixture
 def labelled(spark):
     random = np.random.default_rng(0)

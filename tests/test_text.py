@@ -14,20 +14,21 @@ from wattloom.sources import layouts
 DAY = ",".join(["0.5"] * 24)
 
 SPELLINGS = {
-    text.parse_integer: (
+    text.INTEGER: (
         {"7": 7, "+7": 7, "007": 7, "-9223372036854775808": -(2**63)},
         ["", " 7", "7 ", "7.0", "1e3", "9223372036854775808", "\N{ARABIC-INDIC DIGIT SEVEN}"],
     ),
-    text.parse_hour: ({"0": 0, "+023": 23}, ["-1", "24", "4294967297", "noon"]),
-    text.parse_number: (
+    text.HOUR: ({"0": 0, "+023": 23}, ["-1", "24", "4294967297", "noon"]),
+    text.NUMBER: (
         {"-3.5": -3.5, ".5": 0.5, "5.": 5.0, "4.1E-4": 4.1e-4, "  +2 ": 2.0, " NaN ": NAN},
-        ["", ".", "1d", "1f", "0x1p3", "1e", "1e999", "Infinity", "nan", "-NaN", "1,5", "\t1"],
+        ["", ".", "1d", "1f", "0x1p3", "1e", "1e999", "Infinity", "nan", "-NaN", "1,5", "\t1"]
+        + ["-", "e5", "--1", "1-", "1.2.3", "1e1.5", "1 2"],
     ),
-    text.parse_date: (
+    text.DATE: (
         {"2024-02-29": datetime.date(2024, 2, 29)},
         ["2023-02-29", "2024-1-5", "2024", "0000-01-01", "2024-01-05 ", "2024-01-05T00"],
     ),
-    text.parse_time: (
+    text.TIME: (
         {
             "2025-03-09 2:00:00": datetime.datetime(2025, 3, 9, 2),
             "2025-03-09 02:00:00": datetime.datetime(2025, 3, 9, 2),
@@ -71,10 +72,10 @@ REJECT_REASONS = {
 }
 
 
-@pytest.mark.parametrize("parse", SPELLINGS)
-def test_only_exact_spellings_are_read(strained, parse):
-    accepted, refused = SPELLINGS[parse]
-    parsed = evaluate(strained, parse(F.col("x")), [*accepted, *refused], "STRING")
+@pytest.mark.parametrize("spelling", SPELLINGS)
+def test_only_exact_spellings_are_read(strained, spelling):
+    accepted, refused = SPELLINGS[spelling]
+    parsed = evaluate(strained, spelling.parse(F.col("x")), [*accepted, *refused], "STRING")
     np.testing.assert_equal(parsed, [*accepted.values(), *[None] * len(refused)])
 
 

@@ -1,68 +1,73 @@
 """Strict parsing and exact printing of the values in text files.
 
-Spark's casts are lenient (``1d``, ``0x1p3`` and ``2024-1-5`` all pass), so each parser checks the
-spelling first. A parser gives null for text that it does not accept, and never fails.
+Spark's casts are lenient (``1d``, ``0x1p3`` and ``2024-1-5`` all pass), so a value is read in two
+steps: a pattern rules out such spellings, and a cast judges the rest. Neither step ever fails.
 """
 
 import math
 import re
 import sys
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wattloom.functions.clock import HOURS_PER_DAY, hour_start
+from wattloom.functions.clock import HOURS_PER_DAY
 
-# Possessive quantifiers keep matching linear, and off the stack, on lines of any length.
-_INTEGER = r"[+-]?+[0-9]++"
-_NUMBER = r" *+(?:[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+|NaN) *+"
-_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_FULL_HOUR = r"(?:[01]?[0-9]|2[0-3]):00:00"
-
-_DATE_LENGTH = len("yyyy-MM-dd")
 _MILLION = 1_000_000
 
 
-def _spelled(text: Column, pattern: str) -> Column:
-    return text.rlike(rf"\A{pattern}\z")
+class Spelling(NamedTuple):
+    """How one kind of value is written. ``convert`` gives null where the value is impossible."""
+
+    pattern: str
+    convert: Callable[[Column], Column]
 
+    def matches(self, text: Column) -> Column:
+        """Whether the whole text follows the pattern."""
+        return text.rlike(rf"\A{self.pattern}\z")
 
-def parse_integer(text: Column) -> Column:
-    """An optional sign and ASCII digits that fit 64 bits, without spaces."""
-    return F.when(_spelled(text, _INTEGER), text.try_cast("long"))
+    def parse(self, text: Column) -> Column:
+        """The text's value, or null if it has none."""
+        return self.convert(F.when(self.matches(text), text))
 
 
-def parse_hour(text: Column) -> Column:
-    """An integer from 0 to 23."""
+def _to_hour(text: Column) -> Column:
     hour = text.try_cast("int")
-    return F.when(_spelled(text, _INTEGER) & hour.between(0, HOURS_PER_DAY - 1), hour)
+    return F.when(hour.between(0, HOURS_PER_DAY - 1), hour)
 
 
-def parse_number(text: Column) -> Column:
-    """``NaN`` or a finite ASCII decimal, with any spaces around it."""
-    number = F.when(_spelled(text, _NUMBER), text.try_cast("double"))
-    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
+def _to_number(text: Column) -> Column:
+    return F.nullif(F.nullif(text.try_cast("double"), F.lit(math.inf)), F.lit(-math.inf))
+
+
+# Possessive quantifiers keep matching linear, and off the stack, on lines of any length.
+INTEGER = Spelling(r"[+-]?+[0-9]++", lambda text: text.try_cast("long"))
+HOUR = Spelling(INTEGER.pattern, _to_hour)
+NUMBER = Spelling(r" *+(?:[-+.0-9eE]++|NaN) *+", _to_number)
+DATE = Spelling(r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}", lambda text: text.try_cast("date"))
+TIME = Spelling(
+    rf"{DATE.pattern} (?:[01]?[0-9]|2[0-3]):00:00", lambda text: text.try_cast("timestamp_ntz")
+)
 
 
-def parse_numbers(text: Column, separator: str, count: int | None = None) -> Column:
-    """Numbers joined by ``separator``: exactly ``count`` of them, or else at least one."""
+def number_list(separator: str, count: int | None = None) -> Spelling:
+    """At least one ``NUMBER``, or exactly ``count`` of them, joined by ``separator``."""
     separator = re.escape(separator)
     repeats = "*+" if count is None else f"{{{count - 1}}}+"
-    listed = _spelled(text, f"{_NUMBER}(?:{separator}{_NUMBER}){repeats}")
-    numbers = F.split(text, separator).try_cast("array<double>")
-    return F.when(listed & ~F.arrays_overlap(numbers, F.lit([math.inf, -math.inf])), numbers)
 
+    def convert(text: Column) -> Column:
+        # Wrapped in an array, the numbers are checked without being parsed twice.
+        numbers = F.array(F.split(text, separator).try_cast("array<double>"))
+        return F.get(F.filter(numbers, is_writable_list), 0)
 
-def parse_date(text: Column) -> Column:
-    """A real calendar day, written exactly ``yyyy-MM-dd``."""
-    return F.when(_spelled(text, _DATE), text.try_cast("date"))
+    return Spelling(f"{NUMBER.pattern}(?:{separator}{NUMBER.pattern}){repeats}", convert)
 
 
-def parse_time(text: Column) -> Column:
-    """A date, one space, an hour of one or two digits, and ``:00:00``."""
-    date = F.substring(text, 1, _DATE_LENGTH).try_cast("date")
-    hour = F.substring_index(F.substring(text, _DATE_LENGTH + 2, 2), ":", 1).try_cast("int")
-    return F.when(_spelled(text, f"{_DATE} {_FULL_HOUR}"), hour_start(date, hour))
+def is_writable_list(numbers: Column) -> Column:
+    """Whether every entry is a ``NUMBER``: NaN or finite. Null if the list or an entry is null."""
+    return F.forall(numbers, lambda number: F.abs(number) != math.inf)
 
 
 def format_time(timestamp: Column) -> Column:

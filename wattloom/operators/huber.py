@@ -24,6 +24,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _MAX_PASSES = 1000
 _MIN_DAMPING = 1e-9
 
+# A task fits groups together until they have about this many rows, which bounds its memory.
+_CHUNK_ROWS = 20_000
+
 _FIT_SCHEMA = "n_rows BIGINT, coefficients ARRAY<DOUBLE>, loss DOUBLE"
 
 # One pass over the rows of some groups. It takes the groups' numbers, their coefficients and the
@@ -53,7 +56,10 @@ def fit_huber(
 def _fit_in_tasks(rows: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:
     def fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _fit_batch(pa.table(batch), threshold).to_batches()
+            chunks = np.cumsum(batch["rows"].value_lengths()) // _CHUNK_ROWS
+            _, starts, lengths = np.unique(chunks, return_index=True, return_counts=True)
+            for start, length in zip(starts, lengths):
+                yield from _fit_batch(pa.table(batch.slice(start, length)), threshold).to_batches()
 
     groups = rows.groupBy(*keys).agg(F.collect_list("values").alias("rows"))
     return groups.mapInArrow(fit_batches, f"{rows.select(*keys).schema.toDDL()}, {_FIT_SCHEMA}")

@@ -131,7 +131,9 @@ def solve(
         )
 
     sse, sst = cell(last, last, last), cell(0, last, last)
-    fitted = {"sse": f"if({sse} < {sst} * {NOISE_SHARE}D, 0D, {sse})"}
+    # Large slopes that cancel each other leave more noise behind than the target alone would.
+    terms = (f"pow({cell(last, i, last)}, 2) * {cell(0, i, i)}" for i in range(last))
+    fitted = {"sse": f"if({sse} < ({' + '.join([sst, *terms])}) * {NOISE_SHARE}D, 0D, {sse})"}
     for place, regressor in enumerate(regressors):
         fitted[f"slope_{regressor}"] = cell(last, place, last)
         if with_variances:

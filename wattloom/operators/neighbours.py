@@ -35,6 +35,9 @@ _CENTRE_STEPS = 3
 # Widens the reach so that rounding never hides a neighbour that lies exactly on it.
 _REACH_MARGIN = 1e-9
 
+# Larger coordinates count as this one, whose squares can still be summed.
+_MAX_COORDINATE = 1e150
+
 
 class _Centres(NamedTuple):
     """The centres of the regions, and for each region those of its cells."""
@@ -83,7 +86,7 @@ def _merge_equal_vectors(candidates: DataFrame, k: int) -> DataFrame:
 
 def _find_regions(points: DataFrame, n_regions: int) -> _Centres:
     sample, _ = sample_points(points, "vector", n_regions * _SAMPLE_PER_CENTRE, seed=0)
-    regions = _fit_centres(sample, n_regions)
+    regions = _fit_centres(sample.clip(-_MAX_COORDINATE, _MAX_COORDINATE), n_regions)
     return _Centres(regions, list(regions[:, None]))
 
 
@@ -216,4 +219,5 @@ def _in_reach(points: np.ndarray, reaches: np.ndarray, centres: np.ndarray) -> n
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     lists = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
+    values = lists.flatten().to_numpy().clip(-_MAX_COORDINATE, _MAX_COORDINATE)
+    return values.reshape(len(lists), -1)

@@ -30,11 +30,11 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName]) -> Numbered:
     The rows are sorted into ranges and stored, each range counting on its own. Only the sizes of
     the ranges, one per shuffle partition, are collected and broadcast.
     """
-    # The counter lets a long run of equal rows span ranges. Sorting first makes a retried task
-    # hand out the same counters again.
-    counted = rows.sortWithinPartitions(*order).withColumn("_tie", F.monotonically_increasing_id())
+    # A row's input partition breaks ties, so that a long run of equal rows can span ranges. Unlike
+    # a random number or a counter, it is the same when a task is retried.
     ranges = materialize(
-        counted.repartitionByRange(*order, "_tie")
+        rows.withColumn("_tie", F.spark_partition_id())
+        .repartitionByRange(*order, "_tie")
         .drop("_tie")
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})

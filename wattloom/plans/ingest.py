@@ -7,13 +7,13 @@ from wattloom.models.profiles import last_delivered
 from wattloom.sources.layouts import malformed, parse_profiles, parse_readings, well_formed
 from wattloom.sources.scratch import materialize
 from wattloom.sources.tables import KeyedTable, Table
-from wattloom.sources.text_files import require_well_formed
+from wattloom.sources.text_files import parse_once, require_well_formed
 from wattloom.synthesis.traces import file_traces
 
 
 def ingest_readings(lines: DataFrame, readings: Table, quarantine: Table) -> None:
     """Add each reading line to one of the two tables, unless its ``line_id`` is there already."""
-    parsed = materialize(parse_readings(lines))
+    parsed = parse_once(lines, parse_readings)
     readings.append_new(well_formed(parsed), "line_id")
     quarantine.append_new(malformed(parsed), "line_id")
 

@@ -20,6 +20,8 @@ SLOT = ("meter_id", "read_date", "read_hour")
 # Versions of a slot rank by these columns; the greatest wins, and a null temperature ranks lowest.
 VERSION = ("received_at", "reading", "temperature")
 
+_PLAUSIBLE_TEMPERATURES = (-100, 100)
+
 
 def has_slot() -> Column:
     """Whether a row has a date and an hour from 0 to 23."""
@@ -36,6 +38,11 @@ def is_usable() -> Column:
     return has_slot() & is_finite("reading")
 
 
+def has_plausible_temperature() -> Column:
+    """Whether a row's temperature could be the weather, and not just a sensor's error code."""
+    return F.col("temperature").between(*_PLAUSIBLE_TEMPERATURES)
+
+
 def reported_readings(feed: DataFrame) -> DataFrame:
     """Every row with a slot and a reading, repeats and NaN included."""
     return feed.where(has_slot() & F.isnotnull("reading"))

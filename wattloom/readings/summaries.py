@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.clock import HOURS_PER_DAY
 from wattloom.functions.numeric import array_of, floor_at_zero
-from wattloom.readings.feed import METER_DAY, current_loads, is_usable
+from wattloom.readings.feed import METER_DAY, current_loads, has_plausible_temperature, is_usable
 
 # A day's average must exceed this many kWh for its peak to be expressed as a multiple of it.
 _MIN_DAY_AVERAGE = 1e-6
@@ -16,8 +16,6 @@ _MIN_DAY_AVERAGE = 1e-6
 _CURVE_ACCURACY = 5_000
 _BAND_ACCURACY = 500
 
-_PLAUSIBLE_TEMPERATURES = (-100, 100)
-
 # 2**15 HyperLogLog registers give a standard error of 0.6%.
 _SKETCH_BITS = 15
 
@@ -109,7 +107,7 @@ def temperature_bands(feed: DataFrame, percentiles: Sequence[int] = (10, 50, 90)
     """Approximate percentiles of each meter's readings at every whole degree."""
     shares = array_of(pct / 100 for pct in percentiles)
     bands = (
-        feed.where(is_usable() & F.col("temperature").between(*_PLAUSIBLE_TEMPERATURES))
+        feed.where(is_usable() & has_plausible_temperature())
         .groupBy("meter_id", F.floor("temperature").cast("int").alias("band"))
         .agg(
             F.count("*").alias("n_rows"),

@@ -4,6 +4,19 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Jobs and stream batches repeat stages, which then reuse code that is already compiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # A reading takes about three bytes in Parquet, so a megabyte is already worth a task.
+    "spark.sql.files.openCostInBytes": "1m",
+    # Recording a call site for every column expression slows the building of wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     app_name: str = "wattloom",
@@ -12,15 +25,8 @@ def build_session(
 ) -> SparkSession:
     """Get or create a session; without ``master`` the choice is left to ``spark-submit``.
 
-    No result depends on these settings, nor on the session's time zone, so any other session
-    serves as well.
+    No result depends on the defaults that ``settings`` can override, nor on the session's time
+    zone, so any other session serves as well.
     """
-    builder = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(settings or {}))
-    )
+    builder = SparkSession.builder.appName(app_name).config(map=_DEFAULTS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

@@ -28,30 +28,35 @@ from wattloom.operators.fences import fence
 class _Field(NamedTuple):
     column: str
     reject_reason: str
-    parse: Callable[[Column], Column]
+    spelling: text.Spelling
 
 
-def _parse_day_list(field: Column) -> Column:
-    return text.parse_numbers(F.substring_index(field, ",", HOURS_PER_DAY), ",", HOURS_PER_DAY)
+def _day_list() -> text.Spelling:
+    """24 numbers, followed by any further entries."""
+    day = text.number_list(",", HOURS_PER_DAY)
+    return text.Spelling(
+        f"{day.pattern}(?:,[^|]*+)?+",
+        lambda field: day.convert(F.substring_index(field, ",", HOURS_PER_DAY)),
+    )
 
 
 _READING_FIELDS = (
-    _Field("meter_id", "meter_id", text.parse_integer),
-    _Field("read_date", "date", text.parse_date),
-    _Field("read_hour", "hour", text.parse_hour),
-    _Field("reading", "reading", text.parse_number),
-    _Field("temperature", "temperature", text.parse_number),
+    _Field("meter_id", "meter_id", text.INTEGER),
+    _Field("read_date", "date", text.DATE),
+    _Field("read_hour", "hour", text.HOUR),
+    _Field("reading", "reading", text.NUMBER),
+    _Field("temperature", "temperature", text.NUMBER),
 )
 _SERIES_FIELDS = (
-    _Field("series_id", "series_id", text.parse_integer),
-    _Field("ts", "time", text.parse_time),
-    _Field("load", "load", text.parse_number),
-    _Field("temperature", "temperature", text.parse_number),
+    _Field("series_id", "series_id", text.INTEGER),
+    _Field("ts", "time", text.TIME),
+    _Field("load", "load", text.NUMBER),
+    _Field("temperature", "temperature", text.NUMBER),
 )
 _PROFILE_FIELDS = (
-    _Field("meter_id", "meter_id", text.parse_integer),
-    _Field("hourly_mean", "means", _parse_day_list),
-    _Field("hourly_std", "deviations", _parse_day_list),
+    _Field("meter_id", "meter_id", text.INTEGER),
+    _Field("hourly_mean", "means", _day_list()),
+    _Field("hourly_std", "deviations", _day_list()),
 )
 
 SERIES_COLUMNS = tuple(field.column for field in _SERIES_FIELDS)
@@ -65,14 +70,27 @@ def _with_verdict(typed: DataFrame, reason: Column, columns: list[str]) -> DataF
 
 
 def _parse_fields(lines: DataFrame, separator: str, fields: tuple[_Field, ...]) -> DataFrame:
-    split = lines.withColumn("_fields", F.split("line", re.escape(separator), len(fields) + 1))
-    typed = split.withColumns(
-        {field.column: field.parse(F.get("_fields", place)) for place, field in enumerate(fields)}
+    separator, names = re.escape(separator), [field.column for field in fields]
+    whole_line = separator.join(field.spelling.pattern for field in fields)
+    parts = {
+        "_fields": F.split("line", separator, len(fields) + 1),
+        "_all_spelled": F.col("line").rlike(rf"\A{whole_line}(?:{separator}|\z)"),
+    }
+
+    def if_spelled(place: int, field: _Field) -> Column:
+        # One match clears a good line. Only the others are matched field by field.
+        part = F.get("_fields", place)
+        return F.when(F.col("_all_spelled") | field.spelling.matches(part), part)
+
+    typed = (
+        lines.withColumns(parts)
+        .withColumns({field.column: if_spelled(place, field) for place, field in enumerate(fields)})
+        .withColumns({name: spelling.convert(F.col(name)) for name, _, spelling in fields})
     )
     reason = F.when(F.size("_fields") < len(fields), "fields")
     for field in fields:
         reason = reason.when(F.isnull(field.column), field.reject_reason)
-    return _with_verdict(typed, reason, [field.column for field in fields]).drop("_fields")
+    return _with_verdict(typed, reason, names).drop(*parts)
 
 
 def parse_readings(lines: DataFrame) -> DataFrame:
@@ -93,7 +111,7 @@ def parse_profiles(lines: DataFrame) -> DataFrame:
 def parse_traces(lines: DataFrame) -> DataFrame:
     """Adds ``trace``, the line's temperatures; empty fields at the end are ignored."""
     trimmed = F.expr("trim(TRAILING '|' FROM line)")
-    typed = lines.withColumn("trace", text.parse_numbers(trimmed, "|"))
+    typed = lines.withColumn("trace", text.number_list("|").parse(trimmed))
     return _with_verdict(typed, F.when(F.isnull("trace"), "temperature"), ["trace"])
 
 

@@ -68,10 +68,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def on_dates_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Stored rows, narrowed to the batch's dates by a filter that reaches Parquet."""
-    dates = batch.select("read_date").distinct().take(_MAX_LISTED_DATES + 1)
-    if len(dates) > _MAX_LISTED_DATES:
+    days = batch.select(F.unix_date("read_date")).distinct().take(_MAX_LISTED_DATES + 1)
+    if len(days) > _MAX_LISTED_DATES:
         return stored
-    return stored.where(F.col("read_date").isin([row.read_date for row in dates]))
+    dates = [F.date_from_unix_date(F.lit(number)) for (number,) in days]
+    return stored.where(F.col("read_date").isin(dates))
 
 
 def append_unseen(table: Table, batch: DataFrame, label: str) -> None:

@@ -20,7 +20,13 @@ from wattloom.functions.draws import DEFAULT_SEED
 from wattloom.functions.loads import hinges
 from wattloom.functions.numeric import array_sum, clip, each_entry, floor_at_zero
 from wattloom.operators.kmeans import cluster
-from wattloom.readings.feed import METER, METER_DAY, METER_HOUR, current_readings
+from wattloom.readings.feed import (
+    METER,
+    METER_DAY,
+    METER_HOUR,
+    current_readings,
+    has_plausible_temperature,
+)
 from wattloom.sources.scratch import materialize
 from wattloom.synthesis.drawn import noisy_temperature
 from wattloom.synthesis.expansion import at_hour, calendar, expand_days, expand_under_trace, spread
@@ -45,6 +51,9 @@ _ARCHETYPE_SCHEMA = (
 # A load of more than this many times what its home, hour, weather and day explain is a spike.
 _SPIKE_FACTOR = 2.5
 
+# A reading of more kWh than this is a register fault, which is not to be imitated.
+_MAX_LOAD = 100.0
+
 # Added to loads (in kWh) and to spreads before taking logarithms, so that 0 is no extreme.
 _LOAD_OFFSET = 0.02
 _SPREAD_OFFSET = 0.01
@@ -146,7 +155,7 @@ def _without_curve_and_weather(feed: DataFrame) -> DataFrame:
     home, hour = Window.partitionBy(*METER), Window.partitionBy(*METER_HOUR)
     rows = (
         current_readings(feed, cluster_by=METER)
-        .where(F.isnotnull("temperature"))
+        .where(has_plausible_temperature() & (F.col("reading") <= _MAX_LOAD))
         .withColumns(hinges("temperature"))
         .withColumn("log_load", F.log(floor_at_zero("reading") + _LOAD_OFFSET))
     )

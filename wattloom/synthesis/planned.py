@@ -132,10 +132,13 @@ class PlanContext:
         )
 
     def _hours(self, series: DataFrame) -> DataFrame:
-        n_rows = series.select(F.sum(_n_hours())).first()[0] or 0
-        traced = self.scenarios.where(F.isnotnull("trace"))
-        weather = daily_weather(traced.select("scenario_id", "trace", "n_days"))
-        return expand_under_weather(expand_days(spread(series, n_rows)), weather, ["scenario_id"])
+        """Only the scenarios that ``series`` names get their weather laid out."""
+        in_use = series.groupBy("scenario_id", "n_days").count().where(F.col("n_days") > 0)
+        n_rows, n_days = in_use.select(F.sum(F.col("count") * _n_hours()), F.sum("n_days")).first()
+        traces = self.scenarios.select("scenario_id", "trace")
+        weather = daily_weather(in_use.drop("count").join(traces, "scenario_id"))
+        days = expand_days(spread(series, n_rows or 0))
+        return expand_under_weather(days, weather, ["scenario_id"], size=n_days)
 
 
 def summarize_series_days(series: DataFrame) -> DataFrame:
