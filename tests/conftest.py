@@ -15,10 +15,11 @@ from wattloom.settings import BROADCAST_ROWS, GENERATED_ROWS_PER_TASK, HEAVY_KEY
 def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("wattloom tests", "local[4]", settings)
+    session = build_session("wattloom tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

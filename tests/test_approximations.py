@@ -1,7 +1,5 @@
 """The approximate summaries stay within their error bounds of the exact answer."""
 
-import datetime
-
 import numpy as np
 import pandas as pd
 import pytest
@@ -51,7 +49,7 @@ def test_reporting_meters(spark, folder):
     meters = usable_rows(folder).groupby("read_date").meter_id.agg(list)
     assert sorted(row.read_date for row in days) == list(meters.index)
     for date, n_rows, day_meters, week_meters in days:
-        week = set().union(*meters[date - datetime.timedelta(days=6) : date])
+        week = set().union(*(ids for day, ids in meters.items() if 0 <= (date - day).days < 7))
         assert n_rows == len(meters[date])
         assert day_meters == pytest.approx(len(set(meters[date])), rel=0.03)
         assert week_meters == pytest.approx(len(week), rel=0.03)

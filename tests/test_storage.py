@@ -101,6 +101,7 @@ def test_the_latest_merge_of_a_key_decides(spark, tmp_path):
     table.merge(pairs(spark, (4, "back"), (6, None)), deletes=pairs(spark, (5, ""), (7, "")))
     expected = [(1, "kept"), (2, "new"), (4, "back"), (6, None)]
     assert tuples(table.read()) == expected
+    assert tuples(table.lookup(spark.range(4).toDF("key"))) == expected[:2]
     table.compact()
     assert tuples(table.read()) == expected
 

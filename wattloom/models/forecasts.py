@@ -1,17 +1,19 @@
-"""Forecasts from a history of one reading per slot: by each group's model, or by the fleet's."""
+"""Forecasts: a week ahead by each group's own model, or a day ahead by one for the fleet."""
+
+import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattloom.functions.loads import HINGES
+from wattloom.functions.loads import HINGES, hinges
 from wattloom.functions.numeric import clip
 from wattloom.models.hourly import COEFFICIENT_OF, LAGS, fit_models, is_fitted
 from wattloom.operators.least_squares import Moments, solve, sum_moments
-from wattloom.readings.feed import METER_HOUR, SLOT
+from wattloom.readings.feed import METER_HOUR, SLOT, current_readings
 
 WEEK = 7
 
-_FLEET_FEATURES = ("yesterday", "last_week", "week_mean", "more_cooling", "more_heating", "is_new")
+_FLEET_FEATURES = ("latest", "week_ago", "week_mean", "more_cooling", "more_heating", "is_new")
 
 # Changes are measured in units of a home's usual load plus this many kWh.
 _MIN_SCALE = 0.1
@@ -23,7 +25,8 @@ _RIDGE = 1.0
 def roll_week_ahead(rows: DataFrame, min_rows: int = 30) -> DataFrame:
     """Each well-founded model's forecasts for the seven days after its group's last date.
 
-    The weather of the group's last seven rows repeats, and forecasts become the next day's lags.
+    ``rows`` is a history of one reading per slot. The weather of the group's last seven rows
+    repeats, and forecasts become the next day's lags.
     """
     by_date = Window.partitionBy(*METER_HOUR).orderBy("read_date")
     day = F.struct("read_date", "reading", *HINGES)
@@ -55,71 +58,76 @@ def roll_week_ahead(rows: DataFrame, min_rows: int = 30) -> DataFrame:
     )
 
 
-def day_ahead_features(rows: DataFrame) -> DataFrame:
-    """What the fleet model knows of each row: its temperature and the group's week before it.
+def train_day_ahead(feed: DataFrame) -> DataFrame:
+    """The fleet model, a ridge regression: one row with ``intercept`` and a weight per feature."""
+    moments = Moments("fleet", (*_FLEET_FEATURES, "change"))
+
+    def scatter(left: str, right: str) -> str:
+        return moments.scatter(left, right) + (f" + {_RIDGE}D" if left == right else "")
+
+    sums = sum_moments(_day_ahead_features(feed), [], moments)
+    explained = " + ".join(f"slope_{name} * {moments.mean(name)}" for name in _FLEET_FEATURES)
+    return solve(sums, scatter, _FLEET_FEATURES, "change").selectExpr(
+        f"zeroifnull({moments.mean('change')} - ({explained})) AS intercept",
+        *(f"zeroifnull(slope_{name}) AS {name}" for name in _FLEET_FEATURES),
+    )
+
+
+def predict_day_ahead(feed: DataFrame, model: DataFrame, first_day: datetime.date) -> DataFrame:
+    """Each current ``reading`` from ``first_day`` on, with the fleet model's ``forecast`` of it.
+
+    Of all earlier readings, only one week is read.
+    """
+    recent = feed.where(F.col("read_date") >= first_day - datetime.timedelta(days=WEEK))
+    rows = _day_ahead_features(recent).where(F.col("read_date") >= first_day)
+    weights = model.first()
+    change = weights.intercept + sum(weights[name] * F.col(name) for name in _FLEET_FEATURES)
+    forecast = F.col("usual") + F.col("scale") * change
+    return rows.select(*SLOT, "reading", forecast.alias("forecast"))
+
+
+def _day_ahead_features(feed: DataFrame) -> DataFrame:
+    """What the fleet model knows of a slot: its temperature, and that hour in the week before.
 
     ``usual`` is that week's median. Everything else is a change from it, relative to the home's
     size and limited, so that one model suits large and small homes and spikes cannot sway it.
     """
-    by_date = Window.partitionBy(*METER_HOUR).orderBy("read_date")
-    week_before = by_date.rowsBetween(-WEEK, -1)
+    by_date = Window.partitionBy(*METER_HOUR).orderBy("day_no")
+    week_before = by_date.rangeBetween(-WEEK, -1)
+    n_recent = F.col("n_recent")
 
     def surplus(hinge: str) -> Column:
-        known = F.when(F.isnotnull("temperature"), F.col(hinge))
+        known = F.when(F.isnotnull("temperature"), hinges("temperature")[hinge])
         return F.zeroifnull(known - F.avg(known).over(week_before))
 
-    recent = rows.withColumns(
-        {
-            "week": F.array(*(F.lag("reading", back).over(by_date) for back in range(1, WEEK + 1))),
-            "week_mean": F.avg("reading").over(week_before),
-            "more_cooling": surplus("cooling"),
-            "more_heating": surplus("heating"),
-        }
-    ).withColumn("falling", F.sort_array("week", asc=False))
-    is_new = F.col("row_no") == 1
-    middle = (F.least(F.col("row_no") - 1, F.lit(WEEK)) - 1) / 2
-    upper, lower = (F.get("falling", near(middle).cast("int")) for near in (F.floor, F.ceil))
-
     def change(value: Column) -> Column:
         return clip(F.zeroifnull((value - F.col("usual")) / F.col("scale")), -1.0, 1.0)
 
+    lags = F.array(*(F.lag("reading", back).over(by_date) for back in range(1, WEEK + 1)))
+    middle = [F.get("ranked", ((n_recent - offset) / 2).cast("int")) for offset in (0, 1)]
     return (
-        recent.withColumn("usual", F.zeroifnull((upper + lower) / 2))
-        .withColumn("scale", F.when(is_new, 1.0).otherwise(F.abs("usual") + _MIN_SCALE))
+        current_readings(feed, cluster_by=METER_HOUR)
+        .withColumn("day_no", F.unix_date("read_date"))
         .select(
             *SLOT,
             "reading",
-            "usual",
-            "scale",
-            change(F.col("reading")).alias("change"),
-            change(F.col("week")[0]).alias("yesterday"),
-            change(F.col("week")[WEEK - 1]).alias("last_week"),
-            change(F.col("week_mean")).alias("week_mean"),
-            "more_cooling",
-            "more_heating",
-            is_new.cast("double").alias("is_new"),
+            lags.alias("lags"),
+            F.count("reading").over(week_before).cast("int").alias("n_recent"),
+            F.avg("reading").over(week_before).alias("week_mean"),
+            surplus("cooling").alias("more_cooling"),
+            surplus("heating").alias("more_heating"),
+        )
+        .withColumn("week", F.slice("lags", 1, n_recent))
+        .withColumn("ranked", F.sort_array("week"))
+        .withColumn("usual", F.zeroifnull(sum(middle) / 2))
+        .withColumn("scale", F.when(n_recent == 0, 1.0).otherwise(F.abs("usual") + _MIN_SCALE))
+        .withColumns(
+            {
+                "change": change(F.col("reading")),
+                "latest": change(F.get("week", 0)),
+                "week_ago": change(F.get("week", WEEK - 1)),
+                "week_mean": change(F.col("week_mean")),
+                "is_new": (n_recent == 0).cast("double"),
+            }
         )
     )
-
-
-def train_day_ahead(features: DataFrame) -> DataFrame:
-    """The fleet model, a ridge regression: one row with ``intercept`` and a weight per feature."""
-    moments = Moments("fleet", (*_FLEET_FEATURES, "change"))
-
-    def scatter(left: str, right: str) -> str:
-        return moments.scatter(left, right) + (f" + {_RIDGE}D" if left == right else "")
-
-    explained = " + ".join(f"slope_{name} * {moments.mean(name)}" for name in _FLEET_FEATURES)
-    solved = solve(sum_moments(features, [], moments), scatter, _FLEET_FEATURES, "change")
-    return solved.selectExpr(
-        f"zeroifnull({moments.mean('change')} - ({explained})) AS intercept",
-        *(f"zeroifnull(slope_{name}) AS {name}" for name in _FLEET_FEATURES),
-    )
-
-
-def predict_day_ahead(features: DataFrame, model: DataFrame) -> DataFrame:
-    """Each row's actual ``reading`` and the fleet model's ``forecast`` of it."""
-    weights = model.first()
-    change = weights.intercept + sum(weights[name] * F.col(name) for name in _FLEET_FEATURES)
-    forecast = F.col("usual") + F.col("scale") * change
-    return features.select(*SLOT, "reading", forecast.alias("forecast"))

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from wattloom.models.hourly import STORED_MODEL_COLUMNS, fit_models, history, slot_history
 from wattloom.models.profiles import assemble_profiles
-from wattloom.operators.skew import join_lookup
 from wattloom.readings.corrections import (
     correction_fault,
     pending_changes,
@@ -68,7 +67,7 @@ class CorrectedFleet:
         """Merge corrections and refit only their meters; one left without readings is removed."""
         self.merge_corrections(corrections)
         touched = corrections.where(correction_fault().isNull()).select("meter_id").distinct()
-        readings = join_lookup(self.readings(), touched, METER)
+        readings = standing_readings(self.slots.lookup(touched))
         refitted = materialize(self._profiles_of(readings, refreshed=True))
         self.profiles.merge(refitted, deletes=touched.join(refitted, "meter_id", "left_anti"))
         self.profiles.compact_if_due()

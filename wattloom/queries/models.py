@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattloom.models import diagnostics, forecasts, hourly, weather_effects
 from wattloom.readings.feed import METER_HOUR, reported_readings, usable_readings
 from wattloom.sources.datasets import read_table
-from wattloom.sources.scratch import materialize, scratch_path
+from wattloom.sources.scratch import scratch_path
 from wattloom.sources.tables import Table
 from wattloom.synthesis.traces import file_traces, has_complete_trace, trace_steps
 
@@ -98,8 +98,7 @@ def forecast_week_ahead(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_day_ahead(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts for all held-out readings by one saved fleet model, which serves any meter."""
-    features = materialize(forecasts.day_ahead_features(_current_history(spark, data_dir)))
-    held_out = F.col("read_date") >= HOLDOUT_START
+    feed = read_table(spark, data_dir, "meter_readings")
     model = Table(spark, scratch_path(spark, "day_ahead_model"))
-    model.replace(forecasts.train_day_ahead(features.where(~held_out)))
-    return forecasts.predict_day_ahead(features.where(held_out), model.read())
+    model.replace(forecasts.train_day_ahead(feed.where(F.col("read_date") < HOLDOUT_START)))
+    return forecasts.predict_day_ahead(feed, model.read(), HOLDOUT_START)

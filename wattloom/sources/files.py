@@ -67,7 +67,7 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     if file_system.exists(target):
         raise FileExistsError(f"{path} already exists")
     parent = file_system.makeQualified(target).getParent().toString()
-    draft_path = f"{parent}/_draft-{target.getName()}-{uuid.uuid4().hex}"
+    draft_path = f"{parent}/.draft-{target.getName()}-{uuid.uuid4().hex}"
     _, draft = _locate(spark, draft_path)
     try:
         yield draft_path

@@ -7,12 +7,13 @@ takes one writer at a time.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wattloom.operators.skew import fits_broadcast
 from wattloom.sources.files import list_names, publishing, size_in_bytes
 
 _COMMIT_NAME = re.compile(r"(?P<number>\d{9})-(?P<kind>snapshot|change)(?:-(?P<label>.+))?")
@@ -123,17 +124,15 @@ class KeyedTable(Table):
         self.keys = list(keys)
 
     def read(self) -> DataFrame:
-        live = self._live_commits()
-        snapshot = self._scan(live[:1])
-        if len(live) == 1:
-            return snapshot
-        changes = self._scan(live[1:])
-        untouched = snapshot.join(changes, self.keys, "left_anti")
-        if len(live) > 2:
-            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_commit")))
-            changes = changes.withColumn("_age", age).where("_age = 1")
-        upserted = changes.where(~F.col("_deleted"))
-        return untouched.select(snapshot.columns).union(upserted.select(snapshot.columns))
+        return self._apply_changes(lambda rows: rows)
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The rows that match a row of ``wanted``, whose columns are some or all of the keys.
+
+        All other rows are dropped as they are read, before changes are applied to them.
+        """
+        keys = F.broadcast(wanted) if fits_broadcast(wanted) else wanted
+        return self._apply_changes(lambda rows: rows.join(keys, wanted.columns, "left_semi"))
 
     def written_as(self, label: str) -> DataFrame:
         rows = super().written_as(label)
@@ -159,3 +158,16 @@ class KeyedTable(Table):
             tombstones = deletes.select(*self.keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
         self._commit(changes.withColumn("_commit", F.lit(self._next_number())), "change", label)
+
+    def _apply_changes(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        live = self._live_commits()
+        snapshot = narrow(self._scan(live[:1]))
+        if len(live) == 1:
+            return snapshot
+        changes = narrow(self._scan(live[1:]))
+        untouched = snapshot.join(changes, self.keys, "left_anti")
+        if len(live) > 2:
+            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_commit")))
+            changes = changes.withColumn("_age", age).where("_age = 1")
+        upserted = changes.where(~F.col("_deleted"))
+        return untouched.select(snapshot.columns).union(upserted.select(snapshot.columns))

@@ -47,11 +47,12 @@ class StationLoad(StreamJob):
             late.cast("long").alias("n_late"),
             F.when(late, F.col("reading")).otherwise(0.0).alias("late_kwh"),
         )
-        totals = _add_up(shares)
-        if self.totals.exists():
-            so_far = self.totals.read().join(totals, list(_STATION_HOUR), "left_semi")
-            totals = _add_up(totals.unionByName(so_far))
-        self.totals.merge(totals, label=label)
+        if not self.totals.exists():
+            self.totals.merge(_add_up(shares), label=label)
+            return
+        with cached(_add_up(shares)) as added:
+            so_far = self.totals.lookup(added.select(*_STATION_HOUR))
+            self.totals.merge(_add_up(added.unionByName(so_far)), label=label)
         self.totals.compact_if_due()
 
 
@@ -75,7 +76,7 @@ class PeakAmplification(LatestReadings):
         super().process(batch, label)
         with cached(self.changed_by(label, METER_DAY)) as days:
             amplified = (
-                join_lookup(on_dates_of(self.slots.read(), days), days, METER_DAY)
+                on_dates_of(self.slots.lookup(days), days)
                 .withColumn("n_hours", F.count("*").over(Window.partitionBy(*METER_DAY)))
                 .withColumn("day_average", day_average("reading", *METER_DAY))
                 .where(F.col("n_hours") == HOURS_PER_DAY)

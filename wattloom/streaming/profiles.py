@@ -69,7 +69,7 @@ class ActivityProfiles(LatestReadings):
 
     def process(self, batch: DataFrame, label: str) -> None:
         super().process(batch, label)
-        slots = join_lookup(self.slots.read(), self.changed_by(label, METER_HOUR), METER_HOUR)
+        slots = self.slots.lookup(self.changed_by(label, METER_HOUR))
         refitted = fit_models(slot_history(slots))
         self.models.merge(refitted.select(*STORED_MODEL_COLUMNS), label=label)
         self.models.compact_if_due()

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.operators.skew import join_lookup, reduce_clustered
+from wattloom.operators.skew import reduce_clustered
 from wattloom.readings.feed import METER_DAY, VERSION, usable_readings
 from wattloom.sources.layouts import malformed, parse_readings, well_formed
 from wattloom.sources.tables import KeyedTable, Table
@@ -49,8 +49,8 @@ class LatestReadings(StreamJob):
             self.slots.merge(arrived, label=label)
             return
         with cached(arrived):
-            stored = on_dates_of(self.slots.read(), arrived).withColumn("was_known", F.lit(True))
-            rivals = join_lookup(stored, arrived.select(*SLOT_BY_DATE), SLOT_BY_DATE)
+            stored = on_dates_of(self.slots.lookup(arrived.select(*SLOT_BY_DATE)), arrived)
+            rivals = stored.withColumn("was_known", F.lit(True))
             self.slots.merge(_newest(arrived.unionByName(rivals)), label=label)
         self.slots.compact_if_due()
 
