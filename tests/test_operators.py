@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import area_under_roc, assert_same_rows, frame, to_pandas, tuples
 from wattloom.operators.discriminant import fold_of, score_out_of_fold
 from wattloom.operators.distributions import ks_distances
+from wattloom.operators.huber import fit_huber
 from wattloom.operators.kmeans import cluster
 from wattloom.operators.least_squares import Moments, solve, sum_moments
 from wattloom.operators.neighbours import nearest_neighbours
@@ -48,6 +49,16 @@ def test_dependent_regressors_give_no_slopes(spark):
         assert (fit.full_rank, fit.slope_a, fit.sse) == (False, None, None)
 
 
+def test_huber_fits_ignore_spikes_in_groups_that_span_batches_and_chunks(spark):
+    rows = spark.range(1_500_000).selectExpr("id % 101 AS key", "id", "sin(id) AS x")
+    spikes = "CASE id % 50 WHEN 0 THEN 900 WHEN 1 THEN -3 ELSE 0 END"
+    rows = rows.withColumn("y", F.expr(f"key + 2 * x + {spikes}"))
+    fits = fit_huber(rows, ["key"], ["x"], "y", threshold=0.2)
+    assert tuples(fits.select("key", "n_rows")) == tuples(rows.groupBy("key").count())
+    for fit in fits.collect():
+        assert_allclose(fit.coefficients, [fit.key, 2], atol=0.01)
+
+
 def test_ks_distance_is_exact_with_ties_and_across_ranges(either_session):
     random = np.random.default_rng(0)
     counts = {0: random.integers(0, 6, (200, 2)), 1: random.integers(1, 6, (9, 2))}

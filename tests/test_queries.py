@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -62,6 +63,11 @@ def test_every_statement_belongs_to_a_query():
     assert set(SQL) <= set(QUERIES)
 
 
+def test_every_query_is_documented():
+    guide = (Path(__file__).parent.parent / "docs" / "queries.md").read_text("utf-8")
+    assert [name for name in QUERIES if f"`{name}`" not in guide] == []
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_ordinary_tables(ordinary_run, name):
     assert checked_result(ordinary_run, name).num_rows > 0

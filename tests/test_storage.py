@@ -98,7 +98,8 @@ def test_the_latest_merge_of_a_key_decides(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.merge(pairs(spark, (1, "kept"), (2, "old"), (3, "doomed"), (4, "old")))
     table.merge(pairs(spark, (2, "new"), (5, "brief")), deletes=pairs(spark, (3, ""), (4, "")))
-    table.merge(pairs(spark, (4, "back"), (6, None)), deletes=pairs(spark, (5, ""), (7, "")))
+    keys = pairs(spark, (5, ""), (6, ""), (7, ""))
+    table.merge(pairs(spark, (4, "back"), (6, None)), deletes=keys)
     expected = [(1, "kept"), (2, "new"), (4, "back"), (6, None)]
     assert tuples(table.read()) == expected
     assert tuples(table.lookup(spark.range(4).toDF("key"))) == expected[:2]

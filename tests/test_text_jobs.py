@@ -9,9 +9,10 @@ import numpy as np
 import pytest
 
 from tests.odd_fleet import day, moment
-from tests.support import NAN, frame, tuples, write_files, written_lines
+from tests.support import NAN, frame, run_sql, tuples, write_files, written_lines
 from wattloom.plans import exports
 from wattloom.plans.synthesize import generate_series, prepare_profiles, synthesize
+from wattloom.queries.catalog import all_sql
 from wattloom.queries.text import export_profile_lines, export_series_lines
 from wattloom.readings.weather import gap_free_temperatures
 from wattloom.sources.text_files import MalformedInputError, read_quarantine
@@ -114,9 +115,15 @@ def test_exported_profile_lines_hold_the_stored_values(spark, odd_dir):
 
 
 def test_exported_series_lines_hold_each_slots_current_reading(spark, odd_dir):
-    rows = export_series_lines(spark, odd_dir).collect()
-    lines = {(row.meter_id, row.ts): row.line for row in rows}
-    assert len(lines) == len(rows)
+    rows = export_series_lines(spark, odd_dir).toArrow().to_pylist()
+    lines = {(row["meter_id"], row["ts"]): row["line"] for row in rows}
+    slots = run_sql(all_sql()["stream_latest_readings"], odd_dir).to_pylist()
+    assert len(rows) == len(slots)
+    for slot in slots:
+        ts = datetime.datetime.combine(slot["read_date"], datetime.time(slot["read_hour"]))
+        reading, temperature = lines[slot["meter_id"], ts].split("|")[2:]
+        assert reading == f"{slot['reading']:f}"
+        assert temperature == ("NaN" if slot["temperature"] is None else f"{slot['temperature']:f}")
     assert lines[3, moment(6, 1)] == f"3|{day(6)} 1:00:00|0.700000|10.000000"
     assert lines[2, moment(5, 8)] == f"2|{day(5)} 8:00:00|-0.250000|NaN"
 

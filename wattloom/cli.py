@@ -10,14 +10,16 @@ from pyspark.sql import SparkSession
 
 from wattloom.functions.draws import DEFAULT_SEED
 from wattloom.functions.loads import SLOPE_SETS, Slopes, Thresholds
-from wattloom.plans import synthesize
+from wattloom.plans import exports, synthesize
 from wattloom.plans.fleet_tables import CorrectedFleet, FleetModels
 from wattloom.plans.planned_run import PlannedRun
 from wattloom.queries.catalog import all_queries
 from wattloom.queries.generation import read_plan_context
+from wattloom.readings.weather import gap_free_temperatures
 from wattloom.session import build_session
 from wattloom.sources.datasets import read_table, stream_table
 from wattloom.sources.files import publishing
+from wattloom.sources.tables import KeyedTable
 from wattloom.sources.text_files import stream_lines
 from wattloom.streaming.job import StreamJob
 from wattloom.streaming.loads import PeakAmplification, SeriesOnDemand, StationLoad
@@ -85,6 +87,22 @@ def _correct(spark: SparkSession, given: Namespace) -> None:
     )
 
 
+def _export_profiles(spark: SparkSession, given: Namespace) -> None:
+    """Write a profile table as the profile files that generation reads."""
+    exports.export_profiles(KeyedTable(spark, given.table, ["meter_id"]).read(), given.output)
+
+
+def _export_traces(spark: SparkSession, given: Namespace) -> None:
+    """Write each weather station's reports as a gap-free trace file."""
+    hours = gap_free_temperatures(read_table(spark, given.data_dir, "weather_obs"))
+    exports.export_station_traces(hours, given.output)
+
+
+def _convert(spark: SparkSession, given: Namespace) -> None:
+    """Rewrite series files as reading files."""
+    exports.convert_series_files(spark, given.series, given.output)
+
+
 def _run_plans(spark: SparkSession, given: Namespace) -> None:
     """Expand all planned series into a table; run it again to resume."""
     plans = read_table(spark, given.data_dir, "series_plans")
@@ -152,6 +170,9 @@ def _parser() -> ArgumentParser:
         "synthesize": (_synthesize, _add_readings, _add_generation, _add_strict),
         "build-models": (_build_models, _add_data_dir),
         "correct": (_correct, _add_data_dir),
+        "export-profiles": (_export_profiles, _add_profile_table),
+        "export-traces": (_export_traces, _add_data_dir),
+        "convert": (_convert, _add_series),
         "run-plans": (_run_plans, _add_data_dir),
         "follow-feed": (_follow_feed, _add_feed_job, _add_data_dir, _add_interval),
         "follow-alerts": (_follow_alerts, _add_data_dir, _add_live_from, _add_interval),
@@ -190,6 +211,14 @@ def _add_profiles(command: ArgumentParser) -> None:
     command.add_argument("profiles", help="file, folder or glob of profile lines")
 
 
+def _add_profile_table(command: ArgumentParser) -> None:
+    command.add_argument("table", help="the folder 'profiles' that build-models or correct wrote")
+
+
+def _add_series(command: ArgumentParser) -> None:
+    command.add_argument("series", help="file, folder or glob of series lines")
+
+
 def _add_generation(command: ArgumentParser) -> None:
     add = command.add_argument
     add("traces", help="file, folder or glob of temperature traces")

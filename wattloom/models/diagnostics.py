@@ -4,7 +4,7 @@ import datetime
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.functions.loads import HINGES, Thresholds, hinges
@@ -112,7 +112,34 @@ def compare_thresholds(
     cool_above: Sequence[int] = (18, 20, 22),
     heat_below: Sequence[int] = (14, 16, 18),
 ) -> DataFrame:
-    """How many groups each pair of thresholds can fit, and its error where all pairs can.
+    """How many groups each pair of thresholds can fit, and its error where all pairs can."""
+    errors = _threshold_trials(rows, cool_above, heat_below).withColumn(
+        "common", F.min("fitted").over(Window.partitionBy(*METER_HOUR))
+    )
+
+    def common_total(name: str) -> Column:
+        return F.sum(F.when(F.col("common"), F.col(name)))
+
+    # Every pair is reported, even for a history without rows.
+    pairs = rows.sparkSession.range(1).select(
+        F.explode(F.lit(list(cool_above))).alias("cool_above"),
+        F.explode(F.lit(list(heat_below))).alias("heat_below"),
+    )
+    return (
+        errors.unionByName(pairs, allowMissingColumns=True)
+        .groupBy("cool_above", "heat_below")
+        .agg(
+            F.count_if("fitted").alias("n_fitted"),
+            F.count_if("common").alias("n_common"),
+            F.sqrt(common_total("sse") / common_total("n_fit")).alias("rmse"),
+        )
+    )
+
+
+def _threshold_trials(
+    rows: DataFrame, cool_above: Sequence[int], heat_below: Sequence[int]
+) -> DataFrame:
+    """Per group and pair of thresholds, whether it is ``fitted``, its ``sse`` and its ``n_fit``.
 
     The readings are summed once, with one hinge per threshold. Each pair then solves the part of
     these sums that concerns it.
@@ -124,9 +151,7 @@ def compare_thresholds(
         for place, value in enumerate(values)
     }
     moments = Moments("fitted", (*LAGS, *variants, "cold", "reading"), IS_FITTED_ROW)
-    sums = sum_moments(anchored(rows).withColumns(variants), METER_HOUR, moments)
-
-    trials = sums
+    trials = sum_moments(anchored(rows).withColumns(variants), METER_HOUR, moments)
     for hinge, (setting, values) in options.items():
         trials = trials.select("*", F.posexplode(F.lit(list(values))).alias(f"{hinge}_no", setting))
 
@@ -143,25 +168,11 @@ def compare_thresholds(
         )
         return f"CASE {' '.join(cases)} END"
 
-    n_fit, common = F.col(moments.count), F.col("common")
-    errors = (
-        solve(trials, scatter, REGRESSORS, "reading")
-        .withColumn("fitted", F.col("full_rank") & (n_fit + N_LAGS >= MIN_ROWS))
-        .withColumn("common", F.min("fitted").over(Window.partitionBy(*METER_HOUR)))
-        .select("cool_above", "heat_below", "fitted", "common", "sse", n_fit)
-    )
-    mean_square = F.sum(F.when(common, F.col("sse"))) / F.sum(F.when(common, n_fit))
-    # Every pair is reported, even for a history without rows.
-    pairs = rows.sparkSession.range(1).select(
-        F.explode(F.lit(list(cool_above))).alias("cool_above"),
-        F.explode(F.lit(list(heat_below))).alias("heat_below"),
-    )
-    return (
-        errors.unionByName(pairs, allowMissingColumns=True)
-        .groupBy("cool_above", "heat_below")
-        .agg(
-            F.count_if("fitted").alias("n_fitted"),
-            F.count_if(common).alias("n_common"),
-            F.sqrt(mean_square).alias("rmse"),
-        )
+    return solve(trials, scatter, REGRESSORS, "reading").selectExpr(
+        *METER_HOUR,
+        "cool_above",
+        "heat_below",
+        f"full_rank AND {moments.count} + {N_LAGS} >= {MIN_ROWS} AS fitted",
+        "sse",
+        f"{moments.count} AS n_fit",
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wattloom.functions.clock import HOURS_PER_DAY, hours_of_day, is_weekend
 from wattloom.functions.loads import hinges
 from wattloom.functions.numeric import array_deviation, array_mean, is_finite_list
-from wattloom.models.hourly import ACTIVITY_TERMS, COEFFICIENTS, activity_deviation, activity_mean
+from wattloom.models.hourly import ACTIVITY_TERMS, activity_deviation, activity_mean
 from wattloom.readings.feed import METER_HOUR
 
 # The name of each list of a profile, and of its entries.

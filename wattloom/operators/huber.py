@@ -7,6 +7,7 @@ damped Newton iteration.
 
 import sys
 from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ _MAX_PASSES = 1000
 _MIN_DAMPING = 1e-9
 
 # A task fits groups together until they have about this many rows, which bounds its memory.
-_CHUNK_ROWS = 20_000
+_CHUNK_ROWS = 200_000
 
 _FIT_SCHEMA = "n_rows BIGINT, coefficients ARRAY<DOUBLE>, loss DOUBLE"
 
@@ -41,49 +42,66 @@ def fit_huber(
     """``n_rows``, ``coefficients`` (the intercept first) and the least ``loss`` of every group.
 
     A residual ``e`` costs ``e² / 2`` up to ``threshold``, and grows linearly beyond it. Groups
-    whose regressors are linearly dependent are left out.
+    whose regressors are linearly dependent are left out. No key or value may be null.
     """
-    values = F.array(F.lit(1.0), *regressors, target).alias("values")
+    rows = rows.select(*keys, *regressors, target)
     found = find_heavy_keys(rows, keys)
-    light = (found.light(rows) if found else rows).select(*keys, *regressors, target)
-    fits = _fit_in_tasks(light.repartition(*keys).select(*keys, values), keys, threshold)
+    fits = _fit_in_tasks(found.light(rows) if found else rows, list(keys), threshold)
     if found:
-        heavy = materialize(found.heavy(rows).select(*keys, values))
+        values = F.array(F.lit(1.0), *regressors, target).alias("values")
+        heavy = materialize(found.heavy(rows)).select(*keys, values)
         fits = fits.unionByName(_fit_by_aggregation(heavy, found, len(regressors) + 1, threshold))
     return fits
 
 
-def _fit_in_tasks(rows: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:
+def _fit_in_tasks(rows: DataFrame, keys: list[str], threshold: float) -> DataFrame:
     def fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            chunks = np.cumsum(batch["rows"].value_lengths()) // _CHUNK_ROWS
-            _, starts, lengths = np.unique(chunks, return_index=True, return_counts=True)
-            for start, length in zip(starts, lengths):
-                yield from _fit_batch(pa.table(batch.slice(start, length)), threshold).to_batches()
+        for chunk in _whole_groups(batches, keys):
+            yield from _fit_chunk(chunk, keys, threshold).to_batches()
 
-    groups = rows.groupBy(*keys).agg(F.collect_list("values").alias("rows"))
-    return groups.mapInArrow(fit_batches, f"{rows.select(*keys).schema.toDDL()}, {_FIT_SCHEMA}")
+    in_groups = rows.repartition(*keys).sortWithinPartitions(*keys)
+    return in_groups.mapInArrow(fit_batches, f"{rows.select(*keys).schema.toDDL()}, {_FIT_SCHEMA}")
 
 
-def _fit_batch(groups: pa.Table, threshold: float) -> pa.Table:
-    lists = groups["rows"].combine_chunks()
-    sizes = lists.value_lengths().to_numpy()
-    values = lists.flatten().flatten().to_numpy().reshape(sizes.sum(), -1).T.copy()
-    left, right = np.triu_indices(len(values) - 1)
+def _whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """Rows that are sorted by key, in chunks that end only where a group ends."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= _CHUNK_ROWS:
+            rows = pa.Table.from_batches(held)
+            if open_from := _group_starts(rows, keys)[-1]:
+                yield rows.slice(0, open_from)
+                held = rows.slice(open_from).to_batches()
+    if any(map(len, held)):
+        yield pa.Table.from_batches(held)
+
+
+def _group_starts(rows: pa.Table, keys: list[str]) -> np.ndarray:
+    columns = (rows[key].to_numpy() for key in keys)
+    changes = np.any([values[1:] != values[:-1] for values in columns], axis=0)
+    return np.flatnonzero(np.concatenate([[True], changes]))
+
+
+def _fit_chunk(rows: pa.Table, keys: list[str], threshold: float) -> pa.Table:
+    firsts = _group_starts(rows, keys)
+    sizes = np.diff(firsts, append=len(rows))
+    values = np.vstack([np.ones(len(rows)), *rows.drop_columns(keys).columns])
+    pairs = list(zip(*np.triu_indices(len(values) - 1)))
 
     def run_pass(numbers: np.ndarray, coefficients: np.ndarray, limit: float) -> np.ndarray:
-        chosen = values[:, np.repeat(np.isin(np.arange(len(sizes)), numbers), sizes)]
+        chosen = values.compress(np.repeat(np.isin(np.arange(len(sizes)), numbers), sizes), axis=1)
         x, counts = chosen[:-1], sizes[numbers]
         error = chosen[-1] - (x * np.repeat(coefficients.T, counts, axis=1)).sum(axis=0)
         pull = np.clip(error, -limit, limit)
         small = pull == error
         weight = np.divide(pull, error, out=np.zeros_like(error), where=~small)
-        products = x[left] * x[right]
-        terms = ([pull * (error - pull / 2)], x * pull, products * small, products * weight)
+        curvatures = (part[i] * x[j] for part in (x * small, x * weight) for i, j in pairs)
+        terms = chain([pull * (error - pull / 2)], x * pull, curvatures)
         starts = np.cumsum(counts) - counts
-        return np.vstack([np.add.reduceat(term, starts, axis=1) for term in terms]).T
+        return np.column_stack([np.add.reduceat(term, starts) for term in terms])
 
-    return _minimize(groups.drop_columns("rows"), run_pass, len(values) - 1, threshold)
+    return _minimize(rows.select(keys).take(firsts), run_pass, len(values) - 1, threshold)
 
 
 def _fit_by_aggregation(

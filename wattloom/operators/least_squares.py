@@ -96,53 +96,63 @@ def solve(
     - ``sst``, the target's squared deviations from its mean;
     - with ``with_variances``, ``unit_variance_<regressor>``: the variance of that slope for
       residuals of variance 1.
-
-    The method is the sweep operator (Goodnight, 1979), one projection per regressor.
     """
-    variables = [*regressors, target]
     last = len(regressors)
-    cells = list(combinations_with_replacement(range(last + 1), 2))
+    sse, sst = _cell(last, last, last), _cell(0, last, last)
+    # Large slopes that cancel each other leave more noise behind than the target alone would.
+    sizes = [sst, *(f"pow({_cell(last, i, last)}, 2) * {_cell(0, i, i)}" for i in range(last))]
+    fitted = {"sse": f"if({sse} < ({' + '.join(sizes)}) * {NOISE_SHARE}D, 0D, {sse})"}
+    for place, regressor in enumerate(regressors):
+        fitted[f"slope_{regressor}"] = _cell(last, place, last)
+        if with_variances:
+            fitted[f"unit_variance_{regressor}"] = f"-{_cell(last, place, place)}"
 
-    def cell(step: int, row: int, column: int) -> str:
-        return f"_sweep{step}_{min(row, column)}_{max(row, column)}"
+    results = _sweep(groups, scatter, [*regressors, target], with_variances).selectExpr(
+        *groups.columns,
+        "full_rank",
+        f"{sst} AS sst",
+        *(f"if(full_rank, {sql}, NULL) AS {name}" for name, sql in fitted.items()),
+    )
+    return fence(results, ["full_rank", "sst", *fitted])
 
-    def swept(pivot: int, row: int, column: int) -> str:
-        inverse = f"_inverse{pivot}"
-        if row == column == pivot:
-            return f"-{inverse}"
-        if pivot in (row, column):
-            return f"{cell(pivot, row, column)} * {inverse}"
-        explained = f"{cell(pivot, row, pivot)} * {inverse} * {cell(pivot, pivot, column)}"
-        return f"{cell(pivot, row, column)} - {explained}"
 
+def _sweep(
+    groups: DataFrame, scatter: Callable[[str, str], str], variables: list[str], invert: bool
+) -> DataFrame:
+    """Apply the sweep operator (Goodnight, 1979) to the scatter matrix, one step per regressor.
+
+    The last column then holds the slopes above the squared error. With ``invert``, the other
+    columns are kept up too, and end as the negated inverse of the regressors' scatter.
+    """
+    cells = list(combinations_with_replacement(range(len(variables)), 2))
+    pivots = range(len(variables) - 1)
     # No cell is ever null, which spares the generated code a check at every term.
     start = (
-        f"coalesce({scatter(variables[i], variables[j])}, 0D) AS {cell(0, i, j)}" for i, j in cells
+        f"coalesce({scatter(variables[i], variables[j])}, 0D) AS {_cell(0, i, j)}" for i, j in cells
     )
     state = groups.selectExpr("*", *start)
-    for pivot in range(last):
-        left, whole = cell(pivot, pivot, pivot), cell(0, pivot, pivot)
+    for pivot in pivots:
+        left, whole = _cell(pivot, pivot, pivot), _cell(0, pivot, pivot)
         independent = f"{left} > greatest({whole} * {RANK_TOLERANCE}D, 0D)"
         inverse = f"coalesce(if({independent}, 1D / {left}, 0D), 0D) AS _inverse{pivot}"
-        # Slopes need only the columns to the right of the pivot; the rest forms the inverse.
-        needed = [(i, j) for i, j in cells if j > pivot or with_variances]
+        needed = [(i, j) for i, j in cells if j > pivot or invert]
         state = state.selectExpr("*", inverse).selectExpr(
-            "*", *(f"{swept(pivot, i, j)} AS {cell(pivot + 1, i, j)}" for i, j in needed)
+            "*", *(f"{_swept_cell(pivot, i, j)} AS {_cell(pivot + 1, i, j)}" for i, j in needed)
         )
+    full_rank = " AND ".join(f"_inverse{pivot} > 0" for pivot in pivots)
+    return state.selectExpr("*", f"{full_rank} AS full_rank")
 
-    sse, sst = cell(last, last, last), cell(0, last, last)
-    # Large slopes that cancel each other leave more noise behind than the target alone would.
-    terms = (f"pow({cell(last, i, last)}, 2) * {cell(0, i, i)}" for i in range(last))
-    fitted = {"sse": f"if({sse} < ({' + '.join([sst, *terms])}) * {NOISE_SHARE}D, 0D, {sse})"}
-    for place, regressor in enumerate(regressors):
-        fitted[f"slope_{regressor}"] = cell(last, place, last)
-        if with_variances:
-            fitted[f"unit_variance_{regressor}"] = f"-{cell(last, place, place)}"
-    full_rank = " AND ".join(f"_inverse{pivot} > 0" for pivot in range(last))
-    results = state.selectExpr("*", f"{full_rank} AS full_rank").selectExpr(
-        *groups.columns,
-        "full_rank",
-        f"{sst} AS sst",
-        *(f"if(full_rank, {sql}, NULL) AS {name}" for name, sql in fitted.items()),
-    )
-    return fence(results, ["full_rank", "sst", *fitted])
+
+def _cell(step: int, row: int, column: int) -> str:
+    """The column that holds an entry of the symmetric matrix after this many steps."""
+    return f"_sweep{step}_{min(row, column)}_{max(row, column)}"
+
+
+def _swept_cell(pivot: int, row: int, column: int) -> str:
+    inverse = f"_inverse{pivot}"
+    if row == column == pivot:
+        return f"-{inverse}"
+    if pivot in (row, column):
+        return f"{_cell(pivot, row, column)} * {inverse}"
+    explained = f"{_cell(pivot, row, pivot)} * {inverse} * {_cell(pivot, pivot, column)}"
+    return f"{_cell(pivot, row, column)} - {explained}"

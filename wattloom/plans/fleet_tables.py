@@ -12,7 +12,6 @@ from wattloom.readings.corrections import (
     uncorrected_slots,
 )
 from wattloom.readings.feed import METER, SLOT, reported_readings, unreported_rows
-from wattloom.sources.scratch import materialize
 from wattloom.sources.tables import KeyedTable, Table
 
 
@@ -68,8 +67,7 @@ class CorrectedFleet:
         self.merge_corrections(corrections)
         touched = corrections.where(correction_fault().isNull()).select("meter_id").distinct()
         readings = standing_readings(self.slots.lookup(touched))
-        refitted = materialize(self._profiles_of(readings, refreshed=True))
-        self.profiles.merge(refitted, deletes=touched.join(refitted, "meter_id", "left_anti"))
+        self.profiles.merge(self._profiles_of(readings, refreshed=True), deletes=touched)
         self.profiles.compact_if_due()
 
     def catch_up(self, feed: DataFrame, corrections: DataFrame) -> None:

@@ -13,7 +13,6 @@ has too few, otherwise the first field that cannot be read. Parsers work on stre
 """
 
 import re
-from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame

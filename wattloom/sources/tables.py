@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wattloom.operators.skew import fits_broadcast
 from wattloom.sources.files import list_names, publishing, size_in_bytes
@@ -25,7 +26,7 @@ _COMPACTION_SHARE = 0.25
 
 class _Commit(NamedTuple):
     number: int
-    is_snapshot: bool
+    kind: str
     label: str | None
     path: str
 
@@ -38,6 +39,8 @@ class Table:
         self.spark = spark
         self.path = path
         self.sort_by = list(sort_by)
+        # By kind of commit. Knowing what it has written spares a table the job that infers it.
+        self._schemas: dict[str, StructType] = {}
 
     def exists(self) -> bool:
         """Whether anything has been written, even an empty set of rows."""
@@ -81,21 +84,24 @@ class Table:
                 self.compact()
 
     def superseded_folders(self) -> list[str]:
-        """Folders that ``read`` no longer uses, for a retention policy to expire."""
+        """Folders that ``read`` no longer uses, for a retention policy to expire.
+
+        A label goes with its folder, so keep that of a stream's latest batch.
+        """
         live = self._live_commits()
         return [commit.path for commit in self._commits() if commit not in live]
 
     def _commits(self) -> list[_Commit]:
         names = map(_COMMIT_NAME.fullmatch, list_names(self.spark, self.path))
         return [
-            _Commit(int(n["number"]), n["kind"] == "snapshot", n["label"], f"{self.path}/{n[0]}")
+            _Commit(int(n["number"]), n["kind"], n["label"], f"{self.path}/{n[0]}")
             for n in names
             if n
         ]
 
     def _live_commits(self) -> list[_Commit]:
         commits = self._commits()
-        snapshots = [place for place, commit in enumerate(commits) if commit.is_snapshot]
+        snapshots = [place for place, commit in enumerate(commits) if commit.kind == "snapshot"]
         return commits[max(snapshots, default=0) :]
 
     def _next_number(self) -> int:
@@ -104,7 +110,9 @@ class Table:
     def _scan(self, commits: list[_Commit]) -> DataFrame:
         if not commits:
             raise FileNotFoundError(f"nothing to read in the table {self.path}")
-        return self.spark.read.parquet(*(commit.path for commit in commits))
+        schema = self._schemas.get(commits[-1].kind)
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(*(commit.path for commit in commits))
 
     def _commit(self, rows: DataFrame, kind: str, label: str | None) -> None:
         if label and self.has(label):
@@ -114,6 +122,7 @@ class Table:
             rows = rows.sortWithinPartitions(*self.sort_by)
         with publishing(self.spark, f"{self.path}/{name}") as draft:
             rows.write.parquet(draft)
+        self._schemas[kind] = rows.schema
 
 
 class KeyedTable(Table):
@@ -146,17 +155,17 @@ class KeyedTable(Table):
     def merge(
         self, upserts: DataFrame, deletes: DataFrame | None = None, label: str | None = None
     ) -> None:
-        """Insert or replace ``upserts`` and remove the keys of ``deletes``, all in one step.
+        """Remove the keys of ``deletes``, then insert or replace ``upserts``, all in one step.
 
-        A key may occur only once in the two together.
+        Neither may hold a key twice.
         """
         if not self.exists():
             self.replace(upserts, label)
             return
         changes = upserts.withColumn("_deleted", F.lit(False))
         if deletes is not None:
-            tombstones = deletes.select(*self.keys, F.lit(True).alias("_deleted"))
-            changes = changes.unionByName(tombstones, allowMissingColumns=True)
+            both = changes.join(deletes.select(*self.keys), self.keys, "full")
+            changes = both.fillna({"_deleted": True})
         self._commit(changes.withColumn("_commit", F.lit(self._next_number())), "change", label)
 
     def _apply_changes(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:

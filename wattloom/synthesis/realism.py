@@ -1,6 +1,7 @@
 """How closely synthetic series resemble measured ones.
 
-Both sides come as readings, one per slot; a series counts as a meter.
+Both sides come as readings, one per slot; a series counts as a meter. The calendar therefore bounds
+the rows of a home, and with them every window and list over one, however often it was delivered.
 """
 
 from collections.abc import Callable, Sequence
@@ -69,7 +70,8 @@ def autocorrelations(
     """
     by_clock = Window.partitionBy("meter_id").orderBy("hour_no")
     earlier = {
-        f"before{lag}": F.max("reading").over(by_clock.rangeBetween(-lag, -lag)) for lag in lag_hours
+        f"before{lag}": F.max("reading").over(by_clock.rangeBetween(-lag, -lag))
+        for lag in lag_hours
     }
 
     def correlation(lag: int) -> Column:
