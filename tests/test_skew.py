@@ -51,6 +51,7 @@ def test_clustered_reductions_equal_a_plain_aggregate(either_session):
     rows = frame(either_session, skewed_rows({0: 300, 1: 40, 2: 1}) + unknown, SCHEMA)
     expected = tuples(greatest(rows))
     assert tuples(keep_greatest(rows, ["key"], ["step"], ["value"])) == expected
+    assert tuples(keep_greatest(rows, ["key", "step"], [], ["value"])) == expected
     assert tuples(reduce_clustered(rows, greatest, ["key"])) == expected
 
 

@@ -96,10 +96,10 @@ def keep_greatest(
         return winners.select(*keys, "greatest.*")
 
     ascending = Window.partitionBy(*cluster_by).orderBy(*within, *rank_by)
-    key_goes_on = reduce(and_, (F.lead(name).over(ascending) == F.col(name) for name in within))
+    stays = (F.lead(name).over(ascending) == F.col(name) for name in within or cluster_by)
     return (
         _thin_heavy(rows.select(*keys, *rank_by), cluster_by, greatest)
-        .withColumn("_outranked", key_goes_on)
+        .withColumn("_outranked", reduce(and_, stays))
         .where("_outranked IS NOT TRUE")
         .drop("_outranked")
     )

@@ -2,7 +2,7 @@
 
 Readings may come any number of days late and must never be dropped, so no watermark applies, and
 state per reading would grow without end in a state store. The jobs keep such state in their output
-tables instead, and each batch looks up only the dates that it brings.
+tables instead, and each batch looks up only the keys that it brings.
 
 Every write is labelled with its batch. A batch that is run again after a stop therefore skips the
 writes it had completed, and nothing is lost or repeated.
