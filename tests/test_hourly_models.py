@@ -1,13 +1,17 @@
 """The hourly model on groups whose answer is known."""
 
+from fractions import Fraction
+
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose, assert_equal
 
 from tests.odd_fleet import day
-from tests.support import INF, NAN, frame, hinge_matrix
-from wattloom.models.hourly import COEFFICIENTS, fit_models, history
+from tests.support import INF, NAN, data_dir, frame, hinge_matrix, to_pandas
+from wattloom.models.hourly import COEFFICIENTS, current_history, fit_models, history
 from wattloom.models.profiles import assemble_profiles
+from wattloom.sources.datasets import read_table
+from wattloom.sources.layouts import parse_readings, well_formed
 
 SCHEMA = "meter_id BIGINT, read_date DATE, read_hour INT, reading DOUBLE, temperature DOUBLE"
 
@@ -54,6 +58,46 @@ def test_a_huge_meter_level_costs_the_slopes_no_precision(spark):
     assert lifted.std_activity == pytest.approx(plain.std_activity, abs=1e-9)
 
 
+def exact_activity(readings, degrees) -> np.ndarray:
+    """The activity under the least-squares fit in rational arithmetic."""
+    loads, weather = (np.vectorize(Fraction)(values) for values in (readings, hinge_matrix(degrees)))
+    lags = [loads[3 - back : -back] for back in (1, 2, 3)]
+    rows = np.column_stack([loads[3:] ** 0, *lags, weather[3:], loads[3:]])
+    system = (rows.T @ rows)[:-1]
+    for place in range(7):
+        pivot_row = system[place] / system[place, place]
+        system -= np.outer(system[:, place], pivot_row)
+        system[place] = pivot_row
+    return (loads - weather @ system[4:, -1]).astype(float)
+
+
+@pytest.mark.parametrize("n_days", [12, 60, 900])
+def test_nearly_dependent_regressors_cost_no_precision(spark, n_days):
+    degrees = weather(n_days)
+    # Each reading all but announces the next day's heating.
+    readings = np.append(hinge_matrix(degrees)[1:, 1], 1.0) + loads(n_days) / 1000
+    (model,) = models_of(spark, [(readings, degrees)]).collect()
+    exact = exact_activity(readings, degrees)
+    assert model.fit_status == "ok"
+    assert_allclose([model.mean_activity, model.std_activity], [exact.mean(), exact.std()], 3e-11)
+
+
+@pytest.mark.parametrize("table", ["reading_lines", "meter_readings"])
+def test_the_wildest_fits_of_a_fleet_match_rational_arithmetic(spark, table):
+    given = read_table(spark, data_dir("sf0.1"), table)
+    is_feed = table == "meter_readings"
+    rows = current_history(given) if is_feed else history(well_formed(parse_readings(given)))
+    fitted = fit_models(rows).where("fit_status = 'ok'")
+    wildest = fitted.orderBy(fitted.std_activity.desc()).take(25)
+    rows = to_pandas(rows.where(rows.meter_id.isin([model.meter_id for model in wildest])))
+    groups = rows.sort_values("row_no").groupby(["meter_id", "read_hour"])
+    for model in wildest:
+        group = groups.get_group((model.meter_id, model.read_hour))
+        exact = exact_activity(group.reading, group.temperature)
+        found = [model.mean_activity, model.std_activity]
+        assert_allclose(found, [exact.mean(), exact.std()], rtol=0, atol=1e-10)
+
+
 def test_groups_that_cannot_be_fitted_keep_their_raw_readings(spark):
     cases = [
         ("too_few", loads(1), weather(1)),

@@ -4,7 +4,7 @@ Spark orders NaN above every number, so a bare ``value > limit`` is true for NaN
 """
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +17,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once, however often a lambda in it is called."""
+    return F.transform(F.array(value), body)[0]
+
+
 def is_finite(value: ColumnOrName) -> Column:
     """False for NaN and both infinities; null for null, which a filter drops too."""
     return F.abs(value) < math.inf

@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.loads import HINGES, Thresholds, hinges
 from wattloom.functions.numeric import finite_or_null, is_finite
-from wattloom.operators.least_squares import NOISE_SHARE, Moments, solve, sum_moments
+from wattloom.operators.least_squares import (
+    NOISE_SHARE,
+    Moments,
+    SplitMoments,
+    solve_precisely,
+    sum_moments,
+)
 from wattloom.operators.ordering import (
     join_group_results,
     lag_names,
@@ -45,7 +51,7 @@ IS_FITTED_ROW = f"row_no > {N_LAGS}"
 OUTLIER_DEVIATIONS = 3
 OUTLIER_MIN_KWH = 1e-6
 
-_FITTED = Moments("fitted", (*REGRESSORS, "reading"), "is_fitted_row")
+_FITTED = SplitMoments("fitted", (*REGRESSORS, "reading"), "is_fitted_row")
 _ALL = Moments("all", (*HINGES, "reading"), "is_used")
 
 
@@ -109,7 +115,7 @@ def fit_models(
         F.every("finite").alias("finite"),
     ]
     sums = sum_moments(anchored(rows.withColumns(flags)), METER_HOUR, _FITTED, _ALL, also=facts)
-    solved = solve(sums, _FITTED.scatter, REGRESSORS, "reading", with_variances=with_variances)
+    solved = solve_precisely(sums, _FITTED)
     status = (
         F.when(F.col(_ALL.count) < MIN_ROWS, "too_few")
         .when(~F.col("finite"), "nan_input")
