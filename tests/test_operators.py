@@ -1,17 +1,20 @@
 """The statistical operators against brute force in NumPy."""
 
+from unittest import mock
+
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tests.support import area_under_roc, assert_same_rows, frame, to_pandas, tuples
 from wattloom.operators.discriminant import fold_of, score_out_of_fold
 from wattloom.operators.distributions import ks_distances
 from wattloom.operators.huber import fit_huber
-from wattloom.operators.kmeans import cluster
+from wattloom.operators.kmeans import cluster, settle, total_costs
 from wattloom.operators.least_squares import Moments, solve, sum_moments
-from wattloom.operators.neighbours import nearest_neighbours
+from wattloom.operators.neighbours import nearest_neighbours, route
 
 POINTS = "id BIGINT, vector ARRAY<DOUBLE>"
 
@@ -59,6 +62,13 @@ def test_huber_fits_ignore_spikes_in_groups_that_span_batches_and_chunks(spark):
         assert_allclose(fit.coefficients, [fit.key, 2], atol=0.01)
 
 
+def test_a_huber_fit_that_does_not_converge_is_an_error(spark):
+    rows = spark.range(90).selectExpr("0 AS key", "sin(id) AS x", "pow(id % 10, 3) AS y")
+    with mock.patch("wattloom.operators.huber._MAX_PASSES", 2):
+        with pytest.raises(PythonException, match="has not converged"):
+            fit_huber(rows, ["key"], ["x"], "y", threshold=0.2).collect()
+
+
 def test_ks_distance_is_exact_with_ties_and_across_ranges(either_session):
     random = np.random.default_rng(0)
     counts = {0: random.integers(0, 6, (200, 2)), 1: random.integers(1, 6, (9, 2))}
@@ -94,8 +104,36 @@ def test_kmeans_makes_no_more_clusters_than_distinct_points(spark):
     assert tuples(cluster(points, "vector", 6, seed=1).clusters.select("size")) == [(1,), (50,)]
 
 
+def test_kmeans_starts_are_ranked_on_all_points(spark):
+    points = spark.range(30_000).selectExpr("array(double(id = 12345) * 100) AS vector")
+    starts = [np.array([[0.0], [1.0]]), np.array([[0.5], [100.0]])]
+    assert_allclose(total_costs(points, "vector", starts), [99**2, 29_999 / 4])
+
+
+def test_an_empty_cluster_starts_again_and_unsettled_ones_are_an_error(spark):
+    points = frame(spark, enumerate([[0.0], [1.0], [10.0], [11.0], [30.0]]), POINTS)
+    start = np.array([[0.0], [1.0], [-99.0]])
+    found = settle(points, "vector", start).clusters
+    assert tuples(found.select("mean", "size")) == [([0.5], 2), ([10.5], 2), ([30.0], 1)]
+    with pytest.raises(ArithmeticError, match="has not settled"):
+        settle(points, "vector", start, max_steps=2)
+
+
+def test_comparisons_per_query_stay_flat_with_ten_times_the_candidates(spark):
+    def points(size: int, seed: int):
+        vectors = np.random.default_rng(seed).normal(size=(size, 6))
+        return frame(spark, enumerate(vectors.tolist()), POINTS)
+
+    def comparisons(size: int) -> float:
+        visits, cells = route(points(200, 0), points(size, 1))
+        return visits.join(cells, "cell").count() / 200
+
+    few, many = comparisons(5_000), comparisons(50_000)
+    assert many < 1.3 * few < 1000
+
+
 @pytest.mark.parametrize("limits", [{}, {"cell_rows": 8, "tile_rows": 16}], ids=["plain", "split"])
-def test_neighbours_are_exact(spark, limits):
+def test_neighbours_are_exact_with_enough_probes(spark, limits):
     random = np.random.default_rng(0)
     candidates = np.vstack([random.normal(size=(600, 5)), np.zeros((300, 5)), np.full((1, 5), 1e6)])
     queries = np.vstack([random.normal(size=(150, 5)), np.zeros((70, 5)), np.full((1, 5), 9e5)])
@@ -106,7 +144,7 @@ def test_neighbours_are_exact(spark, limits):
         for rank, candidate in enumerate(nearest[:3], 1)
     ]
     frames = (frame(spark, enumerate(side.tolist()), POINTS) for side in (queries, candidates))
-    assert_allclose(tuples(nearest_neighbours(*frames, 3, **limits)), expected, rtol=1e-12)
+    assert_allclose(tuples(nearest_neighbours(*frames, 3, 40, **limits)), expected, rtol=1e-12)
 
 
 def test_few_candidates_give_few_neighbours(spark):
@@ -119,6 +157,8 @@ def test_a_candidate_too_large_to_square_does_not_fail_the_search(spark):
     candidates = frame(spark, enumerate([[1e308], [-1e200], [5.0], [1.0], [9.0]]), POINTS)
     queries = frame(spark, [(7, [2.0])], POINTS)
     assert tuples(nearest_neighbours(queries, candidates, 2)) == [(7, 1, 3, 1.0), (7, 2, 2, 3.0)]
+    distances = nearest_neighbours(queries, candidates, 5).select("distance")
+    assert tuples(distances)[3:] == [(1e200,), (1e308,)]
 
 
 @pytest.fixture

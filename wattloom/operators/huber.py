@@ -7,7 +7,7 @@ damped Newton iteration.
 
 import sys
 from collections.abc import Callable, Iterator, Sequence
-from itertools import chain
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +42,8 @@ def fit_huber(
     """``n_rows``, ``coefficients`` (the intercept first) and the least ``loss`` of every group.
 
     A residual ``e`` costs ``e² / 2`` up to ``threshold``, and grows linearly beyond it. Groups
-    whose regressors are linearly dependent are left out. No key or value may be null.
+    whose regressors are linearly dependent are left out. No key or value may be null. A fit
+    that does not converge fails the job.
     """
     rows = rows.select(*keys, *regressors, target)
     found = find_heavy_keys(rows, keys)
@@ -148,9 +149,12 @@ def _minimize(keys: pa.Table, run_pass: _Pass, width: int, threshold: float) ->
     damping, steps = np.full(len(numbers), 0.1), np.zeros_like(coefficients)
 
     active = np.arange(len(numbers))
-    for _ in range(_MAX_PASSES):
+    for passes in count():
         if not len(active):
             break
+        if passes == _MAX_PASSES:
+            group = keys.take(numbers[active[:1]]).to_pylist()[0]
+            raise ArithmeticError(f"the fit of {group} has not converged in {passes} passes")
         trial = run_pass(numbers[active], coefficients[active] + steps[active], threshold)
         improved = trial[:, 0] <= sums[active, 0] * (1 + NOISE_SHARE)
         stalled = ~improved & (damping[active] == 1)

@@ -1,9 +1,8 @@
-"""Exact nearest neighbours without comparing every query with every candidate.
+"""Nearest neighbours at a cost per query that hardly grows with the candidates.
 
-Candidates are divided into regions around k-means centres, and crowded regions again into cells. A
-query searches its own cell first, which tells how far away its k-th neighbour can be at most, and
-then only the cells whose border is within that reach. Crowded cells are cut into tiles, so a task
-sees a bounded number of rows of each side.
+Candidates are divided into regions around k-means centres, and regions again into small cells. A
+query is compared with the candidates in a fixed number of cells, those with the nearest centres.
+Crowded cells are cut into tiles, so a task sees a bounded number of rows of each side.
 """
 
 import math
@@ -23,7 +22,7 @@ from wattloom.sources.scratch import materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # There are at most this many regions, and this many cells in each. Their centres are all that is
-# collected or sent to every task.
+# collected or broadcast.
 _MAX_SPLIT = 512
 
 # Up to this limit, Spark keeps the top rows of each group before it shuffles them.
@@ -32,12 +31,12 @@ _MAX_REGION_SAMPLE = 1000
 _SAMPLE_PER_CENTRE = 8
 _CENTRE_STEPS = 3
 
-# Widens the reach so that rounding never hides a neighbour that lies exactly on it.
-_REACH_MARGIN = 1e-9
-
-# Larger coordinates count as this one, whose squares can still be summed.
+# While cells are chosen, larger coordinates count as this one, whose squares can still be summed.
 _MAX_COORDINATE = 1e150
 
+PROBES = 16
+CELL_ROWS = 32
+
 
 class _Centres(NamedTuple):
     """The centres of the regions, and for each region those of its cells."""
@@ -47,31 +46,36 @@ class _Centres(NamedTuple):
 
 
 def nearest_neighbours(
-    queries: DataFrame, candidates: DataFrame, k: int, cell_rows: int = 256, tile_rows: int = 2048
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    probes: int = PROBES,
+    cell_rows: int = CELL_ROWS,
+    tile_rows: int = 2048,
 ) -> DataFrame:
-    """For each query, its ``k`` nearest candidates by Euclidean distance, lowest id first on ties.
+    """For each query, the ``k`` nearest candidates in its ``probes`` nearest cells.
 
     Both inputs have a long ``id`` and a ``vector`` of finite doubles. The result has ``query_id``,
-    ``rank`` from 1, ``candidate_id`` and ``distance``.
+    ``rank`` from 1, ``candidate_id`` and the true Euclidean ``distance``; the lowest id wins a tie.
     """
     distinct = materialize(_merge_equal_vectors(candidates, k))
-    size = distinct.count()
-    if not size:
+    if distinct.isEmpty():
         schema = "query_id BIGINT, rank INT, candidate_id BIGINT, distance DOUBLE"
         return queries.sparkSession.createDataFrame([], schema)
-    centres = _find_regions(distinct, min(_MAX_SPLIT, math.isqrt(size)))
-    if size > len(centres.regions) * cell_rows:
-        centres = _split_regions(distinct, centres, cell_rows)
+    return _search(*route(queries, distinct, max(probes, k), cell_rows), k, tile_rows)
+
 
-    own_cell = _own_cell(centres)
-    cells = materialize(distinct.withColumn("cell", own_cell))
-    at_home = materialize(queries.withColumn("cell", own_cell))
-    kth = _search(at_home, cells, k, tile_rows).where(F.col("rank") == k)
-    reaches = kth.select(F.col("query_id").alias("id"), F.col("distance").alias("reach"))
-    routes = at_home.join(reaches, "id", "left").fillna({"reach": math.inf})
-    routes = materialize(routes.select("id", "vector", _cells_in_reach(centres).alias("cells")))
-    visits = routes.select("id", "vector", F.explode("cells").alias("cell"))
-    return _search(visits, cells, k, tile_rows)
+def route(
+    queries: DataFrame, candidates: DataFrame, probes: int = PROBES, cell_rows: int = CELL_ROWS
+) -> tuple[DataFrame, DataFrame]:
+    """A row per query and ``cell`` that it visits, and each distinct candidate with its own."""
+    regions = _find_regions(candidates, min(_MAX_SPLIT, math.isqrt(candidates.count())))
+    centres = _split_regions(candidates, regions, cell_rows)
+    visits, cells = _with_cells(queries, centres, probes), _with_cells(candidates, centres, 1)
+    return (
+        materialize(visits).select("id", "vector", F.explode("cells").alias("cell")),
+        materialize(cells).withColumn("cell", F.col("cells")[0]).drop("cells"),
+    )
 
 
 def _merge_equal_vectors(candidates: DataFrame, k: int) -> DataFrame:
@@ -86,7 +90,7 @@ def _merge_equal_vectors(candidates: DataFrame, k: int) -> DataFrame:
 
 def _find_regions(points: DataFrame, n_regions: int) -> _Centres:
     sample, _ = sample_points(points, "vector", n_regions * _SAMPLE_PER_CENTRE, seed=0)
-    regions = _fit_centres(sample.clip(-_MAX_COORDINATE, _MAX_COORDINATE), n_regions)
+    regions = _fit_centres(sample, n_regions)
     return _Centres(regions, list(regions[:, None]))
 
 
@@ -98,7 +102,8 @@ def _split_regions(points: DataFrame, centres: _Centres, cell_rows: int) -> _Cen
         cells = _fit_centres(_matrix(sample.sort_by("id")["vector"]), n_cells)
         return pa.table({"region": sample["region"][:1], "cells": [cells.ravel()]})
 
-    placed = points.withColumn("region", F.floor(_own_cell(centres) / _MAX_SPLIT))
+    region = F.floor(F.col("cells")[0] / _MAX_SPLIT)
+    placed = materialize(_with_cells(points, centres, 1).withColumn("region", region))
     draw = F.row_number().over(Window.partitionBy("region").orderBy(F.xxhash64("id")))
     splits = (
         placed.withColumn("draw", draw)
@@ -109,14 +114,14 @@ def _split_regions(points: DataFrame, centres: _Centres, cell_rows: int) -> _Cen
         .toArrow()
     )
     cells = list(centres.cells)
-    for region, values in zip(splits["region"].to_pylist(), splits["cells"].to_numpy()):
-        cells[region] = values.reshape(-1, centres.regions.shape[1])
+    for number, values in zip(splits["region"].to_pylist(), splits["cells"].to_numpy()):
+        cells[number] = values.reshape(-1, centres.regions.shape[1])
     return centres._replace(cells=cells)
 
 
 def _fit_centres(sample: np.ndarray, n_centres: int) -> np.ndarray:
     weights, random = np.ones(len(sample)), np.random.default_rng(0)
-    return fit_sample(sample, weights, n_centres, random, _CENTRE_STEPS)
+    return fit_sample(_clipped(sample), weights, n_centres, random, _CENTRE_STEPS)
 
 
 def _search(visits: DataFrame, cells: DataFrame, k: int, tile_rows: int) -> DataFrame:
@@ -160,9 +165,9 @@ def _search_tile(asking: pa.Table, offered: pa.Table, k: int) -> pa.Table:
     found_rows, distances = query_rows, np.empty(0)
     if len(query_rows):
         queries, candidates = _matrix(asking["vector"]), _matrix(offered["vector"])
-        nearest = np.argpartition(squared_distances(queries, candidates), k - 1, axis=1)
-        found_rows = nearest[:, :k].ravel()
-        distances = np.linalg.norm(queries[query_rows] - candidates[found_rows], axis=1)
+        squared = squared_distances(_clipped(queries), _clipped(candidates))
+        found_rows = np.argpartition(squared, k - 1, axis=1)[:, :k].ravel()
+        distances = np.hypot.reduce(queries[query_rows] - candidates[found_rows], axis=1, initial=0)
     return pa.table(
         {
             "query_id": asking["id"].take(query_rows),
@@ -172,52 +177,31 @@ def _search_tile(asking: pa.Table, offered: pa.Table, k: int) -> pa.Table:
     )
 
 
-def _own_cell(centres: _Centres) -> Column:
-    @F.arrow_udf("int")
-    def own_cell(vectors: pa.Array) -> pa.Array:
-        points = _matrix(vectors)
-        regions = squared_distances(points, centres.regions).argmin(axis=1)
-        cells = regions * _MAX_SPLIT
-        for region in np.unique(regions):
-            inside = regions == region
-            cells[inside] += squared_distances(points[inside], centres.cells[region]).argmin(axis=1)
-        return pa.array(cells, pa.int32())
+def _with_cells(points: DataFrame, centres: _Centres, n_cells: int) -> DataFrame:
+    """Add the nearest ``cells`` of each point, sought in as many of its nearest regions."""
+    shared = points.sparkSession.sparkContext.broadcast(tuple(centres))
 
-    return own_cell("vector")
-
-
-def _cells_in_reach(centres: _Centres) -> Column:
     @F.arrow_udf("array<int>")
-    def cells_in_reach(vectors: pa.Array, distances: pa.Array) -> pa.Array:
-        points, reaches = _matrix(vectors), distances.to_numpy()
-        near = _in_reach(points, reaches, centres.regions)
-        visits = []
-        for region in np.flatnonzero(near.any(axis=0)):
-            guests, hosts = np.flatnonzero(near[:, region]), centres.cells[region]
-            guest, cell = _in_reach(points[guests], reaches[guests], hosts).nonzero()
-            visits.append([guests[guest], region * _MAX_SPLIT + cell])
-        rows, cells = np.hstack(visits)
-        order = np.argsort(rows)
-        offsets = np.searchsorted(rows[order], np.arange(len(points) + 1))
-        return pa.ListArray.from_arrays(offsets, pa.array(cells[order], pa.int32()))
-
-    return cells_in_reach("vector", "reach")
-
-
-def _in_reach(points: np.ndarray, reaches: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """For each point and centre, whether anything nearest to that centre can be within reach.
-
-    It lies beyond the plane halfway between that centre and the point's own. The point's distance
-    to the plane is its surplus squared distance over twice the distance between the centres.
-    """
-    squared = squared_distances(points, centres)
-    surplus = squared * (1 - _REACH_MARGIN) - squared.min(axis=1, keepdims=True)
-    apart = np.sqrt(squared_distances(centres[squared.argmin(axis=1)], centres))
-    with np.errstate(invalid="ignore"):
-        return ~(surplus > 2 * apart * reaches[:, None])
+    def nearest_cells(vectors: pa.Array) -> pa.Array:
+        matrix, (regions, cells) = _clipped(_matrix(vectors)), shared.value
+        near = np.argsort(squared_distances(matrix, regions), stable=True)[:, :n_cells]
+        best, gaps = np.full((len(matrix), n_cells), -1), np.full((len(matrix), n_cells), np.inf)
+        for region in np.unique(near):
+            rows = np.flatnonzero((near == region).any(axis=1))
+            numbers = np.tile(region * _MAX_SPLIT + np.arange(len(cells[region])), (len(rows), 1))
+            all_gaps = np.hstack([gaps[rows], squared_distances(matrix[rows], cells[region])])
+            order = np.argsort(all_gaps, stable=True)[:, :n_cells]
+            gaps[rows] = np.take_along_axis(all_gaps, order, axis=1)
+            best[rows] = np.take_along_axis(np.hstack([best[rows], numbers]), order, axis=1)
+        return pa.array([found[found >= 0] for found in best], pa.list_(pa.int32()))
+
+    return points.withColumn("cells", nearest_cells("vector"))
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     lists = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-    values = lists.flatten().to_numpy().clip(-_MAX_COORDINATE, _MAX_COORDINATE)
-    return values.reshape(len(lists), -1)
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
+def _clipped(matrix: np.ndarray) -> np.ndarray:
+    return matrix.clip(-_MAX_COORDINATE, _MAX_COORDINATE)
