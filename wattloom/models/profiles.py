@@ -5,7 +5,7 @@ A profile is one row with the lists ``hourly_mean`` and ``hourly_std``.
 
 from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wattloom.functions.clock import HOURS_PER_DAY, hours_of_day, is_weekend
@@ -17,6 +17,12 @@ from wattloom.readings.feed import METER_HOUR
 # The name of each list of a profile, and of its entries.
 _ENTRY_OF = {"hourly_rows": "n_rows", "hourly_mean": "mean_activity", "hourly_std": "std_activity"}
 
+# A fit is unstable if the activity that it leaves varies this many times more than the readings.
+_UNSTABLE_RATIO = 1.5
+
+# Every hour is taken to vary by this many kWh at least, so that a stuck meter scores finitely.
+_LEAST_SPREAD = 0.01
+
 
 def assemble_profiles(models: DataFrame) -> DataFrame:
     """One profile per meter from its hourly models. An hour without a model holds 0.
@@ -114,7 +120,10 @@ def _activity_by(period: Column, readings: DataFrame, models: DataFrame) -> Data
         "period",
         "read_hour",
         "n_rows",
+        "mean_reading",
+        "covariance_reading_reading AS reading_variance",
         "mean_activity AS usual_activity",
+        "std_activity AS usual_std",
         f"{activity_mean('mean_{}'.format)} AS mean_activity",
         f"{activity_deviation('covariance_{}_{}'.format)} AS std_activity",
     )
@@ -123,39 +132,55 @@ def _activity_by(period: Column, readings: DataFrame, models: DataFrame) -> Data
 def activity_by_day_type(readings: DataFrame, models: DataFrame) -> DataFrame:
     """Mean and deviation of each meter's activity by hour, for weekdays and weekends apart."""
     day_type = F.when(is_weekend("read_date"), "weekend").otherwise("weekday")
-    parts = _activity_by(day_type, readings, models)
-    return parts.withColumnRenamed("period", "day_type").drop("usual_activity")
+    return _activity_by(day_type, readings, models).selectExpr(
+        "meter_id", "period AS day_type", "read_hour", "n_rows", "mean_activity", "std_activity"
+    )
 
 
 def monthly_drift(readings: DataFrame, models: DataFrame) -> DataFrame:
     """How far each month's activity lies from its meter's profile, hours weighted by their rows.
 
     ``level_shift`` is the mean of the hourly differences, and ``drift`` their root mean square.
+    ``drift_score`` is the same in standard errors: about 1 by chance, and the figure to rank by.
+    An hour whose fit is unstable, so that removing the weather only adds spread, is compared by
+    its plain readings and counted in ``n_unstable_hours``.
     """
-    n_rows, difference = F.col("n_rows"), F.col("mean_activity") - F.col("usual_activity")
+
+    def weighted_mean(value: Column, window: WindowSpec | None = None) -> Column:
+        total, weight = F.sum(F.col("n_rows") * value), F.sum("n_rows")
+        return total.over(window) / weight.over(window) if window else total / weight
+
+    all_months, unstable = Window.partitionBy(*METER_HOUR), F.col("unstable")
+    raw_shift = F.col("mean_reading") - weighted_mean(F.col("mean_reading"), all_months)
+    raw_std = F.sqrt(weighted_mean(F.col("reading_variance") + F.col("raw_shift") ** 2, all_months))
+    shift = F.when(unstable, F.col("raw_shift")).otherwise(F.expr("mean_activity - usual_activity"))
+    spread = F.when(unstable, F.col("raw_std")).otherwise(F.col("usual_std"))
+    squared_score = F.col("n_rows") * shift**2 / (spread**2 + _LEAST_SPREAD**2)
     return (
         _activity_by(F.trunc("read_date", "month"), readings, models)
+        .withColumn("raw_shift", raw_shift)
+        .withColumn("raw_std", raw_std)
+        .withColumn("unstable", F.col("usual_std") > _UNSTABLE_RATIO * F.col("raw_std") + 1e-6)
         .groupBy("meter_id", F.col("period").alias("month_start"))
         .agg(
-            F.sum(n_rows).alias("n_rows"),
-            (F.sum(n_rows * difference) / F.sum(n_rows)).alias("level_shift"),
-            F.sqrt(F.sum(n_rows * difference * difference) / F.sum(n_rows)).alias("drift"),
+            F.sum("n_rows").alias("n_rows"),
+            F.count_if(unstable).alias("n_unstable_hours"),
+            weighted_mean(shift).alias("level_shift"),
+            F.sqrt(weighted_mean(shift**2)).alias("drift"),
+            F.sqrt(F.avg(squared_score)).alias("drift_score"),
         )
     )
 
 
 def activity_by_dwelling(models: DataFrame, meters: DataFrame) -> DataFrame:
-    """The mean activity of each kind of home by hour, and the deviation between its homes.
+    """The median and the quartiles of the homes' mean activity, by kind of home and hour.
 
-    Kinds are compared without case and outer spaces; a home without one is ``unknown``.
+    A few wild fits move none of them. They come from a sketch, which is off by at most one home in
+    10,000. Kinds are compared without case and outer spaces; a home without one is ``unknown``.
     """
     dwelling = F.coalesce(F.nullif(F.lower(F.trim("dwelling")), F.lit("")), F.lit("unknown"))
-    return (
-        models.join(meters, "meter_id", "left")
-        .groupBy(dwelling.alias("dwelling"), "read_hour")
-        .agg(
-            F.count("*").alias("n_meters"),
-            F.avg("mean_activity").alias("mean_activity"),
-            F.stddev_pop("mean_activity").alias("between_std"),
-        )
-    )
+    shares = {"median_activity": 0.5, "lower_quartile": 0.25, "upper_quartile": 0.75}
+    quantiles = F.percentile_approx("mean_activity", list(shares.values()))
+    named = (quantiles[place].alias(name) for place, name in enumerate(shares))
+    kinds = models.join(meters, "meter_id", "left").groupBy(dwelling.alias("dwelling"), "read_hour")
+    return kinds.agg(F.count("*").alias("n_meters"), *named)

@@ -7,7 +7,8 @@ SELECT
     coalesce(nullif(lower(trim(meters.dwelling, ' ')), ''), 'unknown') AS dwelling,
     read_hour,
     count(*) AS n_meters,
-    avg(activities.mean_activity) AS mean_activity,
-    stddev_pop(activities.mean_activity) AS between_std
+    quantile_disc(mean_activity, 0.5) AS median_activity,
+    quantile_disc(mean_activity, 0.25) AS lower_quartile,
+    quantile_disc(mean_activity, 0.75) AS upper_quartile
 FROM activities LEFT JOIN meters USING (meter_id)
 GROUP BY ALL
