@@ -10,10 +10,19 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-
-from wattloom.settings import BROADCAST_ROWS, HEAVY_KEY_ROWS
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    MapType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+from wattloom.settings import BROADCAST_BYTES, BROADCAST_ROWS, HEAVY_KEY_ROWS
 
 # Bounds all that is broadcast per heavy key. A key that is not among this many heaviest holds less
 # than one in this many rows, which is no skew.
@@ -24,6 +33,9 @@ _PROBE_HITS = 100
 
 _SALTS = 256
 
+_FIELD_BYTES = 8
+_VOUCHED_BYTES = 256
+
 _Reduction = Callable[[DataFrame], DataFrame]
 
 
@@ -106,8 +118,31 @@ def keep_greatest(
 
 
 def fits_broadcast(table: DataFrame, size: int | None = None) -> bool:
-    """Whether a table of narrow rows is within ``BROADCAST_ROWS``; counts it without ``size``."""
-    return (table.count() if size is None else size) <= BROADCAST_ROWS.value(table.sparkSession)
+    """Whether a table is within ``BROADCAST_ROWS`` and ``BROADCAST_BYTES``.
+
+    It is measured, unless ``size`` gives a bound on its rows. That also vouches that its texts and
+    lists take no more than ``_VOUCHED_BYTES`` for each such row.
+    """
+    spark, fields = table.sparkSession, table.schema.fields
+    varying = [n for field in fields if (n := _varying_bytes(field)) is not None]
+    if size is None:
+        size, extra = table.select(F.count("*"), F.sum(sum(varying, F.lit(0)))).first()
+    else:
+        extra = size * len(varying) * _VOUCHED_BYTES
+    n_bytes = size * _FIELD_BYTES * (len(fields) + 1) + (extra or 0)
+    return size <= BROADCAST_ROWS.value(spark) and n_bytes <= BROADCAST_BYTES.value(spark)
+
+
+def _varying_bytes(field: StructField) -> Column | None:
+    """About what a value takes beyond its fixed place in a row, if it can take more."""
+    kind = field.dataType
+    if isinstance(kind, StringType | BinaryType):
+        return F.zeroifnull(F.octet_length(field.name))
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return F.zeroifnull(F.array_size(field.name)) * _FIELD_BYTES
+    if isinstance(kind, ArrayType | MapType | StructType):
+        return F.zeroifnull(F.octet_length(F.to_json(field.name)))
+    return None
 
 
 def join_lookup(
@@ -120,7 +155,7 @@ def join_lookup(
 ) -> DataFrame:
     """An inner or left join of possibly skewed rows to a table that has one row per key.
 
-    A table that is counted and found small is broadcast. A larger one is joined by shuffle, but
+    A table that is measured and found small is broadcast. A larger one is joined by shuffle, but
     for its entries of heavy keys: those are broadcast, and the heavy rows stay where they are.
     ``size``, a known upper bound on the table's rows, saves the count.
     """
@@ -139,7 +174,7 @@ def join_fanning_out(
 ) -> DataFrame:
     """An inner join on keys with so few values that all of them are heavy.
 
-    A table that is counted and found small is broadcast. A larger one is copied once per salt,
+    A table that is measured and found small is broadcast. A larger one is copied once per salt,
     and the rows are divided among the salts by their column ``spread_by``.
     """
     if fits_broadcast(table):

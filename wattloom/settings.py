@@ -19,8 +19,12 @@ class Setting:
 # A key with more rows than this is spread over several tasks.
 HEAVY_KEY_ROWS = Setting("spark.wattloom.heavyKeyRows", 250_000)
 
-# A lookup table of at most this many rows (a few hundred bytes each) is broadcast.
-BROADCAST_ROWS = Setting("spark.wattloom.broadcastRows", 200_000)
+# A lookup table within both of these limits is broadcast.
+BROADCAST_ROWS = Setting("spark.wattloom.broadcastRows", 4_000_000)
+BROADCAST_BYTES = Setting("spark.wattloom.broadcastBytes", 64 * 2**20)
+
+# A new table that is partitioned by meter gets this many buckets; 0 gives one per core.
+TABLE_BUCKETS = Setting("spark.wattloom.tableBuckets", 0)
 
 # Generated series are divided so that one task produces about this many hourly rows.
 GENERATED_ROWS_PER_TASK = Setting("spark.wattloom.generatedRowsPerTask", 4_000_000)
