@@ -14,6 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattloom.functions.numeric import bind
+
 
 class Rule(NamedTuple):
     """The secret is this group of a match, which ends the match, if it is long enough."""
@@ -133,12 +135,11 @@ def secret_spans(text: Column, model: SecretModel) -> Column:
     """An array of ``kind``, ``start`` and ``end``, by start and then in the order of ``KINDS``.
 
     Positions count code points from 0, and the end is exclusive. Spans of different kinds may
-    overlap, but the model repeats none that a rule has found. A null text has no spans.
+    overlap, as when the model confirms what a rule has found. A null text has no spans.
     """
     text = F.coalesce(text, F.lit(""))
-    by_rule = F.array(*(_find(text, rule) for rule in RULES.values()))
-    random = _find(text, _CANDIDATE, model.is_random)
-    by_kind = _let(by_rule, lambda r: F.array_append(r, F.array_except(random, F.flatten(r))))
+    by_rule = (_find(text, rule) for rule in RULES.values())
+    by_kind = F.array(*by_rule, _find(text, _CANDIDATE, model.is_random))
 
     def unpack(spans: Column, kind: Column) -> Column:
         return F.transform(
@@ -184,15 +185,10 @@ def redact_secrets(
             F.array_prepend(_running(spans["end"], F.greatest), 0).alias("ends"),
             F.array_append(spans["start"], F.length(text)).alias("starts"),
         )
-        redacted = _let(parts, lambda p: between(p["characters"], p["ends"], p["starts"]))
+        redacted = bind(parts, lambda p: between(p["characters"], p["ends"], p["starts"]))
         return F.when(F.size(spans) > 0, redacted).otherwise(text)
 
-    return docs.withColumn("text", _let(secret_spans(text, model), redact))
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with the value computed once, however often a lambda in it is called."""
-    return F.transform(F.array(value), body)[0]
+    return docs.withColumn("text", bind(secret_spans(text, model), redact))
 
 
 def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
@@ -210,7 +206,7 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
 
 def _steps(token: Column) -> Column:
     """The number of each step from state to state that spells the token."""
-    return _let(
+    return bind(
         F.transform(F.split(token, ""), lambda character: F.ascii(character)),
         lambda codes: F.transform(
             codes, lambda code, n: F.coalesce(F.get(codes, n - 1), F.lit(0)) * _STATES + code
@@ -242,4 +238,4 @@ def _find(text: Column, rule: Rule, accept: Callable[[Column], Column] | None =
         return F.when(found, F.array_compact(spans)).otherwise(F.array().cast("array<long>"))
 
     values = F.regexp_extract_all(text, F.lit(rule.pattern), rule.group)
-    return _let(F.transform(values, secret_length), locate)
+    return bind(F.transform(values, secret_length), locate)
