@@ -14,6 +14,7 @@ from tests.support import (
     NAN,
     assert_mean_near,
     assert_same_rows,
+    data_dir,
     frame,
     hinge_matrix,
     to_pandas,
@@ -21,14 +22,17 @@ from tests.support import (
 )
 from wattloom.functions.loads import SLOPE_SETS
 from wattloom.queries import generation
+from wattloom.sources.layouts import parse_series
+from wattloom.sources.text_files import read_records
 from wattloom.synthesis.drawn import (
     SeriesRequest,
     draw_series,
+    expand_series,
     pick_profiles,
     profile_pool,
     thermal_parameters,
 )
-from wattloom.synthesis.recovery import recover_profiles
+from wattloom.synthesis.recovery import PROBE_DAYS, recover_profiles
 
 TRACE = np.linspace(-5, 28, 37)
 MEANS = {10: np.linspace(1, 3, 24), 20: np.full(24, 2.0), 30: np.zeros(24)}
@@ -184,13 +188,48 @@ def test_recovered_profiles_match_a_refit_of_the_same_series(spark):
         errors = loads - (rank == 7) * weather @ slopes[4:] - hour.profile_mean
         return pd.Series({"fitted": float(rank == 7), "error": errors.mean()})
 
-    request = replace(REQUEST, n_days=25, n_series=6)
-    rows = drawn(spark, request)
-    by_hour = rows.groupby(["series_id", "meter_id", rows.ts.dt.hour])
+    (pool, _), request = inputs(spark), replace(REQUEST, n_days=25)
+    trace = frame(spark, [(np.repeat(PROBE_DAYS, 24).tolist(),)], "trace ARRAY<DOUBLE>")
+    homes = pool.rows.selectExpr("*", "meter_id AS series_id")
+    rows = to_pandas(expand_series(homes, pool.size, trace, request)).sort_values("ts")
+    by_hour = rows.groupby(["meter_id", rows.ts.dt.hour])
     hours = by_hour[["load", "temperature", "profile_mean"]].apply(recovered)
     expected = [
-        (*key, series.fitted.sum(), series.error.mean(), math.sqrt((series.error**2).mean()))
-        for key, series in hours.groupby(["series_id", "meter_id"])
+        (meter, series.fitted.sum(), series.error.mean(), series.error.std(ddof=0))
+        for meter, series in hours.groupby("meter_id")
     ]
-    assert hours.fitted.mean() > 0.5
-    assert_allclose(tuples(recover_profiles(*inputs(spark), request)), expected, rtol=1e-8)
+    assert hours.fitted.all() and len(expected) == len(MEANS)
+    found = recover_profiles(pool, request).select("meter_id", "n_fitted", "bias", "shape_rmse")
+    assert_allclose(tuples(found), expected, rtol=1e-8)
+
+
+def test_a_profile_is_identifiable_unless_it_has_a_twin(spark):
+    shapes = np.random.default_rng(0).uniform(0.5, 2, (6, 24))
+    means = [*shapes, shapes[0], shapes[1] + 1]
+    profiles = frame(spark, [(n, list(m), None) for n, m in enumerate(means)], "stored_profiles")
+    found = to_pandas(recover_profiles(profile_pool(profiles))).sort_values("meter_id")
+    assert found.identifiable.tolist() == [False, False, True, True, True, True, False, False]
+    assert found.shape_rmse.max() < 0.08 and found.bias.between(-0.05, 0.25).all()
+
+
+def test_series_draw_the_learned_slopes_by_their_shares(spark, tmp_path):
+    folder, side = data_dir("sf0.01"), tmp_path / "side"
+    rows = to_pandas(generation.generate_from_learned_slopes(spark, folder, str(side)))
+    sets = to_pandas(spark.read.parquet(f"{side}/slope_sets"))
+    assert len(sets) == 4
+    for learned in sets.itertuples():
+        own, slopes = rows[rows.set_no == learned.set_no], learned[2:5]
+        assert (own[["slope_low", "slope_mid", "slope_high"]] == slopes).all(axis=None)
+        assert_allclose(own.thermal_load, thermal_of(own, slopes), atol=1e-6)
+        drew_it = rows.groupby("series_id").set_no.first() == learned.set_no
+        assert_mean_near(drew_it, learned.meter_share)
+
+    written = to_pandas(read_records(spark, f"{side}/series", parse_series))
+    both = rows.merge(written, "outer", ["series_id", "ts"], validate="1:1")
+    assert_allclose(both.load_y, both.load_x, rtol=0, atol=5.1e-7)
+    with pytest.raises(FileExistsError):
+        generation.generate_from_learned_slopes(spark, folder, str(side))
+
+
+def test_without_a_learned_set_there_are_no_series(spark):
+    assert drawn(spark, replace(REQUEST, learned_sets=())).empty

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from wattloom.operators.skew import fits_broadcast
 from wattloom.queries.catalog import all_queries
 from wattloom.readings.feed import METER_HOUR, current_readings
 from wattloom.sources.datasets import read_table
@@ -62,6 +63,13 @@ def test_generated_hours_are_never_shuffled(spark, odd_dir, final_plan):
     assert len(steps(after_expansion, "Sort")) == 1
 
 
+@pytest.mark.parametrize(
+    "name", ["synthesize_from_readings", "merge_reading_corrections", "refresh_planned_series"]
+)
+def test_stored_hours_are_read_back_without_a_join(strained, odd_dir, final_plan, name):
+    assert not re.search("Exchange|Join", final_plan(QUERIES[name](strained, odd_dir)))
+
+
 def test_a_filter_on_parsed_lines_does_not_parse_them_again(spark, odd_dir, final_plan):
     parsed = parse_readings(read_table(spark, odd_dir, "reading_lines"))
     assert final_plan(well_formed(parsed).where("reading > 0")).count("split(") == 1
@@ -70,3 +78,9 @@ def test_a_filter_on_parsed_lines_does_not_parse_them_again(spark, odd_dir, fina
 def test_a_large_lookup_table_is_not_broadcast(strained, odd_dir, final_plan):
     plan = final_plan(QUERIES["pick_series_profiles"](strained, odd_dir))
     assert "SortMergeJoin [position" in plan
+
+
+def test_a_broadcast_is_judged_by_its_bytes(spark):
+    assert fits_broadcast(spark.range(1_000_000).selectExpr("id", "id / 2 AS half"))
+    for wide in ("repeat('x', 100000)", "array_repeat(id, 20000)"):
+        assert not fits_broadcast(spark.range(1000).selectExpr("id", f"{wide} AS wide"))

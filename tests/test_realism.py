@@ -4,9 +4,19 @@ import numpy as np
 import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
-
-from tests.odd_fleet import STUCK
-from tests.support import area_under_roc, assert_same_rows, data_dir, run_sql, to_pandas, tuples
+from pyspark.sql import functions as F
+
+from tests.odd_fleet import NEWCOMER, SHARED_ID, STUCK
+from tests.support import (
+    NAN,
+    area_under_roc,
+    assert_same_rows,
+    data_dir,
+    run_sql,
+    to_pandas,
+    tuples,
+    usable_rows,
+)
 from wattloom.queries import realism as queries
 from wattloom.queries.catalog import all_sql
 from wattloom.queries.generation import NEW_YEAR, generate_calibrated_series
@@ -16,6 +26,7 @@ from wattloom.sources.layouts import parse_series, series_as_readings, well_form
 from wattloom.sources.scratch import materialize
 from wattloom.synthesis import calibrated, realism
 from wattloom.synthesis.delivered import known_loads
+from wattloom.synthesis.traits import home_traits
 
 
 def measured_and_synthetic(spark, folder):
@@ -83,7 +94,8 @@ def fleets(spark):
     hours = run_sql(all_sql()["build_station_traces"], folder).sort_by("step").to_pandas()
     degrees = hours.temperature[hours.station_id == station].tolist()
     trace = spark.createDataFrame([(degrees,)], "trace ARRAY<DOUBLE>")
-    archetypes = calibrated.learn_archetypes(feed.where("meter_id % 2 = 0"))
+    homes = materialize(home_traits(feed.where("meter_id % 2 = 0")))
+    archetypes = calibrated.learn_archetypes(homes)
     series = calibrated.draw_calibrated_series(archetypes, trace, NEW_YEAR, len(degrees) // 24, 1)
     held_out = current_loads(feed.where("meter_id % 2 = 1"))
     return materialize(held_out), materialize(series_as_readings(series))
@@ -109,6 +121,30 @@ def test_calibrated_days_are_harder_to_detect_than_delivered_ones(fleets):
     assert area_under_roc(scored.score, scored.origin == "synthetic") < 0.7
 
 
+def test_the_whole_calibrated_fleet_has_the_measured_level_spread_and_extremes(spark, tmp_path):
+    folder = data_dir("sf0.1")
+    series = to_pandas(generate_calibrated_series(spark, folder, f"{tmp_path}/aside"))
+    measured = to_pandas(current_loads(read_table(spark, folder, "meter_readings")))
+    new, real = series.load, measured.reading
+    assert new.mean() == pytest.approx(real.mean(), rel=0.2)
+    assert new.std() == pytest.approx(real.std(), rel=0.25)
+    assert new.quantile(0.999) == pytest.approx(real.quantile(0.999), rel=0.3)
+    assert real.max() / 3 < new.max() < 1.5 * real.max()
+    assert (new < 0).mean() == pytest.approx((real < 0).mean(), rel=0.4)
+    n_set_aside = spark.read.parquet(f"{tmp_path}/aside").count()
+    assert series.series_id.nunique() == 2 * (measured.meter_id.nunique() - n_set_aside)
+
+
+def test_a_meter_is_learned_from_without_temperatures_or_has_a_reason(spark, odd_dir):
+    feed = read_table(spark, odd_dir, "meter_readings").withColumn("temperature", F.lit(NAN))
+    repeated = feed.where(f"meter_id = {SHARED_ID}")
+    homes = home_traits(feed.union(repeated).union(repeated).union(repeated))
+    reasons = dict(homes.select("meter_id", "reason").collect())
+    assert reasons.keys() == set(usable_rows(odd_dir).meter_id)
+    found = [reasons[meter] for meter in (1, SHARED_ID, STUCK, NEWCOMER)]
+    assert found == [None, "shared_id", "stuck", "too_few_days"]
+
+
 def test_no_calibrated_home_copies_a_measured_one(spark, strained, odd_dir):
     series = generate_calibrated_series(spark, odd_dir)
     assert_same_rows(series.toArrow(), generate_calibrated_series(strained, odd_dir).toArrow())
@@ -121,4 +157,4 @@ def test_no_calibrated_home_copies_a_measured_one(spark, strained, odd_dir):
 def test_calibration_refuses_a_fleet_too_small_to_hide_a_home(spark, odd_dir):
     feed = read_table(spark, odd_dir, "meter_readings").where(f"meter_id IN (1, 2, {STUCK})")
     with pytest.raises(ValueError, match="needs 3 homes"):
-        calibrated.learn_archetypes(feed)
+        calibrated.learn_archetypes(materialize(home_traits(feed)))

@@ -4,11 +4,12 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import Stopped, frame, lines_frame, tuples, write_files
 from wattloom.sources.files import publishing, write_note
 from wattloom.sources.scratch import CHECKPOINT_DIR, materialize, scratch_path
-from wattloom.sources.tables import KeyedTable, Table
+from wattloom.sources.tables import KeyedTable, Table, by_bucket, by_month
 from wattloom.sources.text_files import read_ordered_lines, unpack_lines
 
 
@@ -115,3 +116,32 @@ def test_many_changes_are_compacted(spark, tmp_path):
     assert len(table.superseded_folders()) == 17
     assert table.has("batch-3")
     assert tuples(table.read()) == [(0, "16"), (1, "17")]
+
+
+def test_appends_are_compacted_without_rewriting_a_large_old_folder(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    table.append(spark.range(100, 100_100))
+    for number in range(17):
+        table.append(spark.range(number, number + 1, numPartitions=1))
+        table.compact_if_due()
+    folders = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert len(folders) == 3 and "000000000" in folders
+    assert table.read().count() == table.read().distinct().count() == 100_017
+
+
+def test_lookups_and_merges_open_only_their_partitions(strained, tmp_path):
+    days = strained.range(900).selectExpr("id % 9 AS key", "DATE'2024-01-01' + int(id / 9) AS day")
+    partitioning = by_month("day") | by_bucket(strained, "key", 3)
+    table = KeyedTable(strained, str(tmp_path), ["key", "day"], partitioning)
+    table.replace(days.withColumn("value", F.lit("old")))
+    before, one = set(table.read().inputFiles()), days.where("key = 4 AND day = '2024-02-03'")
+    assert len(before) == 4 * 3
+    assert [len(table.read(near).inputFiles()) for near in (one, one.select("key"))] == [1, 4]
+
+    reopened = KeyedTable(strained, str(tmp_path), ["key", "day"])
+    reopened.merge(one.withColumn("value", F.lit("new")), days.where("day >= '2024-04-01'"), "fix")
+    after = set(table.read().inputFiles())
+    assert (len(after - before), len(before - after)) == (1, 1 + 3)
+    assert tuples(table.read().groupBy("value").count()) == [("new", 1), ("old", 91 * 9 - 1)]
+    assert tuples(table.written_as("fix")) == tuples(table.lookup(one))
+    assert "Exchange" not in table.read()._jdf.queryExecution().executedPlan().toString()

@@ -18,6 +18,7 @@ from wattloom.queries.generation import read_plan_context
 from wattloom.sources.datasets import read_table
 from wattloom.sources.tables import KeyedTable, Table
 from wattloom.sources.text_files import MalformedInputError
+from wattloom.synthesis.planned import PLANNED_COLUMNS, PlanContext
 
 
 @pytest.fixture
@@ -27,14 +28,14 @@ def table(spark, odd_dir) -> Callable[[str], DataFrame]:
 
 def test_ingestion_adds_no_line_twice(spark, table, tmp_path):
     lines = table("reading_lines")
-    tables = Table(spark, f"{tmp_path}/readings"), Table(spark, f"{tmp_path}/quarantine")
+    stored = ingest.IngestedLines(spark, str(tmp_path))
     with pytest.raises(Stopped), stopping_after_a_write():
-        ingest.ingest_readings(lines.where("line_id < 9000"), *tables)
+        stored.add(lines.where("line_id < 9000"))
     for _ in range(2):
-        ingest.ingest_readings(lines, *tables)
-    accepted, rejected = (stored.read().select("line_id") for stored in tables)
+        stored.add(lines)
+    accepted, rejected = stored.accepted().select("line_id"), stored.quarantine().select("line_id")
     assert tuples(accepted.union(rejected)) == tuples(lines.select("line_id"))
-    assert tables[1].read().drop("reject_reason").exceptAll(lines).isEmpty()
+    assert stored.quarantine().drop("reject_reason").exceptAll(lines).isEmpty()
 
 
 def test_merging_the_same_profiles_twice_leaves_the_same_table(spark, table, tmp_path):
@@ -97,6 +98,46 @@ def test_a_planned_run_resumes_part_by_part(spark, table, odd_dir, tmp_path):
     # The checked plans, the plans set aside, and three parts.
     assert n_stops == 5
     expected = run_sql(all_sql()["generate_planned_series"], odd_dir)
-    assert_same_rows(run.series.read().toArrow(), expected)
+    assert_same_rows(run.series.read().select(*PLANNED_COLUMNS).toArrow(), expected)
     n_running = run.series.read().select("series_id").distinct().count()
     assert run.set_aside.read().count() == table("series_plans").count() - n_running
+
+
+def test_a_grown_feed_is_taken_in_under_the_earlier_corrections(spark, table, odd_dir, tmp_path):
+    fleet, feed = CorrectedFleet(spark, str(tmp_path)), table("meter_readings")
+    corrections = table("reading_corrections")
+    fleet.catch_up(feed.where("meter_id != 2 AND read_hour < 20"), corrections)
+    fleet.catch_up(feed, corrections.limit(0))
+    expected = run_sql(all_sql()["merge_reading_corrections"], odd_dir)
+    assert_same_rows(fleet.readings().toArrow(), expected)
+    profiles = profile_hours(fleet.profiles.read()).drop("n_rows", "refreshed")
+    expected = run_sql(all_sql()["refresh_profiles"], odd_dir).drop_columns("refreshed")
+    assert_same_rows(profiles.toArrow(), expected)
+
+
+def test_a_planned_run_follows_added_changed_and_withdrawn_plans(spark, table, odd_dir, tmp_path):
+    run, context = PlannedRun(spark, str(tmp_path)), read_plan_context(spark, odd_dir)
+    plans = table("series_plans")
+    running = [i for (i,) in tuples(context.check(plans).where("status = 'ok'").select("series_id"))]
+    withdrawn, changed, broken, added = (F.col("series_id") == number for number in running[:4])
+
+    def runs_after(plans: DataFrame, context: PlanContext) -> dict[int, int]:
+        run.generate(plans, context, rows_per_part=2500)
+        afresh = context.expand(context.check(plans)).select(*PLANNED_COLUMNS)
+        assert_same_rows(run.series.read().select(*PLANNED_COLUMNS).toArrow(), afresh.toArrow())
+        runs = dict(run.series.read().select("series_id", "run").distinct().collect())
+        assert run.set_aside.read().count() == plans.count() - len(runs)
+        return runs
+
+    runs_after(plans.where(~added), context)
+    base_load = F.when(changed, 0.123).when(~broken, F.col("base_load"))
+    revised = plans.where(~withdrawn).withColumn("base_load", base_load)
+    expected = dict.fromkeys(running[4:], 0) | {running[1]: 1, running[3]: 1}
+    assert runs_after(revised, context) == runs_after(revised, context) == expected
+
+    # A refresh for other weather stops after its first part, and is never taken up again.
+    warmer = context.scenarios.withColumn("trace", F.transform("trace", lambda t: t + 5))
+    for _ in range(3):
+        with pytest.raises(Stopped), stopping_after_a_write():
+            run.generate(plans, PlanContext(warmer, context.profiles))
+    assert runs_after(revised, context).keys() == expected.keys()

@@ -2,6 +2,7 @@
 
 import argparse
 import datetime
+import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -12,7 +13,7 @@ from wattloom.functions.draws import DEFAULT_SEED
 from wattloom.functions.loads import SLOPE_SETS, Slopes, Thresholds
 from wattloom.plans import exports, synthesize
 from wattloom.plans.fleet_tables import CorrectedFleet, FleetModels
-from wattloom.plans.planned_run import PlannedRun
+from wattloom.plans.planned_run import ROWS_PER_PART, PlannedRun
 from wattloom.queries.catalog import all_queries
 from wattloom.queries.generation import read_plan_context
 from wattloom.readings.weather import gap_free_temperatures
@@ -25,7 +26,7 @@ from wattloom.streaming.job import StreamJob
 from wattloom.streaming.loads import PeakAmplification, SeriesOnDemand, StationLoad
 from wattloom.streaming.profiles import ActivityProfiles, HourlyStats, ProfileAlerts
 from wattloom.streaming.readings import LatestReadings, LineIngest
-from wattloom.synthesis.drawn import ACTIVITY_SD, TEMPERATURE_SD, SeriesRequest
+from wattloom.synthesis.drawn import ACTIVITY_SD, TEMPERATURE_SD, SeriesRequest, learned_sets
 
 _LOG = logging.getLogger("wattloom")
 
@@ -64,14 +65,14 @@ def _generate(spark: SparkSession, given: Namespace) -> None:
     """Turn profile files and a temperature trace into synthetic series."""
     paths = given.profiles, given.traces, given.output
     options = {"output_format": given.format, "strict": given.strict}
-    synthesize.generate_series(spark, *paths, _request(given), **options)
+    synthesize.generate_series(spark, *paths, _request(spark, given), **options)
 
 
 def _synthesize(spark: SparkSession, given: Namespace) -> None:
     """Prepare and then generate; run it again to resume."""
     paths = given.readings, given.traces, given.output
     options = {"output_format": given.format, **_preparation(given)}
-    synthesize.synthesize(spark, *paths, _request(given), **options)
+    synthesize.synthesize(spark, *paths, _request(spark, given), **options)
 
 
 def _build_models(spark: SparkSession, given: Namespace) -> None:
@@ -104,9 +105,10 @@ def _convert(spark: SparkSession, given: Namespace) -> None:
 
 
 def _run_plans(spark: SparkSession, given: Namespace) -> None:
-    """Expand all planned series into a table; run it again to resume."""
+    """Expand all planned series into a table; run it again to resume, or to take in changes."""
     plans = read_table(spark, given.data_dir, "series_plans")
-    PlannedRun(spark, given.output).generate(plans, read_plan_context(spark, given.data_dir))
+    context = read_plan_context(spark, given.data_dir)
+    PlannedRun(spark, given.output).generate(plans, context, given.rows_per_part)
 
 
 def _follow_feed(spark: SparkSession, given: Namespace) -> None:
@@ -136,8 +138,11 @@ def _follow_plans(spark: SparkSession, given: Namespace) -> None:
 
 def _query(spark: SparkSession, given: Namespace) -> None:
     """Run a ready-made query and save its result as Parquet."""
+    query, options = all_queries()[given.name], {}
+    if "side_output" in inspect.signature(query).parameters:
+        options["side_output"] = given.side_output or f"{given.output.rstrip('/')}-side"
     with publishing(spark, given.output) as draft:
-        all_queries()[given.name](spark, given.data_dir).write.parquet(draft)
+        query(spark, given.data_dir, **options).write.parquet(draft)
 
 
 def _preparation(given: Namespace) -> dict[str, object]:
@@ -145,7 +150,8 @@ def _preparation(given: Namespace) -> dict[str, object]:
     return {"layout": given.layout, "thresholds": thresholds, "strict": given.strict}
 
 
-def _request(given: Namespace) -> SeriesRequest:
+def _request(spark: SparkSession, given: Namespace) -> SeriesRequest:
+    sets = learned_sets(spark.read.parquet(given.slope_table)) if given.slope_table else None
     return SeriesRequest(
         start_date=given.start_date,
         n_days=given.days,
@@ -154,6 +160,7 @@ def _request(given: Namespace) -> SeriesRequest:
         peak_ratio=given.peak_ratio,
         seed=given.seed,
         slopes=Slopes(*given.slopes) if given.slopes else SLOPE_SETS[given.slope_set],
+        learned_sets=sets,
         temperature_sd=given.temperature_sd,
         activity_sd=None if given.profile_noise else given.activity_sd,
         blocks=given.blocks,
@@ -173,7 +180,7 @@ def _parser() -> ArgumentParser:
         "export-profiles": (_export_profiles, _add_profile_table),
         "export-traces": (_export_traces, _add_data_dir),
         "convert": (_convert, _add_series),
-        "run-plans": (_run_plans, _add_data_dir),
+        "run-plans": (_run_plans, _add_data_dir, _add_part_size),
         "follow-feed": (_follow_feed, _add_feed_job, _add_data_dir, _add_interval),
         "follow-alerts": (_follow_alerts, _add_data_dir, _add_live_from, _add_interval),
         "follow-files": (_follow_files, _add_inbox, _add_interval),
@@ -231,6 +238,7 @@ def _add_generation(command: ArgumentParser) -> None:
     add("--seed", type=int, default=DEFAULT_SEED, help="decides every draw")
     add("--slope-set", type=int, choices=range(len(SLOPE_SETS)), default=0, help="built-in slopes")
     add("--slopes", type=float, nargs=3, metavar=("LOW", "MID", "HIGH"), help="slopes of your own")
+    add("--slope-table", help="draw slopes from the sets that the query learn_slope_sets wrote")
     add("--temperature-sd", type=float, default=TEMPERATURE_SD, help="noise in degrees")
     add("--activity-sd", type=float, default=ACTIVITY_SD, help="noise in kWh")
     add("--profile-noise", action="store_true", help="take that noise from each profile instead")
@@ -247,6 +255,12 @@ def _add_data_dir(command: ArgumentParser) -> None:
     command.add_argument("data_dir", help="folder that holds the Parquet tables")
 
 
+def _add_part_size(command: ArgumentParser) -> None:
+    command.add_argument(
+        "--rows-per-part", type=int, default=ROWS_PER_PART, help="the most that a stop can lose"
+    )
+
+
 def _add_inbox(command: ArgumentParser) -> None:
     command.add_argument("inbox", help="folder in which reading files arrive")
 
@@ -269,3 +283,4 @@ def _add_interval(command: ArgumentParser) -> None:
 def _add_query_name(command: ArgumentParser) -> None:
     names = sorted(all_queries())
     command.add_argument("name", choices=names, metavar="name", help=", ".join(names))
+    command.add_argument("--side-output", help="for what else it writes, in place of OUTPUT-side")

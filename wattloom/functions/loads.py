@@ -1,5 +1,6 @@
 """How load depends on outdoor temperature, and how a day is made peakier."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -38,6 +39,9 @@ SLOPE_SETS = (
 LOW_BREAKS = range(10, 16)
 BREAK_GAPS = range(4, 13)
 
+# The response that stands for all homes where none is drawn or planned.
+STANDARD_HOME = {"base_load": 0.15, "break_low": 12, "break_high": 20}
+
 # The most that the weather adds to an hour of a synthetic home, in kWh.
 MAX_THERMAL_LOAD = 0.2
 
@@ -59,16 +63,19 @@ def thermal_load(
     base_load: ColumnOrName,
     break_low: ColumnOrName,
     break_high: ColumnOrName,
-    slopes: Slopes = SLOPE_SETS[0],
+    slopes: Slopes | Sequence[Column] = SLOPE_SETS[0],
 ) -> Column:
     """The three-line response: continuous in temperature, with a bend at either break.
 
-    The first line passes through ``base_load`` at the temperature ``lowest``. Slopes count with
-    single precision, and the result is limited to ``0..MAX_THERMAL_LOAD``. A temperature that is
-    not finite gives NaN.
+    The first line passes through ``base_load`` at the temperature ``lowest``. Slopes that are
+    numbers count with single precision. The result is limited to ``0..MAX_THERMAL_LOAD``, and a
+    temperature that is not finite gives NaN.
     """
     known = finite_or_null(temperature)
-    low, mid, high = (F.lit(slope).cast("float").cast("double") for slope in slopes)
+    low, mid, high = (
+        slope if isinstance(slope, Column) else F.lit(slope).cast("float").cast("double")
+        for slope in slopes
+    )
     response = (
         as_column(base_load)
         + low * (known - as_column(lowest))

@@ -1,5 +1,7 @@
 """Jobs that build the fleet's stored tables from the feed and keep them up to date."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from wattloom.readings.corrections import (
     uncorrected_slots,
 )
 from wattloom.readings.feed import METER, SLOT, reported_readings, unreported_rows
-from wattloom.sources.tables import KeyedTable, Table
+from wattloom.sources.tables import KeyedTable, Table, by_bucket, by_month
 
 
 class FleetModels:
@@ -34,33 +36,38 @@ class FleetModels:
 class CorrectedFleet:
     """One stored reading per slot and one profile per meter, both following later corrections.
 
-    Every step can be repeated, after a stop or with corrections that were seen before.
+    Every step can be repeated, after a stop or with corrections that were seen before. Readings
+    lie in partitions by month and bucket of meters, of which a correction rewrites only its own.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.slots = KeyedTable(spark, f"{folder}/slots", SLOT)
-        self.profiles = KeyedTable(spark, f"{folder}/profiles", METER)
+        by_meter = by_bucket(spark, "meter_id")
+        self.slots = KeyedTable(spark, f"{folder}/slots", SLOT, by_month("read_date") | by_meter)
+        self.profiles = KeyedTable(spark, f"{folder}/profiles", METER, by_meter)
         self.quarantine = Table(spark, f"{folder}/quarantine")
 
     def readings(self) -> DataFrame:
         """The readings that stand after all corrections so far."""
         return standing_readings(self.slots.read())
 
-    def store_readings(self, feed: DataFrame) -> None:
-        """Start over from the current readings of a feed."""
-        self.slots.replace(uncorrected_slots(feed))
+    def store_readings(self, feed: DataFrame, label: str | None = None) -> None:
+        """Start over from the current readings of a feed. Corrections merged before still apply."""
+        slots = uncorrected_slots(feed)
+        if self.slots.exists():
+            corrected = self.slots.read().where(F.isnotnull("change_id"))
+            slots = slots.join(corrected, list(SLOT), "left_anti").unionByName(corrected)
+        self.slots.replace(slots, label)
 
-    def store_profiles(self) -> None:
+    def store_profiles(self, label: str | None = None) -> None:
         """Fit every meter's profile afresh."""
-        self.profiles.replace(self._profiles_of(self.readings(), refreshed=False))
+        self.profiles.replace(self._profiles_of(self.readings(), refreshed=False), label)
 
     def merge_corrections(self, corrections: DataFrame) -> None:
         """Apply the corrections that count, and put the others in quarantine."""
         judged = corrections.withColumn("reject_reason", correction_fault())
         self.quarantine.append_new(judged.where(F.isnotnull("reject_reason")), "change_id")
         counting = judged.where(F.isnull("reject_reason"))
-        self.slots.merge(pending_changes(self.slots.read(), counting))
-        self.slots.compact_if_due()
+        self.slots.merge(pending_changes(self.slots.read(near=counting), counting))
 
     def refresh_profiles(self, corrections: DataFrame) -> None:
         """Merge corrections and refit only their meters; one left without readings is removed."""
@@ -68,14 +75,16 @@ class CorrectedFleet:
         touched = corrections.where(correction_fault().isNull()).select("meter_id").distinct()
         readings = standing_readings(self.slots.lookup(touched))
         self.profiles.merge(self._profiles_of(readings, refreshed=True), deletes=touched)
-        self.profiles.compact_if_due()
 
     def catch_up(self, feed: DataFrame, corrections: DataFrame) -> None:
-        """Store the feed's readings and profiles unless that is done, then refresh them."""
-        if not self.slots.exists():
-            self.store_readings(feed)
-        if not self.profiles.exists():
-            self.store_profiles()
+        """Store the feed's readings and profiles, unless it is unchanged, then refresh them."""
+        checksum = feed.select(F.sum(F.xxhash64(*feed.columns).cast("decimal(28)"))).first()[0]
+        label = next(filter(None, reversed(self.slots.labels())), "")
+        if not label.endswith(f"-checksum{checksum}"):
+            label = f"feed{uuid.uuid4().hex[:8]}-checksum{checksum}"
+            self.store_readings(feed, label)
+        if not self.profiles.has(label):
+            self.store_profiles(label)
         self.refresh_profiles(corrections)
 
     @staticmethod

@@ -1,21 +1,35 @@
 """Jobs that bring lines of text into typed tables, and keep the lines that do not fit."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.models.profiles import last_delivered
 from wattloom.sources.layouts import malformed, parse_profiles, parse_readings, well_formed
 from wattloom.sources.scratch import materialize
 from wattloom.sources.tables import KeyedTable, Table
-from wattloom.sources.text_files import parse_once, require_well_formed
+from wattloom.sources.text_files import require_well_formed
 from wattloom.synthesis.traces import file_traces
 
+_BY_VERDICT = {"reject_reason": "if(reject_reason IS NULL, 'accepted', 'quarantine')"}
 
-def ingest_readings(lines: DataFrame, readings: Table, quarantine: Table) -> None:
-    """Add each reading line to one of the two tables, unless its ``line_id`` is there already."""
-    parsed = parse_once(lines, parse_readings)
-    readings.append_new(well_formed(parsed), "line_id")
-    quarantine.append_new(malformed(parsed), "line_id")
+
+class IngestedLines:
+    """Reading lines, parsed and written once: each to ``accepted`` or to the ``quarantine``."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = Table(spark, path, _BY_VERDICT)
+
+    def add(self, lines: DataFrame) -> None:
+        """Store each line, unless its ``line_id`` is there already."""
+        self.table.append_new(parse_readings(lines), "line_id")
+
+    def accepted(self) -> DataFrame:
+        """The typed fields of the well-formed lines."""
+        return well_formed(self.table.read())
+
+    def quarantine(self) -> DataFrame:
+        """The other lines, each with its file and the reason."""
+        return malformed(self.table.read())
 
 
 def load_profiles(lines: DataFrame, quarantine: Table, *, strict: bool = False) -> DataFrame:

@@ -1,40 +1,79 @@
-"""The job that expands all planned series into a table, in parts that survive a stop."""
+"""The job that keeps a table of planned series in step with their plans, part by part."""
 
 import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.sources.tables import Table
+from wattloom.sources.tables import Table, by_bucket
 from wattloom.synthesis.planned import PLANNED_COLUMNS, PlanContext, can_run
 
+ROWS_PER_PART = 500_000_000
+
+# Without any plan, one empty part is written, so that the table exists.
+_EMPTY_STEP = (0, "0", 1)
+
 
 class PlannedRun:
-    """One run's checked ``plans``, its hourly ``series``, and the plans that are ``set_aside``."""
+    """The checked ``plans``, their hourly ``series``, and the plans that are ``set_aside``.
+
+    Beside ``PLANNED_COLUMNS`` a series has the number of the ``run`` that made it, from 0, and
+    whether it ``had_rows`` before that run.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
         self.plans = Table(spark, f"{folder}/plans")
         self.series = Table(spark, f"{folder}/series")
         self.set_aside = Table(spark, f"{folder}/set_aside")
 
     def generate(
-        self, plans: DataFrame, context: PlanContext, rows_per_part: int = 20_000_000_000
+        self, plans: DataFrame, context: PlanContext, rows_per_part: int = ROWS_PER_PART
     ) -> None:
-        """Write every part that is not written yet. A stop loses at most the part in progress.
+        """Make the table equal the expansion of these plans, generating only what it lacks.
 
-        The first call stores the checked plans with their part. A restart works from these, so
-        no series can move to another part and be written twice.
+        A series is made again if any column of its plan has changed, or its scenario, trace or
+        profile. It is removed if its plan is withdrawn or can no longer run. The work is noted in
+        ``plans`` before it begins, so a stop loses at most the part in progress, whatever the next
+        call is given. The first call fixes the number of parts.
         """
+        self._note_changes(context.check(plans), rows_per_part)
+        stored = self.plans.read()
+        noted = stored.select("run", "part", "n_parts").distinct().collect()
+        steps = sorted(noted) or [_EMPTY_STEP]
+        refused = stored.where(~can_run()).select(*plans.columns, "status")
+        self.set_aside.replace(refused, f"run-{steps[-1][0]}")
+        done = set(self.series.labels())
+        for run, part, n_parts in steps:
+            if (label := f"run-{run}-part-{part}") not in done:
+                due = stored.where((F.col("run") == run) & (F.col("part") == part))
+                hours = context.expand(due).select(*PLANNED_COLUMNS, "run", "had_rows")
+                series = Table(self.spark, self.series.path, self._parts(n_parts))
+                series.rewrite(due.select("series_id"), hours, label)
+
+    def _parts(self, n_parts: int) -> dict[str, str]:
+        return by_bucket(self.spark, "series_id", n_parts)
+
+    def _note_changes(self, checked: DataFrame, rows_per_part: int) -> None:
+        """Store the plans, giving those that differ from the stored ones to a new run."""
+        checked = checked.withColumn("digest", F.xxhash64(F.to_json(F.struct("*"))))
         if not self.plans.exists():
-            checked = context.check(plans)
             n_rows = checked.select(F.sum("expected_rows")).first()[0] or 1
-            part = F.pmod(F.xxhash64("series_id"), math.ceil(n_rows / rows_per_part))
-            self.plans.replace(checked.withColumn("part", part))
+            first_run = checked.withColumns({"run": F.lit(0), "had_rows": F.lit(False)})
+            self._store(first_run, math.ceil(n_rows / rows_per_part))
+            return
         stored = self.plans.read()
-        self.set_aside.replace(stored.where(~can_run()).select(*plans.columns, "status"), "checked")
-        last_part = stored.select(F.max("part")).first()[0] or 0
-        for number in range(last_part + 1):
-            label = f"part-{number}"
-            if not self.series.has(label):
-                hours = context.expand(stored.where(F.col("part") == number))
-                self.series.append(hours.select(*PLANNED_COLUMNS), label)
+        before = F.struct("digest", "run", "had_rows", can_run().alias("ran")).alias("before")
+        both = checked.join(stored.select("series_id", before), "series_id", "full")
+        same = F.col("digest").eqNullSafe(F.col("before.digest"))
+        if not both.where(~same).isEmpty():
+            last_run, n_parts = stored.select(F.max("run"), F.max("n_parts")).first()
+            run = F.when(same, F.col("before.run")).otherwise((last_run or 0) + 1)
+            ran = F.expr("before.ran IS TRUE")
+            had_rows = F.when(same, F.col("before.had_rows")).otherwise(ran)
+            entries = both.withColumns({"run": run, "had_rows": had_rows}).drop("before")
+            self._store(entries, n_parts or 1)
+
+    def _store(self, entries: DataFrame, n_parts: int) -> None:
+        part = F.expr(self._parts(n_parts)["series_id"])
+        self.plans.replace(entries.withColumns({"part": part, "n_parts": F.lit(n_parts)}))

@@ -1,28 +1,32 @@
 """Generating series: drawn, planned or calibrated, and each kind of draw by itself."""
 
 import datetime
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.models.profiles import has_usable_deviations, has_usable_means
 from wattloom.operators.ordering import Numbered
-from wattloom.operators.skew import join_lookup
 from wattloom.plans import synthesize
+from wattloom.plans.exports import export_table
+from wattloom.plans.ingest import load_profiles
 from wattloom.plans.planned_run import PlannedRun
-from wattloom.sources.datasets import read_archive, read_table
+from wattloom.queries.learning import learn_slope_sets
+from wattloom.sources.datasets import read_table
+from wattloom.sources.files import publishing
 from wattloom.sources.layouts import parse_profiles, parse_series, parse_traces
-from wattloom.sources.scratch import scratch_path
-from wattloom.sources.text_files import read_ordered_lines, read_records, unpack_lines
-from wattloom.synthesis import calibrated, drawn
-from wattloom.synthesis.planned import PlanContext
+from wattloom.sources.scratch import materialize, scratch_path
+from wattloom.sources.tables import Table
+from wattloom.sources.text_files import read_records, unpack_lines
+from wattloom.synthesis import calibrated, drawn, traits
+from wattloom.synthesis.planned import PLANNED_COLUMNS, PlanContext
 from wattloom.synthesis.recovery import recover_profiles
 from wattloom.synthesis.traces import first_complete_trace
 
 NEW_YEAR = datetime.date(2025, 1, 1)
 
 THREEFOLD_WEEK = drawn.SeriesRequest(NEW_YEAR, n_days=7, series_per_profile=3, peak_ratio=1.5)
-PLAIN_FOUR_WEEKS = drawn.SeriesRequest(NEW_YEAR, n_days=28, series_per_profile=1)
 TENFOLD_FORTNIGHT = drawn.SeriesRequest(
     datetime.date(2025, 3, 1), n_days=14, series_per_profile=10, peak_ratio=2.0
 )
@@ -60,29 +64,34 @@ def generate_series_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return drawn.draw_series(pool, trace, THREEFOLD_WEEK)
 
 
+def generate_from_learned_slopes(
+    spark: SparkSession, data_dir: str, side_output: str | None = None
+) -> DataFrame:
+    """Like ``generate_series_components``, with slopes drawn from sets that the fleet has taught.
+
+    The table ``slope_sets`` and the text folder ``series`` are written to ``side_output``.
+    """
+    profiles = unpack_lines(read_table(spark, data_dir, "profile_lines"), keep_order=True)
+    traces = unpack_lines(read_table(spark, data_dir, "trace_lines"), keep_order=True)
+    with publishing(spark, side_output or scratch_path(spark, "learned")) as draft:
+        learn_slope_sets(spark, data_dir, f"{draft}/slope_sets")
+        sets = drawn.learned_sets(spark.read.parquet(f"{draft}/slope_sets"))
+        request = replace(THREEFOLD_WEEK, learned_sets=sets)
+        return synthesize.generate_series(spark, profiles, traces, f"{draft}/series", request)
+
+
 def profile_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How closely four generated weeks give back their source profile: fidelity, and exposure."""
-    pool, trace = _delivered_pool(spark, data_dir), _first_trace(spark, data_dir)
-    return recover_profiles(pool, trace, PLAIN_FOUR_WEEKS)
+    """How closely four generated weeks give back each profile, and whether they single it out."""
+    return recover_profiles(_delivered_pool(spark, data_dir))
 
 
 def synthesize_from_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reading files scaled up tenfold by both jobs, each row traced back to its profile."""
     folder, request = scratch_path(spark, "synthesis"), TENFOLD_FORTNIGHT
-    readings = unpack_lines(read_archive(spark, data_dir, "reading_lines"))
+    readings = unpack_lines(read_table(spark, data_dir, "reading_lines"))
     traces = unpack_lines(read_table(spark, data_dir, "trace_lines"), keep_order=True)
-    synthesize.synthesize(spark, readings, traces, folder, request)
-
-    # Series lines do not name their profile, but the seed repeats the picks.
-    profiles = read_ordered_lines(spark, f"{folder}/{synthesize.PROFILE_STAGE}")
-    pool = synthesize.delivered_pool(parse_profiles(profiles))
-    n_series = request.series_count(pool.size)
-    picks = drawn.pick_profiles(pool, n_series, request.seed)
-    series = read_records(spark, f"{folder}/{synthesize.SERIES_STAGE}", parse_series)
-    profile_mean = F.get("hourly_mean", F.hour("ts")).alias("profile_mean")
-    return join_lookup(series, picks, ["series_id"], size=n_series).select(
-        "series_id", "ts", "meter_id", profile_mean, "load", "temperature"
-    )
+    synthesize.synthesize(spark, readings, traces, folder, request, output_format="traced")
+    return synthesize.read_traced(spark, f"{folder}/{synthesize.SERIES_STAGE}")
 
 
 def pick_series_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +132,19 @@ def generate_planned_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of noise-free hourly series that the plans expand to."""
     run = PlannedRun(spark, scratch_path(spark, "planned"))
     run.generate(read_table(spark, data_dir, "series_plans"), read_plan_context(spark, data_dir))
-    return run.series.read()
+    return run.series.read().select(*PLANNED_COLUMNS)
+
+
+def refresh_planned_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The planned series after a delivery of profiles, of which only the affected are made anew."""
+    plans, context = read_table(spark, data_dir, "series_plans"), read_plan_context(spark, data_dir)
+    run = PlannedRun(spark, scratch_path(spark, "planned"))
+    run.generate(plans, context)
+    quarantine = Table(spark, scratch_path(spark, "quarantine"))
+    delivered = load_profiles(read_table(spark, data_dir, "profile_lines"), quarantine)
+    run.generate(plans, context.renewed(materialize(delivered)))
+    outcome = F.expr("if(run = 0, 'kept', if(had_rows, 'regenerated', 'added'))")
+    return run.series.read().select(*PLANNED_COLUMNS, outcome.alias("outcome"))
 
 
 def scenario_fleet_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,9 +153,14 @@ def scenario_fleet_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return context.fleet_load(context.check(read_table(spark, data_dir, "series_plans")))
 
 
-def generate_calibrated_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four weeks of a fleet twice the size of the measured one, and made to pass for it."""
-    archetypes = calibrated.learn_archetypes(read_table(spark, data_dir, "meter_readings"))
-    return calibrated.draw_calibrated_series(
-        archetypes, _first_trace(spark, data_dir), NEW_YEAR, n_days=28, series_per_home=2
-    )
+def generate_calibrated_series(
+    spark: SparkSession, data_dir: str, side_output: str | None = None
+) -> DataFrame:
+    """Four weeks of a fleet twice the size of the measured one, and made to pass for it.
+
+    The meters that could not be learned from are written to ``side_output``, with the reason.
+    """
+    homes = materialize(traits.home_traits(read_table(spark, data_dir, "meter_readings")))
+    export_table(traits.set_aside(homes), side_output or scratch_path(spark, "set_aside"))
+    archetypes, trace = calibrated.learn_archetypes(homes), _first_trace(spark, data_dir)
+    return calibrated.draw_calibrated_series(archetypes, trace, NEW_YEAR, 28, series_per_home=2)

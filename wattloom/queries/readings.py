@@ -45,10 +45,12 @@ def check_meter_thermometers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def build_station_traces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's gap-free hourly temperatures, also written as a trace file for generation."""
+def build_station_traces(
+    spark: SparkSession, data_dir: str, side_output: str | None = None
+) -> DataFrame:
+    """Each station's gap-free hourly temperatures; its trace file goes to ``side_output``."""
     hours = weather.gap_free_temperatures(read_table(spark, data_dir, "weather_obs"))
-    export_station_traces(hours, scratch_path(spark, "traces"))
+    export_station_traces(hours, side_output or scratch_path(spark, "traces"))
     return hours
 
 

@@ -5,15 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.plans.exports import export_series
+from wattloom.plans.replay import FleetReplay
 from wattloom.readings.feed import METER, METER_DAY, METER_HOUR, current_loads
-from wattloom.sources.datasets import read_archive, read_table
+from wattloom.sources.datasets import read_table
 from wattloom.sources.layouts import parse_series, series_as_readings, well_formed
 from wattloom.sources.scratch import materialize, scratch_path
 from wattloom.synthesis import delivered, realism
 
 
 def _series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return well_formed(parse_series(read_archive(spark, data_dir, "series_lines")))
+    return well_formed(parse_series(read_table(spark, data_dir, "series_lines")))
 
 
 def _synthetic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,11 +38,13 @@ def series_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivered.describe_series(delivered.known_loads(_series(spark, data_dir)))
 
 
-def amplify_series_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered series with peaks half as high again, also written as series files."""
+def amplify_series_peaks(
+    spark: SparkSession, data_dir: str, side_output: str | None = None
+) -> DataFrame:
+    """The delivered series with peaks half as high again; their lines go to ``side_output``."""
     series = delivered.last_written(_series(spark, data_dir))
     amplified = materialize(delivered.amplify_series(series, peak_ratio=1.5))
-    export_series(amplified, scratch_path(spark, "series"))
+    export_series(amplified, side_output or scratch_path(spark, "series"))
     return amplified
 
 
@@ -75,6 +78,24 @@ def calibrate_peak_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     return realism.calibrate_peak_ratios(*_both_sides(spark, data_dir, METER_DAY))
 
 
+def size_home_storage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The battery that shaves each home's peaks, to see whether synthetic homes need the same."""
+    return realism.by_origin(realism.battery_sizes, *_both_sides(spark, data_dir, METER))
+
+
+def replay_measured_fleet(
+    spark: SparkSession, data_dir: str, side_output: str | None = None
+) -> DataFrame:
+    """Each station's daily energy and peak, as measured and as generated from the homes' profiles.
+
+    The tables of hourly ``loads`` and of ``unpaired`` meters are written to ``side_output``.
+    """
+    replay = FleetReplay(spark, side_output or scratch_path(spark, "replay"))
+    tables = ("meter_readings", "meters", "weather_obs")
+    replay.run(*(read_table(spark, data_dir, name) for name in tables))
+    return replay.by_station_and_day()
+
+
 def nearest_stored_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' three closest real profiles: near is realistic, too near exposes a home."""
     profiles = read_table(spark, data_dir, "stored_profiles")

@@ -6,7 +6,7 @@ from wattloom.models.hourly import is_fitted
 from wattloom.queries.generation import read_plan_context
 from wattloom.queries.models import HOLDOUT_START
 from wattloom.readings.feed import METER_HOUR, SLOT
-from wattloom.sources.datasets import read_archive, read_table, stream_table
+from wattloom.sources.datasets import read_table, stream_table
 from wattloom.sources.scratch import scratch_path
 from wattloom.sources.text_files import stream_lines, unpack_lines
 from wattloom.streaming.loads import PeakAmplification, SeriesOnDemand, StationLoad
@@ -18,7 +18,7 @@ from wattloom.synthesis.planned import summarize_series_days
 def stream_ingest_reading_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct records of the reading files, ingested as the files arrive."""
     job = LineIngest(spark, scratch_path(spark, "line_ingest"))
-    job.run(stream_lines(spark, unpack_lines(read_archive(spark, data_dir, "reading_lines"))))
+    job.run(stream_lines(spark, unpack_lines(read_table(spark, data_dir, "reading_lines"))))
     return job.records.read()
 
 

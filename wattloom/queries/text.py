@@ -8,7 +8,7 @@ from wattloom.plans import exports, ingest
 from wattloom.readings.feed import METER, SLOT, current_readings
 from wattloom.readings.quality import check_reading_files
 from wattloom.sources import layouts
-from wattloom.sources.datasets import read_archive, read_table
+from wattloom.sources.datasets import read_table
 from wattloom.sources.scratch import scratch_path
 from wattloom.sources.tables import KeyedTable, Table
 from wattloom.sources.text_files import read_lines, read_records, unpack_lines
@@ -17,16 +17,14 @@ from wattloom.synthesis.traces import trace_steps
 
 def ingest_reading_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading line as ingestion stored it: its typed fields, or why it was rejected."""
-    readings = Table(spark, scratch_path(spark, "readings"))
-    quarantine = Table(spark, scratch_path(spark, "quarantine"))
-    ingest.ingest_readings(read_archive(spark, data_dir, "reading_lines"), readings, quarantine)
-    stored = readings.read().unionByName(quarantine.read(), allowMissingColumns=True)
-    return stored.select("line_id", "reject_reason", *SLOT, "reading", "temperature")
+    stored = ingest.IngestedLines(spark, scratch_path(spark, "readings"))
+    stored.add(read_table(spark, data_dir, "reading_lines"))
+    return stored.table.read().select("line_id", "reject_reason", *SLOT, "reading", "temperature")
 
 
 def validate_reading_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which reading files would fail a strict run and at which line, known before starting one."""
-    return check_reading_files(read_archive(spark, data_dir, "reading_lines"))
+    return check_reading_files(read_table(spark, data_dir, "reading_lines"))
 
 
 def load_profile_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +52,7 @@ def upsert_stored_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def convert_series_to_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered series rewritten as reading files, so that they can serve as input."""
     output = scratch_path(spark, "readings")
-    files = unpack_lines(read_archive(spark, data_dir, "series_lines"))
+    files = unpack_lines(read_table(spark, data_dir, "series_lines"))
     exports.convert_series_files(spark, files, output)
     return read_records(spark, output, layouts.parse_readings)
 

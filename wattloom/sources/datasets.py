@@ -1,9 +1,6 @@
 """The tables of a data folder, each stored as the file or folder ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from wattloom.sources.files import size_in_bytes
 
 _LINES = "line_id BIGINT, file_name STRING, line STRING"
 
@@ -35,29 +32,12 @@ SCHEMAS = {
 # A stream works through a backlog in batches of about this size.
 MAX_BATCH_BYTES = 64 * 2**30
 
-# Spark gives a task at least this much of a file, unless it is told otherwise.
-_MIN_SPLIT_BYTES = 4 * 2**20
-
-# Neighbouring lines stay together in runs of this many, which keeps them compressible.
-_RUN_LINES = 1024
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_archive(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of text lines, spread over all cores even if it is too small to be split.
-
-    Spark sizes tasks by the bytes they read, and parsing costs many times more than reading.
-    """
-    lines, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    if size_in_bytes(spark, f"{data_dir}/{name}.parquet") >= cores * _MIN_SPLIT_BYTES:
-        return lines
-    return lines.repartition(cores, F.floor(F.col("line_id") / _RUN_LINES))
-
-
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder as a stream of its files, present and future."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", MAX_BATCH_BYTES)

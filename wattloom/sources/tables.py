@@ -1,66 +1,127 @@
-"""Parquet tables that can be appended to, replaced and merged into, safely and repeatably.
+"""Partitioned Parquet tables that can be appended to, replaced and merged into, repeatably.
 
 Plain Parquet has no merge, and overwriting a folder loses it if the job stops halfway. Here every
-write adds one numbered sub-folder, published in a single rename, and nothing is ever removed. A
-write may carry a label, such as a stream's batch number; repeating a label writes nothing. A table
-takes one writer at a time.
+write adds one numbered sub-folder, published in a single rename. It holds the partitions that the
+write touched, and a note of where all partitions now lie. So a read is a plain scan, and both
+lookups and merges leave all other partitions unopened.
+
+A write may carry a label, such as a stream's batch number; repeating a label writes nothing.
+Nothing is ever removed, and a table takes one writer at a time.
 """
 
+import json
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattloom.operators.skew import fits_broadcast
-from wattloom.sources.files import list_names, publishing, size_in_bytes
+from wattloom.settings import TABLE_BUCKETS
+from wattloom.sources.files import list_names, publishing, read_note, size_in_bytes, write_note
+from wattloom.sources.scratch import cached
+
+# For each column that a table is partitioned by, SQL that names the partition of its value.
+Partitioning = Mapping[str, str]
 
-_COMMIT_NAME = re.compile(r"(?P<number>\d{9})-(?P<kind>snapshot|change)(?:-(?P<label>.+))?")
+_WRITE_NAME = re.compile(r"\d{9}(?:-.+)?")
+_NOTE = "_content"
+_PARTITION = "part"
 
-# Compaction is due at this many changes, once they amount to this share of the snapshot's size.
-_COMPACTION_CHANGES = 16
+# A partition in more folders than this is compacted. A folder is rewritten only once those after
+# it amount to this share of its size, so no row is rewritten more than a few times.
+_COMPACTION_FOLDERS = 16
 _COMPACTION_SHARE = 0.25
 
 
-class _Commit(NamedTuple):
-    number: int
-    kind: str
-    label: str | None
-    path: str
+def by_day(column: str) -> dict[str, str]:
+    """One partition per calendar day of a date or timestamp."""
+    return {column: f"string(date({column}))"}
 
 
-class Table:
-    """The latest snapshot, if there is one, and all rows appended after it."""
+def by_month(column: str) -> dict[str, str]:
+    """One partition per calendar month of a date."""
+    return {column: f"string(trunc({column}, 'month'))"}
+
+
+def by_bucket(spark: SparkSession, column: str, buckets: int | None = None) -> dict[str, str]:
+    """One partition per hash bucket: as many as given, as are set, or as the cluster has cores."""
+    buckets = buckets or TABLE_BUCKETS.value(spark) or spark.sparkContext.defaultParallelism
+    return {column: f"string(pmod(xxhash64(bigint({column})), {buckets}))"}
+
+
+class _Content(NamedTuple):
+    schema: dict
+    partition_by: Partitioning
+    folders: dict[str, list[str]]
+
+    def folders_near(self, rows: DataFrame | None = None) -> list[str]:
+        """The folders of the partitions that these rows could lie in; without rows, all."""
+        known = {
+            place: sql
+            for place, (column, sql) in enumerate(self.partition_by.items())
+            if rows is not None and column in rows.columns
+        }
+        # At most one row per day and bucket is collected.
+        wanted = set(rows.selectExpr(*known.values()).distinct().collect()) if known else {()}
+        near = (name for name in self.folders if tuple(name.split("_")[p] for p in known) in wanted)
+        return [folder for name in near for folder in self.folders[name]]
+
 
-    def __init__(self, spark: SparkSession, path: str, sort_by: Sequence[str] = ()):
-        """Files are sorted by ``sort_by``, which lets filters on its first column skip data."""
+class Table:
+    """Rows in partitions, each of which lies in one or more folders."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Partitioning | None = None,
+        sort_by: Sequence[str] = (),
+    ):
+        """A table that exists keeps its own partitioning until it is replaced.
+
+        With ``sort_by``, each write gathers its rows by partition and sorts them, which gives few
+        files that filters can skip parts of. Without it, rows are written where they are.
+        """
         self.spark = spark
         self.path = path
+        self.partition_by = dict(partition_by or {})
         self.sort_by = list(sort_by)
-        # By kind of commit. Knowing what it has written spares a table the job that infers it.
-        self._schemas: dict[str, StructType] = {}
 
     def exists(self) -> bool:
         """Whether anything has been written, even an empty set of rows."""
-        return bool(self._commits())
+        return bool(self._writes())
+
+    def labels(self) -> list[str]:
+        """The label of each completed write, oldest first; empty if it had none."""
+        return list(map(_label_of, self._writes()))
 
     def has(self, label: str) -> bool:
         """Whether the write with this label has been completed."""
-        return any(commit.label == label for commit in self._commits())
+        return label in self.labels()
 
-    def read(self) -> DataFrame:
-        """The rows as they are now; later writes do not change the returned DataFrame."""
-        return self._scan(self._live_commits())
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The rows as they are now; later writes do not change the returned DataFrame.
+
+        With ``near``, only the partitions that its rows could lie in, judged by the columns it has.
+        """
+        content = self._content(self._writes())
+        return self._scan(content, content.folders_near(near))
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The rows that agree with a row of ``wanted`` in all the columns that it has."""
+        return self.read(wanted).join(_hinted(wanted), wanted.columns, "left_semi")
 
     def written_as(self, label: str) -> DataFrame:
         """Only the rows of the write with this label."""
-        return self._scan([commit for commit in self._commits() if commit.label == label])
+        own = [name for name in self._writes() if _label_of(name) == label]
+        return self._scan(self._content(own), own)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows."""
-        self._commit(rows, "change", label)
+        self._write(self._writes(), rows, label, superseded=())
 
     def append_new(self, rows: DataFrame, id_column: str) -> None:
         """Add the rows whose id is not in the table yet."""
@@ -68,115 +129,148 @@ class Table:
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the whole content. They may be computed from the table itself."""
-        self._commit(rows, "snapshot", label)
+        self._write(self._writes(), rows, label, superseded=None)
+
+    def rewrite(self, keys: DataFrame, rows: DataFrame, label: str | None = None) -> None:
+        """In one step, remove what ``lookup(keys)`` finds and add ``rows``."""
+        writes, touched = self._writes(), []
+        if writes:
+            content = self._content(writes)
+            if touched := content.folders_near(keys):
+                stored = self._scan(content, touched)
+                others = stored.join(_hinted(keys), keys.columns, "left_anti")
+                rows = others.select(stored.columns).unionByName(rows)
+        self._write(writes, rows, label, set(touched))
 
     def compact(self) -> None:
-        """Rewrite the content as one snapshot, so that reading is cheap again."""
-        rows = self.read()
-        self.replace(rows.repartitionByRange(*self.sort_by) if self.sort_by else rows)
+        """Rewrite the whole content, so that each partition lies in one folder."""
+        self.replace(self.read())
 
     def compact_if_due(self) -> None:
-        """Compact once the changes are many and large enough to pay for the rewrite."""
-        live = self._live_commits()
-        if len(live) > _COMPACTION_CHANGES:
-            oldest, *later = (size_in_bytes(self.spark, commit.path) for commit in live)
-            if sum(later) >= _COMPACTION_SHARE * oldest:
-                self.compact()
+        """Join the recent folders of every partition that many appends have scattered."""
+        writes, scattered = self._writes(), []
+        content = self._content(writes)
+        for folders in content.folders.values():
+            if len(folders) > _COMPACTION_FOLDERS:
+                sizes = [size_in_bytes(self.spark, f"{self.path}/{folder}") for folder in folders]
+                while sizes and sum(sizes[1:]) < _COMPACTION_SHARE * sizes[0]:
+                    folders, sizes = folders[1:], sizes[1:]
+                scattered += folders
+        if scattered:
+            self._write(writes, self._scan(content, scattered), None, set(scattered))
 
     def superseded_folders(self) -> list[str]:
         """Folders that ``read`` no longer uses, for a retention policy to expire.
 
         A label goes with its folder, so keep that of a stream's latest batch.
         """
-        live = self._live_commits()
-        return [commit.path for commit in self._commits() if commit not in live]
-
-    def _commits(self) -> list[_Commit]:
-        names = map(_COMMIT_NAME.fullmatch, list_names(self.spark, self.path))
-        return [
-            _Commit(int(n["number"]), n["kind"], n["label"], f"{self.path}/{n[0]}")
-            for n in names
-            if n
-        ]
-
-    def _live_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        snapshots = [place for place, commit in enumerate(commits) if commit.kind == "snapshot"]
-        return commits[max(snapshots, default=0) :]
-
-    def _next_number(self) -> int:
-        return max((commit.number for commit in self._commits()), default=-1) + 1
-
-    def _scan(self, commits: list[_Commit]) -> DataFrame:
-        if not commits:
-            raise FileNotFoundError(f"nothing to read in the table {self.path}")
-        schema = self._schemas.get(commits[-1].kind)
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(*(commit.path for commit in commits))
+        writes = self._writes()
+        live = {folder.split("/")[0] for folder in self._content(writes).folders_near()}
+        return [f"{self.path}/{name}" for name in writes[:-1] if name not in live]
+
+    def _writes(self) -> list[str]:
+        return list(filter(_WRITE_NAME.fullmatch, list_names(self.spark, self.path)))
 
-    def _commit(self, rows: DataFrame, kind: str, label: str | None) -> None:
-        if label and self.has(label):
+    def _content(self, writes: list[str]) -> _Content:
+        if not writes:
+            raise FileNotFoundError(f"nothing to read in the table {self.path}")
+        return _Content(**json.loads(read_note(self.spark, f"{self.path}/{writes[-1]}/{_NOTE}")))
+
+    def _scan(self, content: _Content, folders: Iterable[str]) -> DataFrame:
+        schema = StructType.fromJson(content.schema)
+        paths = (f"{self.path}/{folder}" for folder in folders)
+        return self.spark.read.schema(schema).parquet(*paths).select(schema.names)
+
+    def _write(
+        self,
+        writes: list[str],
+        rows: DataFrame,
+        label: str | None,
+        superseded: Collection[str] | None,
+    ) -> None:
+        """Publish ``rows`` in place of the ``superseded`` folders, or of all if that is None."""
+        if label and label in map(_label_of, writes):
             return
-        name = f"{self._next_number():09d}-{kind}" + (f"-{label}" if label else "")
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(*self.sort_by)
+        partition_by, folders = self.partition_by, {}
+        if writes and superseded is not None:
+            _, partition_by, before = self._content(writes)
+            kept = ((part, [f for f in before[part] if f not in superseded]) for part in before)
+            folders = {part: remaining for part, remaining in kept if remaining}
+        number = int(writes[-1].partition("-")[0]) + 1 if writes else 0
+        name = f"{number:09d}" + (f"-{label}" if label else "")
         with publishing(self.spark, f"{self.path}/{name}") as draft:
-            rows.write.parquet(draft)
-        self._schemas[kind] = rows.schema
+            for part, subfolder in self._write_partitions(rows, partition_by, draft).items():
+                folders.setdefault(part, []).append(name + subfolder)
+            content = _Content(rows.schema.jsonValue(), partition_by, folders)
+            write_note(self.spark, f"{draft}/{_NOTE}", json.dumps(content._asdict()))
+
+    def _write_partitions(
+        self, rows: DataFrame, partition_by: Partitioning, folder: str
+    ) -> dict[str, str]:
+        """Write the rows, and tell where below ``folder`` each of their partitions lies."""
+        if not partition_by:
+            rows.write.parquet(folder)
+            return {"": ""}
+        rows = rows.withColumn(_PARTITION, F.concat_ws("_", *map(F.expr, partition_by.values())))
+        if self.sort_by:
+            gathered = rows.hint("rebalance", _PARTITION)
+            rows = gathered.sortWithinPartitions(_PARTITION, *self.sort_by)
+        rows.write.partitionBy(_PARTITION).parquet(folder)
+        names = (name for name in list_names(self.spark, folder) if "=" in name)
+        return {name.partition("=")[2]: f"/{name}" for name in names}
 
 
 class KeyedTable(Table):
-    """One row per non-null key. A merge writes only its changes, and reading applies them."""
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        super().__init__(spark, path, sort_by=keys)
+    """One row per non-null key. It is partitioned by some of its keys, and sorted by all."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        partition_by: Partitioning | None = None,
+    ):
+        super().__init__(spark, path, partition_by, sort_by=keys)
         self.keys = list(keys)
 
-    def read(self) -> DataFrame:
-        return self._apply_changes(lambda rows: rows)
-
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The rows that match a row of ``wanted``, whose columns are some or all of the keys.
-
-        All other rows are dropped as they are read, before changes are applied to them.
-        """
-        keys = F.broadcast(wanted) if fits_broadcast(wanted) else wanted
-        return self._apply_changes(lambda rows: rows.join(keys, wanted.columns, "left_semi"))
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        return super().read(near).drop("_label")
 
     def written_as(self, label: str) -> DataFrame:
-        rows = super().written_as(label)
-        if "_deleted" not in rows.columns:
-            return rows
-        return rows.where(~F.col("_deleted")).drop("_deleted", "_commit")
+        return super().written_as(label).where(F.col("_label") == label).drop("_label")
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         self.merge(rows, label=label)
 
+    def replace(self, rows: DataFrame, label: str | None = None) -> None:
+        super().replace(_labelled(rows, label), label)
+
     def merge(
         self, upserts: DataFrame, deletes: DataFrame | None = None, label: str | None = None
     ) -> None:
         """Remove the keys of ``deletes``, then insert or replace ``upserts``, all in one step.
 
-        Neither may hold a key twice.
+        ``upserts`` may not hold a key twice.
         """
-        if not self.exists():
+        done = self.labels()
+        if not done:
             self.replace(upserts, label)
-            return
-        changes = upserts.withColumn("_deleted", F.lit(False))
-        if deletes is not None:
-            both = changes.join(deletes.select(*self.keys), self.keys, "full")
-            changes = both.fillna({"_deleted": True})
-        self._commit(changes.withColumn("_commit", F.lit(self._next_number())), "change", label)
-
-    def _apply_changes(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        live = self._live_commits()
-        snapshot = narrow(self._scan(live[:1]))
-        if len(live) == 1:
-            return snapshot
-        changes = narrow(self._scan(live[1:]))
-        untouched = snapshot.join(changes, self.keys, "left_anti")
-        if len(live) > 2:
-            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_commit")))
-            changes = changes.withColumn("_age", age).where("_age = 1")
-        upserted = changes.where(~F.col("_deleted"))
-        return untouched.select(snapshot.columns).union(upserted.select(snapshot.columns))
+        elif label not in done:
+            with cached(_labelled(upserts, label)) as rows:
+                keys = rows.select(*self.keys)
+                if deletes is not None:
+                    keys = keys.union(deletes.select(*self.keys))
+                self.rewrite(keys, rows, label)
+
+
+def _label_of(write: str) -> str:
+    return write.partition("-")[2]
+
+
+def _labelled(rows: DataFrame, label: str | None) -> DataFrame:
+    """A merge rewrites other rows beside its own, so each row names the write that set it."""
+    return rows.withColumn("_label", F.lit(label).cast("string"))
+
+
+def _hinted(keys: DataFrame) -> DataFrame:
+    return F.broadcast(keys) if fits_broadcast(keys) else keys

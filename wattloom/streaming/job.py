@@ -2,25 +2,19 @@
 
 Readings may come any number of days late and must never be dropped, so no watermark applies, and
 state per reading would grow without end in a state store. The jobs keep such state in their output
-tables instead, and each batch looks up only the keys that it brings.
+tables instead, and each batch opens only the partitions of the keys that it brings.
 
 Every write is labelled with its batch. A batch that is run again after a stop therefore skips the
 writes it had completed, and nothing is lost or repeated.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattloom.sources.tables import Table
 
-# A batch with more distinct dates than this is matched against the whole table.
-_MAX_LISTED_DATES = 400
-
 
 class StreamJob(ABC):
     """A stream that keeps its tables, and its checkpoint with them, below one folder."""
@@ -56,29 +50,10 @@ class StreamJob(ABC):
         self.start(stream, interval).awaitTermination()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that a batch uses more than once, and let go of them afterwards."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
-def on_dates_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Stored rows, narrowed to the batch's dates by a filter that reaches Parquet."""
-    days = batch.select(F.unix_date("read_date")).distinct().take(_MAX_LISTED_DATES + 1)
-    if len(days) > _MAX_LISTED_DATES:
-        return stored
-    dates = [F.date_from_unix_date(F.lit(number)) for (number,) in days]
-    return stored.where(F.col("read_date").isin(dates))
-
-
 def append_unseen(table: Table, batch: DataFrame, label: str) -> None:
     """Append each row of a batch once, unless the table holds an equal row."""
     unseen = batch.distinct()
     if table.exists():
-        unseen = unseen.subtract(on_dates_of(table.read(), batch))
+        unseen = unseen.subtract(table.read(near=batch))
     table.append(unseen, label)
     table.compact_if_due()

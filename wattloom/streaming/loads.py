@@ -7,9 +7,10 @@ from wattloom.functions.clock import HOURS_PER_DAY, hour_start
 from wattloom.functions.loads import amplify_peak
 from wattloom.operators.skew import join_lookup
 from wattloom.readings.feed import METER, METER_DAY, SLOT, is_usable
-from wattloom.sources.tables import KeyedTable, Table
-from wattloom.streaming.job import StreamJob, append_unseen, cached, on_dates_of
-from wattloom.streaming.readings import SLOT_BY_DATE, LatestReadings
+from wattloom.sources.scratch import cached
+from wattloom.sources.tables import KeyedTable, Table, by_day
+from wattloom.streaming.job import StreamJob, append_unseen
+from wattloom.streaming.readings import LatestReadings
 from wattloom.synthesis.expansion import day_average
 from wattloom.synthesis.planned import PLANNED_COLUMNS, PlanContext, can_run
 
@@ -30,8 +31,8 @@ class StationLoad(StreamJob):
         super().__init__(spark, folder)
         self.stations = meters.select("meter_id", "station_id")
         self.late_hours = late_hours
-        self.seen = Table(spark, f"{folder}/seen", sort_by=SLOT_BY_DATE)
-        self.totals = KeyedTable(spark, f"{folder}/totals", _STATION_HOUR)
+        self.seen = Table(spark, f"{folder}/seen", by_day("read_date"), sort_by=SLOT)
+        self.totals = KeyedTable(spark, f"{folder}/totals", _STATION_HOUR, by_day("ts"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where(is_usable())
@@ -53,7 +54,6 @@ class StationLoad(StreamJob):
         with cached(_add_up(shares)) as added:
             so_far = self.totals.lookup(added.select(*_STATION_HOUR))
             self.totals.merge(_add_up(added.unionByName(so_far)), label=label)
-        self.totals.compact_if_due()
 
 
 def _add_up(shares: DataFrame) -> DataFrame:
@@ -70,13 +70,13 @@ class PeakAmplification(LatestReadings):
     def __init__(self, spark: SparkSession, folder: str, peak_ratio: float):
         super().__init__(spark, folder)
         self.peak_ratio = peak_ratio
-        self.released = KeyedTable(spark, f"{folder}/released", SLOT)
+        self.released = KeyedTable(spark, f"{folder}/released", SLOT, by_day("read_date"))
 
     def process(self, batch: DataFrame, label: str) -> None:
         super().process(batch, label)
         with cached(self.changed_by(label, METER_DAY)) as days:
             amplified = (
-                on_dates_of(self.slots.lookup(days), days)
+                self.slots.lookup(days)
                 .withColumn("n_hours", F.count("*").over(Window.partitionBy(*METER_DAY)))
                 .withColumn("day_average", day_average("reading", *METER_DAY))
                 .where(F.col("n_hours") == HOURS_PER_DAY)
@@ -84,7 +84,6 @@ class PeakAmplification(LatestReadings):
                 .select(*SLOT, "reading", "day_average", "load")
             )
             self.released.merge(amplified, label=label)
-        self.released.compact_if_due()
 
 
 class SeriesOnDemand(StreamJob):
@@ -100,3 +99,5 @@ class SeriesOnDemand(StreamJob):
         with cached(self.context.check(batch)) as checked:
             self.set_aside.append(checked.where(~can_run()).select(*batch.columns, "status"), label)
             self.series.append(self.context.expand(checked).select(*PLANNED_COLUMNS), label)
+        self.set_aside.compact_if_due()
+        self.series.compact_if_due()

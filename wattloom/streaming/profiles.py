@@ -17,7 +17,7 @@ from wattloom.models.hourly import (
 )
 from wattloom.operators.skew import join_lookup
 from wattloom.readings.feed import METER_HOUR, SLOT, usable_readings
-from wattloom.sources.tables import KeyedTable, Table
+from wattloom.sources.tables import KeyedTable, Table, by_bucket, by_month
 from wattloom.streaming.job import StreamJob
 from wattloom.streaming.readings import LatestReadings
 
@@ -32,7 +32,7 @@ class HourlyStats(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.stats = KeyedTable(spark, f"{folder}/stats", METER_HOUR)
+        self.stats = KeyedTable(spark, f"{folder}/stats", METER_HOUR, by_bucket(spark, "meter_id"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
@@ -53,26 +53,26 @@ class HourlyStats(StreamJob):
             batch.write.format("noop").mode("append").save()
             return
         self.stats.merge(batch, label=label)
-        self.stats.compact_if_due()
 
 
 class ActivityProfiles(LatestReadings):
     """Takes the feed. Keeps the ``models`` of the current readings, each with its activity.
 
     A late or revised day changes the lags of the days after it, so a touched group is refitted
-    from its stored slots. Other groups are neither fitted nor written.
+    from its stored slots. These lie in partitions by month and bucket of meters: a batch rewrites
+    only its months, and a refit reads only its buckets.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.models = KeyedTable(spark, f"{folder}/models", METER_HOUR)
+        by_meter = by_bucket(spark, "meter_id")
+        super().__init__(spark, folder, by_month("read_date") | by_meter)
+        self.models = KeyedTable(spark, f"{folder}/models", METER_HOUR, by_meter)
 
     def process(self, batch: DataFrame, label: str) -> None:
         super().process(batch, label)
         slots = self.slots.lookup(self.changed_by(label, METER_HOUR))
         refitted = fit_models(slot_history(slots))
         self.models.merge(refitted.select(*STORED_MODEL_COLUMNS), label=label)
-        self.models.compact_if_due()
 
 
 class ProfileAlerts(StreamJob):
@@ -102,3 +102,4 @@ class ProfileAlerts(StreamJob):
             .where(is_outlier(F.col("excess"), F.col("std_activity")))
         )
         self.alerts.append(alerts.select(*SLOT, "reading", "excess"), label)
+        self.alerts.compact_if_due()

@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.operators.skew import reduce_clustered
-from wattloom.readings.feed import METER_DAY, VERSION, usable_readings
+from wattloom.readings.feed import METER_DAY, SLOT, VERSION, usable_readings
 from wattloom.sources.layouts import malformed, parse_readings, well_formed
-from wattloom.sources.tables import KeyedTable, Table
-from wattloom.streaming.job import StreamJob, append_unseen, cached, on_dates_of
-
-# Tables of readings are sorted by date first, because batches look them up by date.
-SLOT_BY_DATE = ("read_date", "meter_id", "read_hour")
+from wattloom.sources.scratch import cached
+from wattloom.sources.tables import KeyedTable, Partitioning, Table, by_day
+from wattloom.streaming.job import StreamJob, append_unseen
 
 
 class LineIngest(StreamJob):
@@ -20,7 +18,7 @@ class LineIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.records = Table(spark, f"{folder}/records", sort_by=SLOT_BY_DATE)
+        self.records = Table(spark, f"{folder}/records", by_day("read_date"), sort_by=SLOT)
         self.quarantine = Table(spark, f"{folder}/quarantine")
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -30,14 +28,16 @@ class LineIngest(StreamJob):
         with cached(batch) as parsed:
             append_unseen(self.records, well_formed(parsed).drop("file_name"), label)
             self.quarantine.append(malformed(parsed), label)
+        self.quarantine.compact_if_due()
 
 
 class LatestReadings(StreamJob):
     """Takes the feed. Stores each slot's current version and ``n_versions`` in ``slots``."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, partition_by: Partitioning | None = None):
         super().__init__(spark, folder)
-        self.slots = KeyedTable(spark, f"{folder}/slots", SLOT_BY_DATE)
+        partition_by = partition_by or by_day("read_date")
+        self.slots = KeyedTable(spark, f"{folder}/slots", SLOT, partition_by)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return usable_readings(stream)
@@ -49,10 +49,9 @@ class LatestReadings(StreamJob):
             self.slots.merge(arrived, label=label)
             return
         with cached(arrived):
-            stored = on_dates_of(self.slots.lookup(arrived.select(*SLOT_BY_DATE)), arrived)
+            stored = self.slots.lookup(arrived.select(*SLOT))
             rivals = stored.withColumn("was_known", F.lit(True))
             self.slots.merge(_newest(arrived.unionByName(rivals)), label=label)
-        self.slots.compact_if_due()
 
     def changed_by(self, label: str, keys: Sequence[str]) -> DataFrame:
         """The distinct ``keys`` of the slots to which a batch gave a new current version."""
@@ -61,8 +60,8 @@ class LatestReadings(StreamJob):
 
 def _newest(versions: DataFrame) -> DataFrame:
     """Among equal versions the known one wins, so that a mere repeat does not count as a change."""
-    slots = versions.groupBy(*SLOT_BY_DATE).agg(
+    slots = versions.groupBy(*SLOT).agg(
         F.max(F.struct(*VERSION, "was_known")).alias("newest"),
         F.sum("n_versions").alias("n_versions"),
     )
-    return slots.select(*SLOT_BY_DATE, "newest.*", "n_versions")
+    return slots.select(*SLOT, "newest.*", "n_versions")

@@ -1,242 +1,129 @@
 """A synthetic fleet whose every parameter is learned from the measured one.
 
-A home's log load is its daily curve, plus its answer to heat and cold, plus a level that wanders
-from day to day, plus noise that carries over from hour to hour. Rare spikes come on top. Homes with
-similar curves form an *archetype*, and a new home's traits are drawn from the means and covariances
-of one archetype. No single home's traits ever reach the generator.
+Homes with similar days form an *archetype*, and a new home's traits are drawn from the joint
+distribution of one archetype. That distribution is logit-normal over the range that its homes span
+in each trait, so no draw is wilder than real homes are. No home's own traits reach the generator.
 """
 
 import datetime
-import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions import draws
 from wattloom.functions.clock import HOURS_PER_DAY
 from wattloom.functions.draws import DEFAULT_SEED
 from wattloom.functions.loads import hinges
-from wattloom.functions.numeric import array_sum, clip, each_entry, floor_at_zero
+from wattloom.functions.numeric import array_sum, each_entry, floor_at_zero
+from wattloom.operators.fences import fence
 from wattloom.operators.kmeans import cluster
-from wattloom.readings.feed import (
-    METER,
-    METER_DAY,
-    METER_HOUR,
-    current_readings,
-    has_plausible_temperature,
-)
-from wattloom.sources.scratch import materialize
 from wattloom.synthesis.drawn import noisy_temperature
 from wattloom.synthesis.expansion import at_hour, calendar, expand_days, expand_under_trace, spread
-
-# An archetype blends at least this many homes, each with this many days for every hour.
-MIN_HOMES = 3
-MIN_DAYS = 7
-
-# A home's ``traits`` list holds 24 values for each of the first names, then one for each other.
-_HOURLY_TRAITS = ("curve", "log_noise")
-_SINGLE_TRAITS = ("per_cooling", "per_heating", "log_wander")
-_N_TRAITS = HOURS_PER_DAY * len(_HOURLY_TRAITS) + len(_SINGLE_TRAITS)
-
-# One home tells too little about these, so a new home takes its archetype's mean.
-_SHARED_TRAITS = ("day_persistence", "hour_persistence", "spike_rate", "spike_kwh_per_hour")
-
-_ARCHETYPE_SCHEMA = (
-    "archetype INT, n_homes BIGINT, trait_means ARRAY<DOUBLE>, trait_mixing ARRAY<ARRAY<DOUBLE>>"
-    + "".join(f", {name} DOUBLE" for name in _SHARED_TRAITS)
+from wattloom.synthesis.traits import (
+    HOURLY_TRAITS,
+    LOAD_OFFSET,
+    MIN_DAYS,
+    N_TRAITS,
+    SHARED_TRAITS,
+    SINGLE_TRAITS,
 )
 
-# A load of more than this many times what its home, hour, weather and day explain is a spike.
-_SPIKE_FACTOR = 2.5
-
-# A reading of more kWh than this is a register fault, which is not to be imitated.
-_MAX_LOAD = 100.0
-
-# Added to loads (in kWh) and to spreads before taking logarithms, so that 0 is no extreme.
-_LOAD_OFFSET = 0.02
-_SPREAD_OFFSET = 0.01
-
-# Pulls the response of a home that has seen little heat or cold towards 0, in squared degrees.
-_RIDGE = 100.0
+# An archetype blends at least this many homes.
+MIN_HOMES = 3
 
-# Turns a mean absolute deviation, which spikes hardly move, into a normal standard deviation.
-_ABSOLUTE_TO_STANDARD = math.sqrt(math.pi / 2)
+# A trait's range reaches beyond its real extremes by this share, and is never quite empty.
+_RANGE_MARGIN = 0.05
+_MIN_RANGE = 1e-6
 
 # Each trait also varies by itself, by this share of its variance and at least by this variance,
 # so that a new home is never a mere blend of a few real ones.
 _OWN_SHARE = 0.01
 _MIN_VARIANCE = 1e-9
 
-# A home with less noise than this at every hour has a stuck meter.
-_MIN_NOISE = 1e-6
-
-_MAX_PERSISTENCE = 0.9
-_DAY_MEMORY = 10
-_HOUR_MEMORY = 3
 
-# The draws behind a home's traits stay within this many standard deviations.
-_MAX_DEVIATIONS = 2.5
+def learn_archetypes(homes: DataFrame, k: int = 6, seed: int = DEFAULT_SEED) -> DataFrame:
+    """At most ``k`` archetypes of the stored ``home_traits``, each with its ``n_homes``.
 
-
-def home_traits(feed: DataFrame) -> DataFrame:
-    """One row per home that is known well enough at every hour of the day, and not stuck.
-
-    It has the home's ``traits``, the ``shape`` of its curve, and its part in the shared traits.
+    A trait is its entry of ``trait_floors`` plus a share of its ``trait_ranges``. The logits of
+    these shares have ``trait_means``, and ``trait_mixing`` is the Cholesky factor of their
+    covariances. A cluster too small to hide a home joins the largest one.
     """
-
-    def persistence(name: str) -> Column:
-        ratio = F.try_divide(F.avg(f"{name}_covariance"), F.avg(f"{name}_variance"))
-        return clip(ratio, 0.0, _MAX_PERSISTENCE)
-
-    log_noise = F.log(F.col("noise_size") * _ABSOLUTE_TO_STANDARD + _SPREAD_OFFSET)
-    entry = F.struct("read_hour", "curve", log_noise.alias("log_noise"))
-    homes = (
-        _hourly_behaviour(feed)
-        .groupBy("meter_id")
-        .agg(
-            F.sort_array(F.collect_list(entry)).alias("by_hour"),
-            F.avg("curve").alias("level"),
-            F.max("per_cooling").alias("per_cooling"),
-            F.max("per_heating").alias("per_heating"),
-            F.log(F.sqrt(F.avg("day_variance")) + _SPREAD_OFFSET).alias("log_wander"),
-            persistence("day").alias("day_persistence"),
-            persistence("noise").alias("hour_persistence"),
-            F.avg("spike_rate").alias("spike_rate"),
-            F.avg("spike_kwh_per_hour").alias("spike_kwh_per_hour"),
-            (F.count_if(F.col("n_days") >= MIN_DAYS) == HOURS_PER_DAY).alias("well_known"),
-            (F.max("noise_size") < _MIN_NOISE).alias("stuck"),
-        )
-    )
-    hourly = (F.col("by_hour")[name] for name in _HOURLY_TRAITS)
-    return homes.where("well_known AND NOT stuck").select(
-        "meter_id",
-        F.transform("by_hour", lambda hour: hour.curve - F.col("level")).alias("shape"),
-        F.concat(*hourly, F.array(*_SINGLE_TRAITS)).alias("traits"),
-        *_SHARED_TRAITS,
-    )
-
-
-def _hourly_behaviour(feed: DataFrame) -> DataFrame:
-    """Per home and hour of day: curve, spikes, and how level and noise vary and persist."""
-    by_hour = Window.partitionBy(*METER_DAY).orderBy("read_hour")
-    whole_day = by_hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    by_date = Window.partitionBy(*METER_HOUR).orderBy("read_date")
-    follows_hour = F.lag("read_hour").over(by_hour) == F.col("read_hour") - 1
-    follows_day = F.lag("read_date").over(by_date) == F.date_sub("read_date", 1)
-    is_spike = F.col("noise") > math.log(_SPIKE_FACTOR)
-    surplus = F.exp("log_load") - F.exp(F.col("log_load") - F.col("noise"))
-    return (
-        _without_curve_and_weather(feed)
-        .withColumn("day", F.avg("rest").over(whole_day))
-        .withColumn("noise", F.col("rest") - F.col("day"))
-        .withColumn("noise_before", F.when(follows_hour, F.lag("noise").over(by_hour)))
-        .withColumn("day_before", F.when(follows_day, F.lag("day").over(by_date)))
-        .groupBy(*METER_HOUR)
-        .agg(
-            F.avg("weatherless").alias("curve"),
-            F.avg(is_spike.cast("double")).alias("spike_rate"),
-            F.avg(F.when(is_spike, surplus).otherwise(0.0)).alias("spike_kwh_per_hour"),
-            F.expr("avg(abs(noise)) AS noise_size"),
-            F.expr("avg(noise * noise) AS noise_variance"),
-            F.expr("avg(noise * noise_before) AS noise_covariance"),
-            F.expr("avg(day * day) AS day_variance"),
-            F.expr("avg(day * day_before) AS day_covariance"),
-            F.max("per_cooling").alias("per_cooling"),
-            F.max("per_heating").alias("per_heating"),
-            F.count("*").alias("n_days"),
-        )
-    )
-
-
-def _without_curve_and_weather(feed: DataFrame) -> DataFrame:
-    """Hourly rows with the home's two weather slopes, and what these leave of its log load."""
-    home, hour = Window.partitionBy(*METER), Window.partitionBy(*METER_HOUR)
-    rows = (
-        current_readings(feed, cluster_by=METER)
-        .where(has_plausible_temperature() & (F.col("reading") <= _MAX_LOAD))
-        .withColumns(hinges("temperature"))
-        .withColumn("log_load", F.log(floor_at_zero("reading") + _LOAD_OFFSET))
-    )
-    names = {"y": "log_load", "c": "cooling", "h": "heating"}
-    unusual = {short: F.col(name) - F.avg(name).over(hour) for short, name in names.items()}
-    sums = {
-        a + b: F.sum(F.col(a) * F.col(b)).over(home) + (_RIDGE if a == b else 0.0)
-        for a, b in ("cc", "ch", "hh", "cy", "hy")
-    }
-    slopes = {
-        "per_cooling": F.expr("(cy * hh - hy * ch) / (cc * hh - ch * ch)"),
-        "per_heating": F.expr("(hy * cc - cy * ch) / (cc * hh - ch * ch)"),
-    }
-    remains = {
-        "weatherless": F.expr("log_load - per_cooling * cooling - per_heating * heating"),
-        "rest": F.expr("y - per_cooling * c - per_heating * h"),
-    }
-    return rows.withColumns(unusual).withColumns(sums).withColumns(slopes).withColumns(remains)
-
-
-def learn_archetypes(feed: DataFrame, k: int = 6, seed: int = DEFAULT_SEED) -> DataFrame:
-    """At most ``k`` archetypes, each with its ``n_homes`` and the distribution of their traits.
-
-    ``trait_mixing`` is the Cholesky factor of the traits' covariances. A cluster too small to
-    hide a home joins the largest one.
-    """
-    found = cluster(materialize(home_traits(feed)), "shape", k, seed)
+    found = cluster(homes.where(F.isnull("reason")), "shape", k, seed)
     sizes = dict(found.clusters.select("cluster", "size").collect())
     if sum(sizes.values()) < MIN_HOMES:
         raise ValueError(f"calibration needs {MIN_HOMES} homes with {MIN_DAYS} days of readings")
     too_small = F.col("cluster").isin([number for number in sizes if sizes[number] < MIN_HOMES])
     archetype = F.when(too_small, max(sizes, key=sizes.get)).otherwise(F.col("cluster"))
+    members = found.points.withColumn("archetype", archetype)
+
+    spark, outlines = homes.sparkSession, _outlines(members)
+    outlines = spark.createDataFrame(outlines.toArrow(), outlines.schema)
+    ranged = members.select("archetype", "traits").join(F.broadcast(outlines), "archetype")
+    return outlines.join(_logit_distributions(ranged), "archetype")
+
+
+def _outlines(members: DataFrame) -> DataFrame:
+    lows, highs = (each_entry(extreme, "traits", N_TRAITS) for extreme in ("min", "max"))
+    spans = F.zip_with(lows, highs, lambda low, high: high - low + _MIN_RANGE)
+    return members.groupBy("archetype").agg(
+        F.count("*").alias("n_homes"),
+        F.zip_with(lows, spans, lambda low, span: low - _RANGE_MARGIN * span).alias("trait_floors"),
+        F.transform(spans, lambda span: span * (1 + 2 * _RANGE_MARGIN)).alias("trait_ranges"),
+        *(each_entry("avg", n, HOURS_PER_DAY).alias(n) for n in ("export_rates", "export_kwh")),
+        *(F.avg(name).alias(name) for name in SHARED_TRAITS),
+    )
+
+
+def _logit_distributions(members: DataFrame) -> DataFrame:
+    def logit(trait: Column, place: Column) -> Column:
+        share = (trait - F.get("trait_floors", place)) / F.get("trait_ranges", place)
+        return F.log(share / (1 - share))
 
     # One row per archetype and trait is all that is collected.
     moments = (
-        found.points.select("*", F.posexplode("traits").alias("place", "trait"))
-        .withColumn("products", F.transform("traits", lambda other: other * F.col("trait")))
-        .groupBy(archetype.alias("archetype"), "place")
-        .agg(
-            F.count("*").alias("n_homes"),
-            *(F.avg(name).alias(name) for name in _SHARED_TRAITS),
-            F.avg("trait").alias("trait_mean"),
-            each_entry("sum", "products", _N_TRAITS).alias("products"),
-        )
+        members.select("archetype", F.transform("traits", logit).alias("logits"))
+        .select("*", F.posexplode("logits").alias("place", "logit"))
+        .withColumn("products", F.transform("logits", lambda other: other * F.col("logit")))
+        .groupBy("archetype", "place")
+        .agg(F.avg("logit").alias("mean"), each_entry("avg", "products", N_TRAITS).alias("joint"))
     )
     by_archetype = moments.toArrow().to_pandas().sort_values("place").groupby("archetype")
-    described = [_describe_archetype(traits) for _, traits in by_archetype]
-    return feed.sparkSession.createDataFrame(described, _ARCHETYPE_SCHEMA)
+    return members.sparkSession.createDataFrame(
+        [(int(number), *_means_and_mixing(traits)) for number, traits in by_archetype],
+        "archetype INT, trait_means ARRAY<DOUBLE>, trait_mixing ARRAY<ARRAY<DOUBLE>>",
+    )
 
 
-def _describe_archetype(traits: pd.DataFrame) -> dict[str, object]:
-    shared = traits.to_dict("records")[0]
-    means = traits["trait_mean"].to_numpy()
-    covariances = np.stack(traits["products"]) / shared["n_homes"] - np.outer(means, means)
+def _means_and_mixing(traits: pd.DataFrame) -> tuple[list, list]:
+    means = traits["mean"].to_numpy()
+    covariances = np.stack(traits["joint"]) - np.outer(means, means)
     covariances += np.diag(_OWN_SHARE * np.diag(covariances) + _MIN_VARIANCE)
-    mixing = np.linalg.cholesky(covariances)
-    return shared | {"trait_means": means.tolist(), "trait_mixing": mixing.tolist()}
+    return means.tolist(), np.linalg.cholesky(covariances).tolist()
 
 
 def _draw_homes(series: DataFrame, seed: int) -> DataFrame:
     """Give each series a column per trait, drawn from the distribution of its archetype."""
 
-    def deviation(place: Column) -> Column:
-        draw = draws.normal(seed, "traits", "series_id", place)
-        return clip(draw, -_MAX_DEVIATIONS, _MAX_DEVIATIONS)
-
-    def mixed(mean: Column, weights: Column) -> Column:
-        return mean + array_sum(F.zip_with(weights, "deviations", lambda w, z: w * z))
+    def trait(weights: Column, place: Column) -> Column:
+        mixed = array_sum(F.zip_with(weights, "deviations", lambda weight, z: weight * z))
+        share = 1 / (1 + F.exp(-F.get("trait_means", place) - mixed))
+        return F.get("trait_floors", place) + share * F.get("trait_ranges", place)
 
     hourly = {
         name: F.slice("traits", 1 + place * HOURS_PER_DAY, HOURS_PER_DAY)
-        for place, name in enumerate(_HOURLY_TRAITS)
+        for place, name in enumerate(HOURLY_TRAITS)
     }
     single = {
         name: F.col("traits")[place]
-        for place, name in enumerate(_SINGLE_TRAITS, HOURS_PER_DAY * len(hourly))
+        for place, name in enumerate(SINGLE_TRAITS, HOURS_PER_DAY * len(hourly))
     }
-    places = F.sequence(F.lit(0), F.lit(_N_TRAITS - 1))
+    places = F.sequence(F.lit(0), F.lit(N_TRAITS - 1))
+    deviations = F.transform(places, lambda place: draws.normal(seed, "traits", "series_id", place))
     return (
-        series.withColumn("deviations", F.transform(places, deviation))
-        .withColumn("traits", F.zip_with("trait_means", "trait_mixing", mixed))
+        fence(series.withColumn("deviations", deviations), ["deviations"])
+        .withColumn("traits", F.transform("trait_mixing", trait))
         .withColumns(hourly | single)
     )
 
@@ -256,7 +143,10 @@ def draw_calibrated_series(
     series_per_home: int,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Hourly ``load`` and ``temperature`` of new homes, archetypes being as common as measured."""
+    """Hourly ``load`` and ``temperature`` of new homes, archetypes being as common as measured.
+
+    A load is negative in the hours in which a home exports, which it does together on sunny days.
+    """
     n_homes = dict(sorted(archetypes.select("archetype", "n_homes").collect()))
     n_series = sum(n_homes.values()) * series_per_home
     numbers = archetypes.sparkSession.range(n_series).toDF("series_id")
@@ -267,22 +157,31 @@ def draw_calibrated_series(
         .withColumns(calendar(start_date, n_days))
     )
 
-    def wander(unit: str, step: str, memory: int, log_size: Column) -> Column:
+    def wander(unit: str, step: str, n_steps: int) -> Column:
         persistence = F.col(f"{unit}_persistence")
-        draw = draws.persistent_normal(seed, unit, "series_id", step, persistence, memory)
-        return floor_at_zero(F.exp(log_size) - _SPREAD_OFFSET) * draw
-
-    level = wander("day", "day_no", _DAY_MEMORY, F.col("log_wander"))
-    days = expand_days(_draw_homes(series, seed)).withColumn("level", level)
+        memory = draws.memory_of(persistence, n_steps)
+        return draws.persistent_normal(seed, unit, "series_id", step, persistence, memory)
+
+    days = expand_days(_draw_homes(series, seed)).withColumns(
+        {
+            "level": F.col("wander_sd") * wander("day", "day_no", n_days),
+            "cloud": draws.uniform(seed, "cloud", "series_id", "day_no"),
+        }
+    )
     hours = (
         expand_under_trace(days, trace, n_days)
         .withColumn("temperature", noisy_temperature(seed))
         .withColumns(hinges("temperature"))
     )
-    log_load = (
-        at_hour("curve")
-        + F.expr("level + per_cooling * cooling + per_heating * heating")
-        + wander("hour", "step", _HOUR_MEMORY, at_hour("log_noise"))
+    thermal = F.expr("pow(root_cooling, 2) * cooling + pow(root_heating, 2) * heating")
+    noise = at_hour("noise_sd") * wander("hour", "step", n_days * HOURS_PER_DAY)
+    usual = F.exp(at_hour("curve")) + thermal
+    size = floor_at_zero(usual * F.exp(F.col("level") + noise) - LOAD_OFFSET)
+    export_rate = at_hour("export_rates")
+    export = 2 * at_hour("export_kwh") / export_rate * (1 - F.col("cloud") / export_rate)
+    load = (
+        F.when(draws.uniform(seed, "idle", "series_id", "step") < F.col("idle_rate"), 0.0)
+        .when(F.col("cloud") < export_rate, -export)
+        .otherwise(size + _spike(seed))
     )
-    load = floor_at_zero(F.exp(log_load) - _LOAD_OFFSET) + _spike(seed)
     return hours.select("series_id", "ts", "archetype", load.alias("load"), "temperature")

@@ -44,7 +44,14 @@ class PlanContext:
         traces = file_traces(trace_lines).select(
             F.col("file_name").alias("trace_file"), "trace", F.lit(True).alias("trace_found")
         )
-        return cls(materialize(scenarios.join(traces, "trace_file", "left")), profiles)
+        stored = profiles.selectExpr("meter_id", "hourly_mean", "bigint(NULL) AS profile_line")
+        return cls(materialize(scenarios.join(traces, "trace_file", "left")), stored)
+
+    def renewed(self, delivered: DataFrame) -> "PlanContext":
+        """The context after a delivery of profiles, one per meter and each with its ``line_id``."""
+        new = delivered.selectExpr("meter_id", "hourly_mean", "line_id AS profile_line")
+        others = self.profiles.join(new, "meter_id", "left_anti")
+        return PlanContext(self.scenarios, others.unionByName(new))
 
     def check(self, plans: DataFrame) -> DataFrame:
         """Plans with their scenario's settings, ``hourly_mean``, ``status`` and ``expected_rows``.
@@ -68,11 +75,13 @@ class PlanContext:
             "start_date",
             "n_days",
             "peak_ratio",
+            F.xxhash64("trace").alias("trace_digest"),
             F.lit(True).alias("scenario_found"),
             scenario_fault.alias("scenario_fault"),
         )
         profiles = self.profiles.select(
             "meter_id",
+            "profile_line",
             F.lit(True).alias("profile_found"),
             F.when(has_usable_means(), F.col("hourly_mean")).alias("hourly_mean"),
         )

@@ -111,6 +111,31 @@ def ramp_rates(loads: DataFrame) -> DataFrame:
     )
 
 
+def battery_sizes(loads: DataFrame, limit_ratio: float = 2.0) -> DataFrame:
+    """The lossless battery with which each home never draws over ``limit_ratio`` times its mean.
+
+    It starts full, supplies all load above that ``grid_limit`` and recharges below it. Its deficit
+    is then the running excess over its lowest value so far, so no hour waits for the one before.
+    """
+    by_clock = Window.partitionBy("meter_id").orderBy("read_date", "read_hour")
+    whole = by_clock.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far = by_clock.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        loads.withColumn("grid_limit", floor_at_zero(limit_ratio * F.avg("reading").over(whole)))
+        .withColumn("excess", F.col("reading") - F.col("grid_limit"))
+        .withColumn("drawn", F.sum("excess").over(so_far))
+        .withColumn("deficit", F.col("drawn") - F.least(F.min("drawn").over(so_far), F.lit(0.0)))
+        .groupBy("meter_id")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.max("grid_limit").alias("grid_limit"),
+            F.max("deficit").alias("capacity_kwh"),
+            F.max(floor_at_zero("excess")).alias("power_kw"),
+            F.sum(floor_at_zero("excess")).alias("shifted_kwh"),
+        )
+    )
+
+
 def distribution_distances(measured: DataFrame, synthetic: DataFrame) -> DataFrame:
     """The Kolmogorov-Smirnov distance of the two sides, by hour of day and for ``ALL_HOURS``."""
     sides = ("n_measured", "n_synthetic")

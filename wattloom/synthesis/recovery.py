@@ -1,33 +1,76 @@
 """How much of its source profile can be read back out of a generated series."""
 
-from pyspark.sql import DataFrame
+import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattloom.functions.clock import HOURS_PER_DAY
+from wattloom.functions.numeric import array_mean, array_of, squared_distance
 from wattloom.models.hourly import fit_models, is_fitted, slot_history
+from wattloom.operators.neighbours import nearest_neighbours
 from wattloom.operators.ordering import Numbered
-from wattloom.operators.skew import join_lookup
 from wattloom.sources.layouts import SERIES_COLUMNS, series_as_readings
-from wattloom.synthesis.drawn import SeriesRequest, draw_series, pick_profiles
+from wattloom.sources.scratch import materialize
+from wattloom.synthesis.drawn import SeriesRequest, expand_series
+
+FOUR_WEEKS = SeriesRequest(datetime.date(2025, 1, 1), n_days=28)
+
+# The degrees of successive days. They reach every hinge at every hour, as no real month does.
+PROBE_DAYS = (-4.0, 10.0, 28.0, 18.0, 1.0, 24.0, 13.0)
+
 
+def recover_profiles(pool: Numbered, request: SeriesRequest = FOUR_WEEKS) -> DataFrame:
+    """Generate one series from every profile, profile it again, and compare the two.
 
-def recover_profiles(pool: Numbered, trace: DataFrame, request: SeriesRequest) -> DataFrame:
-    """Generate the requested series, profile each, and compare that with its source ``meter_id``.
+    Fidelity: ``n_fitted`` counts the hours from which the weather could be removed, ``bias`` is
+    the level that generation has added, and ``shape_rmse`` the error that is left without it.
 
-    ``bias`` and ``rmse`` are the mean and the root mean square of the 24 differences, and
-    ``n_fitted`` counts the hours from which the weather could be removed. The hourly rows are
-    fitted in the task that makes them, and are never stored or shuffled.
+    Exposure: ``rival_rmse`` is the same error against the closest other profile that a search
+    finds. A source is ``identifiable`` if its series fits it better than that rival.
+
+    The request's number of series is ignored. Hourly rows are fitted in the task that makes them.
     """
-    hours = series_as_readings(draw_series(pool, trace, request).select(*SERIES_COLUMNS))
-    models = fit_models(slot_history(hours)).withColumnRenamed("meter_id", "series_id")
-    n_series = request.series_count(pool.size)
-    sources = pick_profiles(pool, n_series, request.seed)
-    error = F.col("mean_activity") - F.get("hourly_mean", F.col("read_hour"))
-    return (
-        join_lookup(models, sources, ["series_id"], size=n_series)
-        .groupBy("series_id", "meter_id")
-        .agg(
-            F.count_if(is_fitted()).alias("n_fitted"),
-            F.avg(error).alias("bias"),
-            F.sqrt(F.avg(error * error)).alias("rmse"),
+    compared = materialize(
+        _refit(pool, request)
+        .join(pool.rows.select("meter_id", "hourly_mean"), "meter_id")
+        .select(
+            "meter_id",
+            "n_fitted",
+            (array_mean("recovered") - array_mean("hourly_mean")).alias("bias"),
+            _shape("recovered").alias("found"),
+            _shape("hourly_mean").alias("source"),
         )
     )
+    sides = (compared.select("meter_id", side).toDF("id", "vector") for side in ("found", "source"))
+    rivals = (
+        nearest_neighbours(*sides, k=2)
+        .where("query_id != candidate_id")
+        .groupBy(F.col("query_id").alias("meter_id"))
+        .agg(F.min("distance").alias("rival_rmse"))
+    )
+    error = F.sqrt(squared_distance("found", "source")).alias("shape_rmse")
+    return (
+        compared.join(rivals, "meter_id", "left")
+        .select("meter_id", "n_fitted", "bias", error, "rival_rmse")
+        .withColumn("identifiable", F.expr("(rival_rmse <= shape_rmse * (1 + 1e-9)) IS NOT TRUE"))
+    )
+
+
+def _refit(pool: Numbered, request: SeriesRequest) -> DataFrame:
+    weather = array_of(degrees for degrees in PROBE_DAYS for _ in range(HOURS_PER_DAY))
+    trace = pool.rows.sparkSession.range(1).select(weather.alias("trace"))
+    homes = pool.rows.withColumn("series_id", F.col("meter_id"))
+    hours = expand_series(homes, pool.size, trace, request).select(*SERIES_COLUMNS)
+    by_hour = F.sort_array(F.collect_list(F.struct("read_hour", "mean_activity")))
+    return (
+        fit_models(slot_history(series_as_readings(hours)))
+        .groupBy("meter_id")
+        .agg(F.count_if(is_fitted()).alias("n_fitted"), by_hour["mean_activity"].alias("recovered"))
+    )
+
+
+def _shape(means: str) -> Column:
+    """Means without their level, scaled so that a distance is a root mean square."""
+    level = F.array_repeat(array_mean(means), HOURS_PER_DAY)
+    return F.zip_with(means, level, lambda mean, usual: (mean - usual) / HOURS_PER_DAY**0.5)
