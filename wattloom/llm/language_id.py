@@ -10,6 +10,7 @@ import string
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ _LEVEL = 6
 # A long text goes in parts, or it would soon match itself better than any dictionary.
 _PART_BYTES = 4096
 
+_BUCKET_BYTES = 1024
+
 _NOISE = (string.digits + string.punctuation.replace("'", "")).encode()
 _TO_SPACE = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 
@@ -48,21 +51,34 @@ def fit_dictionaries(
 ) -> dict[str, bytes]:
     """The dictionary of each ``lang``, from the most common language to the rarest.
 
-    Words are counted in at most ``samples_per_language`` distinct texts, chosen by their hash.
+    Words are counted in about ``samples_per_language`` distinct texts, chosen by their hash.
     Running text would bring in licences and other passages that all languages share. Rows without
     a language or without a letter teach nothing.
     """
     rows = docs.select("lang", whole_text().alias("text"), F.xxhash64("text").alias("digest"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    usage = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    languages = [row["lang"] for row in usage.take(MAX_LANGUAGES + 1)]
-    if len(languages) > MAX_LANGUAGES:
+    sizes = dict(rows.groupBy("lang").agg(F.count_distinct("digest")).take(MAX_LANGUAGES + 1))
+    if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} distinct values")
+    if not sizes:
+        return {}
+    size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col("lang")]
+    samples = rows.where(F.pmod("digest", size) < samples_per_language)
+
+    listed = _common_words(samples.dropDuplicates(["lang", "digest"]), dictionary_bytes).toArrow()
+    # The most common words come last, where a match costs least.
+    listed = listed.sort_by([("count", "ascending"), ("word", "ascending")])
+    return {
+        name: b" ".join([b"", *listed.filter(pc.field("lang") == name)["word"].to_pylist(), b""])
+        for name in sorted(sizes, key=lambda name: (-sizes[name], name))
+    }
+
 
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("digest"))
-    distinct = rows.select("lang", "digest").distinct().withColumn("place", place)
-    chosen = distinct.where(F.col("place") <= samples_per_language)
-    samples = rows.join(F.broadcast(chosen), ["lang", "digest"]).dropDuplicates(["lang", "digest"])
+def _common_words(samples: DataFrame, max_bytes: int) -> DataFrame:
+    """The words of each language that most samples hold, up to ``max_bytes`` with their spaces.
+
+    A vocabulary is ranked in hash buckets, each of which fills an equal share.
+    """
 
     @F.arrow_udf("array<binary>")
     def distinct_words(texts: pa.Array) -> pa.Array:
@@ -70,14 +86,12 @@ def fit_dictionaries(
         return pa.array(found, pa.list_(pa.binary()))
 
     words = samples.select("lang", F.explode(distinct_words("text")).alias("word"))
-    common_first = Window.partitionBy("lang").orderBy(F.desc("count"), F.length("word"), "word")
+    buckets = math.ceil(max_bytes / _BUCKET_BYTES)
+    bucket = Window.partitionBy("lang", F.pmod(F.xxhash64("word"), F.lit(buckets)))
+    common_first = bucket.orderBy(F.desc("count"), F.length("word"), "word")
     used = F.sum(F.length("word") + 1).over(common_first)
-    fitting = words.groupBy("lang", "word").count().withColumn("used", used)
-    # The most common words come last, where a match costs least.
-    listed = F.sort_array(F.collect_list(F.struct("used", "word")), asc=False)["word"]
-    lists = fitting.where(F.col("used") <= dictionary_bytes).groupBy("lang").agg(listed)
-    contents = dict(lists.collect())
-    return {name: b" ".join([b"", *contents.get(name, ()), b""]) for name in languages}
+    ranked = words.groupBy("lang", "word").count().withColumn("used", used)
+    return ranked.where(F.col("used") <= max_bytes // buckets).drop("used")
 
 
 def identify_languages(
