@@ -30,6 +30,9 @@ _LEVEL = 6
 # A long text goes in parts, or it would soon match itself better than any dictionary.
 _PART_BYTES = 4096
 
+# Each margin of this size, beyond one byte, makes a language e times likelier than a rival.
+_TELLING_MARGIN = 0.03
+
 _BUCKET_BYTES = 1024
 
 _NOISE = (string.digits + string.punctuation.replace("'", "")).encode()
@@ -135,5 +138,6 @@ def _decide(
     sizes = {name: sum(len(c.compress(p)) for p in parts) for name, c in compressors.items()}
     best, *others = sorted(sizes, key=sizes.get)
     margin = 1 - sizes[best] / sizes[others[0]] if others else 1.0
-    score = 1 / sum(math.exp2(sizes[best] - size) for size in sizes.values())
+    unit = 1 + _TELLING_MARGIN * sizes[best]
+    score = 1 / sum(math.exp((sizes[best] - size) / unit) for size in sizes.values())
     return best if margin >= min_margin else UNDETERMINED, best, margin, score
