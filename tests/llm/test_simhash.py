@@ -72,9 +72,9 @@ def test_balls_lose_and_invent_no_connection(spark, distance):
     assert dict(component_roots(links).collect()) == roots
 
 
-def test_a_long_chain_and_a_large_star_are_components(spark):
+def test_a_long_chain_and_a_large_star_are_components(either_session):
     links = [(n, n + 1) for n in range(100)] + [(5000, n) for n in range(1000, 3000)] + [(7, 7)]
-    roots = dict(component_roots(frame(spark, links, "a BIGINT, b BIGINT")).collect())
+    roots = dict(component_roots(frame(either_session, links, "a BIGINT, b BIGINT")).collect())
     assert Counter(roots.values()) == {0: 100, 1000: 2000}
 
 

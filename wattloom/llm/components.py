@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattloom.operators.skew import join_lookup
 from wattloom.sources.scratch import materialize
 
 
@@ -11,13 +12,14 @@ def component_roots(links: DataFrame) -> DataFrame:
 
     ``links`` has two columns of non-null nodes. The number of passes grows with the logarithm of
     a component's size, and each is written to shared storage. Neighbours are only ever reduced to
-    their minimum, never listed, so a node may have any number of them.
+    their minimum, and those of a crowded node stay where they lie, so it may have any number.
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     edges = materialize(edges.where("node != root").distinct())
     while not _is_forest_of_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)).distinct())
+        edges = materialize(_large_star(edges).distinct())
+        edges = materialize(_small_star(edges).distinct())
     return edges
 
 
@@ -27,17 +29,19 @@ def _is_forest_of_stars(edges: DataFrame) -> bool:
     return roles.where("has_root AND n > 1").isEmpty()
 
 
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
+def _with_lowest_neighbour(edges: DataFrame, end: str) -> DataFrame:
+    """Add the ``lowest`` of the smaller neighbours of one end of each edge, null if it has none."""
+    lowest = edges.groupBy(F.col("node").alias(end)).agg(F.min("root").alias("lowest"))
+    return join_lookup(edges, lowest, [end], "left", size=edges.count())
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours on to its lowest one."""
-    above = _lowest_neighbours(edges).withColumnRenamed("node", "root")
-    return edges.join(above, "root", "left").selectExpr("node", "coalesce(lowest, root) AS root")
+    joined = _with_lowest_neighbour(edges, "root")
+    return joined.selectExpr("node", "coalesce(lowest, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its smaller neighbours to the lowest of them."""
-    joined = edges.join(_lowest_neighbours(edges), "node")
+    joined = _with_lowest_neighbour(edges, "node")
     return joined.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root")
