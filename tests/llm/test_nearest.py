@@ -30,7 +30,7 @@ def test_recall_of_the_query(spark):
     assert checked_recall(queries.nearest_embeddings(spark, data_dir("sf0.1")), matrix, 50) >= 0.9
 
 
-def test_a_forest_of_a_sample_serves_many_blocks_with_a_crowd_of_copies(spark):
+def test_a_forest_of_a_sample_serves_many_tiles_with_a_crowd_of_copies(spark):
     random = np.random.default_rng(0)
     matrix = random.normal(size=(40, 24))[random.integers(40, size=6000)]
     matrix += 0.3 * random.normal(size=matrix.shape)
@@ -38,7 +38,7 @@ def test_a_forest_of_a_sample_serves_many_blocks_with_a_crowd_of_copies(spark):
     vectors = frame(spark, enumerate(matrix.tolist()), VECTORS)
     index = build_index(vectors, sample_rows=2500)
     assert index.rows.count() == 6000 and index.probes < index.forest.n_leaves / 50
-    found = nearest_neighbours(index, vectors.where("vec_id % 20 = 0"), block_rows=1500)
+    found = nearest_neighbours(index, vectors.where("vec_id % 20 = 0"), tile_rows=1500)
     assert checked_recall(found, matrix, 20) >= 0.9
     assert [row[2] for row in tuples(found.where("query_id = 0"))] == [3, 6, 9, 12, 15]
 

@@ -1,20 +1,20 @@
 """Approximate nearest neighbours by cosine, from a forest of random-projection trees.
 
 The hyperplanes are fitted on a bounded sample, and every vector is filed under one leaf per tree.
-Each query walks the forest once. Blocks of queries then meet blocks of vectors, where only the
-vectors in a query's leaves are scored, exactly. Blocks are cut by a hash of the id, so a crowded
-leaf is spread over all of them.
+Each query walks the forest once, and then travels only to the leaves that it has chosen, where
+their vectors are scored exactly. Neighbouring small leaves are shuffled together as one cell. A
+crowded cell is cut into tiles by a hash of the id, so a task sees a bounded number of either side.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 
 from wattloom.llm.forest import Forest, grow_forest, probes_for_recall
@@ -23,15 +23,15 @@ from wattloom.llm.texts import as_lists
 from wattloom.sources.scratch import materialize
 
 NEIGHBOURS = 5
-TREES = 16
+TREES = 8
 SAMPLE_ROWS = 17_000
-TARGET_RECALL = 0.97
-BLOCK_ROWS = 16_000
+TARGET_RECALL = 0.98
+TILE_ROWS = 16_000
 
 _LEAF_SIZE = 32
 _TRIALS = 256
 
-# A block of queries is this many times smaller than a block of vectors, for its lists of leaves.
+# A tile holds this many times fewer queries than vectors, for their lists of leaves and pairs.
 _QUERY_WEIGHT = 8
 
 # Matrix products round differently from row to row, so near ties stay until the final scoring.
@@ -64,7 +64,7 @@ def build_index(
     Null ids, and vectors that are null, zero or hold a null or non-finite number, take no part.
     Of rows with one id, the greatest vector counts. Short vectors are filled up with zeros.
     """
-    rows = _usable(vectors)
+    rows = materialize(_usable(vectors))
     size, dimension = rows.agg(F.count("*"), F.max(F.size("embedding"))).first()
     draw = F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(max(size, 1)))
     drawn = rows.where(draw < 2 * sample_rows).orderBy(draw, "vec_id").limit(sample_rows)
@@ -85,7 +85,7 @@ def build_index(
 
 
 def nearest_neighbours(
-    index: VectorIndex, queries: DataFrame, block_rows: int = BLOCK_ROWS
+    index: VectorIndex, queries: DataFrame, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and the cosine as ``score``, ``k`` per query.
 
@@ -93,25 +93,50 @@ def nearest_neighbours(
     id, and ties go to the smaller id.
     """
     shared = broadcast_with_code(queries.sparkSession, index.forest)
-    k, probes, dimension = index.k, index.probes, index.forest.normals.shape[2]
+    k, probes, (_, width, dimension) = index.k, index.probes, index.forest.normals.shape
+    cell_leaves = max(width >> (index.rows.count() // tile_rows).bit_length(), 1)
 
-    @F.arrow_udf("array<int>")
-    def visited(embeddings: pa.Array) -> pa.Array:
-        walks = map(shared.value.search, _units(embeddings, dimension)[:, :dimension])
-        return pa.array([np.fromiter(islice(walk, probes), np.int32) for walk in walks])
+    @F.arrow_udf("array<array<int>>")
+    def visited_by_cell(embeddings: pa.Array) -> pa.Array:
+        def by_cell(unit: np.ndarray) -> list[list[int]]:
+            leaves = sorted(islice(shared.value.search(unit[:dimension]), probes))
+            return [list(run) for _, run in groupby(leaves, lambda leaf: leaf // cell_leaves)]
+
+        routes = map(by_cell, _units(embeddings, dimension))
+        return pa.array(routes, pa.list_(pa.list_(pa.int32())), size=len(embeddings))
 
     def rerank(asked: pa.Table, stored: pa.Table) -> pa.Table:
         return _rerank(asked, stored, k)
 
-    asked = materialize(_usable(queries).withColumn("leaves", visited("embedding")))
-    query_blocks = max(1, math.ceil(asked.count() * _QUERY_WEIGHT / block_rows))
-    row_blocks = max(1, math.ceil(index.rows.count() / block_rows))
-    left = asked.select("*", _own(query_blocks).alias("q"), _every(row_blocks).alias("r"))
-    right = index.rows.select("*", _every(query_blocks).alias("q"), _own(row_blocks).alias("r"))
-    cells = left.groupBy("q", "r").cogroup(right.groupBy("q", "r"))
-    found = cells.applyInArrow(rerank, "query_id long, vec_id long, score double")
+    cell = F.floor(F.col("leaves")[0] / cell_leaves)
+    routed = materialize(_usable(queries).withColumn("leaves", visited_by_cell("embedding")))
+    asked = routed.withColumn("leaves", F.explode("leaves")).withColumn("cell", cell)
+    singly = F.explode(F.transform("leaves", lambda leaf: F.array(leaf)))
+    stored = index.rows.withColumn("leaves", singly).withColumn("cell", cell)
+    tiles = _tiles(asked, stored, tile_rows)
+    found = tiles.applyInArrow(rerank, "query_id long, vec_id long, score double")
+    pairs = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return pairs.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+def _tiles(asked: DataFrame, stored: DataFrame, tile_rows: int) -> PandasCogroupedOps:
+    """Within each cell, every part of its queries with every part of its vectors."""
+
+    def parts(rows: DataFrame, weight: int, name: str) -> DataFrame:
+        return rows.groupBy("cell").agg(F.ceil(F.count("*") * weight / tile_rows).alias(name))
+
+    def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
+        places = {
+            own: F.pmod(F.xxhash64("vec_id"), own),
+            other: F.explode(F.sequence(F.lit(0), F.col(other) - 1)),
+        }
+        return rows.join(F.broadcast(grid), "cell").withColumns(places).groupBy(*grid.columns)
+
+    # At most one row per leaf of the forest.
+    grid = parts(asked, _QUERY_WEIGHT, "query_part").join(parts(stored, 1, "vector_part"), "cell")
+    queries = tiled(asked, "query_part", "vector_part")
+    return queries.cogroup(tiled(stored, "vector_part", "query_part"))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -121,14 +146,6 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.groupBy(vec_id).agg(F.max("embedding").alias("embedding"))
 
 
-def _own(blocks: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
-
-
-def _every(blocks: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-
-
 def _matrix(embeddings: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
     """At least ``dimension`` columns. Each row is scaled by a power of two, against overflow."""
     lengths = pc.list_value_length(embeddings).to_numpy()
@@ -176,11 +193,11 @@ def _contenders(asked: pa.Table, stored: pa.Table, width: int, k: int) -> Iterat
 
 
 def _rerank(asked: pa.Table, stored: pa.Table, k: int) -> pa.Table:
-    """Each query's ``k`` best among the vectors of one block that lie in its leaves."""
+    """Each query's ``k`` best among the vectors of one tile that lie in its leaves."""
     stored = _without_spare_copies(stored, k)
     sizes = (pc.list_value_length(rows["embedding"]).to_numpy() for rows in (asked, stored))
     width = max(size.max(initial=1) for size in sizes)
-    pairs = np.unique(np.concatenate([np.empty(0, int), *_contenders(asked, stored, width, k)]))
+    pairs = np.concatenate([np.empty(0, int), *_contenders(asked, stored, width, k)])
     query, row = np.divmod(pairs, max(len(stored), 1))
     query_ids, vec_ids = asked["vec_id"].to_numpy()[query], stored["vec_id"].to_numpy()[row]
 
