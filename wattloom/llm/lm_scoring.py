@@ -106,7 +106,10 @@ def score_texts(
 
 
 def _token_lists(texts: pa.Array, split: _Splitter) -> Iterator[pa.ListArray]:
-    return (split(pc.ascii_lower(texts[run])) for run in text_slices(texts, _SLICE_BYTES))
+    for run in text_slices(texts, _SLICE_BYTES):
+        yield split(pc.ascii_lower(texts[run]))
+        # Arrow would hold on to the memory of each slice's hash tables.
+        pa.default_memory_pool().release_unused()
 
 
 def _count_tokens(docs: DataFrame, split: _Splitter, kind: str) -> DataFrame:
