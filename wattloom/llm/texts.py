@@ -20,9 +20,9 @@ def row_key(*columns: str) -> Column:
 
     Keys sort by id, nulls last.
     """
-    return F.struct(
-        F.isnull("doc_id").alias("nameless"), "doc_id", F.xxhash64(*columns).alias("digest")
-    )
+    key = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64(*columns))
+    # In this very type a stored key comes back. Any cast in a later join would cost a shuffle.
+    return key.cast("struct<nameless: boolean, doc_id: bigint, digest: bigint>")
 
 
 def keyed_rows(docs: DataFrame, key: Column) -> DataFrame:
