@@ -14,8 +14,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.functions.numeric import bind
-
 
 class Rule(NamedTuple):
     """The secret is this group of a match, which ends the match, if it is long enough."""
@@ -185,10 +183,15 @@ def redact_secrets(
             F.array_prepend(_running(spans["end"], F.greatest), 0).alias("ends"),
             F.array_append(spans["start"], F.length(text)).alias("starts"),
         )
-        redacted = bind(parts, lambda p: between(p["characters"], p["ends"], p["starts"]))
+        redacted = _bind(parts, lambda p: between(p["characters"], p["ends"], p["starts"]))
         return F.when(F.size(spans) > 0, redacted).otherwise(text)
 
-    return docs.withColumn("text", bind(secret_spans(text, model), redact))
+    return docs.withColumn("text", _bind(secret_spans(text, model), redact))
+
+
+def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once, however often a lambda in it is called."""
+    return F.transform(F.array(value), body)[0]
 
 
 def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
@@ -206,7 +209,7 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
 
 def _steps(token: Column) -> Column:
     """The number of each step from state to state that spells the token."""
-    return bind(
+    return _bind(
         F.transform(F.split(token, ""), lambda character: F.ascii(character)),
         lambda codes: F.transform(
             codes, lambda code, n: F.coalesce(F.get(codes, n - 1), F.lit(0)) * _STATES + code
@@ -238,4 +241,4 @@ def _find(text: Column, rule: Rule, accept: Callable[[Column], Column] | None =
         return F.when(found, F.array_compact(spans)).otherwise(F.array().cast("array<long>"))
 
     values = F.regexp_extract_all(text, F.lit(rule.pattern), rule.group)
-    return bind(F.transform(values, secret_length), locate)
+    return _bind(F.transform(values, secret_length), locate)
