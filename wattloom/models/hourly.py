@@ -16,19 +16,14 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.loads import HINGES, Thresholds, hinges
 from wattloom.functions.numeric import finite_or_null, is_finite
-from wattloom.operators.least_squares import (
-    NOISE_SHARE,
-    Moments,
-    SplitMoments,
-    solve_precisely,
-    sum_moments,
-)
+from wattloom.operators.least_squares import NOISE_SHARE, Moments, sum_moments
 from wattloom.operators.ordering import (
     join_group_results,
     lag_names,
     with_lags,
     with_lags_in_blocks,
 )
+from wattloom.operators.refinement import SplitMoments, solve_precisely
 from wattloom.readings.feed import METER_HOUR, SLOT, current_readings
 
 N_LAGS = 3
@@ -115,7 +110,7 @@ def fit_models(
         F.every("finite").alias("finite"),
     ]
     sums = sum_moments(anchored(rows.withColumns(flags)), METER_HOUR, _FITTED, _ALL, also=facts)
-    solved = solve_precisely(sums, _FITTED)
+    solved = solve_precisely(sums, _FITTED, with_variances=with_variances)
     status = (
         F.when(F.col(_ALL.count) < MIN_ROWS, "too_few")
         .when(~F.col("finite"), "nan_input")

@@ -5,14 +5,13 @@ these into coefficients with column arithmetic. The formulas are built as SQL te
 are hundreds of terms and each ``Column`` operator is a call into the JVM.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.functions.numeric import array_sum, bind
 from wattloom.operators.fences import fence
 
 # A regressor is redundant if the earlier ones explain all but this share of its variance.
@@ -21,13 +20,6 @@ RANK_TOLERANCE = 1e-10
 # What is left of a sum of squares below this share of it is rounding noise.
 NOISE_SHARE = 1e-14
 
-# A fit is refined if a regressor's sum of squares is this many times the part that is its own.
-_MAX_INFLATION = 100
-
-# Values and slopes are counted in whole steps for that. Powers of two scale without rounding.
-_STEPS_PER_UNIT = 2**12
-_SLOPE_STEPS = 2**32
-
 
 @dataclass(frozen=True)
 class Moments:
@@ -80,56 +72,6 @@ class Moments:
         return f"_{self.name}_{column}"
 
 
-@dataclass(frozen=True)
-class SplitMoments(Moments):
-    """``Moments`` with about four more digits, which ``solve_precisely`` needs.
-
-    Each value is split into a whole number of small steps and a remainder. Products of whole
-    numbers add up without any rounding, and what the remainders add is small.
-    """
-
-    def inputs(self) -> list[str]:
-        def parts(column: str) -> tuple[str, str]:
-            steps = f"coalesce(if({self.condition}, {column}, 0D), 0D) * {_STEPS_PER_UNIT}D"
-            return f"{steps} AS {self._input(column)}", f"rint({steps}) AS {self._whole(column)}"
-
-        return [sql for column in self.columns for sql in parts(column)]
-
-    def aggregates(self) -> list[str]:
-        sums = [f"count_if({self.condition}) AS {self.count}"]
-        for factors in self._terms():
-            (a, *b), (whole_a, *whole_b) = map(self._input, factors), map(self._whole, factors)
-            rest = f"({a} - {whole_a})"
-            if b:
-                rest = f"{rest} * {b[0]} + {whole_a} * ({b[0]} - {whole_b[0]})"
-            terms = (" * ".join([whole_a, *whole_b]), rest)
-            sums += [f"coalesce(sum({t}), 0D) AS {n}" for t, n in zip(terms, self._parts(*factors))]
-        return sums
-
-    def total(self, *factors: str) -> str:
-        """SQL for the sum of one column, or of the product of two."""
-        return f"(({' + '.join(self._parts(*factors))}) * {_STEPS_PER_UNIT ** -len(factors)!r}D)"
-
-    def matrices(self) -> list[str]:
-        """SQL for the whole and for the remaining part of the products of 1 and all columns."""
-        variables = [(), *((column,) for column in self.columns)]
-
-        def entry(factors: tuple[str, ...], part: int) -> str:
-            return (self._parts(*factors) if factors else (f"double({self.count})", "0D"))[part]
-
-        return [
-            _array(_array(entry(a + b, part) for b in variables) for a in variables)
-            for part in range(2)
-        ]
-
-    def _whole(self, column: str) -> str:
-        return f"{self._input(column)}_whole"
-
-    def _parts(self, *factors: str) -> tuple[str, str]:
-        name = super().total(*factors)
-        return f"{name}_whole", f"{name}_rest"
-
-
 def sum_moments(
     rows: DataFrame, keys: Sequence[str], *moments: Moments, also: Sequence[Column] = ()
 ) -> DataFrame:
@@ -153,27 +95,18 @@ def solve(
 
     - ``full_rank``: false if a regressor is constant or depends on the earlier ones;
     - ``slope_<regressor>`` and ``sse``, the squared error, all null unless ``full_rank``;
+    - ``inflation``, the largest ratio of a regressor's variance to what the earlier ones leave;
     - ``sst``, the target's squared deviations from its mean;
     - with ``with_variances``, ``unit_variance_<regressor>``: the variance of that slope for
       residuals of variance 1.
     """
-    return _solve(groups, scatter, regressors, target, with_variances, {})
-
-
-def _solve(
-    groups: DataFrame,
-    scatter: Callable[[str, str], str],
-    regressors: Sequence[str],
-    target: str,
-    with_variances: bool,
-    extras: dict[str, str],
-) -> DataFrame:
     last = len(regressors)
     sse, sst = _cell(last, last, last), _cell(0, last, last)
     # Large slopes that cancel each other leave more noise behind than the target alone would.
     sizes = [sst, *(f"pow({_cell(last, i, last)}, 2) * {_cell(0, i, i)}" for i in range(last))]
     fitted = {"sse": f"if({sse} < ({' + '.join(sizes)}) * {NOISE_SHARE}D, 0D, {sse})"}
-    fitted |= extras
+    inflations = (f"{_cell(0, i, i)} * _inverse{i}" for i in range(last))
+    fitted["inflation"] = f"greatest(1D, {', '.join(inflations)})"
     for place, regressor in enumerate(regressors):
         fitted[f"slope_{regressor}"] = _cell(last, place, last)
         if with_variances:
@@ -188,74 +121,6 @@ def _solve(
     return fence(results, ["full_rank", "sst", *fitted])
 
 
-def solve_precisely(groups: DataFrame, moments: SplitMoments) -> DataFrame:
-    """``solve`` with variances, for the last column of ``moments`` on the others.
-
-    Sums of products square a fit's condition, so nearly dependent regressors cost the slopes many
-    digits. In such groups, one step of iterative refinement wins them back: the products of the
-    residuals with each regressor are worked out in whole numbers, and regressed in their turn.
-    """
-    *regressors, target = moments.columns
-    places, last = range(len(regressors)), len(regressors)
-    slopes = _array(_cell(last, i, last) for i in places)
-    inflations = (f"-{_cell(last, i, i)} * {moments.total(x, x)}" for i, x in enumerate(regressors))
-    whole, rest = moments.matrices()
-    fit = f"""named_struct(
-        'whole', {whole},
-        'rest', {rest},
-        'means', {_array(map(moments.mean, moments.columns))},
-        'inverse', {_array(_array(f"-{_cell(last, i, j)}" for j in places) for i in places)}
-    )"""
-    shaky = f"full_rank AND greatest(0D, {', '.join(inflations)}) > {_MAX_INFLATION}"
-    extras = {"_slopes": slopes, "_fit": f"if({shaky}, {fit}, NULL)"}
-    solved = _solve(groups, moments.scatter, regressors, target, True, extras)
-    refined = F.when(F.isnotnull("_fit"), _refined(F.col("_fit"), F.col("_slopes")))
-    better = {
-        f"slope_{name}": F.coalesce(F.get("_slopes", place), f"slope_{name}")
-        for place, name in enumerate(regressors)
-    }
-    solved = fence(solved.withColumn("_slopes", refined), ["_slopes"])
-    return solved.withColumns(better).drop(*extras)
-
-
-def _refined(fit: Column, slopes: Column) -> Column:
-    """Better slopes, or nulls where the numbers are too large to be multiplied exactly."""
-
-    def dot(left: Column, right: Column) -> Column:
-        return array_sum(F.zip_with(left, right, lambda a, b: a * b))
-
-    def exact_dot(left: Column, right: Column) -> Column:
-        def integer(value: Column) -> Column:
-            return value.try_cast("long").try_cast("decimal(18)")
-
-        products = F.zip_with(left, right, lambda a, b: integer(a) * integer(b))
-        return F.aggregate(products, F.lit(0).cast("decimal(38)"), F.try_add).cast("double")
-
-    def correct(weights: Column) -> Column:
-        def pull(whole: Column, rest: Column) -> Column:
-            return exact_dot(whole, weights) + dot(rest, weights)
-
-        return bind(F.zip_with(fit.whole, fit.rest, pull), lambda pulls: step(weights, pulls))
-
-    def step(weights: Column, pulls: Column) -> Column:
-        centred = F.transform(
-            F.slice(fit.means, 1, size),
-            lambda mean, i: (pulls[i + 1] / _STEPS_PER_UNIT - mean * pulls[0]) / _STEPS_PER_UNIT,
-        )
-        return F.transform(
-            fit.inverse, lambda row, i: (dot(row, centred) - weights[i + 1]) / _SLOPE_STEPS
-        )
-
-    # A residual is the sum of 1, the regressors and the target under these weights.
-    size, weights = F.size(slopes), F.array_append(F.transform(slopes, lambda slope: -slope), 1.0)
-    weights = F.array_prepend(weights, -dot(weights, fit.means) * _STEPS_PER_UNIT)
-    return bind(F.transform(weights, lambda weight: F.rint(weight * _SLOPE_STEPS)), correct)
-
-
-def _array(entries: Iterable[str]) -> str:
-    return f"array({', '.join(entries)})"
-
-
 def _sweep(
     groups: DataFrame, scatter: Callable[[str, str], str], variables: list[str], invert: bool
 ) -> DataFrame:
