@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -129,6 +130,15 @@ def test_appends_are_compacted_without_rewriting_a_large_old_folder(spark, tmp_p
     assert table.read().count() == table.read().distinct().count() == 100_017
 
 
+def test_small_merges_do_not_splinter_a_partition_without_end(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], by_bucket(spark, "key", 1))
+    with mock.patch("wattloom.sources.tables._MAX_PIECES", 2):
+        for number in range(6):
+            table.merge(pairs(spark, (number, "new"), (9, str(number))))
+            assert len(table.read().inputFiles()) <= 3
+    assert tuples(table.read()) == [*((number, "new") for number in range(6)), (9, "5")]
+
+
 def test_lookups_and_merges_open_only_their_partitions(strained, tmp_path):
     days = strained.range(900).selectExpr("id % 9 AS key", "DATE'2024-01-01' + int(id / 9) AS day")
     partitioning = by_month("day") | by_bucket(strained, "key", 3)

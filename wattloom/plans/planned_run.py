@@ -49,7 +49,7 @@ class PlannedRun:
                 due = stored.where((F.col("run") == run) & (F.col("part") == part))
                 hours = context.expand(due).select(*PLANNED_COLUMNS, "run", "had_rows")
                 series = Table(self.spark, self.series.path, self._parts(n_parts))
-                series.rewrite(due.select("series_id"), hours, label)
+                series.rewrite(due.select("series_id"), hours, label, within=part)
 
     def _parts(self, n_parts: int) -> dict[str, str]:
         return by_bucket(self.spark, "series_id", n_parts)

@@ -13,6 +13,8 @@ _DEFAULTS = {
     "spark.sql.codegen.useIdInClassName": "false",
     # A reading takes about three bytes in Parquet, so a megabyte is already worth a task.
     "spark.sql.files.openCostInBytes": "1m",
+    # Listing a table's partitions is worth a job of its own only if there are hundreds.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Recording a call site for every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -14,7 +14,7 @@ import re
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,11 +28,11 @@ Partitioning = Mapping[str, str]
 
 _WRITE_NAME = re.compile(r"\d{9}(?:-.+)?")
 _NOTE = "_content"
-_PARTITION = "part"
+_PARTITION = "partition"
 
-# A partition in more folders than this is compacted. A folder is rewritten only once those after
+# A partition in more pieces than this is compacted. A folder is rewritten only once those after
 # it amount to this share of its size, so no row is rewritten more than a few times.
-_COMPACTION_FOLDERS = 16
+_MAX_PIECES = 16
 _COMPACTION_SHARE = 0.25
 
 
@@ -52,6 +52,14 @@ def by_bucket(spark: SparkSession, column: str, buckets: int | None = None) -> d
     return {column: f"string(pmod(xxhash64(bigint({column})), {buckets}))"}
 
 
+class _Rows(NamedTuple):
+    """What a write stores: ``new`` rows, and stored ones that are copied without a shuffle."""
+
+    new: DataFrame
+    in_place: DataFrame | None = None
+    within: str | None = None
+
+
 class _Content(NamedTuple):
     schema: dict
     partition_by: Partitioning
@@ -59,16 +67,17 @@ class _Content(NamedTuple):
 
     def folders_near(self, rows: DataFrame | None = None) -> list[str]:
         """The folders of the partitions that these rows could lie in; without rows, all."""
-        known = {
-            place: sql
-            for place, (column, sql) in enumerate(self.partition_by.items())
-            if rows is not None and column in rows.columns
-        }
-        # At most one row per day and bucket is collected.
-        wanted = set(rows.selectExpr(*known.values()).distinct().collect()) if known else {()}
-        near = (name for name in self.folders if tuple(name.split("_")[p] for p in known) in wanted)
+        columns = () if rows is None else rows.columns
+        places = [place for place, column in enumerate(self.partition_by) if column in columns]
+        wanted = self.partitions_of(rows) if places else {""}
+        near = (n for n in self.folders if "_".join(n.split("_")[p] for p in places) in wanted)
         return [folder for name in near for folder in self.folders[name]]
 
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The rows' partitions, as far as their columns tell: at most one per day and bucket."""
+        known = {column: sql for column, sql in self.partition_by.items() if column in rows.columns}
+        return {name for (name,) in rows.select(_partition_name(known)).distinct().collect()}
+
 
 class Table:
     """Rows in partitions, each of which lies in one or more folders."""
@@ -112,7 +121,8 @@ class Table:
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The rows that agree with a row of ``wanted`` in all the columns that it has."""
-        return self.read(wanted).join(_hinted(wanted), wanted.columns, "left_semi")
+        keys = F.broadcast(wanted) if fits_broadcast(wanted) else wanted
+        return self.read(wanted).join(keys, wanted.columns, "left_semi")
 
     def written_as(self, label: str) -> DataFrame:
         """Only the rows of the write with this label."""
@@ -121,7 +131,7 @@ class Table:
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows."""
-        self._write(self._writes(), rows, label, superseded=())
+        self._write(self._writes(), _Rows(rows), label, superseded=())
 
     def append_new(self, rows: DataFrame, id_column: str) -> None:
         """Add the rows whose id is not in the table yet."""
@@ -129,18 +139,28 @@ class Table:
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the whole content. They may be computed from the table itself."""
-        self._write(self._writes(), rows, label, superseded=None)
+        self._write(self._writes(), _Rows(rows), label, superseded=None)
+
+    def rewrite(
+        self, keys: DataFrame, rows: DataFrame, label: str | None = None, within: str | None = None
+    ) -> None:
+        """In one step, remove what ``lookup(keys)`` finds and add ``rows``.
 
-    def rewrite(self, keys: DataFrame, rows: DataFrame, label: str | None = None) -> None:
-        """In one step, remove what ``lookup(keys)`` finds and add ``rows``."""
-        writes, touched = self._writes(), []
+        If all of them lie ``within`` one partition, naming it saves sorting the rows by theirs.
+        """
+        writes, touched, in_place = self._writes(), [], None
         if writes:
             content = self._content(writes)
-            if touched := content.folders_near(keys):
-                stored = self._scan(content, touched)
-                others = stored.join(_hinted(keys), keys.columns, "left_anti")
+            touched = content.folders.get(within, []) if within else content.folders_near(keys)
+        if touched:
+            stored, few = self._scan(content, touched), fits_broadcast(keys)
+            others = stored.join(F.broadcast(keys) if few else keys, keys.columns, "left_anti")
+            # Stored rows are already together, unless the join or many merges have split them up.
+            if few and len(stored.inputFiles()) <= _MAX_PIECES * len(touched):
+                in_place = others.select(stored.columns)
+            else:
                 rows = others.select(stored.columns).unionByName(rows)
-        self._write(writes, rows, label, set(touched))
+        self._write(writes, _Rows(rows, in_place, within), label, set(touched))
 
     def compact(self) -> None:
         """Rewrite the whole content, so that each partition lies in one folder."""
@@ -151,13 +171,13 @@ class Table:
         writes, scattered = self._writes(), []
         content = self._content(writes)
         for folders in content.folders.values():
-            if len(folders) > _COMPACTION_FOLDERS:
+            if len(folders) > _MAX_PIECES:
                 sizes = [size_in_bytes(self.spark, f"{self.path}/{folder}") for folder in folders]
                 while sizes and sum(sizes[1:]) < _COMPACTION_SHARE * sizes[0]:
                     folders, sizes = folders[1:], sizes[1:]
                 scattered += folders
         if scattered:
-            self._write(writes, self._scan(content, scattered), None, set(scattered))
+            self._write(writes, _Rows(self._scan(content, scattered)), None, set(scattered))
 
     def superseded_folders(self) -> list[str]:
         """Folders that ``read`` no longer uses, for a retention policy to expire.
@@ -182,11 +202,7 @@ class Table:
         return self.spark.read.schema(schema).parquet(*paths).select(schema.names)
 
     def _write(
-        self,
-        writes: list[str],
-        rows: DataFrame,
-        label: str | None,
-        superseded: Collection[str] | None,
+        self, writes: list[str], rows: _Rows, label: str | None, superseded: Collection[str] | None
     ) -> None:
         """Publish ``rows`` in place of the ``superseded`` folders, or of all if that is None."""
         if label and label in map(_label_of, writes):
@@ -198,26 +214,30 @@ class Table:
             folders = {part: remaining for part, remaining in kept if remaining}
         number = int(writes[-1].partition("-")[0]) + 1 if writes else 0
         name = f"{number:09d}" + (f"-{label}" if label else "")
+        arranged = self._arrange(rows, partition_by)
         with publishing(self.spark, f"{self.path}/{name}") as draft:
-            for part, subfolder in self._write_partitions(rows, partition_by, draft).items():
-                folders.setdefault(part, []).append(name + subfolder)
-            content = _Content(rows.schema.jsonValue(), partition_by, folders)
+            if rows.within or not partition_by:
+                arranged.drop(_PARTITION).write.parquet(draft)
+                folders.setdefault(rows.within or "", []).append(name)
+            else:
+                arranged.write.partitionBy(_PARTITION).parquet(draft)
+                for subfolder in list_names(self.spark, draft):
+                    if part := subfolder.partition("=")[2]:
+                        folders.setdefault(part, []).append(f"{name}/{subfolder}")
+            content = _Content(arranged.drop(_PARTITION).schema.jsonValue(), partition_by, folders)
             write_note(self.spark, f"{draft}/{_NOTE}", json.dumps(content._asdict()))
 
-    def _write_partitions(
-        self, rows: DataFrame, partition_by: Partitioning, folder: str
-    ) -> dict[str, str]:
-        """Write the rows, and tell where below ``folder`` each of their partitions lies."""
-        if not partition_by:
-            rows.write.parquet(folder)
-            return {"": ""}
-        rows = rows.withColumn(_PARTITION, F.concat_ws("_", *map(F.expr, partition_by.values())))
+    def _arrange(self, rows: _Rows, partition_by: Partitioning) -> DataFrame:
+        """All rows of a write with their partition, gathered and sorted if the table is."""
+        arranged = rows.new.withColumn(_PARTITION, _partition_name(partition_by))
+        if self.sort_by and partition_by:
+            arranged = arranged.hint("rebalance", _PARTITION)
+        if rows.in_place is not None:
+            stored = rows.in_place.withColumn(_PARTITION, _partition_name(partition_by))
+            arranged = stored.unionByName(arranged)
         if self.sort_by:
-            gathered = rows.hint("rebalance", _PARTITION)
-            rows = gathered.sortWithinPartitions(_PARTITION, *self.sort_by)
-        rows.write.partitionBy(_PARTITION).parquet(folder)
-        names = (name for name in list_names(self.spark, folder) if "=" in name)
-        return {name.partition("=")[2]: f"/{name}" for name in names}
+            arranged = arranged.sortWithinPartitions(_PARTITION, *self.sort_by)
+        return arranged
 
 
 class KeyedTable(Table):
@@ -263,6 +283,10 @@ class KeyedTable(Table):
                 self.rewrite(keys, rows, label)
 
 
+def _partition_name(partition_by: Partitioning) -> Column:
+    return F.concat_ws("_", *map(F.expr, partition_by.values()))
+
+
 def _label_of(write: str) -> str:
     return write.partition("-")[2]
 
@@ -270,7 +294,3 @@ def _label_of(write: str) -> str:
 def _labelled(rows: DataFrame, label: str | None) -> DataFrame:
     """A merge rewrites other rows beside its own, so each row names the write that set it."""
     return rows.withColumn("_label", F.lit(label).cast("string"))
-
-
-def _hinted(keys: DataFrame) -> DataFrame:
-    return F.broadcast(keys) if fits_broadcast(keys) else keys
