@@ -25,9 +25,9 @@ FRAGMENTS = [
 ]
 
 
-def plain_spans(text):
+def plain_spans(text, secret_only=False):
     found = [
-        (match.start(group), order, kind, match.end(group))
+        (match.start(group if secret_only else 0), order, kind, match.end(group))
         for order, (kind, pattern, group, least) in enumerate(PLAIN_RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -65,7 +65,7 @@ def test_rule_spans_match_python(spark, jumbles, rules_only):
 def test_redaction_replaces_exactly_the_secret_characters(spark, jumbles, rules_only):
     def redacted(text):
         characters = list(text)
-        for _, start, end in plain_spans(text):
+        for _, start, end in plain_spans(text, secret_only=True):
             characters[start:end] = "#" * (end - start)
         return re.sub("#+", "[SECRET]", "".join(characters))
 

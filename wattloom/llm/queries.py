@@ -130,13 +130,16 @@ def secret_model(docs: DataFrame) -> secret_scan.SecretModel:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, what each rule finds, a digest of those spans, and all spans as text."""
+    """Per document, what each rule finds, a digest of those spans, and all spans as text.
+
+    ``spans`` are whole matches. ``secret_spans`` are the same without the names in assignments.
+    """
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
-    def listed(spans: Column) -> Column:
-        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+    def listed(spans: Column, start: str = "start") -> Column:
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s[start], s["end"]))
         return F.array_join(entries, ",")
 
     docs = read_corpus_table(spark, data_dir)
@@ -145,4 +148,5 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.RULES),
         F.sha2(listed(of_kind(*secret_scan.RULES)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        listed(F.col("spans"), "secret_start").alias("secret_spans"),
     )

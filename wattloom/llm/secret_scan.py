@@ -130,29 +130,16 @@ def labelled_samples(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> Data
 
 
 def secret_spans(text: Column, model: SecretModel) -> Column:
-    """An array of ``kind``, ``start`` and ``end``, by start and then in the order of ``KINDS``.
+    """An array of the matches in a text, by ``start`` and then in the order of ``KINDS``.
 
-    Positions count code points from 0, and the end is exclusive. Spans of different kinds may
+    Each has its ``kind`` and exclusive ``end``, in code points from 0. The secret itself begins at
+    ``secret_start``, which in an assignment lies after the name. Spans of different kinds may
     overlap, as when the model confirms what a rule has found. A null text has no spans.
     """
     text = F.coalesce(text, F.lit(""))
-    by_rule = (_find(text, rule) for rule in RULES.values())
-    by_kind = F.array(*by_rule, _find(text, _CANDIDATE, model.is_random))
-
-    def unpack(spans: Column, kind: Column) -> Column:
-        return F.transform(
-            spans,
-            lambda span: F.struct(
-                F.shiftright(span, 32).cast("int").alias("start"),
-                kind.alias("kind"),
-                span.bitwiseAND(2**32 - 1).cast("int").alias("end"),
-            ),
-        )
-
-    return F.transform(
-        F.sort_array(F.flatten(F.transform(by_kind, unpack))),
-        lambda span: span.withField("kind", F.get(F.lit(list(KINDS)), span["kind"])),
-    )
+    by_rule = (_find(text, kind, rule) for kind, rule in RULES.items())
+    spans = F.concat(*by_rule, _find(text, RANDOM, _CANDIDATE, model.is_random))
+    return F.transform(F.sort_array(spans), lambda span: span.dropFields("order"))
 
 
 def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
@@ -181,12 +168,13 @@ def redact_secrets(
         parts = F.struct(
             F.split(text, "").alias("characters"),
             F.array_prepend(_running(spans["end"], F.greatest), 0).alias("ends"),
-            F.array_append(spans["start"], F.length(text)).alias("starts"),
+            F.array_append(spans["secret_start"], F.length(text)).alias("starts"),
         )
         redacted = _bind(parts, lambda p: between(p["characters"], p["ends"], p["starts"]))
         return F.when(F.size(spans) > 0, redacted).otherwise(text)
 
-    return docs.withColumn("text", _bind(secret_spans(text, model), redact))
+    secrets = F.transform(secret_spans(text, model), lambda span: span.dropFields("start", "kind"))
+    return docs.withColumn("text", _bind(F.sort_array(secrets), redact))
 
 
 def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -217,8 +205,10 @@ def _steps(token: Column) -> Column:
     )
 
 
-def _find(text: Column, rule: Rule, accept: Callable[[Column], Column] | None = None) -> Column:
-    """The secrets among a rule's leftmost matches, each as ``start * 2**32 + end``.
+def _find(
+    text: Column, kind: str, rule: Rule, accept: Callable[[Column], Column] | None = None
+) -> Column:
+    """The spans of those of a rule's leftmost matches that hold a secret.
 
     Spark does not tell where matches lie, but the lengths of the matches and of the gaps between
     them add up to that. The gaps are cut only from texts that hold a secret.
@@ -228,17 +218,24 @@ def _find(text: Column, rule: Rule, accept: Callable[[Column], Column] | None =
         wanted = F.length(value) >= rule.min_length
         return F.when(wanted & accept(value) if accept else wanted, F.length(value))
 
-    def locate(lengths: Column) -> Column:
+    def span(end: Column, lengths: Column) -> Column:
+        fields = F.struct(
+            (end - lengths[0]).alias("start"),
+            F.lit(KINDS.index(kind)).alias("order"),
+            F.lit(kind).alias("kind"),
+            (end - lengths[1]).alias("secret_start"),
+            end.alias("end"),
+        )
+        return F.when(lengths[1].isNotNull(), fields)
+
+    def locate(secret_lengths: Column) -> Column:
         matches = F.regexp_extract_all(text, F.lit(rule.pattern), 0)
-        gaps = F.slice(F.split(text, rule.pattern), 1, F.size(lengths))
+        gaps = F.slice(F.split(text, rule.pattern), 1, F.size(secret_lengths))
         strides = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
-        spans = F.zip_with(
-            _running(strides, lambda a, b: a + b),
-            lengths,
-            lambda end, length: F.shiftleft((end - length).cast("long"), 32) + end,
-        )
-        found = F.exists(lengths, lambda length: length.isNotNull())
-        return F.when(found, F.array_compact(spans)).otherwise(F.array().cast("array<long>"))
+        lengths = F.zip_with(matches, secret_lengths, lambda match, n: F.array(F.length(match), n))
+        spans = F.zip_with(_running(strides, lambda a, b: a + b), lengths, span)
+        found = F.exists(secret_lengths, lambda length: length.isNotNull())
+        return F.when(found, F.array_compact(spans)).otherwise(F.array())
 
     values = F.regexp_extract_all(text, F.lit(rule.pattern), rule.group)
     return _bind(F.transform(values, secret_length), locate)
