@@ -60,7 +60,7 @@ def test_a_huge_meter_level_costs_the_slopes_no_precision(spark):
 
 def exact_activity(readings, degrees) -> np.ndarray:
     """The activity under the least-squares fit in rational arithmetic."""
-    loads, weather = (np.vectorize(Fraction)(values) for values in (readings, hinge_matrix(degrees)))
+    loads, weather = map(np.vectorize(Fraction), (readings, hinge_matrix(degrees)))
     lags = [loads[3 - back : -back] for back in (1, 2, 3)]
     rows = np.column_stack([loads[3:] ** 0, *lags, weather[3:], loads[3:]])
     system = (rows.T @ rows)[:-1]

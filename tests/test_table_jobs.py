@@ -18,7 +18,7 @@ from wattloom.queries.generation import read_plan_context
 from wattloom.sources.datasets import read_table
 from wattloom.sources.tables import KeyedTable, Table
 from wattloom.sources.text_files import MalformedInputError
-from wattloom.synthesis.planned import PLANNED_COLUMNS, PlanContext
+from wattloom.synthesis.planned import PLANNED_COLUMNS, PlanContext, can_run
 
 
 @pytest.fixture
@@ -118,7 +118,7 @@ def test_a_grown_feed_is_taken_in_under_the_earlier_corrections(spark, table, od
 def test_a_planned_run_follows_added_changed_and_withdrawn_plans(spark, table, odd_dir, tmp_path):
     run, context = PlannedRun(spark, str(tmp_path)), read_plan_context(spark, odd_dir)
     plans = table("series_plans")
-    running = [i for (i,) in tuples(context.check(plans).where("status = 'ok'").select("series_id"))]
+    running = sorted(row.series_id for row in context.check(plans).where(can_run()).collect())
     withdrawn, changed, broken, added = (F.col("series_id") == number for number in running[:4])
 
     def runs_after(plans: DataFrame, context: PlanContext) -> dict[int, int]:
