@@ -50,14 +50,17 @@ _FITTED = SplitMoments("fitted", (*REGRESSORS, "reading"), "is_fitted_row")
 _ALL = Moments("all", (*HINGES, "reading"), "is_used")
 
 
-def history(readings: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
+def history(
+    readings: DataFrame, thresholds: Thresholds = Thresholds(), probe: DataFrame | None = None
+) -> DataFrame:
     """Every reading with its ``row_no`` and regressors; repeats of a slot all count.
 
     Rows of one date go by reading and then temperature, so their arrival order does not matter.
+    A ``probe`` of the readings saves the scan that looks for heavy groups.
     """
     rows = readings.select(*SLOT, "reading", finite_or_null("temperature").alias("temperature"))
     order = ["read_date", "reading", F.asc_nulls_last("temperature")]
-    lagged = with_lags_in_blocks(rows, METER_HOUR, order, "reading", N_LAGS)
+    lagged = with_lags_in_blocks(rows, METER_HOUR, order, "reading", N_LAGS, probe)
     return lagged.withColumns(hinges("temperature", thresholds))
 
 

@@ -73,15 +73,20 @@ def with_lags(
 
 
 def with_lags_in_blocks(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], value: str, depth: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    value: str,
+    depth: int,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
-    """The result of ``with_lags`` for groups of any size.
+    """The result of ``with_lags`` for groups of any size; ``probe`` is for ``find_heavy_keys``.
 
     A heavy group is numbered by ``number_rows`` and cut into blocks. A later block borrows the
     group's first rows, for the anchor, and the rows just before its own, for the lags. Each block
     is then treated as a light group is, in the same shuffle, and drops what it has borrowed.
     """
-    found = find_heavy_keys(rows, keys)
+    found = find_heavy_keys(rows, keys, probe)
     if not found:
         return with_lags(rows, keys, order, value, depth)
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -60,12 +60,25 @@ class HeavyKeys:
         return rows.join(F.broadcast(listed), same, how)
 
 
-def find_heavy_keys(rows: DataFrame, keys: Sequence[str]) -> HeavyKeys | None:
-    """The keys with more than about ``HEAVY_KEY_ROWS`` rows, or None if there are none."""
-    limit = HEAVY_KEY_ROWS.value(rows.sparkSession)
-    fraction = min(1.0, _PROBE_HITS / limit)
-    hits = rows.select(*keys).sample(fraction=fraction, seed=0).groupBy(*keys).count()
-    heavy = hits.where(F.col("count") > limit * fraction)
+def _probe_share(spark: SparkSession) -> float:
+    return min(1.0, _PROBE_HITS / HEAVY_KEY_ROWS.value(spark))
+
+
+def in_probe(spark: SparkSession) -> Column:
+    """True for the small random share of rows by which heavy keys are found."""
+    return F.rand(seed=0) < _probe_share(spark)
+
+
+def find_heavy_keys(
+    rows: DataFrame, keys: Sequence[str], probe: DataFrame | None = None
+) -> HeavyKeys | None:
+    """The keys with more than about ``HEAVY_KEY_ROWS`` rows, or None if there are none.
+
+    A job that scans the rows anyway can keep those ``in_probe`` as ``probe``, which saves a scan.
+    """
+    spark = rows.sparkSession
+    hits = (probe or rows.select(*keys).sample(_probe_share(spark), seed=0)).groupBy(*keys).count()
+    heavy = hits.where(F.col("count") > HEAVY_KEY_ROWS.value(spark) * _probe_share(spark))
     heaviest = heavy.orderBy(F.desc("count")).limit(MAX_HEAVY_KEYS).select(*keys)
     found = heaviest.toArrow()
     if found.num_rows == 0:

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from wattloom.models.hourly import STORED_MODEL_COLUMNS, fit_models, history, slot_history
 from wattloom.models.profiles import assemble_profiles
+from wattloom.operators.skew import in_probe
 from wattloom.readings.corrections import (
     correction_fault,
     pending_changes,
     standing_readings,
     uncorrected_slots,
 )
-from wattloom.readings.feed import METER, SLOT, reported_readings, unreported_rows
+from wattloom.readings.feed import METER, SLOT, report_fault, reported_readings
+from wattloom.sources.scratch import materialize
 from wattloom.sources.tables import KeyedTable, Table, by_bucket, by_month
 
 
@@ -27,8 +29,11 @@ class FleetModels:
 
     def rebuild(self, feed: DataFrame) -> None:
         """Replace all three tables. Each keeps its old content until the new one is complete."""
-        self.quarantine.replace(unreported_rows(feed))
-        models = fit_models(history(reported_readings(feed)))
+        judged = feed.withColumn("reject_reason", report_fault())
+        rejected = F.isnotnull("reject_reason")
+        noted = materialize(judged.where(rejected | in_probe(feed.sparkSession)))
+        self.quarantine.replace(noted.where(rejected))
+        models = fit_models(history(reported_readings(feed), probe=noted.where(~rejected)))
         self.models.replace(models.select(*STORED_MODEL_COLUMNS))
         self.profiles.replace(assemble_profiles(self.models.read()))
 

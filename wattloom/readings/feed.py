@@ -48,10 +48,9 @@ def reported_readings(feed: DataFrame) -> DataFrame:
     return feed.where(has_slot() & F.isnotnull("reading"))
 
 
-def unreported_rows(feed: DataFrame) -> DataFrame:
-    """The rows that ``reported_readings`` leaves out, each with its ``reject_reason``."""
-    reason = F.coalesce(slot_fault(), F.when(F.isnull("reading"), "reading"))
-    return feed.withColumn("reject_reason", reason).where(F.isnotnull("reject_reason"))
+def report_fault() -> Column:
+    """Null for a row among ``reported_readings``, otherwise the first field that it lacks."""
+    return F.coalesce(slot_fault(), F.when(F.isnull("reading"), "reading"))
 
 
 def usable_readings(feed: DataFrame) -> DataFrame:
