@@ -37,17 +37,21 @@ class Forest:
         """All leaves, the most promising first, whichever tree they are in.
 
         A branch costs the squared distances to the hyperplanes that must be crossed to reach it.
+        Of the vector's own leaves, those whose walls are farthest from it come first.
         """
         trees, width = self.cuts.shape
         margins = (self.normals @ unit - self.cuts).tolist()
-        queue = [(0.0, tree, 1) for tree in range(trees)]
+        queue = [(0.0, -np.inf, tree, 1) for tree in range(trees)]
         while queue:
-            cost, tree, node = heappop(queue)
+            cost, risk, tree, node = heappop(queue)
+            if node >= width:
+                yield (tree - 1) * width + node
+                continue
             while node < width:
                 margin = margins[tree][node]
-                node = 2 * node + (margin > 0)
-                heappush(queue, (cost + margin * margin, tree, node ^ 1))
-            yield (tree - 1) * width + node
+                node, risk = 2 * node + (margin > 0), max(risk, -abs(margin))
+                heappush(queue, (cost + margin * margin, 0.0, tree, node ^ 1))
+            heappush(queue, (cost, risk, tree, node))
 
 
 def grow_forest(units: np.ndarray, trees: int, leaf_size: int, seed: int) -> Forest:
