@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, given_rows, odd_documents, odd_rows, prose, words_of
 from tests.support import data_dir, to_pandas, tuples
@@ -32,9 +33,21 @@ def test_the_query_meets_its_targets(spark):
     targets = plain_targets(sources["size"].sum())
     assert found.target.tolist() == pytest.approx(targets[found.source].tolist())
     assert ((sources.taken.sum() - targets).abs() <= sources["size"].max() / 2).all()
+    assert sources.taken.sum().tolist() == pytest.approx(targets.tolist(), 0.002)
     assert set(found.taken / found["size"]) == {0, 1, 2}
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_a_long_document_at_the_end_of_a_pass_does_not_spoil_the_target(spark, seed):
+    sizes = [3000, *range(1, 120)]
+    docs = documents(spark, ["word " * size for size in sizes]).withColumn("source", F.lit("s"))
+    mix = plan_mix(docs, {"s": 1}, volume=1.5, max_epochs=2, seed=seed)
+    usage = mix_usage(mix).collect()
+    assert sum(row.taken for row in usage) == pytest.approx(1.5 * sum(sizes), abs=1)
+    assert {row.taken / row.size for row in usage} == {1, 2}
+    assert tuples(mix.documents.select("rank")) == [(n,) for n in range(len(sizes))]
+
+
 def test_excess_is_shared_again_by_weight():
     sizes = {"a": 10, "b": 40, "c": 1000, "d": 950, "unweighted": 0}
     targets = source_targets(sizes, {"a": 5, "b": 1, "c": 1, "d": 2}, 0.25, 2)

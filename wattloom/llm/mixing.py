@@ -27,6 +27,9 @@ _WORD = r"[^\x20\x09-\x0D]+"
 # NumPy draws exactly from fewer blocks than this. Above it, the normal limit is as good.
 _EXACT_DRAW_LIMIT = 10**9
 
+# So many rows on either side of where a source reaches its target may change sides.
+_BORDER_ROWS = 64
+
 Source = str | None
 Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source, float]]
 
@@ -55,8 +58,9 @@ def plan_mix(
 
     ``weights`` maps sources to weights, 0 if missing, or makes that map from the sources in code
     point order, null last. No source is used more than ``max_epochs`` times. Documents stay whole,
-    so a source misses its target by at most half of one. Null is a source like any other, a null
-    text has no words, a source without words is not drawn from, and repeated rows all count.
+    so a source misses its target by at most half of one, and by a few words if their sizes vary.
+    Null is a source like any other, a null text has no words, a source without words is not drawn
+    from, and repeated rows all count.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
     key = row_key("text", "source").alias("key")
@@ -74,7 +78,8 @@ def plan_mix(
         "source_number long, name string, source_size long, source_rows long, target double",
     )
     sourced = rows.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")))
-    documents = materialize(_permute(sourced.drop("name"), seed))
+    permuted = materialize(_permute(sourced.drop("name"), seed))
+    documents = _settle_borders(permuted)
     shards = max(1, math.ceil(sum(targets.values()) / shard_words))
     return Mix(documents, _place(documents, shards, seed))
 
@@ -143,10 +148,11 @@ def _draw_blocks(random: np.random.Generator, quotas: np.ndarray, wanted: int) -
 
 
 def _permute(rows: DataFrame, seed: int) -> DataFrame:
-    """Add each row's ``rank`` in a random order of its source, and the number of its ``uses``.
+    """Add each row's ``rank`` in a random order of its source, and the source's whole ``epochs``.
 
-    Running totals are taken within stretches and then over them, so that no window holds much
-    more than the square root of a source's rows.
+    A last pass still has ``room`` for so many words when it comes to the row, and may take it
+    ``once_more``. Running totals are taken within stretches and then over them, so that no window
+    holds much more than the square root of a source's rows.
     """
     lot = F.xxhash64("key", F.lit(seed))
     rows = rows.withColumns({"lot": lot, "stretch": F.pmod(lot, F.ceil(F.sqrt("source_rows")))})
@@ -158,16 +164,56 @@ def _permute(rows: DataFrame, seed: int) -> DataFrame:
     )
     within = Window.partitionBy(*keys).orderBy("lot", "key")
     so_far = within.rowsBetween(Window.unboundedPreceding, 0)
-    middle = F.col("words_before") + F.sum("size").over(so_far) - F.col("size") / 2
+    passed = F.col("words_before") + F.sum("size").over(so_far) - F.col("size")
     epochs = F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))
-    once_more = middle < F.col("target") - epochs * F.col("source_size")
+    room = F.col("target") - epochs * F.col("source_size") - passed
     return rows.join(starts, keys).select(
         *rows.drop("lot", "stretch").columns,
         (F.col("rows_before") + F.row_number().over(within) - 1).alias("rank"),
-        (epochs + once_more.cast("long")).alias("uses"),
+        epochs.alias("epochs"),
+        room.alias("room"),
+        (F.col("size") / 2 < room).alias("once_more"),
     )
 
 
+def _settle_borders(permuted: DataFrame) -> DataFrame:
+    """Count each row's ``uses``, after reordering the rows at which its source's last pass ends.
+
+    Those that the pass takes still have the lowest ranks, but add up more nearly to the target.
+    """
+
+    def reorder(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("rank")
+        sizes, ranks, taken = (rows[name].to_numpy() for name in ("size", "rank", "once_more"))
+        taken = _nearest_choice(sizes, taken, rows["room"][0].as_py())
+        order = np.argsort(~taken, kind="stable")
+        moved = rows.take(order).drop_columns(["rank", "once_more"])
+        return moved.append_column("rank", [ranks]).append_column("once_more", [taken[order]])
+
+    # One row per source, of which there are at most MAX_SOURCES.
+    borders = permuted.groupBy("source_number").agg(F.count_if("once_more").alias("border"))
+    marked = permuted.join(F.broadcast(borders), "source_number")
+    near = (F.col("rank") - F.col("border")).between(-_BORDER_ROWS, _BORDER_ROWS - 1)
+    reordered = marked.where(near).groupBy("source_number").applyInArrow(reorder, marked.schema)
+    uses = F.col("epochs") + F.col("once_more").cast("long")
+    settled = marked.where(~near).unionByName(reordered).withColumn("uses", uses)
+    return materialize(settled.drop("epochs", "room", "once_more", "border"))
+
+
+def _nearest_choice(sizes: np.ndarray, taken: np.ndarray, wanted: float) -> np.ndarray:
+    """Take, leave or exchange one of ``sizes`` at a time, while that brings their sum nearer."""
+    taken = taken.copy()
+    while True:
+        miss = wanted - sizes[taken].sum()
+        inside, outside = np.flatnonzero(taken), np.flatnonzero(~taken)
+        # The last row and the last column stand for leaving none and for taking none.
+        misses = abs(miss + np.append(sizes[inside], 0)[:, None] - np.append(sizes[outside], 0))
+        left, added = np.unravel_index(misses.argmin(), misses.shape)
+        if misses[left, added] > abs(miss) - 0.5:
+            return taken
+        taken[inside[left : left + 1]], taken[outside[added : added + 1]] = False, True
+
+
 def _place(documents: DataFrame, shards: int, seed: int) -> DataFrame:
     counted = sorted(documents.groupBy("source_number").agg(F.sum("uses")).collect())
     quotas = np.array([blocks for _, blocks in counted], np.int64)
