@@ -5,12 +5,12 @@ ends depend only on the bytes just before them, so an insertion changes the chun
 leaves the rest. A fingerprint is the set of chunks, each a 64-bit number: a digest, then a length.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -59,6 +59,19 @@ def containment(part: Column | str, whole: Column | str) -> Column:
     return F.coalesce(share, (F.size(whole) == 0).cast("double"))
 
 
+def measure_containment(
+    rows: DataFrame, part: str, wholes: Sequence[str], normal_bytes: int = NORMAL_BYTES
+) -> DataFrame:
+    """Every row, with how much of its text ``part`` recurs in each of its texts ``wholes``.
+
+    Adds ``<name>_chunks``, the fingerprint, for each of these columns and ``share_in_<name>`` for
+    each of the ``wholes``; columns with those names are replaced. A null text is an empty one.
+    """
+    chunks = {f"{name}_chunks": chunk_fingerprint(name, normal_bytes) for name in (part, *wholes)}
+    shares = {f"share_in_{n}": containment(f"{part}_chunks", f"{n}_chunks") for n in wholes}
+    return rows.withColumns(chunks).withColumns(shares)
+
+
 def fingerprint_text(fingerprint: Column | str) -> Column:
     """A fingerprint as 16 lowercase hex digits per chunk."""
     return F.lower(F.array_join(F.transform(fingerprint, lambda c: F.lpad(F.hex(c), 16, "0")), ""))
