@@ -6,14 +6,15 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
-import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import documents, given_rows, odd_documents, odd_rows, prose
 from tests.support import data_dir, tuples
 from wattloom.llm import queries
-from wattloom.llm.bm25 import Bm25Index
+from wattloom.llm.bm25 import Bm25Index, count_terms
+from wattloom.llm.lexical_shards import deal, token_ids, tokenize_corpus
 from wattloom.llm.packing import pack_documents
 
 
@@ -76,10 +77,32 @@ def test_sequences_keep_to_a_topic_however_the_input_is_split(spark):
     assert sum(length < 512 for length in sequence_lengths(pieces, 512)) <= 2
 
 
-def test_bm25_scores_follow_the_formula():
+def test_near_copies_share_a_sequence_among_many_shards(spark):
+    texts = [prose(n, 60, vocabulary=3000) for n in range(200)]
+    docs = documents(spark, [*texts, *(f"{text} again" for text in texts)])
+    homes = defaultdict(set)
+    for piece in pack_documents(docs, tokenizer_path(), 2, shard_bytes=10_000).collect():
+        homes[piece.doc_id].add(piece.sequence_id)
+    assert np.mean([bool(homes[n] & homes[n + 200]) for n in range(200)]) > 0.8
+
+
+def test_a_crowd_of_copies_is_dealt_evenly_in_one_shuffle(spark):
+    docs = documents(spark, [prose(max(n, 600), 30) for n in range(900)])
+    corpus = tokenize_corpus(docs, tokenizer_path())
+    dealt = deal(corpus, corpus.weight // 8 + 1)
+    assert dealt._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    sizes = [size for _, size in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 900 and max(sizes) < 1.3 * 900 / 8
+
+
+@pytest.mark.parametrize("name", [queries.TOKENIZER_FILE, "byte_bpe_50k.json"])
+def test_a_shard_scores_by_the_formula_with_the_counts_of_the_whole_corpus(spark, name):
     docs = [prose(n, 3 * n).replace(".", "").split() for n in range(60)]
-    plain = pa.array(docs)
-    index = Bm25Index(pa.ListArray.from_arrays(plain.offsets, plain.values.dictionary_encode()))
+    texts = documents(spark, ["".join(f" {word}" for word in doc) for doc in docs])
+    corpus = tokenize_corpus(texts.repartition(3), tokenizer_path(name))
+    shard = corpus.rows.where("doc_id < 40").toArrow().sort_by("doc_id")
+    words = corpus.vocabulary.word_hashes(*token_ids(shard["tokens"], corpus.vocabulary))
+    index = Bm25Index(count_terms(*words), corpus.statistics)
     holders, mean = Counter(word for doc in docs for word in set(doc)), np.mean([*map(len, docs)])
 
     def weight(word, doc):
@@ -87,10 +110,15 @@ def test_bm25_scores_follow_the_formula():
         count = doc.count(word)
         return rarity * count * 2.2 / (count + 1.2 * (0.25 + 0.75 * len(doc) / mean))
 
-    for seed in (0, 5, 59):
-        expected = [sum(weight(word, doc) for word in set(docs[seed])) for doc in docs]
+    for seed in (0, 5, 39):
+        expected = [sum(weight(word, doc) for word in set(docs[seed])) for doc in docs[:40]]
         assert index.scores(seed) == pytest.approx(expected, 1e-5)
 
 
+def test_texts_without_words_are_their_end_alone(spark):
+    pieces = queries.pack(documents(spark, [None, "", " \n"])).collect()
+    assert sorted((piece.offset, piece.length) for piece in pieces) == [(0, 1), (1, 1), (2, 1)]
+
+
 def test_empty_table(spark):
     assert queries.pack(documents(spark, [])).collect() == []
