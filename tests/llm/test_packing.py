@@ -6,7 +6,10 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -16,6 +19,7 @@ from wattloom.llm import queries
 from wattloom.llm.bm25 import Bm25Index, count_terms
 from wattloom.llm.lexical_shards import deal, token_ids, tokenize_corpus
 from wattloom.llm.packing import pack_documents
+from wattloom.llm.tokens import TextEncoder
 
 
 def tokenizer_path(name=queries.TOKENIZER_FILE):
@@ -115,6 +119,19 @@ def test_a_shard_scores_by_the_formula_with_the_counts_of_the_whole_corpus(spark
         assert index.scores(seed) == pytest.approx(expected, 1e-5)
 
 
+def test_words_encoded_together_give_the_ids_of_their_texts():
+    encoder, tokenizer = TextEncoder(tokenizer_path()), Tokenizer.from_file(tokenizer_path())
+    characters = st.characters(codec="utf-8") | st.sampled_from("^ \n'sΣ\N{NO-BREAK SPACE}")
+
+    @settings(deadline=None, database=None, max_examples=300)
+    @given(st.lists(st.lists(characters).map("".join), min_size=1))
+    def agree(texts):
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert encoder.encode(pa.array(texts)).to_pylist() == expected
+
+    agree()
+
+
 def test_texts_without_words_are_their_end_alone(spark):
     pieces = queries.pack(documents(spark, [None, "", " \n"])).collect()
     assert sorted((piece.offset, piece.length) for piece in pieces) == [(0, 1), (1, 1), (2, 1)]
