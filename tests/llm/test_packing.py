@@ -19,6 +19,7 @@ from wattloom.llm import queries
 from wattloom.llm.bm25 import Bm25Index, count_terms
 from wattloom.llm.lexical_shards import deal, token_ids, tokenize_corpus
 from wattloom.llm.packing import pack_documents
+from wattloom.llm.texts import small_batches
 from wattloom.llm.tokens import TextEncoder
 
 
@@ -132,6 +133,16 @@ def test_words_encoded_together_give_the_ids_of_their_texts():
     agree()
 
 
+def test_batches_are_small_only_within_the_block(spark):
+    def count_rows(batches):
+        return (pa.record_batch({"n": [len(batch)]}) for batch in batches)
+
+    texts = documents(spark, ["x" * 1000] * 50).coalesce(1)
+    with small_batches(spark, 5000):
+        assert max(row.n for row in texts.mapInArrow(count_rows, "n long").collect()) <= 6
+    assert texts.mapInArrow(count_rows, "n long").first().n == 50
+
+
 def test_texts_without_words_are_their_end_alone(spark):
     pieces = queries.pack(documents(spark, [None, "", " \n"])).collect()
     assert sorted((piece.offset, piece.length) for piece in pieces) == [(0, 1), (1, 1), (2, 1)]

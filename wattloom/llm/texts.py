@@ -1,14 +1,17 @@
 """Reading texts in Spark, and working through them in tasks a bounded amount at a time."""
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def whole_text(column: Column | str = "text") -> Column:
     """A text that is safe to decode: null is empty, and broken UTF-8 becomes U+FFFD."""
@@ -37,6 +40,17 @@ def text_slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
     return (slice(*run) for run in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
+@contextmanager
+def small_batches(spark: SparkSession, max_bytes: int) -> Iterator[None]:
+    """Jobs within the block send Python about ``max_bytes`` at a time, which saves buffers."""
+    before = spark.conf.get(_BATCH_BYTES)
+    spark.conf.set(_BATCH_BYTES, max_bytes)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_BYTES, before)
+
+
 def split_words(texts: pa.Array) -> pa.ListArray:
     """Each text's words between ASCII white space, followed by one empty string for its end."""
     closed = pc.binary_join_element_wise(texts.cast(pa.string()), "", " ")
