@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import documents, given_rows, odd_documents, odd_rows, prose
 from tests.support import data_dir, tuples
-from wattloom.llm import queries
+from wattloom.llm import packing, queries
 from wattloom.llm.bm25 import Bm25Index, count_terms
 from wattloom.llm.lexical_shards import deal, token_ids, tokenize_corpus
 from wattloom.llm.packing import pack_documents
@@ -91,6 +91,35 @@ def test_near_copies_share_a_sequence_among_many_shards(spark):
     assert np.mean([bool(homes[n] & homes[n + 200]) for n in range(200)]) > 0.8
 
 
+@pytest.mark.parametrize("shard_bytes, neighbours", [(3000, 1000), (9000, 3)])
+def test_seeds_get_their_best_unused_neighbours_from_all_shards(
+    spark, monkeypatch, shard_bytes, neighbours
+):
+    monkeypatch.setattr(packing, "_BLOCK_NEIGHBOURS", neighbours, raising=False)
+    docs = documents(spark, [prose(n, 15 + n % 20) for n in range(120)])
+    corpus = tokenize_corpus(docs, tokenizer_path())
+    ids = token_ids(corpus.rows.toArrow().sort_by("doc_id")["tokens"], corpus.vocabulary)
+    whole = Bm25Index(count_terms(*corpus.vocabulary.word_hashes(*ids)), corpus.statistics)
+    pieces = pack_documents(docs, tokenizer_path(), 2, 1024, shard_bytes).collect()
+    unused = np.ones(120, bool)
+    for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
+        if piece.offset == 0:
+            scores = whole.scores(piece.doc_id)
+        else:
+            assert scores[piece.doc_id] == pytest.approx(scores[unused].max(), 1e-5)
+        unused[piece.doc_id] = False
+    assert not unused.any()
+
+
+def test_repeated_rows_lie_in_different_sequences(spark):
+    docs = documents(spark, [prose(n, 30) for n in range(200)])
+    homes = defaultdict(set)
+    for piece in pack_documents(docs.union(docs), tokenizer_path(), 2, 200).collect():
+        homes[piece.doc_id, piece.copy].add(piece.sequence_id)
+    assert len(homes) == 400
+    assert np.mean([bool(homes[n, 0] & homes[n, 1]) for n in range(200)]) < 0.05
+
+
 def test_a_crowd_of_copies_is_dealt_evenly_in_one_shuffle(spark):
     docs = documents(spark, [prose(max(n, 600), 30) for n in range(900)])
     corpus = tokenize_corpus(docs, tokenizer_path())
