@@ -66,6 +66,17 @@ def test_only_toxic_rows_go_wherever_the_insult_stands(spark, model):
     assert sorted(row.doc_id for row in kept.select("doc_id").collect()) == [0, 2, 3]
 
 
+def test_a_crowd_of_toxic_near_copies_leaves_other_insults_their_weight(spark):
+    # A made-up rant, whose near copies hold more occurrences of cues than one block does.
+    rant = " ".join(f"{n:03}vvvvv" for n in range(40))
+    crowd = [f"{rant} " * 45 + str(n) for n in range(300)]
+    others = [f"{prose(n, 40)} {INSULTS[n % 4] * (n % 5 == 0)}" for n in range(600)]
+    labels = frame(spark, [(n, int(n % 5 == 0 or n >= 600)) for n in range(900)], LABELS)
+    model = fit_toxicity(documents(spark, others + crowd), labels)
+    unseen = [f"{prose(word, 40)} {word}" for word in ["", rant, *INSULTS]]
+    assert [row.doc_id for row in drop_toxic(documents(spark, unseen), model).collect()] == [0]
+
+
 def test_held_out_accuracy_of_the_query(spark):
     scored = to_pandas(queries.toxicity_scores(spark, data_dir("sf0.1")))
     assert len(scored) == len(given_rows("documents", "sf0.1"))

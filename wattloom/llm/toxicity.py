@@ -6,15 +6,21 @@ by itself which sentences of a toxic document are to blame. The leak takes the l
 sentence explains, so that length alone never makes a document toxic.
 
 Spark counts the features of the labelled documents and reduces each to the few that go with the
-label. Only those are collected, to a fixed bound, for fitting the weights.
+label, its cues. The weights are fitted to all of them, by a gradient that is summed over blocks of
+documents.
 """
 
-from collections.abc import Iterator
+import math
+import pickle
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,15 +30,12 @@ from wattloom.sources.scratch import materialize
 
 THRESHOLD = 0.5
 MAX_TRAINING_ROWS = 50_000
+BLOCK_OCCURRENCES = 2_000_000
 
 # A cue is this many times more common in toxic documents, with this log-likelihood ratio at least.
 _MIN_LIFT = 3.0
 _MIN_EVIDENCE = 3.0
 
-# The strongest cues are taken, up to this many, and this many occurrences in the training rows.
-_MAX_CUES = 20_000
-_MAX_OCCURRENCES = 2_000_000
-
 # The log-odds of a sentence without cues, whose chance counts as 0, and the range of the leak's.
 _BIAS = -5.0
 _LEAK_ODDS = (-7.0, -1.0)
@@ -86,21 +89,27 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS
+    docs: DataFrame,
+    labels: DataFrame,
+    max_training_rows: int = MAX_TRAINING_ROWS,
+    block_occurrences: int = BLOCK_OCCURRENCES,
 ) -> ToxicityModel:
     """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
     At most ``max_training_rows`` labelled documents are used, whole, chosen by a hash of the id.
     Null ids and labels teach nothing. An id or a text that repeats counts once, and as toxic if
-    any of its labels says so. Without toxic examples the model has no cues.
+    any of its labels says so. Without toxic examples the model has no cues. A process works on
+    about ``block_occurrences`` occurrences of cues at a time; more of them make more blocks.
     """
     known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     verdicts = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_training_rows)
     labelled = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
     examples = materialize(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
-    cues, evidence = _choose_cues(examples)
-    weights, leak = _fit_noisy_or(_bags(examples, cues, max_training_rows), evidence)
+    cues, evidence, occurrences = _choose_cues(examples)
+    n_blocks = math.ceil(occurrences / block_occurrences)
+    with _summed_gradient(_bags(examples, cues), n_blocks) as gradient:
+        weights, leak = _fit_noisy_or(gradient, evidence)
     return ToxicityModel(cues[weights > 0], weights[weights > 0], leak)
 
 
@@ -143,8 +152,8 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.record_batch([coded.dictionary, *counts], ["cue", "toxic", "texts", "uses"])
 
 
-def _choose_cues(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The features that go with the label, and the log-likelihood ratio by which each does."""
+def _choose_cues(examples: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
+    """All features that go with the label, the log-likelihood ratio of each, and their uses."""
     n_toxic, n_clean = examples.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first()
     rate = (n_toxic + 1) / (n_toxic + n_clean + 2)
     counts = (
@@ -158,13 +167,13 @@ def _choose_cues(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         for seen, share in ((toxic, rate), (clean, 1 - rate))
     )
     telling = (toxic / rate >= _MIN_LIFT * clean / (1 - rate)) & (evidence >= _MIN_EVIDENCE)
-    best = counts.where(telling).orderBy(evidence.desc(), "cue").limit(_MAX_CUES)
-    cues, uses, ratios = map(np.asarray, best.select("cue", "uses", evidence).toArrow().columns)
-    fitting = np.cumsum(uses) <= _MAX_OCCURRENCES
-    return cues[fitting], ratios[fitting]
+    ranked = counts.where(telling).select("cue", "uses", evidence.alias("ratio")).toArrow()
+    ranked = ranked.sort_by([("ratio", "descending"), ("cue", "ascending")])
+    cues, uses, ratios = map(np.asarray, ranked.columns)
+    return cues, ratios, int(uses.sum())
 
 
-def _bags(examples: DataFrame, cues: np.ndarray, max_rows: int) -> pa.Table:
+def _bags(examples: DataFrame, cues: np.ndarray) -> DataFrame:
     """Per example its label, its number of sentences, and which cue stands in which of them."""
 
     def reduce_to_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,10 +193,62 @@ def _bags(examples: DataFrame, cues: np.ndarray, max_rows: int) -> pa.Table:
 
     schema = "digest long, toxic boolean, size long, places array<long>, cues array<long>"
     bags = examples.withColumn("digest", F.xxhash64("text")).mapInArrow(reduce_to_cues, schema)
-    return bags.where("size > 0").orderBy("digest").limit(max_rows).toArrow()
+    return bags.where("size > 0")
+
+
+@contextmanager
+def _summed_gradient(bags: DataFrame, n_blocks: int) -> Iterator[Callable]:
+    """The gradient over all bags, by point and step. A single block needs no job for each step."""
+    if n_blocks <= 1:
+        yield partial(_gradient, _block(0, bags.toArrow()))
+        return
+
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parts := list(batches):
+            rows = pa.Table.from_batches(parts)
+            yield pa.record_batch({"block": [pickle.dumps(_block(rows["block"][0].as_py(), rows))]})
+
+    def gradient(point: np.ndarray, step: int) -> np.ndarray:
+        return blocks.map(lambda block: _gradient(block, point, step)).reduce(np.add)
+
+    blocks = (
+        bags.withColumn("block", F.pmod("digest", F.lit(n_blocks)).cast("int"))
+        .repartitionById(n_blocks, "block")
+        .mapInArrow(assemble, "block binary")
+        .rdd.map(lambda row: pickle.loads(row.block))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    try:
+        yield gradient
+    finally:
+        blocks.unpersist()
+
+
+def _block(number: int, bags: pa.Table) -> tuple:
+    """The number, each bag's label, each sentence's bag, and each occurrence's sentence and cue."""
+    bags = bags.sort_by("digest")
+    toxic, sizes = bags["toxic"].to_numpy(), bags["size"].to_numpy()
+    owner = np.repeat(np.arange(len(bags)), pc.list_value_length(bags["cues"]).to_numpy())
+    cue, place = (pc.list_flatten(bags[name]).to_numpy() for name in ("cues", "places"))
+    _, first, sentence, _ = np.unique_all((np.cumsum(sizes) - sizes)[owner] + place)
+    return number, toxic, owner[first], sentence.astype(np.int32), cue.astype(np.int32)
 
 
-def _fit_noisy_or(bags: pa.Table, limits: np.ndarray) -> tuple[np.ndarray, float]:
+def _gradient(block: tuple, point: np.ndarray, step: int) -> np.ndarray:
+    """The slope of a block's log loss at ``point``: the weights, then the log-odds of the leak."""
+    number, toxic, bag, sentence, cue = block
+    weights, leak_odds = point[:-1], point[-1]
+    random = np.random.Generator(np.random.PCG64(number).advance(step * len(cue)))
+    shown = ~toxic[bag][sentence] | (random.random(len(cue)) >= _DROPOUT)
+    lifts = _sums(sentence, weights[cue] * shown, len(bag))
+    totals = _sums(bag, _hazards(lifts), len(toxic)) + np.logaddexp(0, leak_odds)
+    by_total = np.where(toxic, np.exp(-totals) / np.expm1(-totals), 1.0)
+    by_lift = by_total[bag] * _logistic(_BIAS + lifts)
+    by_weight = _sums(cue, by_lift[sentence] * shown, len(weights))
+    return np.append(by_weight, by_total.sum() * _logistic(leak_odds))
+
+
+def _fit_noisy_or(gradient: Callable, limits: np.ndarray) -> tuple[np.ndarray, float]:
     """Weights and leak that minimise the log loss of the documents, by projected Adam steps.
 
     A weight is never negative, so no added word can excuse a sentence, and never above its limit,
@@ -195,26 +256,11 @@ def _fit_noisy_or(bags: pa.Table, limits: np.ndarray) -> tuple[np.ndarray, float
     none to words that merely stand beside the telling ones. Each step hides some cues of the toxic
     documents, so that a telling word counts even if it was never seen alone.
     """
-    toxic, sizes = bags["toxic"].to_numpy(), bags["size"].to_numpy()
-    owner = np.repeat(np.arange(len(bags)), pc.list_value_length(bags["cues"]).to_numpy())
-    cue, place = (pc.list_flatten(bags[name]).to_numpy() for name in ("cues", "places"))
-    _, first, sentence, _ = np.unique_all((np.cumsum(sizes) - sizes)[owner] + place)
-    bag = owner[first]
-    random = np.random.default_rng(0)
-
-    def gradient(weights: np.ndarray, leak_odds: float) -> np.ndarray:
-        shown = ~toxic[owner] | (random.random(len(cue)) >= _DROPOUT)
-        lifts = _sums(sentence, weights[cue] * shown, len(bag))
-        totals = _sums(bag, _hazards(lifts), len(bags)) + np.logaddexp(0, leak_odds)
-        by_total = np.where(toxic, np.exp(-totals) / np.expm1(-totals), 1.0)
-        by_lift = by_total[bag] * _logistic(_BIAS + lifts)
-        by_weight = _sums(cue, by_lift[sentence] * shown, len(limits))
-        return np.append(by_weight + _SPARSITY, by_total.sum() * _logistic(leak_odds))
-
+    penalty = np.append(np.full(len(limits), _SPARSITY), 0)
     point = np.append(np.zeros(len(limits)), _LEAK_ODDS[0])
     mean, square = np.zeros_like(point), np.zeros_like(point)
     for step in range(_STEPS):
-        slope = gradient(point[:-1], point[-1])
+        slope = gradient(point, step) + penalty
         mean += 0.2 * (slope - mean)
         square += 0.1 * (slope**2 - square)
         point -= _STEP_SIZE * (1 - step / _STEPS) * mean / (np.sqrt(square) + 1e-9)
