@@ -49,6 +49,15 @@ def test_entropy_alone_removes_a_template_that_outweighs_the_article(either_sess
     assert all(legal in text for text in extracted(pages, build_style_trees(pages.limit(0))))
 
 
+def test_a_rare_layout_of_a_large_host_loses_its_template_too(either_session):
+    legal = prose("legal", 400)
+    rare = [f"<div><div>{marked_up(article(n))}</div><div>{legal}</div></div>" for n in range(12)]
+    usual = [f"<section><p>Item {n}</section>" for n in range(1500)]
+    texts = extracted(site(either_session, rare + usual))
+    assert texts[:12] == ["\n".join(article(n)) for n in range(12)]
+    assert texts[12:] == [f"Item {n}" for n in range(1500)]
+
+
 @pytest.mark.parametrize("n_pages", [1, 20])
 def test_declared_furniture_goes_even_if_it_varies(spark, n_pages):
     pages = [

@@ -11,14 +11,15 @@ entropy, so a branch whose markup declares it to be page furniture has no import
 The tree is built by aggregation over its nodes, so no task ever holds the pages of a host.
 """
 
-from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping
+from collections import ChainMap, Counter, defaultdict
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 from xxhash import xxh3_64_intdigest
 
 from wattloom.llm.dom import PROSE_TAGS, TABLE_TAGS, Page
@@ -37,9 +38,9 @@ FURNITURE_NAMES = frozenset(
     " sponsor sponsored subscribe".split()
 )
 
-# A node is part of a template if this share of its host's pages have it. That also bounds a tree,
-# at a hundred times the size of the host's average page.
-_MIN_SUPPORT = 0.01
+# Nodes on this share of a host's pages go to all its pages as one list, at most a hundred times the
+# size of its average page. Rarer nodes are joined to just the pages that have them.
+_COMMON_SHARE = 0.01
 
 # The more styles a node has, the more its presentation counts: 1 minus this to their number.
 _ATTENUATION = 0.9
@@ -83,7 +84,8 @@ def build_style_trees(pages: DataFrame) -> DataFrame:
     """One row per ``host`` and ``node`` that recurs in the rows of ``url`` and ``html``.
 
     A node has ``styles`` distinct sequences of children, the entropies ``presentation`` and
-    ``content`` from 0 to 1, and on average ``plain_chars`` of its own outside links.
+    ``content`` from 0 to 1, and on average ``plain_chars`` of its own outside links. It is
+    ``common`` if at least one in a hundred of the host's pages has it.
     """
     rows = pages.select(_host().alias("host"), whole_text("html").alias("html")).where("host != ''")
     schema = "host string, node long, is_style boolean, feature long, pages long, plain long"
@@ -101,10 +103,10 @@ def build_style_trees(pages: DataFrame) -> DataFrame:
     )
     recurring = materialize(sums.where("pages > 1"))
     hosts = recurring.where(F.col("node") == _ROOT).selectExpr("host", "pages AS host_pages")
-    supported = F.col("pages") >= _MIN_SUPPORT * F.col("host_pages")
+    common = F.col("pages") >= _COMMON_SHARE * F.col("host_pages")
     return materialize(
         join_lookup(recurring, hosts, ["host"])
-        .where(supported)
+        .withColumn("common", common)
         .selectExpr(
             "host",
             "node",
@@ -112,6 +114,7 @@ def build_style_trees(pages: DataFrame) -> DataFrame:
             "1 - style_repeats / (pages * ln(pages)) AS presentation",
             "1 - text_repeats / (greatest(plain, 1) * ln(pages)) AS content",
             "plain / pages AS plain_chars",
+            "common",
         )
     )
 
@@ -128,21 +131,66 @@ def extract_main_text(
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for run in text_slices(batch["html"], _SLICE_BYTES):
-                rows, sites, texts = batch[run], {}, []
-                for host, html, nodes in zip(rows["host"].to_pylist(), rows["html"], rows["nodes"]):
-                    if host not in sites:
-                        sites[host] = {n.pop("node"): _Node(**n) for n in nodes.as_py() or ()}
-                    texts.append(_main_text(Page(html.as_py()), sites[host], min_importance))
+                rows, texts = batch[run], []
+                for (page, site), rare in zip(_sited_pages(rows), rows["rare_nodes"]):
+                    nodes = ChainMap(site, _by_path(rare)) if rare.is_valid else site
+                    texts.append(_main_text(page, nodes, min_importance))
                 text = pa.array(texts, rows["html"].type)
                 yield rows.select(["page_id", "url"]).append_column("text", text)
 
     rows = pages.select("page_id", "url", _host().alias("host"), whole_text("html").alias("html"))
-    nodes = F.collect_list(F.struct("node", *_Node._fields)).alias("nodes")
-    by_host = trees.groupBy("host").agg(nodes)
-    sited = join_lookup(rows, by_host, ["host"], "left", size=trees.count())
+    entry = F.struct("node", *_Node._fields).alias("entry")
+    entries = trees.select("host", "node", "common", entry)
+    common = entries.where("common")
+    by_host = common.groupBy("host").agg(F.collect_list("entry").alias("nodes"))
+    n_common = common.count()
+
+    def with_common(some: DataFrame) -> DataFrame:
+        return join_lookup(some, by_host, ["host"], "left", size=n_common)
+
+    sited = with_common(_with_rare_nodes(rows, entries.where("NOT common"), with_common))
     return sited.mapInArrow(extract, rows.selectExpr("page_id", "url", "html AS text").schema)
 
 
+def _with_rare_nodes(rows: DataFrame, rare: DataFrame, with_common: Callable) -> DataFrame:
+    """Add each page's ``rare_nodes``. Only hosts that have any are parsed for it."""
+    hosts = materialize(rare.select("host").distinct())
+    if hosts.isEmpty():
+        none = F.lit(None).cast(ArrayType(rare.schema["entry"].dataType))
+        return rows.withColumn("rare_nodes", none)
+    keyed = rows.withColumn("digest", F.unhex(F.sha2("html", 256)))
+    asking = with_common(join_lookup(keyed, hosts, ["host"]))
+    schema = "host string, digest binary, paths array<long>"
+    wanted = materialize(asking.mapInArrow(_other_paths, schema))
+    pairs = wanted.select("host", "digest", F.explode("paths").alias("node"))
+    found = materialize(join_lookup(pairs, rare, ["host", "node"]).distinct())
+    by_page = found.groupBy("host", "digest").agg(F.collect_list("entry").alias("rare_nodes"))
+    return join_lookup(keyed, by_page, ["host", "digest"], "left", size=found.count())
+
+
+def _other_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The nodes of each page that are not among the common ones of its host."""
+    for batch in batches:
+        for run in text_slices(batch["html"], _SLICE_BYTES):
+            rows = batch[run]
+            paths = [set(_paths(page)).difference(site) for page, site in _sited_pages(rows)]
+            column = pa.array(paths, pa.list_(pa.int64()))
+            yield rows.select(["host", "digest"]).append_column("paths", column)
+
+
+def _sited_pages(rows: pa.RecordBatch) -> Iterator[tuple[Page, dict[int, _Node]]]:
+    """Each row's page, and the common nodes of its host."""
+    sites = {}
+    for host, html, nodes in zip(rows["host"].to_pylist(), rows["html"], rows["nodes"]):
+        if host not in sites:
+            sites[host] = _by_path(nodes)
+        yield Page(html.as_py()), sites[host]
+
+
+def _by_path(nodes: pa.ListScalar) -> dict[int, _Node]:
+    return {node.pop("node"): _Node(**node) for node in nodes.as_py() or ()}
+
+
 def _host() -> Column:
     authority = r"^\s*(?:(?:[A-Za-z][\w+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
     return F.lower(F.regexp_extract(whole_text("url"), authority, 1))
