@@ -132,6 +132,21 @@ def test_comparisons_per_query_stay_flat_with_ten_times_the_candidates(spark):
     assert many < 1.3 * few < 1000
 
 
+@pytest.mark.parametrize("size", [5_000, 50_000])
+def test_recall_holds_with_ten_times_the_candidates(spark, size):
+    random = np.random.default_rng(0)
+    queries, candidates = random.normal(size=(600, 24)), random.normal(size=(size, 24))
+    expected = {
+        (query, candidate)
+        for query, vector in enumerate(queries)
+        for candidate in np.linalg.norm(candidates - vector, axis=1).argpartition(3)[:3]
+    }
+    frames = (frame(spark, enumerate(side.tolist()), POINTS) for side in (queries, candidates))
+    found = tuples(nearest_neighbours(*frames, 3).select("query_id", "candidate_id"))
+    recall = len(expected.intersection(found)) / len(expected)
+    assert recall >= 0.9
+
+
 @pytest.mark.parametrize("limits", [{}, {"cell_rows": 8, "tile_rows": 16}], ids=["plain", "split"])
 def test_neighbours_are_exact_with_enough_probes(spark, limits):
     random = np.random.default_rng(0)

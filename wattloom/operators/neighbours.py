@@ -1,12 +1,14 @@
-"""Nearest neighbours at a cost per query that hardly grows with the candidates.
+"""Nearest neighbours, sought only as widely as the data calls for.
 
 Candidates are divided into regions around k-means centres, and regions again into small cells. A
-query is compared with the candidates in a fixed number of cells, those with the nearest centres.
+query is compared with the candidates in the cells with the nearest centres, in as many as a trial
+against all candidates shows to be needed.
 Crowded cells are cut into tiles, so a task sees a bounded number of rows of each side.
 """
 
 import math
 import sys
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -34,6 +36,10 @@ _CENTRE_STEPS = 3
 # While cells are chosen, larger coordinates count as this one, whose squares can still be summed.
 _MAX_COORDINATE = 1e150
 
+# The trial's queries, and the share of their true neighbours to find, so that others find 90%.
+_TRIAL_QUERIES = 256
+_TRIAL_RECALL = 0.97
+
 PROBES = 16
 CELL_ROWS = 32
 
@@ -53,7 +59,7 @@ def nearest_neighbours(
     cell_rows: int = CELL_ROWS,
     tile_rows: int = 2048,
 ) -> DataFrame:
-    """For each query, the ``k`` nearest candidates in its ``probes`` nearest cells.
+    """For each query, the ``k`` nearest candidates in its nearest cells, at least ``probes``.
 
     Both inputs have a long ``id`` and a ``vector`` of finite doubles. The result has ``query_id``,
     ``rank`` from 1, ``candidate_id`` and the true Euclidean ``distance``; the lowest id wins a tie.
@@ -62,20 +68,54 @@ def nearest_neighbours(
     if distinct.isEmpty():
         schema = "query_id BIGINT, rank INT, candidate_id BIGINT, distance DOUBLE"
         return queries.sparkSession.createDataFrame([], schema)
-    return _search(*route(queries, distinct, max(probes, k), cell_rows), k, tile_rows)
+    return _search(*route(queries, distinct, max(probes, k), cell_rows, k), k, tile_rows)
 
 
 def route(
-    queries: DataFrame, candidates: DataFrame, probes: int = PROBES, cell_rows: int = CELL_ROWS
+    queries: DataFrame,
+    candidates: DataFrame,
+    probes: int = PROBES,
+    cell_rows: int = CELL_ROWS,
+    k: int = 1,
 ) -> tuple[DataFrame, DataFrame]:
     """A row per query and ``cell`` that it visits, and each distinct candidate with its own."""
     regions = _find_regions(candidates, min(_MAX_SPLIT, math.isqrt(candidates.count())))
     centres = _split_regions(candidates, regions, cell_rows)
-    visits, cells = _with_cells(queries, centres, probes), _with_cells(candidates, centres, 1)
-    return (
-        materialize(visits).select("id", "vector", F.explode("cells").alias("cell")),
-        materialize(cells).withColumn("cell", F.col("cells")[0]).drop("cells"),
+    placed = materialize(_with_cells(candidates, centres, 1))
+    cells = placed.withColumn("cell", F.col("cells")[0]).drop("cells")
+    queries = materialize(queries)
+    visits = _with_cells(queries, centres, _enough_probes(queries, cells, centres, probes, k))
+    return materialize(visits).select("id", "vector", F.explode("cells").alias("cell")), cells
+
+
+def _enough_probes(
+    queries: DataFrame, cells: DataFrame, centres: _Centres, probes: int, k: int
+) -> int:
+    """Raise ``probes`` until a sample of the queries reaches the cells of its true neighbours."""
+    trial = queries.orderBy(F.xxhash64("id"), "id").limit(_TRIAL_QUERIES).toArrow()
+    if not trial.num_rows:
+        return probes
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _search_tile(trial, pa.table(batch), k).to_batches()
+
+    nearest_first = Window.partitionBy("query_id").orderBy("distance", "ids")
+    truth = (
+        cells.select("vector", F.col("cell").alias("ids"))
+        .mapInArrow(compare, "query_id BIGINT, ids INT, distance DOUBLE")
+        .withColumn("rank", F.row_number().over(nearest_first))
+        .where(F.col("rank") <= k)
+        .select("query_id", "ids")
+        .collect()
     )
+    ids, matrix = trial["id"].to_pylist(), _clipped(_matrix(trial["vector"]))
+    while probes < sum(map(len, centres.cells)):
+        visited = dict(zip(ids, _nearest_cells(matrix, *centres, probes)))
+        if np.mean([cell in visited[query] for query, cell in truth]) >= _TRIAL_RECALL:
+            break
+        probes = math.ceil(1.5 * probes)
+    return probes
 
 
 def _merge_equal_vectors(candidates: DataFrame, k: int) -> DataFrame:
@@ -183,21 +223,28 @@ def _with_cells(points: DataFrame, centres: _Centres, n_cells: int) -> DataFrame
 
     @F.arrow_udf("array<int>")
     def nearest_cells(vectors: pa.Array) -> pa.Array:
-        matrix, (regions, cells) = _clipped(_matrix(vectors)), shared.value
-        near = np.argsort(squared_distances(matrix, regions), stable=True)[:, :n_cells]
-        best, gaps = np.full((len(matrix), n_cells), -1), np.full((len(matrix), n_cells), np.inf)
-        for region in np.unique(near):
-            rows = np.flatnonzero((near == region).any(axis=1))
-            numbers = np.tile(region * _MAX_SPLIT + np.arange(len(cells[region])), (len(rows), 1))
-            all_gaps = np.hstack([gaps[rows], squared_distances(matrix[rows], cells[region])])
-            order = np.argsort(all_gaps, stable=True)[:, :n_cells]
-            gaps[rows] = np.take_along_axis(all_gaps, order, axis=1)
-            best[rows] = np.take_along_axis(np.hstack([best[rows], numbers]), order, axis=1)
+        best = _nearest_cells(_clipped(_matrix(vectors)), *shared.value, n_cells)
         return pa.array([found[found >= 0] for found in best], pa.list_(pa.int32()))
 
     return points.withColumn("cells", nearest_cells("vector"))
 
 
+def _nearest_cells(
+    matrix: np.ndarray, regions: np.ndarray, cells: list[np.ndarray], n_cells: int
+) -> np.ndarray:
+    """A row of cells for each point, nearest first, filled up with -1."""
+    near = np.argsort(squared_distances(matrix, regions), stable=True)[:, :n_cells]
+    best, gaps = np.full((len(matrix), n_cells), -1), np.full((len(matrix), n_cells), np.inf)
+    for region in np.unique(near):
+        rows = np.flatnonzero((near == region).any(axis=1))
+        numbers = np.tile(region * _MAX_SPLIT + np.arange(len(cells[region])), (len(rows), 1))
+        all_gaps = np.hstack([gaps[rows], squared_distances(matrix[rows], cells[region])])
+        order = np.argsort(all_gaps, stable=True)[:, :n_cells]
+        gaps[rows] = np.take_along_axis(all_gaps, order, axis=1)
+        best[rows] = np.take_along_axis(np.hstack([best[rows], numbers]), order, axis=1)
+    return best
+
+
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     lists = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
     return lists.flatten().to_numpy().reshape(len(lists), -1)
