@@ -4,6 +4,7 @@ import math
 import os
 import zlib
 from collections import Counter, defaultdict
+from contextlib import closing
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from wattloom.llm import packing, queries
 from wattloom.llm.bm25 import Bm25Index, count_terms
 from wattloom.llm.lexical_shards import deal, token_ids, tokenize_corpus
 from wattloom.llm.packing import pack_documents
+from wattloom.llm.retrieval import CorpusSearch
 from wattloom.llm.texts import small_batches
 from wattloom.llm.tokens import TextEncoder
 
@@ -111,6 +113,24 @@ def test_seeds_get_their_best_unused_neighbours_from_all_shards(
     assert not unused.any()
 
 
+def test_the_index_is_compact_and_takes_no_executor_memory(spark):
+    def stored():
+        return {info.id(): info for info in spark.sparkContext._jsc.sc().getRDDStorageInfo()}
+
+    texts = [prose(n, 400, vocabulary=3000) for n in range(300)]
+    corpus, before = tokenize_corpus(documents(spark, texts), tokenizer_path()), stored()
+    entries = count_terms(
+        *corpus.vocabulary.word_hashes(
+            *token_ids(corpus.rows.toArrow()["tokens"], corpus.vocabulary)
+        )
+    ).term
+    with closing(CorpusSearch(corpus, 500_000)) as search:
+        assert len(search.neighbours([0], np.ones(300, bool), 300)[0]) == 300
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        (index,) = (info for key, info in stored().items() if key not in before)
+        assert index.memSize() == 0 and 0 < index.diskSize() < 5 * len(entries)
+
+
 def test_repeated_rows_lie_in_different_sequences(spark):
     docs = documents(spark, [prose(n, 30) for n in range(200)])
     homes = defaultdict(set)
