@@ -2,6 +2,7 @@
 
 import math
 import os
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from contextlib import closing
@@ -16,8 +17,8 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import documents, given_rows, odd_documents, odd_rows, prose
 from tests.support import data_dir, tuples
-from wattloom.llm import packing, queries
-from wattloom.llm.bm25 import Bm25Index, count_terms
+from wattloom.llm import bm25, packing, queries
+from wattloom.llm.bm25 import TERMS, Bm25Index, Queries, corpus_statistics, count_terms
 from wattloom.llm.lexical_shards import deal, token_ids, tokenize_corpus
 from wattloom.llm.packing import pack_documents
 from wattloom.llm.retrieval import CorpusSearch
@@ -131,6 +132,52 @@ def test_the_index_is_compact_and_takes_no_executor_memory(spark):
         assert index.memSize() == 0 and 0 < index.diskSize() < 5 * len(entries)
 
 
+def test_a_block_of_seeds_is_ranked_exactly(spark):
+    docs = documents(spark, [prose(n, 15 + n % 20) for n in range(400)])
+    corpus, seeds = tokenize_corpus(docs, tokenizer_path()), [*range(0, 400, 10)]
+    wanted = np.arange(400) % 10 > 0
+    with closing(CorpusSearch(corpus, 5000)) as search:
+        heads = search.neighbours(seeds, wanted, 40)
+    tokens = dict(corpus.rows.select("row", "tokens").collect())
+    ids = token_ids(pa.array(map(tokens.get, search.rows["row"].to_pylist())), corpus.vocabulary)
+    whole = Bm25Index(count_terms(*corpus.vocabulary.word_hashes(*ids)), corpus.statistics)
+    for seed, head in zip(seeds, heads, strict=True):
+        scores = whole.scores(seed)
+        assert len(set(head)) == len(head) > 1 and wanted[head].all()
+        assert scores[head] == pytest.approx(-np.sort(-scores[wanted])[: len(head)], 1e-5)
+
+
+@pytest.mark.parametrize("dense_terms", [0, 5, 2048])
+def test_every_term_counts_however_few_fit_the_matrix(monkeypatch, dense_terms):
+    monkeypatch.setattr(bm25, "_MAX_DENSE_TERMS", dense_terms)
+    frequencies = np.random.default_rng(0).poisson(4 / np.arange(1, 201), (300, 200))
+    frequencies[7, 3], frequencies[8] = 70_000, 0
+    lengths, held = frequencies.sum(axis=1), frequencies > 0
+    words = np.repeat(np.tile(np.arange(200, dtype=np.uint32), 300), frequencies.ravel())
+    counts = count_terms(words, lengths)
+    holders = np.pad(held.sum(axis=0), (0, TERMS - 200))
+    statistics = corpus_statistics(holders, 300, lengths.sum())
+    index = Bm25Index(counts, statistics)
+    damping = 1.2 * (0.25 + 0.75 * lengths / lengths.mean())
+    weights = statistics.rarity[:200] * frequencies * 2.2 / (frequencies + damping[:, None])
+    scores = index.score_block(Queries([*map(index.terms, range(300))]), np.arange(300))
+    np.testing.assert_allclose(scores, held @ weights.T, 1e-5)
+
+
+def test_scoring_a_seed_with_a_huge_vocabulary_takes_bounded_memory():
+    words = np.arange(256 * 1000, dtype=np.uint32)
+    statistics = corpus_statistics(np.ones(TERMS), 256, len(words))
+    index = Bm25Index(count_terms(words, np.full(256, 1000)), statistics)
+    tracemalloc.start()
+    try:
+        scores = index.score_block(Queries([words]), np.arange(256))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    np.testing.assert_allclose(scores, 1000 * statistics.rarity[0], 1e-4)
+    assert peak < 50 * 2**20
+
+
 def test_repeated_rows_lie_in_different_sequences(spark):
     docs = documents(spark, [prose(n, 30) for n in range(200)])
     homes = defaultdict(set)
