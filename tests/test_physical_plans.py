@@ -45,6 +45,13 @@ def test_rows_meet_their_model_without_a_second_shuffle(strained, odd_dir, final
     assert any("read_date" in step and "hashpartitioning" in step for step in reused)
 
 
+@pytest.mark.parametrize("name", ["day_type_profiles", "monthly_profile_drift"])
+def test_periods_are_summed_in_the_shuffle_of_the_fit(spark, odd_dir, final_plan, name):
+    plan = final_plan(QUERIES[name](spark, odd_dir))
+    assert len(steps(plan, "FileScan")) == 1
+    assert len([step for step in steps(plan, "Exchange") if "read_hour" in step]) == 1
+
+
 def test_filters_and_columns_reach_the_scan(spark, odd_dir, final_plan):
     (scan,) = steps(final_plan(QUERIES["daily_load_summary"](spark, odd_dir)), "FileScan")
     assert "temperature" not in scan

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattloom.models.hourly import current_history, fit_models, history
+from wattloom.models.hourly import current_history, fit_models
 from wattloom.models.profiles import (
     activity_by_day_type,
     activity_by_dwelling,
+    fit_and_summarize,
     mean_reading_matrix,
     monthly_drift,
     profile_hours,
@@ -54,14 +55,12 @@ def refresh_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def day_type_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's activity profile for weekdays and for weekends."""
-    readings = usable_readings(read_table(spark, data_dir, "meter_readings"))
-    return activity_by_day_type(readings, fit_models(history(readings)))
+    return fit_and_summarize(read_table(spark, data_dir, "meter_readings"), activity_by_day_type)
 
 
 def monthly_profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each month strays from its meter's profile, to tell when one profile won't do."""
-    readings = usable_readings(read_table(spark, data_dir, "meter_readings"))
-    return monthly_drift(readings, fit_models(history(readings)))
+    return fit_and_summarize(read_table(spark, data_dir, "meter_readings"), monthly_drift)
 
 
 def dwelling_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
