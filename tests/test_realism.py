@@ -21,6 +21,7 @@ from wattloom.queries import realism as queries
 from wattloom.queries.catalog import all_sql
 from wattloom.queries.generation import NEW_YEAR, generate_calibrated_series
 from wattloom.readings.feed import current_loads
+from wattloom.settings import GROUPED_ROWS_PER_TASK
 from wattloom.sources.datasets import read_table
 from wattloom.sources.layouts import parse_series, series_as_readings, well_formed
 from wattloom.sources.scratch import materialize
@@ -145,6 +146,23 @@ def test_a_meter_is_learned_from_without_temperatures_or_has_a_reason(spark, odd
     assert found == [None, "shared_id", "stuck", "too_few_days"]
 
 
+def test_the_homes_of_one_task_are_bounded_by_their_readings(spark):
+    session = spark.newSession()
+    session.conf.set(GROUPED_ROWS_PER_TASK.key, 100 * 48)
+    feed = session.range(2000 * 48).selectExpr(
+        "id DIV 48 AS meter_id",
+        "date_add(DATE '2024-01-01', int(id % 48 DIV 24)) AS read_date",
+        "int(id % 24) AS read_hour",
+        "1D + id % 7 AS reading",
+        "double(id % 30) AS temperature",
+        "TIMESTAMP_NTZ '2024-01-03 00:00:00' AS received_at",
+    )
+    homes = tuples(home_traits(feed).select("meter_id", "shape", F.spark_partition_id().alias("n")))
+    assert len(homes) == 2000 and np.bincount([task for *_, task in homes]).max() < 1.5 * 100
+    session.conf.unset(GROUPED_ROWS_PER_TASK.key)
+    assert tuples(home_traits(feed).select("meter_id", "shape")) == [home[:2] for home in homes]
+
+
 def test_no_calibrated_home_copies_a_measured_one(spark, strained, odd_dir):
     series = generate_calibrated_series(spark, odd_dir)
     assert_same_rows(series.toArrow(), generate_calibrated_series(strained, odd_dir).toArrow())

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.clock import HOURS_PER_DAY
 from wattloom.functions.loads import hinges
-from wattloom.functions.numeric import floor_at_zero
+from wattloom.functions.numeric import array_mean, floor_at_zero
+from wattloom.operators.skew import tasks_for
 from wattloom.readings.feed import (
     METER,
     METER_DAY,
@@ -82,7 +83,6 @@ def home_traits(feed: DataFrame) -> DataFrame:
         .groupBy("meter_id")
         .agg(
             F.sort_array(F.collect_list(entry)).alias("by_hour"),
-            F.avg("curve").alias("level"),
             F.sqrt(F.avg("per_cooling")).alias("root_cooling"),
             F.sqrt(F.avg("per_heating")).alias("root_heating"),
             persistence("wander").alias("day_persistence"),
@@ -91,6 +91,8 @@ def home_traits(feed: DataFrame) -> DataFrame:
             F.sum("n_slots").alias("n_slots"),
             F.count_if(F.col("n_days") >= MIN_DAYS).alias("n_known_hours"),
         )
+        # Shapes are sampled by their hash, so even the last bit must not depend on the tasks.
+        .withColumn("level", array_mean(F.array_compact("by_hour.curve")))
     )
     reported = feed.where(is_usable()).groupBy("meter_id").agg(F.count("*").alias("n_rows"))
     by_hour = F.col("by_hour")
@@ -165,7 +167,8 @@ def _without_curve_and_weather(feed: DataFrame) -> DataFrame:
     home, hour = Window.partitionBy(*METER), Window.partitionBy(*METER_HOUR)
     values = hinges(F.when(has_plausible_temperature(), F.col("temperature")))
     values["size"] = F.abs("reading") + LOAD_OFFSET
-    rows = current_readings(feed, cluster_by=METER).withColumns(
+    # A task holds its rows in several sorts at once, so their number must not grow with the feed.
+    rows = current_readings(feed, cluster_by=METER, tasks=tasks_for(feed)).withColumns(
         {name: F.when(F.col("reading") != 0, value) for name, value in values.items()}
     )
     names = {"y": "size", "c": "cooling", "h": "heating"}
