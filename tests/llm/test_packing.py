@@ -2,6 +2,9 @@
 
 import math
 import os
+import pickle
+import time
+import timeit
 import tracemalloc
 import zlib
 from collections import Counter, defaultdict
@@ -178,6 +181,22 @@ def test_scoring_a_seed_with_a_huge_vocabulary_takes_bounded_memory():
     assert peak < 50 * 2**20
 
 
+def test_statistics_that_were_sent_to_a_task_score_as_fast_as_fresh_ones():
+    words = np.random.default_rng(0).integers(10_000, size=256 * 1000, dtype=np.uint32)
+    counts = count_terms(words, np.full(256, 1000))
+    fresh = corpus_statistics(np.bincount(counts.term, minlength=TERMS), 256, len(words))
+
+    def timed(statistics):
+        index, docs = Bm25Index(counts, statistics), np.arange(256)
+        block = Queries([*map(index.terms, docs)])
+        timer = timeit.Timer(lambda: index.score_block(block, docs), timer=time.thread_time)
+        return index.score_block(block, docs), min(timer.repeat(5, 1))
+
+    (expected, usual), (scores, seconds) = timed(fresh), timed(pickle.loads(pickle.dumps(fresh)))
+    np.testing.assert_array_equal(scores, expected)
+    assert seconds < 2.5 * usual
+
+
 def test_repeated_rows_lie_in_different_sequences(spark):
     docs = documents(spark, [prose(n, 30) for n in range(200)])
     homes = defaultdict(set)
