@@ -135,6 +135,43 @@ def test_the_index_is_compact_and_takes_no_executor_memory(spark):
         assert index.memSize() == 0 and 0 < index.diskSize() < 5 * len(entries)
 
 
+def test_the_index_sheds_placed_documents_without_changing_the_result(spark, monkeypatch):
+    context, neighbours, sizes = spark.sparkContext._jsc.sc(), CorpusSearch.neighbours, []
+    before = {info.id() for info in context.getRDDStorageInfo()}
+
+    def measured(search, *question):
+        found = neighbours(search, *question)
+        context.listenerBus().waitUntilEmpty()
+        (index,) = (info for info in context.getRDDStorageInfo() if info.id() not in before)
+        sizes.append(index.diskSize())
+        return found
+
+    texts = documents(spark, [prose(n, 100 + n, vocabulary=3000) for n in range(80)])
+    docs = texts.union(texts.where("doc_id < 10"))
+    monkeypatch.setattr(CorpusSearch, "neighbours", measured)
+    pieces = tuples(pack_documents(docs, tokenizer_path(), 2, 2048, 12_000))
+    assert sizes[-1] < sizes[0] / 3
+    monkeypatch.setattr(CorpusSearch, "shrink", lambda search, needed: None)
+    assert pieces == tuples(pack_documents(docs, tokenizer_path(), 2, 2048, 12_000))
+
+
+def test_very_frequent_words_count_in_full_without_widening_the_index():
+    frequencies = np.array([[4094, 1, 4095], [2, 0, 3], [70_000, 4096, 1], [0, 5000, 7]])
+    lengths, held = frequencies.sum(axis=1), frequencies > 0
+    words = np.repeat(np.tile(np.arange(3, dtype=np.uint32), 4), frequencies.ravel())
+    counts = count_terms(words, lengths)
+    assert counts.entries.nbytes == 4 * held.sum()
+
+    # Among short documents, even frequencies like these are far from saturated.
+    statistics = corpus_statistics(np.ones(TERMS), 10**6, 10**7)
+    damping = 1.2 * (0.25 + 0.75 * lengths / 10)
+    weights = statistics.rarity[0] * frequencies * 2.2 / (frequencies + damping[:, None])
+    block, fewer = Queries([*np.arange(3)[:, None]]), counts.only(np.arange(4) != 2)
+    for stored, docs in ((counts, [0, 1, 2, 3]), (counts, [3, 2]), (fewer, [0, 1, 3])):
+        scores = Bm25Index(stored, statistics).score_block(block, np.array(docs))
+        np.testing.assert_allclose(scores, weights[docs].T, 1e-6)
+
+
 def test_a_block_of_seeds_is_ranked_exactly(spark):
     docs = documents(spark, [prose(n, 15 + n % 20) for n in range(400)])
     corpus, seeds = tokenize_corpus(docs, tokenizer_path()), [*range(0, 400, 10)]
