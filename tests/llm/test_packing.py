@@ -16,7 +16,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from tests.llm.corpus import documents, given_rows, odd_documents, odd_rows, prose
 from tests.support import data_dir, tuples
@@ -285,6 +285,35 @@ def test_words_encoded_together_give_the_ids_of_their_texts():
     agree()
 
 
+def test_all_forms_of_a_word_are_encoded_and_remembered_once():
+    stems = sorted(set(prose(0, 2000, "abcdeéñö").replace(".", "").split()))
+    marks, cases = ["", ".", ",", "?!", "***"], [str.lower, str.title, str.upper]
+    texts = [" ".join(case(stem) + mark for stem in stems) for mark in marks for case in cases]
+    encoder = TextEncoder(tokenizer_path())
+    for text, expected in zip(texts, plain_ids(texts)):
+        assert (*encoder.encode(pa.array([text]))[0].as_py(), 2) == expected
+    assert sorted(encoder._memo["word"].to_pylist()) == sorted(stems + marks)
+
+
+@pytest.mark.parametrize("change", ["none", "cased", "no normalizer", "added word", "whole words"])
+def test_stems_and_marks_give_the_ids_of_any_tokenizer(tmp_path, change):
+    tokenizer, path = Tokenizer.from_file(tokenizer_path()), str(tmp_path / "tokenizer.json")
+    match change:
+        case "cased":
+            tokenizer.normalizer = normalizers.NFC()
+        case "no normalizer":
+            tokenizer.normalizer = None
+        case "added word":
+            tokenizer.add_tokens(["tuv"])
+        case "whole words":
+            tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    tokenizer.save(path)
+    characters = [*map(chr, range(0x180)), "Σ", "\N{COMBINING ACUTE ACCENT}", "<|endoftext|>"]
+    texts = [f"{c} {c}{c} Stuve{c} {c}s. é{c}'s word.{c} WORD{c}!'" for c in characters]
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert TextEncoder(path).encode(pa.array(texts)).to_pylist() == expected
+
+
 def test_batches_are_small_only_within_the_block(spark):
     def count_rows(batches):
         return (pa.record_batch({"n": [len(batch)]}) for batch in batches)
